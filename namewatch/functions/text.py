@@ -9,6 +9,8 @@ _SEPARATORS = r"\s+"
 # Blanks are all characters up to U+0020. The look-behind keeps long inner runs from being rescanned.
 _OUTER_BLANKS = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
 _NOT_BLANK = r"[^\x00-\x20]"
+# Punctuation that clings to words in prose. Signs that can end a name, as in C++ or F#, are not among it.
+_PUNCTUATION = ".,;:!?'\"`()[]{}"
 _ONLY_LETTERS = r"\A\p{L}+\z"
 
 
@@ -37,6 +39,11 @@ def lowercase(text: Column | str) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
 
 
+def strip_punctuation(token: Column | str) -> Column:
+    """The token without the quotes, brackets and sentence marks around it."""
+    return F.btrim(token, F.lit(_PUNCTUATION))
+
+
 def single_spaced(text: Column | str) -> Column:
     """Turn each run of token separators into one space."""
     return F.regexp_replace(text, _SEPARATORS, " ")

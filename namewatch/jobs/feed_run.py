@@ -13,6 +13,7 @@ from namewatch.operators import reports, runs
 from namewatch.operators.dictionary import Dictionary, folder_diagnostics, folder_dictionary, folder_entries
 from namewatch.operators.ranking import DEFAULT_TOP_K, rank_entities
 from namewatch.operators.subscriptions import parse_documents
+from namewatch.plans.concurrency import in_parallel
 from namewatch.plans.lineage import materialize
 from namewatch.sources.literals import literal_rows
 from namewatch.storage.store import Store
@@ -118,20 +119,27 @@ def rank_subscribed_feeds(
     Malformed subscriptions, failed feeds, broken posts and missing dictionary files are logged and skipped.
     The job stops with an error if no subscription is valid or, after its statistics, if no post is kept.
     """
-    run = FeedRun(subscription_files, fetches, output)
+    spark = fetches.sparkSession
     folder = dictionary_files.where(F.col("entities_dir") == entities_dir)
-    if run.error:
-        # A stopped run reads no dictionary, and replaces the ranking of an earlier run with an empty one.
-        folder, diagnostics = folder.limit(0), run.write_diagnostics()
-    else:
-        diagnostics = run.write_diagnostics(folder_diagnostics(folder, [entities_dir]))
+    run, dictionary = in_parallel(
+        spark,
+        lambda: FeedRun(subscription_files, fetches, output),
+        lambda: folder_dictionary(folder, entities_dir).measured(),
+    )
+    # A run that must stop has no kept posts, so it replaces the ranking of an earlier run with an empty one.
+    diagnostics, statistic_lines, ranking = in_parallel(
+        spark,
+        lambda: run.write_diagnostics(folder_diagnostics(folder, [entities_dir])),
+        run.statistic_lines,
+        lambda: run.write_ranking(dictionary),
+    )
+    run.commit()
+
     log_diagnostics(diagnostics)
-    for line in run.statistic_lines():
+    for line in statistic_lines:
         log.info(line)
     if run.error:
         log.error(run.error)
-    ranking = run.write_ranking(folder_dictionary(folder, entities_dir))
-    run.commit()
     return RankedRun(run, diagnostics, ranking)
 
 

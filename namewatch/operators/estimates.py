@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namewatch.operators.dictionary import Dictionary
@@ -16,8 +16,8 @@ _QUANTILE_ACCURACY = 2000
 # A frequent-items sketch with m counters is off by at most 3.5/m of all occurrences. This many counters
 # per token that can be frequent keep that below a quarter of the reporting threshold.
 _COUNTERS_PER_TOKEN = 16
-# The sketches of all tasks are first merged in this many groups, so that no task merges them all.
-_MERGE_GROUPS = 256
+# The sketches of all tasks are merged into this many, whose counts are then added up like any others.
+_SKETCHES = 256
 
 
 def distinct_sketch(column: str) -> Column:
@@ -44,20 +44,25 @@ def frequent_unknown_tokens(posts: DataFrame, dictionary: Dictionary, one_in: in
     Tokens of half that frequency or less are never reported. Memory per task does not depend on the size
     of the vocabulary.
     """
-    names = dictionary.derive(dictionary.table.select("name").distinct())
     counters = _COUNTERS_PER_TOKEN * one_in
-    groups = (
-        names.join(post_tokens(posts), "left_anti")
-        .groupBy(F.pmod(F.spark_partition_id(), _MERGE_GROUPS).alias("group"))
-        .agg(F.expr(f"approx_top_k_accumulate(name, {counters})").alias("sketch"), F.count("*").alias("n"))
+    # Each sketch hands on its leading tokens, and its total as one more item without a token.
+    items = F.array_append(
+        F.expr(f"approx_top_k(name, {counters}, {counters})"),
+        F.struct(F.lit(None).cast("string").alias("item"), F.count("*").alias("count")),
     )
-    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n"))
-    return (
-        merged.where(F.col("n") > 0)
-        .select("n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")))
-        .where(F.col("count") >= 0.75 * F.col("n") / one_in)
-        .select(F.col("item").alias("token"), F.col("count").alias("n_estimate"))
+    leading = (
+        dictionary.exclude(post_tokens(posts))
+        .groupBy(F.pmod(F.spark_partition_id(), _SKETCHES))
+        .agg(items.alias("items"))
+        .select(F.inline("items"))
+        .groupBy(F.col("item").alias("token"))
+        .agg(F.sum("count").alias("n_estimate"))
+        .orderBy(F.desc("n_estimate"))
+        .limit(2 * one_in + 1)
     )
+    # The cut lies half-way between the tokens that must be reported and those that must not.
+    cut = leading.withColumn("cut", 0.75 * F.max("n_estimate").over(Window.partitionBy()) / one_in)
+    return cut.where(F.col("token").isNotNull() & (F.col("n_estimate") >= F.col("cut"))).drop("cut")
 
 
 def length_quantiles(posts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

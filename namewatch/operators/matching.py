@@ -71,17 +71,17 @@ def current_posts(posts: DataFrame, names: Lookup, *keep: str) -> DataFrame:
     return latest_captures(tagged_captures(posts, names, *keep).drop("copies"))
 
 
-def tokens_in_context(posts: DataFrame, width: int, *keep: str) -> DataFrame:
-    """One row per token of each kept post, with the `width` tokens on either side.
+def tokens_in_context(rows: DataFrame, text: Column | str, width: int, *keep: str) -> DataFrame:
+    """One row per token of each row's `text`, with the `width` tokens on either side.
 
     Columns: the `keep` columns, token_no, name (lowercased), written, and the arrays before and after.
     """
     position = F.col("token_no")
     return (
-        kept_posts(posts)
-        .select(*keep, written_tokens(post_text()).alias("tokens"))
-        # For an inner explode Spark would add a test for emptiness that tokenises every post again.
+        rows.select(*keep, written_tokens(text).alias("tokens"))
+        # For an inner explode Spark would add a test for emptiness that tokenises every text again.
         .select("*", F.posexplode_outer("tokens").alias("token_no", "written"))
+        .where(position.isNotNull())
         .select(
             *keep,
             "token_no",
@@ -95,4 +95,4 @@ def tokens_in_context(posts: DataFrame, width: int, *keep: str) -> DataFrame:
 
 def mentions_in_context(posts: DataFrame, names: Lookup, width: int = 5) -> DataFrame:
     """Every occurrence of a name in each distinct capture, in the form of `tokens_in_context`."""
-    return names.restrict(tokens_in_context(posts, width, *CAPTURE)).distinct()
+    return names.restrict(tokens_in_context(kept_posts(posts), post_text(), width, *CAPTURE)).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namewatch.functions.text import has_separator, lowercase, single_spaced, tokens
 from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import Dictionary
-from namewatch.operators.posts import CAPTURE, kept_posts
+from namewatch.operators.posts import CAPTURE, kept_posts, post_fields
 
 # Word characters are Unicode letters, decimal digits and the underscore.
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
@@ -83,10 +83,8 @@ def _all_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     names = dictionary.derive(sequences.select(F.array_join("tokens", " ").alias("name")))
 
-    fields = F.create_map(F.lit("title"), "title", F.lit("selftext"), "selftext")
     starts = (
-        kept_posts(posts)
-        .select(*CAPTURE, F.explode(fields).alias("field", "text"))
+        post_fields(posts)
         .select(*CAPTURE, "field", tokens("text").alias("tokens"))
         .select("*", F.posexplode_outer("tokens").alias("start_token", "head"))
     )

@@ -45,6 +45,12 @@ def kept_posts(posts: DataFrame) -> DataFrame:
     return posts.where(is_kept())
 
 
+def post_fields(posts: DataFrame) -> DataFrame:
+    """Two rows per kept capture, for work that treats them apart: `field` 'title' or 'selftext', and its `text`."""
+    fields = F.create_map(F.lit("title"), "title", F.lit("selftext"), "selftext")
+    return kept_posts(posts).select(*CAPTURE, F.explode(fields).alias("field", "text"))
+
+
 def latest_captures(posts: DataFrame) -> DataFrame:
     """The most recent capture of each post, whether or not it is kept."""
     return latest(posts, ["post_id"], ["fetched_at"])

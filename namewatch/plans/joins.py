@@ -1,6 +1,7 @@
 """Joins of many rows with a lookup table: a broadcast behind a size check, and salting beyond it."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +56,34 @@ class Lookup:
             self._size = measure(self.table)
         return self._size
 
+    def measured(self) -> Self:
+        """This lookup, measured now instead of on first use."""
+        self._size = self.size
+        return self
+
     def derive(self, table: DataFrame, key: str | None = None) -> "Lookup":
         """A lookup that needs no measuring, because it has at most one short row for each row of this one."""
         return Lookup(table, key or self.key, self.size)
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Drop rows with unknown keys without any shuffle. With a large lookup, a few of them get through."""
-        keys = self.table.select(self.key)
         if self.size.fits_broadcast:
-            return rows.join(F.broadcast(keys), self.key, "left_semi")
-        return possible_matches(rows, keys, self.key)
+            return self._probe(rows, "left_semi")
+        return possible_matches(rows, self.table, self.key)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows whose key is in the lookup."""
         screened = self.screen(rows)
         if self.size.fits_broadcast:
             return screened
-        return self.derive(self.table.select(self.key).distinct()).join(screened, "left_semi")
+        return self._keys().join(screened, "left_semi")
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose key is not in the lookup. Only the rows that `screen` keeps are ever shuffled."""
+        if self.size.fits_broadcast:
+            return self._probe(rows, "left_anti")
+        surely = _test_membership(rows, self.table, self.key, "left_anti")
+        return surely.unionByName(self._keys().join(self.screen(rows), "left_anti"))
 
     def join(self, rows: DataFrame, how: str = "inner", *, stored: bool = False) -> DataFrame:
         """Join `rows`, on the left, with the lookup. `stored` says they are distinct and read from files."""
@@ -81,6 +93,19 @@ class Lookup:
             rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         return salted_join(rows, self.table, self.key, how).drop("_row")
 
+    def _keys(self) -> "Lookup":
+        return self.derive(self.table.select(self.key).distinct())
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        """Test rows against the broadcast keys. This runs for every token, and most tokens miss.
+
+        Spark finds a long several times faster than a string, so the join is on a hash. The keys themselves
+        are compared with `between`, since an equality would become part of the join key.
+        """
+        keys = F.broadcast(self.table.select(F.col(self.key).alias("_key")))
+        same = (F.xxhash64(self.key) == F.xxhash64("_key")) & F.col(self.key).between(F.col("_key"), F.col("_key"))
+        return rows.join(keys, same, how)
+
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join by shuffle, spreading each frequent key of `rows` over several tasks.
@@ -116,14 +141,16 @@ def _lanes_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most rows whose key is not in `lookup`, and none whose key is.
+    """Drop, without a shuffle, most rows whose key is not in `lookup`, and none whose key is."""
+    return _test_membership(rows, lookup, key, "left_semi")
 
-    The keys of `lookup` are folded into a Bloom filter of fixed size: each key sets two bits of one word.
-    """
+
+def _test_membership(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join with a Bloom filter of fixed size, in which each key of `lookup` sets two bits of one word."""
     word, bits = _filter_position(key)
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     both_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), both_set, "left_semi")
+    return rows.join(F.broadcast(words), both_set, how)
 
 
 def _filter_position(key: str) -> tuple[Column, Column]:

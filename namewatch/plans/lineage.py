@@ -1,9 +1,18 @@
 """Intermediate results that outlive an executor, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from namewatch.storage.filesystem import Location
+
+# The folders that `materialize` has made in the innermost `temporary_results` block.
+_temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +33,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once, write them as Parquet and continue from the files.
 
     This cuts the lineage like `checkpoint()`, and also gives later steps column pruning and a true size
@@ -33,4 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = work_folder(spark, "rows")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    _temporary.get([]).append(folder)
+    return spark.read.schema(read_as or rows.schema).parquet(folder)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes within the block at its end. No DataFrame may still depend on that."""
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for folder in made:
+            Location(spark, folder).remove()

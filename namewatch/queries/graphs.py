@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.graph import chains
+from namewatch.graph.communities import find_communities
 from namewatch.graph.components import name_groups
 from namewatch.graph.pagerank import pagerank
 from namewatch.operators.cooccurrence import Baskets
@@ -24,6 +25,11 @@ def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_groups(_gazetteer_baskets(spark, data_dir))
 
 
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked gazetteer names, divided into densely linked communities of subject matter."""
+    return find_communities(_gazetteer_baskets(spark, data_dir).pairs())
+
+
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical entry of every gazetteer entry, with loops and broken links exposed."""
     return chains.resolve_aliases(read_table(spark, data_dir, "gazetteer"))

@@ -49,6 +49,9 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a name that is still free."""
         if self._files.exists(target._hadoop_path):

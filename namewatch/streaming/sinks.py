@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from namewatch.plans.lineage import temporary_results
 from namewatch.storage.store import Store
 
 
@@ -21,7 +22,8 @@ def store_sink(stream: DataFrame, path: str, update: Callable[[Store, DataFrame]
             # Spark saves the state of the operators upstream only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        update(store, batch)
+        with temporary_results(store.spark):
+            update(store, batch)
         store.notes["batch_id"] = batch_id
         store.commit()
 
