@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # In Java patterns \s is exactly space and U+0009-U+000D; a no-break space is part of its token.
-_TOKEN = r"\S+"
+_SEPARATOR = r"\s"
 _SEPARATORS = r"\s+"
-# Blanks are all characters up to U+0020. The look-behind keeps long inner runs from being rescanned.
-_OUTER_BLANKS = r"\A[\x00-\x20]+|(?<![\x00-\x20])[\x00-\x20]++\z"
+# Blanks are all characters up to U+0020.
+_BLANKS = "".join(map(chr, range(0x21)))
 _NOT_BLANK = r"[^\x00-\x20]"
 # Punctuation that clings to words in prose. Signs that can end a name, as in C++ or F#, are not among it.
 _PUNCTUATION = ".,;:!?'\"`()[]{}"
@@ -16,7 +16,7 @@ _ONLY_LETTERS = r"\A\p{L}+\z"
 
 def trim_blanks(text: Column | str) -> Column:
     """Strip every character up to U+0020 from both ends; Spark's `trim` strips only spaces."""
-    return F.regexp_replace(text, _OUTER_BLANKS, "")
+    return F.btrim(text, F.lit(_BLANKS))
 
 
 def has_content(text: Column) -> Column:
@@ -26,7 +26,7 @@ def has_content(text: Column) -> Column:
 
 def has_separator(text: Column) -> Column:
     """Whether the text holds a character that ends a token."""
-    return text.rlike(_SEPARATORS)
+    return text.rlike(_SEPARATOR)
 
 
 def is_letters(text: Column) -> Column:
@@ -51,7 +51,7 @@ def single_spaced(text: Column | str) -> Column:
 
 def written_tokens(text: Column | str) -> Column:
     """The pieces of the text between separators, in order and as written, punctuation attached."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.array_remove(F.split(text, _SEPARATOR), "")
 
 
 def tokens(text: Column | str) -> Column:

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from namewatch.functions.numbers import or_zero
 from namewatch.operators.dictionary import Dictionary, typed_entries
 from namewatch.operators.matching import current_posts, post_names
+from namewatch.plans.concurrency import in_parallel
 from namewatch.plans.joins import salted_join
 from namewatch.plans.lineage import materialize
 
 OK, DANGLING, LOOP = "ok", "dangling", "loop"
 
+_JUMPS_PER_PASS = 3
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """From stored rows of (id, parent) with unique ids to (id, root, hops, status).
@@ -18,9 +21,9 @@ def follow_links(links: DataFrame) -> DataFrame:
     A chain ends at a node without a parent (`OK`) or with an unknown one (`DANGLING`). If it never ends
     (`LOOP`), root is the smallest id on the loop and hops is null.
 
-    Every pass lets each unfinished node take over its target's progress, which doubles its reach, so a
-    chain of n links takes about log2(n) passes. Both sides of that join are plain files, which lets
-    adaptive execution split a target that many nodes point to.
+    In every pass each unfinished node takes over its target's progress a few times, which multiplies its
+    reach, so the passes grow with the logarithm of the longest chain. The joins are on plain keys, which
+    lets adaptive execution split a target that many nodes point to.
     """
     is_root, is_open = F.col("parent").isNull(), F.col("status").isNull()
     roots = links.where(is_root).select(
@@ -30,15 +33,19 @@ def follow_links(links: DataFrame) -> DataFrame:
     finished, progress = walks.where(~is_open), None
     while True:
         walking, earlier = walks.where(is_open), progress
-        *progress, lowered = walking.agg(F.count("*"), F.count_distinct("root"), F.count_if("lowered")).first()
+        figures = walking.agg(F.count("*"), F.count_distinct("root"), F.count_if("lowered"))
+        *progress, lowered = figures.first()
         # If no walk ended, none ever will. If their targets got no fewer, these all lie on loops. If no
         # walk met a smaller id, each has been all around its loop.
         if progress[0] == 0 or (progress == earlier and not lowered):
             break
-        walks = materialize(_jump(walking, finished.unionByName(walking)))
+        targets, walks = _as_targets(finished.unionByName(walking)), walking.withColumn("lowered", F.lit(False))
+        for _ in range(_JUMPS_PER_PASS):
+            walks = _jump(walks, targets)
+        walks = materialize(walks)
         finished = finished.unionByName(walks.where(~is_open))
 
-    looping = _with_target(walking, walking).select(
+    looping = walking.join(_as_targets(walking), "root").select(
         "id", F.col("target.lowest").alias("root"), F.lit(None).alias("hops"), F.lit(LOOP).alias("status")
     )
     chains = roots.unionByName(finished.select(*roots.columns)).unionByName(looping)
@@ -59,18 +66,19 @@ def _first_steps(children: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _with_target(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    return walking.join(walks.select(F.col("id").alias("root"), F.struct(*walks.columns).alias("target")), "root")
+def _as_targets(walks: DataFrame) -> DataFrame:
+    return walks.select(F.col("id").alias("root"), F.struct("root", "hops", "status", "lowest").alias("target"))
 
 
-def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    return _with_target(walking, walks).select(
+def _jump(walks: DataFrame, targets: DataFrame) -> DataFrame:
+    """Extend each walk by that of the node it has got to. At the end of a chain there is none, or an empty one."""
+    return walks.join(targets, "root", "left").select(
         "id",
-        "target.root",
-        (F.col("hops") + F.col("target.hops")).alias("hops"),
-        "target.status",
+        F.coalesce("target.root", "root").alias("root"),
+        (F.col("hops") + or_zero("target.hops")).alias("hops"),
+        F.coalesce("status", "target.status").alias("status"),
         F.least("lowest", "target.lowest").alias("lowest"),
-        (F.col("target.lowest") < F.col("lowest")).alias("lowered"),
+        (F.col("lowered") | (F.least("lowest", "target.lowest") < F.col("lowest"))).alias("lowered"),
     )
 
 
@@ -87,9 +95,11 @@ def count_canonical_entities(posts: DataFrame, gazetteer: DataFrame) -> DataFram
     one by one, so a very common name that thousands of entities share is never multiplied out.
     """
     dictionary = Dictionary(typed_entries(gazetteer).select("entry_id", "entity_name"))
-    found = materialize(post_names(posts, dictionary))
+    found, aliases = in_parallel(
+        posts.sparkSession, lambda: materialize(post_names(posts, dictionary)), lambda: resolve_aliases(gazetteer)
+    )
     support = dictionary.derive(found.groupBy("name").agg(F.count("*").alias("n_posts")))
-    owners = dictionary.table.join(resolve_aliases(gazetteer), "entry_id").select("canonical_id", "name")
+    owners = dictionary.table.join(aliases, "entry_id").select("canonical_id", "name")
     names = materialize(support.join(owners.distinct()))
 
     lead = F.max(F.struct("n_posts", "name"))

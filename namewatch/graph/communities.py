@@ -5,104 +5,115 @@ against what chance would give, so a very common word does not pull the whole gr
 """
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import total
-from namewatch.graph.pagerank import both_ways
-from namewatch.plans.joins import Lookup
+from namewatch.graph.names import NameGraph
 from namewatch.plans.lineage import materialize
 
 log = logging.getLogger(__name__)
 
-# A level ends after this many sweeps in a row that add less than this to the modularity.
-_IDLE_SWEEPS = 2
+# The search goes on while a level, or a turn of all its nodes, adds at least this to the modularity.
 _MIN_GAIN = 0.002
+# Half of the nodes may move in one sweep, so it takes this many for all to have had their turn.
+_SWEEPS_PER_TURN = 2
 
 
-def find_communities(pairs: DataFrame, max_levels: int = 3, max_sweeps: int = 10) -> DataFrame:
-    """From (name_a, name_b, n_both) to (name, community, community_size, degree) for every linked name.
+class _Level(NamedTuple):
+    groups: DataFrame
+    modularity: float
+    gain: float
+
+
+def find_communities(graph: NameGraph, max_levels: int = 3, max_sweeps: int = 10) -> DataFrame:
+    """(name, community, community_size, degree) for every linked name.
 
     A community is called after its most heavily linked name. Logs the modularity after each level.
     """
-    links = materialize(both_ways(pairs))
-    names = Lookup(
-        materialize(links.groupBy("name").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))), "name"
-    )
-    members = names.table.withColumn("community", F.col("name"))
-    volume = links.agg(total("weight")).first()[0]
-    for level in range(1, max_levels + 1 if volume else 0):
-        groups, before, after = _move_nodes(links, names, volume, max_sweeps)
-        log.info("Modularity after level %d: %.3f", level, after)
-        members = materialize(_relabel(members, "community", groups, names))
-        if after - before < _MIN_GAIN or level == max_levels:
+    links, members = graph.links, graph.nodes.table.withColumn("community", F.col("node"))
+    nodes = graph.nodes.table.select("node", "strength")
+    volume = nodes.agg(total("strength")).first()[0]
+    for number in range(1, max_levels + 1 if volume else 0):
+        level = _move_nodes(graph, nodes, links, volume, max_sweeps)
+        log.info("Modularity after level %d: %.3f", number, level.modularity)
+        members = materialize(graph.relabel(members, "community", level.groups.select("node", "community")))
+        if level.gain < _MIN_GAIN or number == max_levels:
             break
-        merged = _relabel(_relabel(links, "name", groups, names), "neighbour", groups, names)
-        links = materialize(merged.groupBy("name", "neighbour").agg(F.sum("weight").alias("weight")))
+        nodes, links = _contract(graph, links, level.groups)
 
     titles = members.groupBy("community").agg(
         F.max(F.struct("strength", "name"))["name"].alias("title"), F.count("*").alias("community_size")
     )
-    titled = names.derive(titles, "community").join(members, stored=True)
+    titled = graph.nodes.derive(titles, "community").join(members, stored=True)
     return titled.select("name", F.col("title").alias("community"), "community_size", "degree")
 
 
-def _relabel(rows: DataFrame, column: str, groups: DataFrame, names: Lookup) -> DataFrame:
-    """Replace the nodes in one column by their communities."""
-    lookup = names.derive(groups.select(F.col("name").alias(column), F.col("community").alias("_label")), column)
-    return lookup.join(rows, stored=True).drop(column).withColumnRenamed("_label", column)
+def _contract(graph: NameGraph, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes and links of the next level, on which every community is one node."""
+    labels = groups.select("node", "community")
+    nodes = materialize(groups.groupBy("community").agg(F.sum("strength")).toDF("node", "strength"))
+    merged = (
+        graph.relabel(graph.relabel(links, "node", labels), "neighbour", labels)
+        .groupBy("node", "neighbour")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return nodes, materialize(graph.nodes.derive(nodes).join(merged))
 
 
-def _move_nodes(links: DataFrame, names: Lookup, volume: int, max_sweeps: int) -> tuple[DataFrame, float, float]:
-    """From every node alone, let nodes move. Returns the best grouping, the first modularity and the best.
+def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: int, max_sweeps: int) -> _Level:
+    """From every node alone, let nodes move, and return the best grouping that came up.
 
-    In each sweep a different half of the nodes may move, since neighbours that all moved at once would
-    keep trading places.
+    In each sweep a different half may move, since neighbours that all moved at once would keep trading places.
     """
-    alone = links.groupBy("name").agg(F.sum("weight").alias("strength"))
-    groups = materialize(alone.withColumn("community", F.col("name")))
+    community, preferred = F.col("community"), F.col("preferred")
+    groups = nodes.withColumn("community", F.col("node"))
     scores, best = [], groups
     for sweep in range(max_sweeps + 1):
-        options = materialize(_best_moves(links, groups, names, volume))
-        score, unsettled = options.agg(
-            F.sum("modularity"), F.count_if(F.col("preferred") != F.col("community"))
-        ).first()
+        options = materialize(_best_moves(graph, links, groups, volume))
+        score, unsettled = options.agg(F.sum("modularity"), F.count_if(preferred != community)).first()
         if not scores or score > max(scores):
             best = options
         scores.append(score)
-        earlier = scores[:-_IDLE_SWEEPS]
+        earlier = scores[:-_SWEEPS_PER_TURN]
         if not unsettled or (len(earlier) > 1 and max(scores) - max(earlier) < _MIN_GAIN):
             break
-        may_move = F.xxhash64("name", F.lit(sweep // 2)).bitwiseAND(1) == sweep % 2
-        groups = options.select(
-            "name", "strength", F.when(may_move, F.col("preferred")).otherwise(F.col("community")).alias("community")
-        )
-    return best, scores[0], max(scores)
+        turn, half = divmod(sweep, _SWEEPS_PER_TURN)
+        may_move = F.xxhash64("node", F.lit(str(turn))).bitwiseAND(1) == half
+        groups = options.withColumn("community", F.when(may_move, preferred).otherwise(community))
+    return _Level(best, max(scores), max(scores) - scores[0])
 
 
-def _best_moves(links: DataFrame, groups: DataFrame, names: Lookup, volume: int) -> DataFrame:
-    """Add to `groups` each node's part of the `modularity`, and the community that it would raise most."""
-    is_loop = F.col("name") == F.col("neighbour")
-    weights = links.select(
-        "name", "neighbour", F.when(~is_loop, F.col("weight")).alias("tie"), F.when(is_loop, F.col("weight")).alias("loop")
-    )
-    staying = groups.select("name", F.col("community").alias("neighbour"))
+def _best_moves(graph: NameGraph, links: DataFrame, groups: DataFrame, volume: int) -> DataFrame:
+    """Add to `groups` each node's part of the `modularity`, and the community in which it would add most."""
+    weight, is_loop, is_own = F.col("weight"), F.col("is_loop"), F.col("is_own")
+    marked = links.withColumn("is_loop", F.col("node") == F.col("neighbour"))
+    staying = groups.select("node", "strength", F.col("community").alias("neighbour"))
     ties = (
-        _relabel(weights, "neighbour", groups, names)
+        graph.relabel(marked, "neighbour", groups.select("node", "community"))
         .unionByName(staying, allowMissingColumns=True)
-        .groupBy("name", F.col("neighbour").alias("option"))
-        .agg(total("tie").alias("tie"), total("loop").alias("loop"))
+        .groupBy("node", "strength", F.col("neighbour").alias("option"))
+        .agg(
+            total(F.when(~is_loop, weight)).alias("tie"),
+            total(F.when(is_loop, weight)).alias("loop"),
+            F.some(weight.isNull()).alias("is_own"),
+        )
     )
     sizes = groups.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
-    options = names.derive(sizes, "option").join(names.derive(groups).join(ties))
 
     def surplus(size: Column) -> Column:
         return F.col("tie") - F.col("strength") / volume * size
 
-    is_own = F.col("option") == F.col("community")
     gain = surplus(F.col("size") - F.when(is_own, F.col("strength")).otherwise(0))
-    return options.groupBy("name", "strength", "community").agg(
-        F.max(F.struct(gain, is_own, "option"))["option"].alias("preferred"),
-        (F.sum(F.when(is_own, surplus(F.col("size")) + F.col("loop"))) / volume).alias("modularity"),
+    return (
+        graph.nodes.derive(sizes, "option")
+        .join(ties)
+        .groupBy("node", "strength")
+        .agg(
+            F.max(F.when(is_own, F.col("option"))).alias("community"),
+            F.max(F.struct(gain, is_own, "option"))["option"].alias("preferred"),
+            (F.sum(F.when(is_own, surplus(F.col("size")) + F.col("loop"))) / volume).alias("modularity"),
+        )
     )

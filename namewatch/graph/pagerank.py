@@ -3,36 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.plans.joins import Lookup
+from namewatch.graph.names import NameGraph
 from namewatch.plans.lineage import materialize
 
 # The scores are written out after this many iterations, which bounds the work that a lost executor undoes.
 _ITERATIONS_PER_WRITE = 4
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """From (name_a, name_b, n_both) to two links (name, neighbour, weight) per pair."""
-    ends = F.create_map("name_a", "name_b", "name_b", "name_a")
-    return pairs.select(F.explode(ends).alias("name", "neighbour"), F.col("n_both").alias("weight"))
+def pagerank(graph: NameGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """(name, degree, score) of weighted PageRank. The scores add up to 1.
 
-
-def pagerank(pairs: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """(name, degree, score) of weighted PageRank over undirected `pairs`. The scores add up to 1.
-
-    Links run both ways, so the pass that sums a name's incoming score also finds its degree and its total
-    weight: an iteration is one join and one aggregation.
+    While the scores fit a broadcast, the links never move: an iteration shuffles only partial sums.
     """
-    links = materialize(both_ways(pairs))
-    totals = [F.count("*").alias("degree"), F.sum("weight").alias("strength")]
-    nodes = Lookup(links.groupBy("name").agg(*totals), "name")
-    share = 1 / max(nodes.size.rows, 1)
+    share = 1 / max(graph.nodes.size.rows, 1)
+    passed_on = F.col("score") * F.col("weight") / F.col("strength")
+    score = (1 - damping) * share + damping * F.sum(passed_on)
 
-    scores = nodes.table.withColumn("score", F.lit(share))
+    scores = graph.nodes.table.select("node", F.lit(share).alias("score"))
     for iteration in range(1, iterations + 1):
-        offers = scores.select(F.col("name").alias("neighbour"), (F.col("score") / F.col("strength")).alias("offer"))
-        score = (1 - damping) * share + damping * F.sum(F.col("offer") * F.col("weight"))
-        received = nodes.derive(offers, "neighbour").join(links, stored=True)
-        scores = received.groupBy("name").agg(*totals, score.alias("score"))
+        offers = graph.nodes.derive(scores).join(graph.links, stored=True)
+        scores = offers.groupBy(F.col("neighbour").alias("node")).agg(score.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
-    return scores.drop("strength")
+    return graph.nodes.table.join(scores, "node").select("name", "degree", "score")

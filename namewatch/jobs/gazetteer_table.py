@@ -35,9 +35,13 @@ def merge_edits(edits: DataFrame, path: str) -> None:
         (F.col("edit_kind") == DELETE).alias("removed"),
     )
     store = Store(edits.sparkSession, path)
-    stored = store.read("entries").select("entry_id", "alias_of", F.col("last_edit").alias("applied"))
-    is_news = F.col("applied").isNull() | (F.col("last_edit") > F.col("applied"))
-    store.upsert("entries", newest.join(stored, "entry_id", "left").where(is_news).drop("applied"), ["entry_id"])
+    applied = F.col("stored.last_edit")
+    news = (
+        store.with_stored("entries", newest, ["entry_id"])
+        .where(applied.isNull() | (F.col("last_edit") > applied))
+        .select(*newest.columns, "stored.alias_of")
+    )
+    store.upsert("entries", news, ["entry_id"])
     store.upsert("quarantine", edits.where(~is_valid_edit()).distinct(), ["edit_id"])
     store.commit()
 

@@ -29,10 +29,9 @@ def merge_fetched_posts(fetches: DataFrame, path: str) -> None:
     incoming = latest(posts.where(F.col("post_id").isNotNull()), ["post_id"], [*FETCH_ORDER, "pos"])
 
     store = Store(fetches.sparkSession, path)
-    stored = store.read(_TABLE).select("post_id", F.col("fetched_at").alias("stored_at"))
-    stored_at = F.col("stored_at")
+    stored_at = F.col("stored.fetched_at")
     outcome = F.when(stored_at.isNull(), "inserted").when(F.col("fetched_at") > stored_at, "updated")
-    compared = incoming.join(stored, "post_id", "left").select(*_COLUMNS, outcome.alias("outcome"))
+    compared = store.with_stored(_TABLE, incoming, ["post_id"]).select(*_COLUMNS, outcome.alias("outcome"))
     store.upsert(_TABLE, compared.where(F.col("outcome").isNotNull()), ["post_id"])
     store.commit()
 

@@ -22,9 +22,9 @@ def add_daily_sketches(posts: DataFrame, dictionary: Dictionary, path: str) -> N
         .agg(distinct_sketch("author").alias("authors"))
     )
     store = Store(posts.sparkSession, path)
-    stored = store.read(_TABLE, or_empty=sketches.schema).withColumnRenamed("authors", "stored")
-    united = F.coalesce(F.hll_union("authors", "stored"), "authors").alias("authors")
-    store.upsert(_TABLE, sketches.join(stored, _KEY, "left").select(*_KEY, united), _KEY)
+    both = store.with_stored(_TABLE, sketches, _KEY, or_empty=sketches.schema)
+    united = F.coalesce(F.hll_union("authors", "stored.authors"), "authors").alias("authors")
+    store.upsert(_TABLE, both.select(*_KEY, united), _KEY)
     store.commit()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namewatch.functions.numbers import or_zero
 from namewatch.operators.listings import FETCH_ORDER
 from namewatch.storage.store import Store
 
@@ -20,15 +21,27 @@ def merge_snapshots(fetches: DataFrame, path: str) -> None:
         F.max(F.when(~failed, F.struct(*FETCH_ORDER, "body"))).alias("good"),
     )
     store = Store(fetches.sparkSession, path)
-    stored = store.read(_TABLE, or_empty=batch.schema).select("url", F.struct("last", "good").alias("stored"))
-    merged = batch.join(stored, "url", "left").withColumns(
+    merged = store.with_stored(_TABLE, batch, ["url"], or_empty=batch.schema).withColumns(
         {half: F.greatest(half, f"stored.{half}") for half in ("last", "good")}
     )
-    advanced = merged.where(~F.struct("last", "good").eqNullSafe(F.col("stored")))
+    advanced = merged.where(~F.struct(*batch.columns).eqNullSafe(F.col("stored")))
     store.upsert(_TABLE, advanced.drop("stored"), ["url"])
     store.commit()
 
 
+def backfill_snapshots(fetches: DataFrame, path: str, batches: int) -> None:
+    """Merge a whole fetch log in so many periods of equal length.
+
+    The newest goes first: the table is useful at once, and the older periods find little left to write.
+    """
+    at = F.unix_micros("fetched_at")
+    first, last = fetches.agg(or_zero(F.min(at)), or_zero(F.max(at))).first()
+    length = (last - first) // batches + 1
+    for start in reversed(range(first, first + batches * length, length)):
+        bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, start + length - 1))
+        merge_snapshots(fetches.where(F.col("fetched_at").between(*bounds)), path)
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """The stored feeds. One is stale if its latest attempt failed, so that its body, if any, is an older one."""
     stored = Store(spark, path).read(_TABLE)

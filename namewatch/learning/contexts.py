@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.functions.text import lowercase, strip_punctuation
+from namewatch.functions.text import strip_punctuation
+from namewatch.learning.features import word_beside
 from namewatch.learning.vectors import nearest, unit_vectors
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.matching import mentions_in_context, tokens_in_context
@@ -25,14 +26,9 @@ _WORD_MIN_CONTEXTS = 2
 _WORD_MIN_SHARE = 0.2
 
 
-def _bare(token: Column | str) -> Column:
-    return strip_punctuation(lowercase(token))
-
-
 def _contexts() -> Column:
     """The two contexts of a row of `tokens_in_context`, such as 'in _' and '_ city'."""
-    before, after = F.try_element_at("before", F.lit(-1)), F.try_element_at("after", F.lit(1))
-    return F.array(F.concat(_bare(before), F.lit(" _")), F.concat(F.lit("_ "), _bare(after)))
+    return F.array(F.concat(word_beside(-1), F.lit(" _")), F.concat(F.lit("_ "), word_beside(1)))
 
 
 def name_vectors(posts: DataFrame, dictionary: Dictionary, min_posts: int = 10) -> DataFrame:

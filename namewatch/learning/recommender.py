@@ -15,30 +15,36 @@ log = logging.getLogger(__name__)
 # Feeds listed within this many places of each other are companions, as words are in a skip-gram model.
 # The evidence from a list thus grows with its length and not with its square.
 _COMPANION_DISTANCE = 8
-# The model remembers this many of each feed's strongest companions.
-_COMPANIONS_PER_FEED = 40
+# A smaller share of a feed's vote than this is taken for chance, and goes to popularity instead.
+_MIN_VOTE = 0.005
 # Plain popularity weighs as much as this many lists, so it decides for the feeds that are seldom listed.
 _POPULARITY_WEIGHT = 10.0
 # The last feed of a list is hidden for testing if the list has at least this many.
 _MIN_LIST_TO_HIDE = 3
+# Sums of floats differ in their last digits from run to run; only this many may decide anything.
+_DECIMALS = 12
 
 
 def recommend(lists: DataFrame, k: int = 10) -> DataFrame:
     """From stored, distinct (file_path, url, pos) to the `k` best (file_path, rank, url) that each list lacks.
 
     Each listed feed hands out one vote: to its companions, and the rest to all feeds by their popularity.
+    A feed that is nobody's companion can thus only win by popularity, so the search is exact.
     """
     companions = materialize(_companions(lists))
     listings = lists.groupBy("url").agg((F.count("*") / max(lists.count(), 1)).alias("popularity"))
     evidence = companions.groupBy("url").agg(F.sum("together").alias("evidence"))
-    feeds = Lookup(materialize(listings.join(evidence, "url", "left").fillna(0.0)), "url")
-
-    whole_vote = F.col("evidence") + _POPULARITY_WEIGHT
-    strongest = first_rows(companions, ["url"], [F.desc("together"), "companion"], _COMPANIONS_PER_FEED)
-    model = feeds.join(strongest).select("url", "companion", (F.col("together") / whole_vote).alias("vote"))
-    votes = Lookup(materialize(model), "url").join(lists, stored=True)
-    undecided = feeds.join(lists, stored=True).groupBy("file_path").agg(
-        F.sum(_POPULARITY_WEIGHT / whole_vote).alias("undecided")
+    feeds = Lookup(materialize(listings.join(evidence, "url", "left")), "url")
+
+    vote = F.round(F.col("together") / (F.col("evidence") + _POPULARITY_WEIGHT), _DECIMALS)
+    rules = feeds.join(companions, stored=True).select("url", "companion", vote.alias("vote"))
+    model = Lookup(materialize(rules.where(F.col("vote") >= _MIN_VOTE)), "url")
+    votes = model.join(lists, stored=True)
+    decided = feeds.derive(model.table.groupBy("url").agg(F.sum("vote").alias("vote")))
+    undecided = (
+        decided.join(lists, "left", stored=True)
+        .groupBy("file_path")
+        .agg((F.count("*") - total("vote")).alias("undecided"))
     )
     candidates = (
         votes.select("file_path", F.col("companion").alias("url"), "vote")
@@ -47,8 +53,7 @@ def recommend(lists: DataFrame, k: int = 10) -> DataFrame:
         .agg(total("vote").alias("votes"))
         .join(lists, ["file_path", "url"], "left_anti")
     )
-    # Sums of floats differ in their last digits from run to run; those digits must not decide the order.
-    score = F.round(F.col("votes") + F.col("undecided") * F.col("popularity"), 12)
+    score = F.round(F.col("votes") + F.col("undecided") * F.col("popularity"), _DECIMALS)
     scored = feeds.join(candidates).join(undecided, "file_path")
     return first_rows(scored, ["file_path"], [score.desc(), "url"], k).select("file_path", "rank", "url")
 

@@ -30,20 +30,18 @@ def unit_vectors(cells: DataFrame, owner: str, dimension: Column, weight: Column
 
     Weights are first divided by the largest, so that proportional vectors come out equal to the last bit.
     """
+    cell = F.struct(dimension.alias("dimension"), weight.alias("weight"))
     gathered = cells.groupBy(F.col(owner).alias("id")).agg(
-        F.sort_array(F.collect_list(F.struct(dimension.alias("dimension"), weight.alias("weight")))).alias("cells")
+        F.sort_array(F.collect_list(cell)).alias("cells"), F.max(weight).alias("largest")
     )
-
-    def divided_by(divisor: str) -> Column:
-        return F.transform("weights", lambda value: value / F.col(divisor))
-
-    return (
-        gathered.select("id", F.col("cells.dimension").alias("dimensions"), F.col("cells.weight").alias("weights"))
-        .withColumn("largest", F.array_max("weights"))
-        .withColumn("weights", divided_by("largest"))
-        .withColumn("length", F.sqrt(F.aggregate("weights", F.lit(0.0), lambda so_far, x: so_far + x * x)))
-        .select("id", "dimensions", divided_by("length").alias("weights"))
+    scaled = F.transform("cells", lambda one: one["weight"] / F.col("largest"))
+    weights = F.aggregate(
+        scaled,
+        F.lit(0.0),
+        lambda squares, value: squares + value * value,
+        lambda squares: F.transform(scaled, lambda value: value / F.sqrt(squares)),
     )
+    return gathered.select("id", F.col("cells.dimension").alias("dimensions"), weights.alias("weights"))
 
 
 def nearest(vectors: DataFrame, k: int) -> DataFrame:

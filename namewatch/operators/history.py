@@ -6,8 +6,10 @@ Instants are held as microseconds since the epoch here, so that "always" has a f
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.operators.dictionary import ENTITY, Dictionary, typed_entries
+from namewatch.functions.text import lowercase
+from namewatch.operators.dictionary import ENTITY, typed_entries
 from namewatch.operators.matching import post_tokens
+from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import max_before, min_before, sum_before, with_preceding
 
@@ -21,29 +23,35 @@ def is_valid_edit() -> Column:
 
 
 def entry_versions(gazetteer: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every state that an entry has had: entry_id, its entity, and the interval [valid_from, valid_to)."""
+    """Every state that an entry has had: entry_id, its entity, its lowercased `name`, and its interval.
+
+    The interval runs from valid_from up to, but not including, valid_to. Only the edits need sorting.
+    """
     values = ["entry_id", "type_label", "raw_name"]
-    imported = gazetteer.select(*values, F.lit(PUT).alias("edit_kind"), F.lit(BEGINNING).alias("valid_from"))
-    edited = edits.where(is_valid_edit()).select(
+    changes = edits.where(is_valid_edit()).select(
         *values, "edit_kind", "edit_id", F.unix_micros("edited_at").alias("valid_from")
     )
-    changes = imported.unionByName(edited.distinct(), allowMissingColumns=True)
-    newest_first = [F.desc("valid_from"), F.desc("edit_id")]
+    newest_first, next_change = [F.desc("valid_from"), F.desc("edit_id")], min_before(F.col("valid_from"))
+    edited = with_preceding(changes.distinct(), ["entry_id"], newest_first, valid_to=next_change)
+    first_changes = changes.groupBy("entry_id").agg(F.min("valid_from").alias("valid_to"))
+    imported = gazetteer.select(*values, F.lit(BEGINNING).alias("valid_from"))
     versions = (
-        with_preceding(changes, ["entry_id"], newest_first, valid_to=min_before(F.col("valid_from")))
+        imported.join(first_changes, "entry_id", "left")
+        .unionByName(edited.where(F.col("edit_kind") == PUT).drop("edit_kind", "edit_id"))
         .withColumn("valid_to", F.coalesce("valid_to", F.lit(END)))
-        .where((F.col("edit_kind") == PUT) & (F.col("valid_from") < F.col("valid_to")))
+        .where(F.col("valid_from") < F.col("valid_to"))
     )
-    return typed_entries(versions).select("entry_id", *ENTITY, "valid_from", "valid_to")
+    name = lowercase("entity_name").alias("name")
+    return typed_entries(versions).select("entry_id", *ENTITY, name, "valid_from", "valid_to")
 
 
 def version_hits(token_rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Count the (name, at) rows within each of the `entry_versions`: its columns, `n` and `last_hit_at`.
+    """Count the (name, at) rows within each of the stored `entry_versions`: entry_id, entity, n, last_hit_at.
 
     Pairing mentions with intervals would multiply a common name by its many entries. Instead the interval
     ends are sorted in among the mentions of the name, and a running count is read off at both ends.
     """
-    dictionary = Dictionary(versions)
+    dictionary = Lookup(versions, "name")
     ends = F.create_map(F.lit(-1), "valid_from", F.lit(1), "valid_to")
     marks = dictionary.table.select("*", F.explode(ends).alias("sign", "at")).drop("valid_to")
     timeline = marks.unionByName(_mentions_over_time(token_rows, dictionary, marks), allowMissingColumns=True)
@@ -56,7 +64,7 @@ def version_hits(token_rows: DataFrame, versions: DataFrame) -> DataFrame:
     )
     return (
         counted.where(F.col("entry_id").isNotNull())
-        .groupBy("entry_id", *ENTITY, "valid_from")
+        .groupBy("name", "entry_id", *ENTITY, "valid_from")
         .agg(
             F.sum(F.col("sign") * F.col("hits_before")).alias("n"),
             F.timestamp_micros(F.max("last_before")).alias("last_hit_at"),
@@ -65,7 +73,7 @@ def version_hits(token_rows: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _mentions_over_time(token_rows: DataFrame, dictionary: Dictionary, marks: DataFrame) -> DataFrame:
+def _mentions_over_time(token_rows: DataFrame, dictionary: Lookup, marks: DataFrame) -> DataFrame:
     """Hits per name and instant, with all those before a name's first change, or after its last, in one row."""
     at = F.col("at")
     change = F.when(~at.isin(BEGINNING, END), at)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from namewatch.functions.json_values import as_string, as_text, is_text_like
 from namewatch.functions.numbers import or_zero
 from namewatch.operators.posts import is_kept, post_length
+from namewatch.plans.joins import possible_matches
 from namewatch.plans.ordering import latest
 
 # Later fetches come later in this order.
@@ -23,8 +24,12 @@ _CHILDREN = "array<struct<data: struct<id: variant, title: variant, selftext: va
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
-    """The last download attempt of each url, whether or not it worked."""
-    return latest(fetches, ["url"], FETCH_ORDER)
+    """The last download attempt of each url, whether or not it worked.
+
+    Two narrow columns tell when that was, so older bodies are dropped in the scan and never shuffled.
+    """
+    last_attempts = fetches.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return latest(possible_matches(fetches, last_attempts, "url", "fetched_at"), ["url"], FETCH_ORDER)
 
 
 def parse_listings(fetches: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The health of the feeds over the whole fetch log: failures, outages, overlap and unused subscriptions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import or_zero
@@ -60,24 +60,40 @@ def outages(attempts: DataFrame) -> DataFrame:
     )
 
 
-def alerts(attempts: DataFrame, failures: int = FAILURES_FOR_ALERT) -> DataFrame:
-    """The fetches that raise an alert: 'down' at so many `failures` in a row, 'recovered' at the next success."""
+def alerts(attempts: DataFrame, *keep: str, failures: int = FAILURES_FOR_ALERT) -> DataFrame:
+    """The fetches that raise an alert: 'down' at so many `failures` in a row, 'recovered' at the next success.
+
+    `keep` names further columns to return, which must have one value per url.
+    """
     failed = F.col("failed")
     # With its success sorted first, the head of a streak holds every fetch that can raise an alert.
     heads = first_rows(_with_streak(attempts), ["url", "streak"], ["failed", *FETCH_ORDER], failures + 1)
-    streaks = heads.groupBy("url", "streak").agg(
+    streaks = heads.groupBy("url", "streak", *keep).agg(
         F.sort_array(F.collect_list(F.when(failed, F.struct(*FETCH_ORDER)))).alias("failures"),
         F.max(F.when(~failed, F.struct(*FETCH_ORDER))).alias("success"),
     )
     causes = F.create_map(F.lit("down"), F.get("failures", failures - 1), F.lit("recovered"), "success")
     return (
         streaks.where(F.array_size("failures") >= failures)
-        .select("url", F.explode(causes).alias("alert", "cause"))
+        .select("url", *keep, F.explode(causes).alias("alert", "cause"))
         .where(F.col("cause").isNotNull())
-        .select("cause.fetch_id", "url", "cause.fetched_at", "alert")
+        .select("cause.fetch_id", "url", "cause.fetched_at", "alert", *keep)
     )
 
 
+def alerts_since(attempts: DataFrame, failures: int = FAILURES_FOR_ALERT) -> DataFrame:
+    """The `alerts` of each url from the instant in its column `since`. The attempts may hold copies.
+
+    Whether a fetch raises an alert depends only on the `failures` attempts before it, so no more than these
+    are taken from the earlier history.
+    """
+    is_recent = F.col("fetched_at") >= F.col("since")
+    age = F.dense_rank().over(Window.partitionBy("url").orderBy(*map(F.desc, FETCH_ORDER)))
+    lead_in = attempts.where(~is_recent).withColumn("age", age).where(F.col("age") <= failures).drop("age")
+    needed = attempts.where(is_recent).unionByName(lead_in).distinct()
+    return alerts(needed, "since", failures=failures).where(is_recent).drop("since")
+
+
 def turnover(fetches: DataFrame) -> DataFrame:
     """Compare the post ids of each listing with those of the url's previous one.
 

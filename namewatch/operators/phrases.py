@@ -14,6 +14,8 @@ _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 _ATOM = rf"{_WORD_CHARACTER}++|\S"
 # Every post offers this anchor, for the names that are nothing but white space.
 _NO_ATOM = ""
+# A text with up to this many spans is gone through in one stretch.
+_SHORTEST_STRETCH = 8
 
 
 def count_whole_words(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -61,16 +63,17 @@ def _anchored_names(dictionary: Dictionary) -> DataFrame:
 
 
 def longest_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Mark names in title and body from left to right, taking the longest at each place and never overlapping.
+    """Mark names in title and body from left to right: the longest at each place, and never overlapping.
 
     Columns: post_id, fetched_at, field, start_token, n_tokens and name (its tokens, single-spaced).
     """
+    longest_first = F.struct("start_token", (-F.col("n_tokens")).alias("shortness"), "n_tokens", "name")
     spans = (
         _all_spans(posts, dictionary)
         .groupBy(*CAPTURE, "field")
-        .agg(F.collect_set(F.struct("start_token", "n_tokens", "name")).alias("spans"))
+        .agg(F.sort_array(F.collect_set(longest_first)).alias("spans"))
     )
-    return spans.select(*CAPTURE, "field", F.inline(_leftmost_longest(F.col("spans"))))
+    return spans.select(*CAPTURE, "field", F.inline(_without_overlaps(F.col("spans")))).drop("shortness")
 
 
 def _all_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -98,16 +101,27 @@ def _all_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     return names.restrict(runs.select(*CAPTURE, "field", "start_token", "n_tokens", "name"))
 
 
-def _leftmost_longest(spans: Column) -> Column:
-    """Choose among the spans of one text. They are visited by start, and at one start the longest last."""
+def _without_overlaps(spans: Column) -> Column:
+    """Go through the sorted spans of one text, taking each that starts after the last one taken.
 
-    def consider(taken: Column, span: Column) -> Column:
-        last = F.element_at(taken, -1)
-        without_last = F.slice(taken, 1, F.array_size(taken) - 1)
-        return (
-            F.when(span["start_token"] == last["start_token"], F.array_append(without_last, span))
-            .when(span["start_token"] >= last["start_token"] + last["n_tokens"], F.array_append(taken, span))
-            .otherwise(taken)
+    A fold copies its result at every step. Folding in stretches keeps those copies short in a long text.
+    """
+    count, no_spans = F.array_size(spans), F.slice(spans, 1, 0)
+    stretch = (F.sqrt(count) + _SHORTEST_STRETCH).cast("int")
+
+    def state(free_from: Column, taken: Column) -> Column:
+        return F.struct(free_from.alias("free_from"), taken.alias("taken"))
+
+    def take_span(so_far: Column, span: Column) -> Column:
+        taking = state(span["start_token"] + span["n_tokens"], F.array_append(so_far["taken"], span))
+        return F.when(span["start_token"] >= so_far["free_from"], taking).otherwise(so_far)
+
+    def take_stretch(so_far: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(spans, first, stretch),
+            state(so_far["free_from"], no_spans),
+            take_span,
+            lambda added: state(added["free_from"], F.concat(so_far["taken"], added["taken"])),
         )
 
-    return F.aggregate(F.sort_array(spans), F.array(F.array_min(spans)), consider)
+    return F.aggregate(F.sequence(F.lit(1), count, stretch), state(F.lit(0), no_spans), take_stretch)["taken"]

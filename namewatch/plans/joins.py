@@ -1,9 +1,10 @@
 """Joins of many rows with a lookup table: a broadcast behind a size check, and salting beyond it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import or_zero, total
@@ -34,12 +35,16 @@ class Size:
     fits_broadcast: bool
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that this session lets a table have and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measure(table: DataFrame) -> Size:
     """Count a table's rows and uncompressed bytes, and compare the bytes with the broadcast limit."""
     value_bytes = [or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns]
     rows, size = table.agg(F.count("*"), total(sum(value_bytes, F.lit(_ROW_OVERHEAD_BYTES)))).first()
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return Size(rows, size <= limit)
+    return Size(rows, size <= broadcast_limit(table.sparkSession))
 
 
 class Lookup:
@@ -82,7 +87,7 @@ class Lookup:
         """Exactly the rows whose key is not in the lookup. Only the rows that `screen` keeps are ever shuffled."""
         if self.size.fits_broadcast:
             return self._probe(rows, "left_anti")
-        surely = _test_membership(rows, self.table, self.key, "left_anti")
+        surely = _test_membership(rows, self.table, [self.key], "left_anti")
         return surely.unionByName(self._keys().join(self.screen(rows), "left_anti"))
 
     def join(self, rows: DataFrame, how: str = "inner", *, stored: bool = False) -> DataFrame:
@@ -140,12 +145,12 @@ def _lanes_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def possible_matches(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose key is not in `lookup`, and none whose key is."""
     return _test_membership(rows, lookup, key, "left_semi")
 
 
-def _test_membership(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+def _test_membership(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join with a Bloom filter of fixed size, in which each key of `lookup` sets two bits of one word."""
     word, bits = _filter_position(key)
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
@@ -153,8 +158,8 @@ def _test_membership(rows: DataFrame, lookup: DataFrame, key: str, how: str) ->
     return rows.join(F.broadcast(words), both_set, how)
 
 
-def _filter_position(key: str) -> tuple[Column, Column]:
-    code = F.xxhash64(key)
+def _filter_position(key: Sequence[str]) -> tuple[Column, Column]:
+    code = F.xxhash64(*key)
     first, second = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(code, shift), 64).cast("int"))
         for shift in (40, 48)

@@ -1,18 +1,19 @@
 """Order-dependent results within groups, without sending a large group to a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import or_zero
+from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 
 Order = Sequence[Column | str]
 
-# A group known to have at most this many rows is simply numbered by one task.
-SMALL_GROUP_ROWS = 10_000
+# A group of at most this many rows is sorted by one task. A larger one is cut into blocks.
+SMALL_GROUP_ROWS = 100_000
 
 
 def first_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
@@ -41,6 +42,10 @@ class Preceding:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        """The aggregate over a window, continued from the result `carried` over the rows before it."""
+        return self.combine(carried, self.aggregate(self.value).over(window))
+
 
 def sum_before(value: Column) -> Preceding:
     """The sum over all earlier rows; 0 for the first row."""
@@ -60,26 +65,49 @@ def min_before(value: Column) -> Preceding:
 def with_preceding(rows: DataFrame, group: Sequence[str], order: Order, **columns: Preceding) -> DataFrame:
     """Add running aggregates over each row's predecessors within its group.
 
-    The rows are cut into sorted blocks of even size, so a large group spans many blocks. Each block is
-    scanned on its own and then corrected by the subtotals of the group's earlier blocks. The blocks are
-    written out first because their bounds come from a sample and must not change between those two uses.
-    `order` must be total within a group, and the group columns must not be null.
+    The groups are counted first. Small ones go through a plain window, and only the large ones pay for
+    being spread over many tasks. `order` must be total within a group, and group columns must not be null.
+    """
+    if not group:
+        return _scan_in_blocks(rows, group, order, columns)
+    keyed = materialize(rows).withColumn("_group", F.xxhash64(*group))
+    large = Lookup(keyed.groupBy("_group").count().where(F.col("count") > SMALL_GROUP_ROWS), "_group")
+    if large.size.rows == 0:
+        return _scan_whole(keyed.drop("_group"), group, order, columns)
+    small_groups, large_groups = large.exclude(keyed).drop("_group"), large.restrict(keyed).drop("_group")
+    return _scan_whole(small_groups, group, order, columns).unionByName(
+        _scan_in_blocks(large_groups, group, order, columns)
+    )
+
+
+def _earlier(group: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _scan_whole(
+    rows: DataFrame, group: Sequence[str], order: Order, columns: Mapping[str, Preceding]
+) -> DataFrame:
+    window, nothing = _earlier(group, order), F.lit(None)
+    return rows.withColumns({name: column.over(window, nothing) for name, column in columns.items()})
+
+
+def _scan_in_blocks(
+    rows: DataFrame, group: Sequence[str], order: Order, columns: Mapping[str, Preceding]
+) -> DataFrame:
+    """Cut the rows into sorted blocks of even size, scan each, and carry in the earlier blocks' subtotals.
+
+    The blocks are written out because their bounds come from a sample and must not change between uses.
     """
     part = [*group, "_block"]
     blocks = materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
-    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
     subtotals = blocks.groupBy(*part).agg(
         *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
+    earlier_blocks, earlier_rows = _earlier(group, ["_block"]), _earlier(part, order)
     carried = subtotals.withColumns(
         {name: column.aggregate(F.col(name)).over(earlier_blocks) for name, column in columns.items()}
     )
-    results = {
-        name: column.combine(F.col(name), column.aggregate(column.value).over(earlier_rows))
-        for name, column in columns.items()
-    }
+    results = {name: column.over(earlier_rows, F.col(name)) for name, column in columns.items()}
     return blocks.join(carried, part).withColumns(results).drop("_block")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namewatch.graph import chains
 from namewatch.graph.communities import find_communities
 from namewatch.graph.components import name_groups
+from namewatch.graph.names import NameGraph
 from namewatch.graph.pagerank import pagerank
 from namewatch.operators.cooccurrence import Baskets
 from namewatch.queries import data
@@ -17,7 +18,7 @@ def _gazetteer_baskets(spark: SparkSession, data_dir: str) -> Baskets:
 
 def entity_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gazetteer names scored by their centrality instead of their frequency."""
-    return pagerank(_gazetteer_baskets(spark, data_dir).pairs())
+    return pagerank(NameGraph(_gazetteer_baskets(spark, data_dir).pairs()))
 
 
 def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linked gazetteer names, divided into densely linked communities of subject matter."""
-    return find_communities(_gazetteer_baskets(spark, data_dir).pairs())
+    return find_communities(NameGraph(_gazetteer_baskets(spark, data_dir).pairs()))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,9 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_feed_snapshots(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Each feed's latest attempt and last body, after merging all fetches in batches that ignore their order."""
-    path, fetches = work_folder(spark, "snapshots"), read_table(spark, data_dir, "feed_fetches")
-    for batch in range(batches):
-        snapshots.merge_snapshots(fetches.where(F.pmod(F.xxhash64("fetch_id"), batches) == batch), path)
+    """Each feed's latest attempt and last body, after merging all fetches in batches, newest first."""
+    path = work_folder(spark, "snapshots")
+    snapshots.backfill_snapshots(read_table(spark, data_dir, "feed_fetches"), path, batches)
     return snapshots.read_snapshots(spark, path)
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each back-filled from whole tables with a restart between deliveries."""
+"""The streaming jobs, each back-filled from whole tables in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,66 +9,65 @@ from namewatch.sources.tables import read_table
 from namewatch.streaming import fetches, live_gazetteer, posts
 from namewatch.streaming.replay import replay
 
+_FETCHES, _POSTS = ["feed_fetches"], ["posts"]
+
 
 def stream_feed_entity_counts(
     spark: SparkSession, data_dir: str, entities_dir: str = data.CURRENT_FOLDER
 ) -> DataFrame:
     """The main job run continuously: entity counts over every fetch of a subscribed feed."""
     path, dictionary = work_folder(spark, "stream"), data.folder(spark, data_dir, entities_dir)
-    subscriptions = valid_subscriptions(read_table(spark, data_dir, "subscription_files"))
-    replay(
-        lambda stream: fetches.keep_entity_counts(stream, subscriptions, dictionary, path),
-        data.fetches(spark, data_dir),
-    )
+    wanted = valid_subscriptions(read_table(spark, data_dir, "subscription_files"))
+    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_entity_counts(rows, wanted, dictionary, path))
     return fetches.read_entity_counts(spark, path)
 
 
 def stream_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly download and filter statistics."""
     path = work_folder(spark, "stream")
-    replay(lambda stream: fetches.keep_hourly_statistics(stream, path), data.fetches(spark, data_dir))
+    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_hourly_statistics(rows, path))
     return fetches.read_hourly_statistics(spark, path)
 
 
 def stream_new_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One notification per post and name, however many listings show the post."""
     path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(lambda stream: fetches.announce_new_mentions(stream, dictionary, path), data.fetches(spark, data_dir))
+    replay(spark, data_dir, _FETCHES, lambda rows: fetches.announce_new_mentions(rows, dictionary, path))
     return fetches.read_new_mentions(spark, path)
 
 
 def stream_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert when a feed fails three times in a row, and another when it recovers."""
     path = work_folder(spark, "stream")
-    replay(lambda stream: fetches.keep_alerts(stream, path), read_table(spark, data_dir, "feed_fetches"))
+    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_alerts(rows, path))
     return fetches.read_alerts(spark, path)
 
 
 def stream_hourly_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detections per hour of writing, with captures more than a day late counted apart."""
     path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(lambda stream: posts.keep_hourly_counts(stream, dictionary, path), data.posts(spark, data_dir))
+    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_hourly_counts(rows, dictionary, path))
     return posts.read_hourly_counts(spark, path)
 
 
 def stream_sliding_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of every 24 hours, moving every six."""
     path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(lambda stream: posts.keep_sliding_top(stream, dictionary, path), data.posts(spark, data_dir))
+    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_sliding_top(rows, dictionary, path))
     return posts.read_sliding_top(spark, path)
 
 
 def stream_entity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discussions of a name in a feed, which end after six quiet hours."""
     path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(lambda stream: posts.keep_discussions(stream, dictionary, path), data.posts(spark, data_dir))
+    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_discussions(rows, dictionary, path))
     return posts.read_discussions(spark, path)
 
 
 def stream_current_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feed counts that follow the newest version of each post."""
     path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(lambda stream: posts.keep_current_counts(stream, dictionary, path), data.posts(spark, data_dir))
+    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_current_counts(rows, dictionary, path))
     return posts.read_current_counts(spark, path)
 
 
@@ -76,8 +75,9 @@ def stream_live_gazetteer_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Hits per gazetteer entry while both posts and dictionary edits stream in."""
     path, gazetteer = work_folder(spark, "stream"), read_table(spark, data_dir, "gazetteer")
     replay(
+        spark,
+        data_dir,
+        ["posts", "gazetteer_edits"],
         lambda captures, edits: live_gazetteer.keep_entry_counts(captures, edits, gazetteer, path),
-        data.posts(spark, data_dir),
-        read_table(spark, data_dir, "gazetteer_edits"),
     )
     return live_gazetteer.read_entry_counts(spark, path)

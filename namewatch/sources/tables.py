@@ -41,13 +41,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose text is about to be parsed or tokenised.
+    """Read a table whose text is about to be parsed or tokenised, which costs far more than reading it."""
+    return spread_over_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    That costs far more than reading it, so a table too small to be split by its files is dealt out over
-    the cores first. A large table is never shuffled for this.
+
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from `path` if its files are too few and small to keep the cores busy.
+
+    A large table is never shuffled for this.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(Location(spark, table_path(data_dir, name)).file_sizes(), cores))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), cores))
     tasks = min(cores, ceil(sum(sizes) / _BYTES_PER_TASK))
     return rows.repartition(tasks) if len(sizes) < tasks and sum(sizes) < _SMALL_TABLE_BYTES else rows

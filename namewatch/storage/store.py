@@ -6,7 +6,7 @@ previous version whole, and readers of that version are never disturbed. There i
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from namewatch.plans.joins import broadcast_limit, possible_matches
+from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import latest
 from namewatch.storage.filesystem import Location
 
@@ -74,13 +76,21 @@ class Store:
         """A table's rows. With `or_empty`, a table not yet written reads as empty with that schema."""
         if name not in self and or_empty is not None:
             return self.spark.read.schema(or_empty).parquet().limit(0)
-        table = self._table(name)
-        if not table.key or len(table.folders) == 1:
-            return self._scan(table, table.folders)
-        base, *increments = table.folders
-        untouched = self._scan(table, [base]).join(self._scan(table, increments), table.key, "left_anti")
-        changed = self._net_changes(table, increments).where(~F.col(_DELETED)).drop(_DELETED)
-        return changed.unionByName(untouched)
+        return self._current_rows(self._table(name))
+
+    def with_stored(
+        self, name: str, rows: DataFrame, key: Sequence[str], *, or_empty: StructType | str | None = None
+    ) -> DataFrame:
+        """Add to `rows` the struct `stored`: the table's row with the same key, or null if there is none.
+
+        A large table is thinned out to those keys while it is scanned, so a small batch does not shuffle it.
+        """
+        if name in self and sum(self._sizes(name)) > broadcast_limit(self.spark):
+            rows = materialize(rows)
+            stored = self._current_rows(self._table(name), lambda part: possible_matches(part, rows, *key))
+        else:
+            stored = self.read(name, or_empty=or_empty)
+        return rows.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), list(key), "left")
 
     def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions of a partitioned table. No other partition is even listed."""
@@ -142,6 +152,20 @@ class Store:
             raise KeyError(f"there is no table {name!r} in {self.path}")
         return self._tables[name]
 
+    def _sizes(self, name: str) -> list[int]:
+        return [Location(self.spark, folder).size() for folder in self.folders(name)]
+
+    def _current_rows(
+        self, table: _Table, thin_out: Callable[[DataFrame], DataFrame] = lambda part: part
+    ) -> DataFrame:
+        if not table.key or len(table.folders) == 1:
+            return thin_out(self._scan(table, table.folders))
+        base, *increments = table.folders
+        touched = thin_out(self._scan(table, increments))
+        untouched = thin_out(self._scan(table, [base])).join(touched, table.key, "left_anti")
+        changed = thin_out(self._net_changes(table, increments)).where(~F.col(_DELETED)).drop(_DELETED)
+        return changed.unionByName(untouched)
+
     def _add_increment(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         stored, given = _column_types(table.columns), _column_types(rows.drop(_DELETED).schema)
@@ -157,7 +181,7 @@ class Store:
         """Fold the increments into one, and into the base only once they are half its size."""
         table = self._tables[name]
         base, *increments = table.folders
-        base_size, *sizes = (Location(self.spark, folder).size() for folder in self.folders(name))
+        base_size, *sizes = self._sizes(name)
         if 2 * sum(sizes) >= base_size:
             kept, rows = [], self.read(name)
         else:

@@ -9,7 +9,7 @@ from namewatch.operators.counting import count_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.listings import listing_posts, parse_listings, with_post_counts
 from namewatch.operators.matching import mentions
-from namewatch.operators.monitoring import alerts, download_attempts
+from namewatch.operators.monitoring import alerts_since, download_attempts
 from namewatch.operators.runs import statistic_columns
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
@@ -38,9 +38,9 @@ def keep_entity_counts(
     subscribed = Lookup(materialize(subscriptions.select("url").distinct()), "url")
 
     def update(store: Store, batch: DataFrame) -> None:
-        counted = store.read("counted", or_empty="fetch_id bigint")
         distinct = subscribed.restrict(batch).select("fetch_id", "body").dropDuplicates(["fetch_id"])
-        fresh = materialize(parse_listings(distinct.join(counted, "fetch_id", "left_anti")))
+        checked = store.with_stored("counted", distinct, ["fetch_id"], or_empty="fetch_id bigint")
+        fresh = materialize(parse_listings(checked.where(F.col("stored").isNull()).drop("stored")))
         store.append("counted", fresh.select("fetch_id"))
         added = count_entities(listing_posts(fresh), dictionary)
         both = store.read("counts", or_empty=_COUNTS).unionByName(added)
@@ -91,15 +91,16 @@ def keep_alerts(fetches: DataFrame, path: str) -> list[DataStreamWriter]:
     """Keep the alerts of `namewatch.operators.monitoring.alerts` current.
 
     A late fetch can create, move or overturn an alert. So the store keeps every attempt, without its
-    body, and each batch works out again the alerts of the feeds that it touches.
+    body, and each batch works out a feed's alerts again from the earliest fetch that it brings.
     """
 
     def update(store: Store, batch: DataFrame) -> None:
         arrived = store.append("attempts", download_attempts(batch))
-        touched = Lookup(arrived.select("url").distinct(), "url")
-        outdated = touched.restrict(store.read("alerts", or_empty=_ALERTS))
-        history = touched.restrict(store.read("attempts")).distinct()
-        store.upsert("alerts", alerts(history), ["fetch_id"], delete=outdated)
+        touched = Lookup(arrived.groupBy("url").agg(F.min("fetched_at").alias("since")), "url")
+        earlier = touched.join(store.read("alerts", or_empty=_ALERTS), stored=True)
+        outdated = earlier.where(F.col("fetched_at") >= F.col("since"))
+        history = touched.join(store.read("attempts"), stored=True)
+        store.upsert("alerts", alerts_since(history), ["fetch_id"], delete=outdated)
 
     return [store_sink(fetches, path, update)]
 

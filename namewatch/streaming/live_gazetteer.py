@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from namewatch.functions.numbers import or_zero
 from namewatch.functions.text import tokens
-from namewatch.operators.history import BEGINNING, entry_versions, is_valid_edit, version_hits
+from namewatch.operators.history import BEGINNING, END, entry_versions, is_valid_edit, version_hits
 from namewatch.operators.posts import kept_posts, post_text
+from namewatch.plans.concurrency import in_parallel
 from namewatch.plans.joins import salted_join
 from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
 from namewatch.streaming.sinks import store_sink
 
 _COUNTS = "entry_id bigint, n bigint, last_hit_at timestamp"
+_POSTS = "at bigint, tokens array<string>"
 
 
 def keep_entry_counts(
@@ -20,20 +23,25 @@ def keep_entry_counts(
 ) -> list[DataStreamWriter]:
     """Count per gazetteer entry the posts that hit it under the name it had when they were captured.
 
-    Each batch first lets its edits correct the counts of earlier posts, whose tokens the store keeps for
-    that purpose, and then counts its own posts against the whole history known so far.
+    Each batch counts its own posts against the whole history known so far. Its edits may also concern
+    earlier posts, whose tokens the store keeps for that purpose.
     """
     texts = kept_posts(posts).select(F.unix_micros("fetched_at").alias("at"), post_text().alias("text"))
     events = texts.unionByName(edits.where(is_valid_edit()), allowMissingColumns=True)
 
     def update(store: Store, batch: DataFrame) -> None:
         is_edit = F.col("edit_id").isNotNull()
-        new_edits = store.append("edits", batch.where(is_edit).select(*edits.columns))
-        versions = materialize(entry_versions(gazetteer, store.read("edits")))
-        if "posts" in store:
-            _correct_earlier_posts(store, new_edits, versions)
+        earlier_posts = store.read("posts", or_empty=_POSTS)
         token_sets = batch.where(~is_edit).select("at", F.array_distinct(tokens("text")).alias("tokens"))
-        _add_hits(store, version_hits(_token_rows(store.append("posts", token_sets)), versions))
+        new_edits = store.append("edits", batch.where(is_edit).select(*edits.columns))
+        new_posts, versions, recounts = in_parallel(
+            store.spark,
+            lambda: store.append("posts", token_sets),
+            lambda: materialize(entry_versions(gazetteer, store.read("edits"))),
+            lambda: materialize(_recounts(store, new_edits)),
+        )
+        hits = _count_hits(new_posts, earlier_posts, versions, recounts)
+        _add_hits(store, hits, start_over=recounts.where(F.col("since") == BEGINNING))
 
     return [store_sink(events, path, update)]
 
@@ -43,43 +51,53 @@ def read_entry_counts(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read("counts", or_empty=_COUNTS)
 
 
-def _token_rows(token_sets: DataFrame) -> DataFrame:
-    return token_sets.select("at", F.explode("tokens").alias("name"))
-
-
-def _correct_earlier_posts(store: Store, new_edits: DataFrame, versions: DataFrame) -> None:
-    """Count the edited entries again over the stored posts, reaching back no further than necessary.
+def _recounts(store: Store, new_edits: DataFrame) -> DataFrame:
+    """(entry_id, since): how far back among the earlier posts each edited entry must be counted.
 
     If an entry has had no hit since its earliest new edit, its count stands and only posts from then on can
-    add to it. Otherwise the edit came late, and the entry is counted from the beginning.
+    add to it. Otherwise the edit came late, and the entry starts over.
     """
     edited = new_edits.groupBy("entry_id").agg(F.min("edited_at").alias("edited_at"))
-    since = F.when(F.col("last_hit_at") >= F.col("edited_at"), BEGINNING).otherwise(F.unix_micros("edited_at"))
-    reach = materialize(
-        edited.join(store.read("counts"), "entry_id", "left").select("entry_id", since.alias("since"))
-    )
-    earliest = reach.agg(F.min("since")).first()[0]
-    if earliest is None:
-        return
-    affected = materialize(
-        salted_join(versions, reach, "entry_id")
+    came_late = F.col("stored.last_hit_at") >= F.col("edited_at")
+    since = F.when(came_late, BEGINNING).otherwise(F.unix_micros("edited_at")).alias("since")
+    return store.with_stored("counts", edited, ["entry_id"], or_empty=_COUNTS).select("entry_id", since)
+
+
+def _count_hits(
+    new_posts: DataFrame, earlier_posts: DataFrame, versions: DataFrame, recounts: DataFrame
+) -> DataFrame:
+    """The `version_hits` of all entries in the new posts, and those of the `recounts` in the earlier ones."""
+    earliest = recounts.agg(F.coalesce(F.min("since"), F.lit(END))).first()[0]
+    recounted = materialize(
+        salted_join(versions, recounts, "entry_id")
         .withColumn("valid_from", F.greatest("valid_from", "since"))
         .where(F.col("valid_from") < F.col("valid_to"))
         .drop("since")
     )
-    hits = version_hits(_token_rows(store.read("posts").where(F.col("at") >= earliest)), affected)
-    _add_hits(store, hits, start_over=reach.where(F.col("since") == BEGINNING))
+    earlier_tokens = _token_rows(earlier_posts.where(F.col("at") >= earliest))
+    # No token or name starts with a space, so one keeps the two counts apart within a single pass.
+    apart = {"name": F.concat(F.lit(" "), "name")}
+    return version_hits(
+        _token_rows(new_posts).unionByName(earlier_tokens.withColumns(apart)),
+        versions.unionByName(recounted.withColumns(apart)),
+    )
+
+
+def _token_rows(token_sets: DataFrame) -> DataFrame:
+    return token_sets.select("at", F.explode("tokens").alias("name"))
 
 
-def _add_hits(store: Store, hits: DataFrame, start_over: DataFrame | None = None) -> None:
+def _add_hits(store: Store, hits: DataFrame, start_over: DataFrame) -> None:
     """Add `version_hits` to the stored counts, after forgetting those of the entries in `start_over`."""
-    stored = store.read("counts", or_empty=_COUNTS).toDF("entry_id", "stored_n", "stored_last")
-    if start_over is not None:
-        stored = stored.join(start_over, "entry_id", "left_anti")
     added = hits.groupBy("entry_id").agg(F.sum("n").alias("n"), F.max("last_hit_at").alias("last_hit_at"))
-    counts = added.join(stored, "entry_id", "left").select(
-        "entry_id",
-        (F.col("n") + F.coalesce("stored_n", F.lit(0))).alias("n"),
-        F.greatest("last_hit_at", "stored_last").alias("last_hit_at"),
+    standing = F.when(F.col("since").isNull(), F.col("stored"))
+    counts = (
+        store.with_stored("counts", added, ["entry_id"], or_empty=_COUNTS)
+        .join(start_over, "entry_id", "left")
+        .select(
+            "entry_id",
+            (F.col("n") + or_zero(standing["n"])).alias("n"),
+            F.greatest("last_hit_at", standing["last_hit_at"]).alias("last_hit_at"),
+        )
     )
     store.upsert("counts", counts, ["entry_id"], delete=start_over)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -101,23 +101,40 @@ def keep_discussions(
     """Keep the discussions of `namewatch.operators.discussions` current.
 
     Spark's session windows need a watermark, and would drop the late mention that joins two discussions.
-    So the store keeps the mentions, and each batch regroups those of the topics that it touches.
+    So the store keeps the mentions, and each batch regroups a topic from the first discussion that it can
+    extend. Files of mentions from before all of those are skipped.
     """
-    # Two topics with one hash are regrouped together, which does no harm.
-    topic = F.xxhash64(*TOPIC)
+    # A name holds no space, so this is one column that tells all topics apart.
+    topic = F.concat_ws(" ", *TOPIC)
+    since = F.min("since").alias("since")
 
     def update(store: Store, batch: DataFrame) -> None:
         found = mentions(batch.dropna(subset="created_at"), dictionary, "feed_url", "created_at", "post_id")
-        arrived = store.append("mentions", found.withColumn("topic", topic))
-        touched = Lookup(arrived.select("topic").distinct(), "topic")
-        stored = store.read("discussions", or_empty=_DISCUSSIONS)
-        outdated = touched.restrict(stored.withColumn("topic", topic))
-        regrouped = find_discussions(touched.restrict(store.read("mentions")), quiet)
-        store.upsert("discussions", regrouped, [*TOPIC, "first_at"], delete=outdated)
+        arrived = store.append("mentions", found).select(topic, "created_at").toDF("topic", "since")
+        touched = Lookup(arrived.groupBy("topic").agg(since), "topic")
+        known = store.read("discussions", or_empty=_DISCUSSIONS).withColumn("topic", topic)
+        outdated = materialize(
+            touched.join(known, stored=True).where(
+                F.unix_micros("since") - F.unix_micros("last_at") <= microseconds(quiet)
+            )
+        )
+        starts = arrived.union(outdated.select("topic", "first_at"))
+        recent = store.read("mentions").where(F.col("created_at") >= _earliest(starts, "since"))
+        reopened = (
+            touched.derive(starts.groupBy("topic").agg(since))
+            .join(recent.withColumn("topic", topic), stored=True)
+            .where(F.col("created_at") >= F.col("since"))
+        )
+        store.upsert("discussions", find_discussions(reopened, quiet), [*TOPIC, "first_at"], delete=outdated)
 
     return [store_sink(posts, path, update)]
 
 
+def _earliest(rows: DataFrame, column: str) -> Column:
+    """The least instant in a column, as a constant that Parquet can test its row groups against."""
+    return F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros(column))).first()[0]).cast("long"))
+
+
 def read_discussions(spark: SparkSession, path: str) -> DataFrame:
     """The table of `keep_discussions`."""
     return Store(spark, path).read("discussions", or_empty=_DISCUSSIONS)
@@ -130,27 +147,29 @@ def keep_current_counts(posts: DataFrame, dictionary: Dictionary, path: str) ->
     """
 
     def signed(version: str, sign: int) -> list:
-        return [f"{version}.feed_url", F.explode(f"{version}.names").alias("name"), F.lit(sign).alias("change")]
+        names = F.explode(f"{version}.names").alias("name")
+        return [f"{version}.feed_url", names, F.lit(sign).alias("change")]
 
     def update(store: Store, batch: DataFrame) -> None:
         arrived = current_posts(batch, dictionary, "feed_url").select(
             "post_id", F.struct("fetched_at", "feed_url", "names").alias("current")
         )
-        known = store.read("posts", or_empty=arrived.schema).withColumnRenamed("current", "former")
-        is_newer = F.col("former").isNull() | (F.col("current.fetched_at") > F.col("former.fetched_at"))
-        newer = materialize(arrived.join(known, "post_id", "left").where(is_newer))
-        store.upsert("posts", newer.drop("former"), ["post_id"])
+        known_at = F.col("stored.current.fetched_at")
+        is_newer = known_at.isNull() | (F.col("current.fetched_at") > known_at)
+        compared = store.with_stored("posts", arrived, ["post_id"], or_empty=arrived.schema)
+        newer = materialize(compared.where(is_newer))
+        store.upsert("posts", newer.drop("stored"), ["post_id"])
 
         moved = (
             newer.select(*signed("current", 1))
-            .unionByName(newer.select(*signed("former", -1)))
+            .unionByName(newer.select(*signed("stored.current", -1)))
             .groupBy(*TOPIC)
             .agg(F.sum("change").alias("change"))
             .where(F.col("change") != 0)
         )
         counts = materialize(
-            moved.join(store.read("counts", or_empty=_CURRENT), list(TOPIC), "left").select(
-                *TOPIC, (or_zero("n_posts") + F.col("change")).alias("n_posts")
+            store.with_stored("counts", moved, TOPIC, or_empty=_CURRENT).select(
+                *TOPIC, (or_zero("stored.n_posts") + F.col("change")).alias("n_posts")
             )
         )
         is_gone = F.col("n_posts") == 0

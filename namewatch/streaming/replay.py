@@ -9,18 +9,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from namewatch.plans.lineage import work_folder
+from namewatch.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
 from namewatch.storage.filesystem import Location
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A back-fill has one state partition per core, and more if that leaves one with more input than this.
 _INPUT_BYTES_PER_PARTITION = 2**30
+_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that turns up more than a week after it was written.
+_ANY_AGE = "36500d"
 
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 10_000
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = _FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear anywhere below `folder`, as a stream."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -37,35 +41,54 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(job: Callable[..., Sequence[DataStreamWriter]], *tables: DataFrame, deliveries: int = 3) -> None:
-    """Feed whole tables to `job`, which takes one stream per table, in several deliveries.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[str],
+    job: Callable[..., Sequence[DataStreamWriter]],
+    batches: int = 3,
+) -> None:
+    """Feed whole input tables to `job`, which takes one stream for each, in at least so many `batches`.
 
-    Rows are dealt out in turn, so each delivery has some that are late for the one before. The job is
-    stopped after every delivery and restarted from its checkpoints for the next.
+    A table of enough files is streamed from where it lies. Any other is cut into deliveries in its row
+    order; the job is stopped after each of those and restarted from its checkpoints for the next.
     """
-    spark = tables[0].sparkSession
-    folders = [Location(spark, work_folder(spark, "replay")) for _ in tables]
-    streams = []
-    for table, folder in zip(tables, folders):
-        dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-        dealt.write.partitionBy("delivery").parquet((folder / "waiting").path)
-        (folder / "inbox").make_folder()
-        streams.append(read_inbox(spark, (folder / "inbox").path, table.schema))
+    streams, staged = [], []
+    for name in tables:
+        files_per_batch = len(read_table(spark, data_dir, name).inputFiles()) // batches
+        if files_per_batch:
+            limit = min(files_per_batch, _FILES_PER_BATCH)
+            streams.append(read_inbox(spark, table_path(data_dir, name), SCHEMAS[name], limit))
+        else:
+            staged.append(_stage(spark, data_dir, name, batches))
+            streams.append(read_inbox(spark, (staged[-1] / "inbox").path, SCHEMAS[name]))
 
     writers = job(*streams)
-    by_size = sum(folder.size() for folder in folders) // _INPUT_BYTES_PER_PARTITION
-    with _shuffle_partitions(spark, max(spark.sparkContext.defaultParallelism, by_size)):
-        for delivery in range(deliveries):
-            for folder in folders:
+    size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+    with _shuffle_partitions(spark, partitions):
+        for delivery in range(batches):
+            for folder in staged:
                 waiting = folder / "waiting" / f"delivery={delivery}"
                 if waiting.is_folder():
                     waiting.move_to(folder / "inbox" / str(delivery))
             drain(writers)
 
 
+def _stage(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> Location:
+    """A new folder with the table's deliveries in `waiting`, and an empty `inbox`."""
+    rows = read_table(spark, data_dir, name).withColumn("row", F.col("_metadata.row_index"))
+    delivery = F.floor(F.col("row") * deliveries / (rows.agg(F.max("row")).scalar() + 1))
+    cut = spread_over_cores(rows.withColumn("delivery", delivery).drop("row"), table_path(data_dir, name))
+    folder = Location(spark, work_folder(spark, "replay"))
+    cut.write.partitionBy("delivery").parquet((folder / "waiting").path)
+    (folder / "inbox").make_folder()
+    return folder
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Stateful operators keep the partition count they first ran with; adaptive execution cannot change it."""
+    """Stateful operators keep the partition count of their first run; adaptive execution cannot change it."""
     before = spark.conf.get(_SHUFFLE_PARTITIONS)
     spark.conf.set(_SHUFFLE_PARTITIONS, count)
     try:
