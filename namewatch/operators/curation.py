@@ -1,10 +1,11 @@
 """Help for the people who keep the dictionaries: faulty entries, missing names and common misspellings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.functions.numbers import or_zero
-from namewatch.functions.text import has_separator, is_letters, lowercase
+from namewatch.entity_types import NOT_ENTITY
+from namewatch.functions.numbers import or_zero, total
+from namewatch.functions.text import has_separator, is_letters, lowercase, written_tokens
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.matching import post_tokens
 from namewatch.operators.posts import CAPTURE, kept_posts, post_text
@@ -16,6 +17,10 @@ _WORD_TOKEN = r"(?<!\S)\p{L}{3,}+(?!\S)"
 _CAPITALISED = r"\A\p{Lu}"
 
 
+def _is_matchable(name: Column) -> Column:
+    return (name != "") & ~has_separator(name)
+
+
 def _posts_per_name(posts: DataFrame, names: Lookup) -> DataFrame:
     """(name, n_posts) for all mentioned `names`, and possibly for a few other tokens."""
     screened = names.screen(post_tokens(posts, "post_id"))
@@ -29,17 +34,66 @@ def audit_dictionary(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
         F.count_distinct("entity_type").alias("n_types"), F.count_distinct("entity_name").alias("n_spellings")
     )
     per_name = variants.join(_posts_per_name(posts, dictionary), "name", "left")
-    name = F.col("name")
     return dictionary.derive(per_name).join(entities).select(
         *ENTITY,
         "copies",
         "n_types",
         "n_spellings",
-        ((name != "") & ~has_separator(name)).alias("matchable"),
+        _is_matchable(F.col("name")).alias("matchable"),
         or_zero("n_posts").alias("n_posts"),
     )
 
 
+def everyday_words(
+    posts: DataFrame, dictionary: Dictionary, min_occurrences: int = 10, min_percent: int = 75
+) -> DataFrame:
+    """Names that are listed with capitals, but written without any in `min_percent` of their occurrences.
+
+    Matching ignores case, so an acronym such as IT counts every "it". Columns: name, entries (its rows with
+    capitals), occurrences (in all kept rows) and uncapitalised.
+    """
+    written = kept_posts(posts).select(F.explode(written_tokens(post_text())).alias("written"))
+    with_capitals = dictionary.table.where(F.col("entity_name") != F.col("name"))
+    listed = dictionary.derive(with_capitals.groupBy("name").agg(F.count("*").alias("entries")))
+    suspects = (
+        listed.screen(written.withColumn("name", lowercase("written")))
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if(F.col("written") == F.col("name")).alias("uncapitalised"),
+        )
+        .where(F.col("occurrences") >= min_occurrences)
+        .where(100 * F.col("uncapitalised") >= min_percent * F.col("occurrences"))
+    )
+    return listed.join(suspects).select("name", "entries", "occurrences", "uncapitalised")
+
+
+def accuracy_against_labels(labels: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per type, how the dictionary's answers compare with the judgements in a mention_labels table.
+
+    judged: mentions given the type by a judge. detected: judged mentions of any type that are one token
+    and listed under this one. correct: those that are both. From them follow precision and recall.
+    """
+    judgements = materialize(
+        labels.dropna(subset="true_type").groupBy(lowercase("mention").alias("name"), "true_type").count()
+    )
+    matchable = dictionary.table.where(_is_matchable(F.col("name")))
+    answers = dictionary.derive(matchable.select("name", "entity_type").distinct())
+    n = F.col("count")
+    found = answers.join(judgements, stored=True).select(
+        "entity_type", n.alias("detected"), F.when(F.col("true_type") == F.col("entity_type"), n).alias("correct")
+    )
+    wanted = judgements.select(F.col("true_type").alias("entity_type"), n.alias("judged"))
+    return (
+        wanted.unionByName(found, allowMissingColumns=True)
+        .groupBy("entity_type")
+        .agg(*(total(column).alias(column) for column in ("judged", "detected", "correct")))
+        .where(F.col("entity_type") != NOT_ENTITY)
+        .withColumn("precision", F.try_divide("correct", "detected"))
+        .withColumn("recall", F.try_divide("correct", "judged"))
+    )
+
+
 def capitalised_words(
     posts: DataFrame, dictionary: Dictionary, min_posts: int = 3, min_percent: int = 60
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Names over time, across feeds and by votes.
+"""Names over time, across feeds, by votes and by authors.
 
 Windows over days or weeks hold one row per calendar period and stay small. Orders over feeds or scores
 can be as long as the data, and go through `namewatch.plans.ordering`.
@@ -113,3 +113,22 @@ def engagement(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
             F.max_by("post_id", score).alias("top_post_id"),
         )
     )
+
+
+def leading_authors(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Per name: its authors, and the `top_share` of its posts that the busiest of them, `top_author`, wrote.
+
+    A share near 1 means that one account makes the name look popular. Captures without an author are left
+    out, and of equally busy authors the first in code-point order is named.
+    """
+    per_author = (
+        mentions(posts.dropna(subset="author"), dictionary, "author", "post_id")
+        .groupBy("name", "author")
+        .agg(F.count_distinct("post_id").alias("n"))
+    )
+    return per_author.groupBy("name").agg(
+        F.sum("n").alias("n_posts"),
+        F.count("*").alias("n_authors"),
+        F.min(F.struct(-F.col("n"), "author"))["author"].alias("top_author"),
+        (F.max("n") / F.sum("n")).alias("top_share"),
+    )

@@ -42,6 +42,11 @@ def entity_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.engagement(data.posts(spark, data_dir), data.entities(spark, data_dir))
 
 
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each name's count comes from a single author, such as a robot."""
+    return trends.leading_authors(data.posts(spark, data_dir), data.entities(spark, data_dir))
+
+
 def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of names that share posts, and how much more often than by chance."""
     return cooccurrence.pair_lift(Baskets(data.posts(spark, data_dir), data.entities(spark, data_dir)))

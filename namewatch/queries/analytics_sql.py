@@ -71,6 +71,13 @@ SELECT name, count(*) AS n_posts, sum(score)::BIGINT AS total_score, median(scor
        first(post_id ORDER BY score DESC, post_id) FILTER (score IS NOT NULL) AS top_post_id
 FROM mentions GROUP BY name"""
 
+AUTHOR_CONCENTRATION = f"""
+WITH {matched()}
+SELECT name, sum(n)::BIGINT AS n_posts, count(*) AS n_authors,
+       first(author ORDER BY n DESC, author) AS top_author, max(n) / sum(n) AS top_share
+FROM (SELECT name, author, count(DISTINCT post_id) AS n FROM mentions WHERE author IS NOT NULL GROUP BY ALL)
+GROUP BY name"""
+
 ENTITY_COOCCURRENCE = f"""
 WITH {matched()}, {PAIRS} SELECT *, n_both * {_ALL_POSTS} / (n_a * n_b) AS lift FROM pairs"""
 

@@ -7,6 +7,7 @@ from namewatch.operators import curation
 from namewatch.operators.matching import mentions_in_context
 from namewatch.operators.posts import CAPTURE
 from namewatch.queries import data
+from namewatch.sources.tables import read_table
 
 
 def dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,17 @@ def dictionary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.audit_dictionary(data.posts(spark, data_dir), data.entities(spark, data_dir))
 
 
+def dictionary_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of dictionary matching per type, measured on the judged snippets."""
+    labels = read_table(spark, data_dir, "mention_labels")
+    return curation.accuracy_against_labels(labels, data.entities(spark, data_dir))
+
+
+def everyday_word_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gazetteer names whose matches are mostly an ordinary word, and so inflate the ranking."""
+    return curation.everyday_words(data.posts(spark, data_dir), data.gazetteer(spark, data_dir))
+
+
 def mention_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a name with five tokens on either side, for people to read and label."""
     found = mentions_in_context(data.posts(spark, data_dir), data.entities(spark, data_dir))

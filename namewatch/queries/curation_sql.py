@@ -16,6 +16,34 @@ SELECT entity_type, entity_name, copies,
        (SELECT count(DISTINCT post_id) FROM mentions m WHERE m.name = e.name) AS n_posts
 FROM (SELECT entity_type, entity_name, lower(entity_name) AS name, count(*) AS copies FROM entities GROUP BY ALL) e"""
 
+DICTIONARY_ACCURACY = f"""
+WITH types AS (
+    SELECT entity_type FROM entities UNION SELECT true_type FROM mention_labels WHERE true_type IS NOT NULL),
+answers AS (
+    SELECT DISTINCT label_id, true_type, entity_type
+    FROM mention_labels JOIN entities ON {pieces("lower(mention)")} = [lower(entity_name)]
+    WHERE true_type IS NOT NULL AND lower(mention) = lower(entity_name)),
+counts AS (
+    SELECT entity_type,
+           (SELECT count(*) FROM mention_labels WHERE true_type = t.entity_type) AS judged,
+           (SELECT count(*) FROM answers a WHERE a.entity_type = t.entity_type) AS detected,
+           (SELECT count(*) FROM answers a WHERE a.entity_type = t.entity_type AND true_type = t.entity_type)
+               AS correct
+    FROM types t)
+SELECT *, correct / nullif(detected, 0) AS "precision", correct / nullif(judged, 0) AS recall
+FROM counts WHERE entity_type <> 'NotEntity' AND judged + detected > 0"""
+
+EVERYDAY_WORD_ENTRIES = f"""
+WITH {ENTRIES},
+listed AS (
+    SELECT lower(entity_name) AS name, count(*) AS entries
+    FROM entries WHERE entity_name <> lower(entity_name) GROUP BY ALL),
+used AS (
+    SELECT lower(written) AS name, count(*) AS occurrences,
+           count(*) FILTER (written = lower(written)) AS uncapitalised
+    FROM (SELECT unnest({pieces(TEXT)}) AS written FROM posts WHERE {KEPT}) GROUP BY ALL)
+SELECT * FROM listed JOIN used USING (name) WHERE occurrences >= 10 AND 4 * uncapitalised >= 3 * occurrences"""
+
 MENTION_CONTEXTS = f"""
 WITH {_WRITTEN_TOKENS}
 SELECT post_id, fetched_at, (place - 1)::INT AS token_no, lower(written) AS name, written,

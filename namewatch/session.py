@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A key written twice should not make a whole listing unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Noting the Python line behind every column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch or iteration generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -6,7 +6,7 @@ previous version whole, and readers of that version are never disturbed. There i
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -51,8 +51,7 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Location(spark, f"{self.path}/_versions")
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        state = json.loads((self._versions / published[-1]).read_text()) if published else {}
+        state = next(self._history(), {})
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
@@ -72,6 +71,14 @@ class Store:
         """The folders that now make up a table, for readers other than this class."""
         return [f"{self.path}/{folder}" for folder in self._tables[name].folders]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only older versions use. Whoever runs the store may remove them once nobody reads those."""
+        used = [
+            {folder for table in state["tables"].values() for folder in table["folders"]}
+            for state in self._history()
+        ]
+        return sorted({f"{self.path}/{folder}" for older in used[1:] for folder in older - used[0]})
+
     def read(self, name: str, *, or_empty: StructType | str | None = None) -> DataFrame:
         """A table's rows. With `or_empty`, a table not yet written reads as empty with that schema."""
         if name not in self and or_empty is not None:
@@ -147,6 +154,11 @@ class Store:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         return self._add_increment(name, changes).where(~F.col(_DELETED)).drop(_DELETED)
 
+    def _history(self) -> Iterator[dict]:
+        """The committed versions, newest first."""
+        published = (name for name in reversed(self._versions.names()) if name.endswith(".json"))
+        return (json.loads((self._versions / name).read_text()) for name in published)
+
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise KeyError(f"there is no table {name!r} in {self.path}")
