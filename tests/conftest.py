@@ -5,10 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from namewatch.plans.joins import BROADCAST_LIMIT_SETTING
 from namewatch.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.builders import settings, write_tables
+from tests.support.builders import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # The tables are small, so start-up costs matter more than peak speed.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC and off the full hour, so that any dependence on the time zone shows.
@@ -29,9 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def no_broadcasts(spark) -> Iterator[None]:
-    """Treat every table as too large to broadcast."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_paths(spark):
         yield
 
 

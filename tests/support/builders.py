@@ -8,9 +8,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from namewatch.operators import cooccurrence
 from namewatch.operators.dictionary import Dictionary
+from namewatch.plans import joins, ordering
 from namewatch.sources.tables import SCHEMAS, table_path
 
 _ARROW_TYPES = {
@@ -66,10 +69,16 @@ def dictionary_of(spark: SparkSession, *entries: str | tuple[str, str]) -> Dicti
     return Dictionary(frame(spark, "entities", typed))
 
 
+def write_file(path: Path | str, table: str, rows: Iterable[tuple | dict]) -> None:
+    """Write rows of an input table as one Parquet file."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), path)
+
+
 def write_tables(folder: Path, **tables: Iterable[tuple | dict]) -> str:
     """Make a data folder. The tables that are not given are empty."""
-    for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), table_path(folder, name))
+    for name in SCHEMAS:
+        write_file(table_path(folder, name), name, tables.get(name, []))
     return str(folder)
 
 
@@ -99,3 +108,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Treat every table as too large to broadcast, and a group of a few rows as too large for one task."""
+    values = {
+        joins.BROADCAST_LIMIT_SETTING: "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, settings(spark, values):
+        patch.setattr(joins, "ROWS_PER_LANE", 5)
+        patch.setattr(ordering, "SMALL_GROUP_ROWS", 2)
+        patch.setattr(cooccurrence, "NARROW_POST_NAMES", 4)
+        yield

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,8 @@ from namewatch.sources.tables import SCHEMAS, table_path
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{table_path(data_dir, name)}'")
+            path = Path(table_path(data_dir, name))
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

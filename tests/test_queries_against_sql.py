@@ -5,11 +5,10 @@ from importlib.util import find_spec
 
 import pytest
 
-from namewatch.operators import cooccurrence
-from namewatch.plans import joins, ordering
 from namewatch.queries.catalog import all_queries
-from tests.support.builders import settings
-from tests.support.comparison import assert_matches_sql
+from tests.support.builders import large_data_paths
+from tests.support.comparison import assert_same_table, run_sql
+from tests.support.prefetch import prefetched
 
 
 def _sql_of(query) -> str | None:
@@ -25,36 +24,57 @@ without_sql = pytest.mark.parametrize(
 )
 
 
-@pytest.fixture
-def large_data_paths(spark, monkeypatch, no_broadcasts):
-    """Lower every size bound, so that small tables take the paths meant for large ones."""
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
-    monkeypatch.setattr(ordering, "SMALL_GROUP_ROWS", 0)
-    monkeypatch.setattr(cooccurrence, "NARROW_POST_NAMES", 4)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, sample_dir):
+        yield from prefetched(request, spark, sample_dir)
 
+    @with_sql
+    def test_matches_sql(self, result_of, sample_dir, query):
+        assert_same_table(result_of(query), run_sql(_sql_of(query), sample_dir))
 
-@with_sql
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), _sql_of(query), sample_dir)
 
+class TestAwkwardTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, awkward_dir):
+        yield from prefetched(request, spark, awkward_dir)
 
-@with_sql
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), _sql_of(query), awkward_dir)
+    @with_sql
+    def test_matches_sql(self, result_of, awkward_dir, query):
+        assert_same_table(result_of(query), run_sql(_sql_of(query), awkward_dir))
 
 
-@with_sql
-def test_on_the_paths_for_large_data(spark, awkward_dir, large_data_paths, query):
-    assert_matches_sql(query(spark, awkward_dir), _sql_of(query), awkward_dir)
+class TestPathsForLargeData:
+    """With every size bound lowered, small tables take the paths meant for large ones."""
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, awkward_dir):
+        with large_data_paths(spark):
+            yield from prefetched(request, spark, awkward_dir)
 
-@with_sql
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), _sql_of(query), empty_dir)
+    @with_sql
+    def test_matches_sql(self, result_of, awkward_dir, query):
+        assert_same_table(result_of(query), run_sql(_sql_of(query), awkward_dir))
 
+    @without_sql
+    def test_the_other_queries_repeat_no_row(self, result_of, query):
+        result = result_of(query)
+        assert result.group_by(result.column_names).aggregate([]).num_rows == result.num_rows
 
-@without_sql
-def test_the_other_queries_find_nothing_in_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def result_of(cls, request, spark, empty_dir):
+        yield from prefetched(request, spark, empty_dir)
+
+    @with_sql
+    def test_matches_sql(self, result_of, empty_dir, query):
+        assert_same_table(result_of(query), run_sql(_sql_of(query), empty_dir))
+
+    @without_sql
+    def test_the_other_queries_find_nothing(self, result_of, query):
+        assert result_of(query).num_rows == 0
