@@ -11,7 +11,7 @@ from namewatch.jobs.feed_run import rank_subscribed_feeds
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k
 from namewatch.operators.subscriptions import valid_subscriptions
 from namewatch.plans.lineage import temporary_results, work_folder
-from namewatch.queries.catalog import all_queries
+from namewatch.queries.catalog import Query, all_queries, options_of
 from namewatch.session import build_session
 from namewatch.sources.download import WEB_SCHEMES, download_feeds
 from namewatch.sources.files import read_dictionary_folders, read_subscription_files
@@ -38,16 +38,29 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="folder for the full ranking, the diagnostics and the report")
     run.set_defaults(command=_run)
 
-    query = commands.add_parser("query", help="run a ready-made query")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the command 'list'")
-    query.add_argument("--data-dir", required=True, help="folder of input tables")
-    query.add_argument("--output", help="new Parquet folder for the result; without it, some rows are shown")
-    query.set_defaults(command=_query)
+    query = commands.add_parser("query", help="run a ready-made query or job on a folder of tables")
+    names = query.add_subparsers(required=True, metavar="name", help="see the command 'list'")
+    for name, function in all_queries().items():
+        _add_query_options(names.add_parser(name, description=function.__doc__), function)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(command=_list)
     return parser
 
 
+def _add_query_options(parser: argparse.ArgumentParser, query: Query) -> None:
+    parser.add_argument("--data-dir", required=True, help="folder of input tables")
+    parser.add_argument("--output", help="new Parquet folder for the result; without it, some rows are shown")
+    for name, default in options_of(query).items():
+        parser.add_argument(
+            f"--{name.replace('_', '-')}",
+            type=int if isinstance(default, int) else str,
+            nargs="*" if isinstance(default, tuple) else None,
+            default=default,
+            help="default: a fresh folder" if default is None else "default: %(default)s",
+        )
+    parser.set_defaults(command=_query, query=query)
+
+
 def _top_k(text: str) -> int:
     try:
         check_top_k(int(text))
@@ -94,8 +107,9 @@ def _type_lines(types: DataFrame) -> Iterator[str]:
 def _query(options: argparse.Namespace) -> int:
     logging.getLogger("namewatch").setLevel(logging.INFO)
     spark = build_session()
+    chosen = {name: getattr(options, name) for name in options_of(options.query)}
     with temporary_results(spark):
-        result = all_queries()[options.name](spark, options.data_dir)
+        result = options.query(spark, options.data_dir, **chosen)
         if options.output:
             result.write.parquet(options.output)
         else:

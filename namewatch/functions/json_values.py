@@ -11,20 +11,32 @@ from pyspark.sql import functions as F
 _TEXT_LIKE = ("STRING", "BIGINT", "DECIMAL", "DOUBLE", "VOID")
 
 
-def _kind(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1)
+class JsonValue:
+    """A VARIANT `value` together with its cast to string, `text`.
 
+    Asking Spark for a value's type costs more than parsing it did. So that is done only where the text could
+    also have come from a value of another type.
+    """
 
-def is_text_like(value: Column) -> Column:
-    """Whether a value is a JSON string, number or null."""
-    return _kind(value).isin(*_TEXT_LIKE)
+    def __init__(self, value: Column, text: Column):
+        self.value = value
+        self.text = text
 
+    def is_text_like(self) -> Column:
+        """Whether the value is a JSON string, number or null."""
+        return ~self._may_be_boolean_or_nested() | self._kind().isin(*_TEXT_LIKE)
 
-def as_text(value: Column) -> Column:
-    """A string's decoded value or a number's text; null for anything else."""
-    return F.when(is_text_like(value), value.try_cast("string"))
+    def as_text(self) -> Column:
+        """A string's decoded value or a number's text; null for anything else."""
+        return F.when(self.is_text_like(), self.text)
 
+    def as_string(self) -> Column:
+        """A string's decoded value; null for anything else, numbers included."""
+        is_word = (self.text >= "a") & ~self._may_be_boolean_or_nested()
+        return F.when(is_word | (self._kind() == "STRING"), self.text)
 
-def as_string(value: Column) -> Column:
-    """A string's decoded value; null for anything else, numbers included."""
-    return F.when(_kind(value) == "STRING", value.try_cast("string"))
+    def _may_be_boolean_or_nested(self) -> Column:
+        return self.text.isin("true", "false") | self.text.startswith("[") | self.text.startswith("{")
+
+    def _kind(self) -> Column:
+        return F.substring_index(F.schema_of_variant(self.value), "(", 1)

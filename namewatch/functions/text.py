@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 # In Java patterns \s is exactly space and U+0009-U+000D; a no-break space is part of its token.
 _SEPARATOR = r"\s"
-_SEPARATORS = r"\s+"
+# A run of separators other than one plain space, which is by far the most common and needs no change.
+_ODD_SPACING = r"\s\s+|[\t-\r]"
 # Blanks are all characters up to U+0020.
 _BLANKS = "".join(map(chr, range(0x21)))
 _NOT_BLANK = r"[^\x00-\x20]"
@@ -46,7 +47,7 @@ def strip_punctuation(token: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """Turn each run of token separators into one space."""
-    return F.regexp_replace(text, _SEPARATORS, " ")
+    return F.regexp_replace(text, _ODD_SPACING, " ")
 
 
 def written_tokens(text: Column | str) -> Column:
@@ -76,4 +77,5 @@ def utf16_units(text: Column | str) -> Column:
 
 def utf16_length(text: Column | str) -> Column:
     """Length in UTF-16 code units: a character above U+FFFF counts twice."""
-    return F.shiftright(F.octet_length(utf16_units(text)), 1).cast("long")
+    ascii_length = F.when(F.octet_length(text) == F.length(text), F.octet_length(text))
+    return F.coalesce(ascii_length, F.shiftright(F.octet_length(utf16_units(text)), 1)).cast("long")

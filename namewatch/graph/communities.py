@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 _MIN_GAIN = 0.002
 # Half of the nodes may move in one sweep, so it takes this many for all to have had their turn.
 _SWEEPS_PER_TURN = 2
+_NEGLIGIBLE_GAIN = 1e-5
 
 
 class _Level(NamedTuple):
@@ -107,13 +108,15 @@ def _best_moves(graph: NameGraph, links: DataFrame, groups: DataFrame, volume: i
         return F.col("tie") - F.col("strength") / volume * size
 
     gain = surplus(F.col("size") - F.when(is_own, F.col("strength")).otherwise(0))
+    # Of equal options a node keeps its own, or else takes the one with the highest number.
+    tie_break = _NEGLIGIBLE_GAIN * F.when(is_own, 2).otherwise(F.col("option") / graph.nodes.size.rows)
     return (
         graph.nodes.derive(sizes, "option")
         .join(ties)
         .groupBy("node", "strength")
         .agg(
             F.max(F.when(is_own, F.col("option"))).alias("community"),
-            F.max(F.struct(gain, is_own, "option"))["option"].alias("preferred"),
+            F.max_by("option", gain + tie_break).alias("preferred"),
             (F.sum(F.when(is_own, surplus(F.col("size")) + F.col("loop"))) / volume).alias("modularity"),
         )
     )

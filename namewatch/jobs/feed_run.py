@@ -27,13 +27,16 @@ LOGGED_DIAGNOSTICS = 20
 class FeedRun:
     """One run over subscription files and fetches, whose outputs go to the store at `output`.
 
-    The feeds are parsed once and stored, so statistics, diagnostics and rankings all describe the same
-    posts. The `write_` methods stage tables; `commit` publishes them together.
+    The subscriptions are validated first; if none is valid, no feed is read. The feeds are parsed once and
+    stored, so statistics, diagnostics and rankings all describe the same posts. The `write_` methods stage
+    tables, and `commit` publishes them together.
     """
 
     def __init__(self, subscription_files: DataFrame, fetches: DataFrame, output: str):
         self._store = Store(fetches.sparkSession, output)
-        self._subscriptions = parse_documents(subscription_files)
+        self._subscriptions = materialize(parse_documents(subscription_files))
+        if self._subscriptions.where("is_valid").isEmpty():
+            fetches = fetches.limit(0)
         self._feeds = materialize(runs.subscribed_feeds(self._subscriptions, fetches))
 
     @cached_property

@@ -11,12 +11,14 @@ _EDIT_ORDER = ("edited_at", "edit_id")
 
 
 def create_gazetteer_table(gazetteer: DataFrame, path: str) -> None:
-    """Store an imported gazetteer, so far without edits."""
+    """Store an imported gazetteer, so far without edits, unless the table exists."""
     never_edited = {
         "last_edit": F.lit(None).cast("struct<edited_at: timestamp, edit_id: bigint>"),
         "removed": F.lit(False),
     }
     store = Store(gazetteer.sparkSession, path)
+    if "entries" in store:
+        return
     store.replace("entries", gazetteer.withColumns(never_edited))
     store.commit()
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from namewatch.functions.text import tokens
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.matching import current_posts
-from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import number_rows
 from namewatch.storage.store import Store
 
@@ -21,7 +20,7 @@ def build_index(posts: DataFrame, dictionary: Dictionary, path: str, buckets: in
     Files are sorted by name and post_no, so a lookup opens one folder and skips most row groups in it.
     """
     current = current_posts(posts, dictionary, "feed_url", "created_at", "title")
-    postings = materialize(
+    postings = (
         current.withColumn("title_tokens", tokens("title"))
         .withColumn("name", F.explode("names"))
         .withColumn("in_title", F.array_contains("title_tokens", F.col("name")))

@@ -13,8 +13,10 @@ _COLUMNS = ("post_id", "feed_url", "fetched_at", "title", "selftext")
 
 
 def create_post_table(captures: DataFrame, path: str) -> None:
-    """Start the table with the latest archived capture of each post."""
+    """Start the table with the latest archived capture of each post, unless it exists."""
     store = Store(captures.sparkSession, path)
+    if _TABLE in store:
+        return
     store.replace(_TABLE, latest_captures(captures).select(*_COLUMNS, F.lit("unchanged").alias("outcome")))
     store.commit()
 

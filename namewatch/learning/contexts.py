@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.functions.text import strip_punctuation
+from namewatch.functions.text import strip_punctuation, tokens
 from namewatch.learning.features import word_beside
 from namewatch.learning.vectors import nearest, unit_vectors
 from namewatch.operators.dictionary import Dictionary
-from namewatch.operators.matching import mentions_in_context, tokens_in_context
+from namewatch.operators.matching import mentions_in_context
 from namewatch.operators.posts import kept_posts, latest_captures, post_text
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
@@ -24,17 +24,25 @@ _CONTEXT_MIN_SHARE = 0.25
 # A word is accepted once it has filled this many contexts of a type, and they are this share of its contexts.
 _WORD_MIN_CONTEXTS = 2
 _WORD_MIN_SHARE = 0.2
+# A new name starts with a letter and is no possessive.
+_NAME_LIKE = r"\A\p{L}\S*+(?<!'s)"
 
 
-def _contexts() -> Column:
-    """The two contexts of a row of `tokens_in_context`, such as 'in _' and '_ city'."""
-    return F.array(F.concat(word_beside(-1), F.lit(" _")), F.concat(F.lit("_ "), word_beside(1)))
+def _after(word: Column | str) -> Column:
+    """The context that follows a word, such as 'in _'."""
+    return F.concat(word, F.lit(" _"))
+
+
+def _before(word: Column | str) -> Column:
+    """The context that precedes a word, such as '_ city'."""
+    return F.concat(F.lit("_ "), word)
 
 
 def name_vectors(posts: DataFrame, dictionary: Dictionary, min_posts: int = 10) -> DataFrame:
     """A `unit_vectors` row for each name in `min_posts` posts: the TF-IDF of the words directly beside it."""
+    contexts = F.array(_after(word_beside(-1)), _before(word_beside(1)))
     uses = materialize(
-        mentions_in_context(posts, dictionary, 1).select("name", "post_id", _contexts().alias("contexts"))
+        mentions_in_context(posts, dictionary, 1).select("name", "post_id", contexts.alias("contexts"))
     )
     common = uses.groupBy("name").agg(F.count_distinct("post_id").alias("n")).where(F.col("n") >= min_posts)
     eligible = Lookup(common.select("name"), "name")
@@ -63,28 +71,22 @@ def grow_dictionary(posts: DataFrame, dictionary: Dictionary, iterations: int =
     """Find new names: words that fill the contexts typical of known names. Each iteration learns from the last.
 
     Columns: name, entity_type, iteration (from 1), n_contexts (the typical contexts it filled), occurrences
-    and confidence (the share of its contexts that are typical). The posts are read once, into a table of
-    how often each word fills each context.
+    and confidence (the share of its contexts that are typical). The posts are read only once.
     """
-    tokens = tokens_in_context(kept_posts(latest_captures(posts)), post_text(), 1)
-    fills = materialize(
-        tokens.select(strip_punctuation("name").alias("name"), F.explode(_contexts()).alias("context"))
-        .groupBy("name", "context")
-        .agg(F.count("*").alias("n"))
-    )
+    fills = _count_fills(kept_posts(latest_captures(posts)))
     context_totals = materialize(
         fills.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= _CONTEXT_MIN_NAMES)
     )
     listed = dictionary.table.select(F.explode(F.split("name", r"\s+")).alias("name")).distinct()
     unlisted = fills.groupBy("name").agg(F.sum("n").alias("total")).join(listed, "name", "left_anti")
-    word_totals = materialize(unlisted.where(F.col("name").rlike(r"\A\p{L}")))
+    word_totals = materialize(unlisted.where(F.col("name").rlike(_NAME_LIKE)))
 
     known, accepted = dictionary.table.select("name", "entity_type").distinct(), []
     for iteration in range(1, iterations + 1):
-        typical = _leading_type(Lookup(known, "name").join(fills, stored=True), context_totals, "context")
+        typical = _leading_type(fills, Lookup(known, "name"), context_totals, "context")
         typical = typical.where((F.col("partners") >= _CONTEXT_MIN_NAMES) & (F.col("share") >= _CONTEXT_MIN_SHARE))
         cues = Lookup(materialize(typical.select("context", "entity_type")), "context")
-        words = _leading_type(cues.join(fills, stored=True), word_totals, "name")
+        words = _leading_type(fills, cues, word_totals, "name")
         new = materialize(
             words.where((F.col("partners") >= _WORD_MIN_CONTEXTS) & (F.col("share") >= _WORD_MIN_SHARE))
             .join(known, "name", "left_anti")
@@ -104,8 +106,28 @@ def grow_dictionary(posts: DataFrame, dictionary: Dictionary, iterations: int =
     )
 
 
-def _leading_type(typed_fills: DataFrame, totals: DataFrame, side: str) -> DataFrame:
-    """For each word or context, its most frequent type, that type's `share` of its total, and its `partners` in it."""
-    per_type = typed_fills.groupBy(side, "entity_type").agg(F.sum("n").alias("n"), F.count("*").alias("partners"))
+def _count_fills(posts: DataFrame) -> DataFrame:
+    """(name, context, n): how often each word fills each context. Two neighbours are each other's context."""
+    words = posts.select(F.transform(tokens(post_text()), strip_punctuation).alias("first"))
+    following = F.slice("first", 2, F.array_size("first")).alias("second")
+    neighbours = materialize(
+        words.select(F.inline(F.arrays_zip("first", following))).dropna().groupBy("first", "second").count()
+    )
+    fills = neighbours.select("second", _after("first"), "count").union(
+        neighbours.select("first", _before("second"), "count")
+    )
+    return fills.toDF("name", "context", "n")
+
+
+def _leading_type(fills: DataFrame, typed: Lookup, totals: DataFrame, side: str) -> DataFrame:
+    """For each word or context (`side`), the most frequent type among what it meets in `typed`.
+
+    `partners` counts the different ones of that type, and `share` is their part of its total.
+    """
+    per_type = (
+        typed.join(typed.screen(fills), stored=True)
+        .groupBy(side, "entity_type")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("partners"))
+    )
     leading = per_type.groupBy(side).agg(F.max(F.struct("n", "partners", "entity_type")).alias("lead"))
     return leading.select(side, "lead.*").join(totals, side).withColumn("share", F.col("n") / F.col("total"))

@@ -9,10 +9,10 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from namewatch.plans.lineage import materialize
+from namewatch.plans.concurrency import spread_by
 from namewatch.plans.ordering import first_rows, number_rows
 
 # The vectors on one side of a tile.
@@ -55,7 +55,7 @@ def nearest(vectors: DataFrame, k: int) -> DataFrame:
     askers = vectors.select("*", own.alias("row"), every.alias("column"), F.lit(True).alias("asks"))
     offered = vectors.select("*", every.alias("row"), own.alias("column"), F.lit(False).alias("asks"))
     best_partners = _tile_search(k)
-    tiles = askers.unionByName(offered).groupBy("row", "column")
+    tiles = _tiles(askers.unionByName(offered), "row", "column")
     return _best(tiles.applyInPandas(lambda tile: best_partners(tile[tile.asks], tile[~tile.asks]), _PARTNERS), k)
 
 
@@ -67,16 +67,20 @@ def approximately_nearest(vectors: DataFrame, k: int, orders: int = 8) -> DataFr
     common: vectors that share one just fill several tiles.
     """
     signed = vectors.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
-    signatures = materialize(signed.select("id", "order", _signature(F.col("order")).alias("signature")))
+    signatures = signed.select("id", "order", _signature(F.col("order")).alias("signature"))
     shuffled_id = F.xxhash64("id", "order")
     places = number_rows(signatures, ["order"], ["signature", shuffled_id, "id"], "place")
     tiled = places.select("id", "order", F.ceil(F.col("place") / TILE_ROWS).alias("tile")).join(vectors, "id")
     best_partners = _tile_search(k)
-    partners = tiled.groupBy("order", "tile").applyInPandas(lambda tile: best_partners(tile, tile), _PARTNERS)
+    partners = _tiles(tiled, "order", "tile").applyInPandas(lambda tile: best_partners(tile, tile), _PARTNERS)
     distinct = partners.where(F.col("cosine") > 0).groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
     return _best(distinct, k)
 
 
+def _tiles(vectors: DataFrame, *tile: str) -> GroupedData:
+    return spread_by(vectors, *tile).groupBy(*tile)
+
+
 def _signature(seed: Column) -> Column:
     """The first dimensions in a race that all vectors run with the same luck, and heavy dimensions run faster."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.matching import POST_MARKER, marked_mentions
 from namewatch.operators.posts import kept_posts
+from namewatch.plans.concurrency import spread_by
 from namewatch.plans.joins import Lookup, salted_join
 from namewatch.plans.lineage import materialize
 
@@ -109,11 +110,9 @@ def _tiled_pairs(firsts: DataFrame, seconds: DataFrame) -> DataFrame:
         return members.groupBy("post_id", "width", chunk).agg(F.collect_list("name").alias(names))
 
     tile = ["post_id", "width", "chunk"]
-    # Tiles are small to read but slow to expand, so their partitions must not be merged by size.
-    tasks = firsts.sparkSession.sparkContext.defaultParallelism
     rows = chunked(firsts, "firsts").withColumn("chunk", F.explode(F.sequence(F.lit(0), chunks - 1)))
     return (
-        rows.repartition(tasks, *tile)
+        spread_by(rows, *tile)
         .join(chunked(seconds, "seconds"), tile)
         .select(F.explode("firsts").alias("name_a"), "seconds")
         .select("name_a", F.explode("seconds").alias("name_b"))

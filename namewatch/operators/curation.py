@@ -9,6 +9,7 @@ from namewatch.functions.text import has_separator, is_letters, lowercase, writt
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.matching import post_tokens
 from namewatch.operators.posts import CAPTURE, kept_posts, post_text
+from namewatch.plans.concurrency import spread_by
 from namewatch.plans.joins import Lookup, possible_matches
 from namewatch.plans.lineage import materialize
 
@@ -144,7 +145,7 @@ def misspellings(posts: DataFrame, dictionary: Dictionary, min_name_length: int
         .join(names, "name", "left_anti")
     ).where(is_letters(F.col("name")))
 
-    name_gaps = _with_gaps(names.where(length >= min_name_length), "name")
+    name_gaps = _with_gaps(spread_by(names.where(length >= min_name_length), "name"), "name")
     word_gaps = _with_gaps(words.withColumnRenamed("name", "word"), "word")
     pairs = materialize(
         possible_matches(word_gaps, name_gaps, "gap")

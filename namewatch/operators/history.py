@@ -3,6 +3,8 @@
 Instants are held as microseconds since the epoch here, so that "always" has a first and a last value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,15 @@ def entry_versions(gazetteer: DataFrame, edits: DataFrame) -> DataFrame:
     return typed_entries(versions).select("entry_id", *ENTITY, name, "valid_from", "valid_to")
 
 
-def version_hits(token_rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Count the (name, at) rows within each of the stored `entry_versions`: entry_id, entity, n, last_hit_at.
+def version_hits(token_rows: DataFrame, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Count the (name, at) rows in each of the stored `entry_versions`: entry_id, its entity, n and last_hit_at.
 
+    A row counts only for versions that agree with it in the number columns `within`, which are returned too.
     Pairing mentions with intervals would multiply a common name by its many entries. Instead the interval
     ends are sorted in among the mentions of the name, and a running count is read off at both ends.
     """
-    dictionary = Lookup(versions, "name")
+    scoped = {"name": F.concat_ws(" ", *within, "name")}
+    token_rows, dictionary = token_rows.withColumns(scoped), Lookup(versions.withColumns(scoped), "name")
     ends = F.create_map(F.lit(-1), "valid_from", F.lit(1), "valid_to")
     marks = dictionary.table.select("*", F.explode(ends).alias("sign", "at")).drop("valid_to")
     timeline = marks.unionByName(_mentions_over_time(token_rows, dictionary, marks), allowMissingColumns=True)
@@ -64,7 +68,7 @@ def version_hits(token_rows: DataFrame, versions: DataFrame) -> DataFrame:
     )
     return (
         counted.where(F.col("entry_id").isNotNull())
-        .groupBy("name", "entry_id", *ENTITY, "valid_from")
+        .groupBy(*within, "entry_id", *ENTITY, "valid_from")
         .agg(
             F.sum(F.col("sign") * F.col("hits_before")).alias("n"),
             F.timestamp_micros(F.max("last_before")).alias("last_hit_at"),

@@ -7,7 +7,7 @@ copies; they are removed after parsing, when there is much less to shuffle than
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.functions.json_values import as_string, as_text, is_text_like
+from namewatch.functions.json_values import JsonValue
 from namewatch.functions.numbers import or_zero
 from namewatch.operators.posts import is_kept, post_length
 from namewatch.plans.joins import possible_matches
@@ -20,7 +20,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 WHOLE_DOCUMENT = -1
 
 # Casting to this shape gives null wherever the document holds another kind of value, or none.
-_CHILDREN = "array<struct<data: struct<id: variant, title: variant, selftext: variant>>>"
+_CHILDREN = "array<struct<data: struct<id: {0}, title: {0}, selftext: {0}>>>"
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -39,27 +39,31 @@ def parse_listings(fetches: DataFrame) -> DataFrame:
     (post_id, title, selftext, fault), in which `fault` says why that child is no post.
     """
     fault = F.when(F.col("downloaded") & F.col("_document").isNull(), "invalid_json").when(
-        F.col("_listed").isNotNull() & ~F.is_variant_null("_listed") & F.col("_children").isNull(),
+        F.col("_listed").isNotNull() & ~F.is_variant_null("_listed") & F.col("_values").isNull(),
         "children_not_array",
     )
     return (
         fetches.withColumns({"downloaded": F.col("body").isNotNull(), "_document": F.try_parse_json("body")})
         .withColumn("_listed", F.try_variant_get("_document", "$.data.children", "variant"))
-        .withColumn("_children", F.try_variant_get("_listed", "$", _CHILDREN))
-        .withColumns({"fault": fault, "children": F.transform("_children", _read_child)})
-        .drop("body", "_document", "_listed", "_children")
+        .withColumns({"_values": _children_as("variant"), "_texts": _children_as("string")})
+        .withColumns({"fault": fault, "children": F.zip_with("_values", "_texts", _read_child)})
+        .drop("body", "_document", "_listed", "_values", "_texts")
     )
 
 
-def _read_child(child: Column) -> Column:
-    post_id, title, selftext = (child["data"][name] for name in ("id", "title", "selftext"))
-    fault = F.when(title.isNull() | selftext.isNull(), "missing_field").when(
-        ~(is_text_like(title) & is_text_like(selftext)), "wrong_type"
+def _children_as(field_type: str) -> Column:
+    return F.try_variant_get("_listed", "$", _CHILDREN.format(field_type))["data"]
+
+
+def _read_child(values: Column, texts: Column) -> Column:
+    post_id, title, selftext = (JsonValue(values[name], texts[name]) for name in ("id", "title", "selftext"))
+    fault = F.when(title.value.isNull() | selftext.value.isNull(), "missing_field").when(
+        ~(title.is_text_like() & selftext.is_text_like()), "wrong_type"
     )
     return F.struct(
-        as_string(post_id).alias("post_id"),
-        as_text(title).alias("title"),
-        as_text(selftext).alias("selftext"),
+        post_id.as_string().alias("post_id"),
+        title.text.alias("title"),
+        selftext.text.alias("selftext"),
         fault.alias("fault"),
     )
 

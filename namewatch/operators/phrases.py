@@ -1,19 +1,24 @@
-"""Matchers that also find names of several words."""
+"""Matchers that also find names of several words.
+
+Texts and names are cut into pieces in the same way. A text is looked at only where the first piece of some
+name stands, and only in the lengths of those names, so the work grows with the text and not with the
+dictionary.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.functions.text import has_separator, lowercase, single_spaced, tokens
-from namewatch.operators.counting import to_entities
-from namewatch.operators.dictionary import Dictionary
-from namewatch.operators.posts import CAPTURE, kept_posts, post_fields
+from namewatch.operators.dictionary import ENTITY, Dictionary
+from namewatch.operators.posts import CAPTURE, post_fields
+from namewatch.plans.lineage import materialize
 
 # Word characters are Unicode letters, decimal digits and the underscore.
 _WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
-# A whole word, or any single other character that is not white space.
-_ATOM = rf"{_WORD_CHARACTER}++|\S"
-# Every post offers this anchor, for the names that are nothing but white space.
-_NO_ATOM = ""
+# A whole word, or any single other character.
+_ATOM = rf"(?s) |{_WORD_CHARACTER}++|."
 # A text with up to this many spans is gone through in one stretch.
 _SHORTEST_STRETCH = 8
 
@@ -21,45 +26,28 @@ _SHORTEST_STRETCH = 8
 def count_whole_words(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Count entities wherever their name stands with no word character directly before or after it.
 
-    Beside that count `n` stands `n_token`, the count by whole tokens. A post can only hold a name if it
-    has all of the name's atoms, so posts are joined to names on one atom, and only those pairs are
-    searched. Each name has a single anchor, which makes the pairs distinct without a shuffle.
+    Beside that count `n` stands `n_token`, the count by whole tokens.
     """
-    # A line feed survives in no name, so it keeps a match from running from the title into the body.
-    text = lowercase(F.concat_ws("\n", single_spaced("title"), single_spaced("selftext")))
-    atoms = F.array_append(F.array_distinct(_atoms(F.col("text"))), _NO_ATOM)
-    offers = kept_posts(posts).select(text.alias("text")).select("text", F.explode(atoms).alias("anchor"))
-
-    anchors = dictionary.derive(_anchored_names(dictionary), "anchor")
-    pairs = anchors.join(anchors.screen(offers))
-    text, phrase = F.col("text"), F.col("phrase")
-    as_word = (phrase == F.col("anchor")) & phrase.rlike(_WORD_CHARACTER)
-    occurs = as_word | (text.contains(phrase) & F.rlike(text, _standing_alone(phrase, _WORD_CHARACTER)))
-    padded = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" ")), F.lit(" "))
-    as_token = ~has_separator(phrase) & padded.contains(F.concat(F.lit(" "), phrase, F.lit(" ")))
-    counts = pairs.where(occurs).groupBy("name").agg(
-        F.count("*").alias("n"), F.count_if(as_token).alias("n_token")
+    beside = F.concat_ws("", "previous", "next")
+    is_token = (F.trim(beside) == "") & ~has_separator(F.col("phrase"))
+    # Copies of a capture hit the same places, so the hits in any one place are the number of copies.
+    counts = (
+        _find_phrases(posts, dictionary, _atoms, glue="")
+        .where(~beside.rlike(_WORD_CHARACTER))
+        .groupBy(*CAPTURE, "phrase", "field", "start", is_token.alias("is_token"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*CAPTURE, "phrase")
+        .agg(F.max("copies").alias("n"), F.max(F.col("copies") * F.col("is_token").cast("int")).alias("n_token"))
+        .groupBy("phrase")
+        .agg(F.sum("n").alias("n"), F.sum("n_token").alias("n_token"))
     )
-    return to_entities(counts, dictionary, ["n", "n_token"])
-
-
-def _atoms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_ATOM), 0)
-
+    entities = dictionary.derive(dictionary.entities().table.withColumn("phrase", single_spaced("name")), "phrase")
+    scaled = [(F.col(count) * F.col("copies")).alias(count) for count in ("n", "n_token")]
+    return entities.join(counts).select(*ENTITY, *scaled)
 
-def _standing_alone(phrase: Column, neighbour: str) -> Column:
-    """A pattern for the literal phrase without a `neighbour` character on either side."""
-    escaped = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
-    return F.concat(F.lit(f"(?<!{neighbour})"), escaped, F.lit(f"(?!{neighbour})"))
 
-
-def _anchored_names(dictionary: Dictionary) -> DataFrame:
-    """Each distinct name with its single-spaced `phrase`, and as `anchor` the atom that fewest names share."""
-    names = dictionary.table.select("name").where(F.col("name") != "").distinct()
-    atoms = names.select("name", F.explode_outer(_atoms(F.col("name"))).alias("anchor")).fillna(_NO_ATOM)
-    sharing = dictionary.derive(atoms.groupBy("anchor").count(), "anchor").join(atoms)
-    rarest = F.min(F.struct("count", -F.length("anchor"), "anchor"))["anchor"]
-    return sharing.groupBy("name").agg(rarest.alias("anchor")).withColumn("phrase", single_spaced("name"))
+def _atoms(text: str) -> Column:
+    return F.regexp_extract_all(lowercase(single_spaced(text)), F.lit(_ATOM), 0)
 
 
 def longest_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -69,36 +57,38 @@ def longest_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     """
     longest_first = F.struct("start_token", (-F.col("n_tokens")).alias("shortness"), "n_tokens", "name")
     spans = (
-        _all_spans(posts, dictionary)
+        _find_phrases(posts, dictionary, tokens, glue=" ")
+        .withColumnsRenamed({"start": "start_token", "length": "n_tokens", "phrase": "name"})
         .groupBy(*CAPTURE, "field")
         .agg(F.sort_array(F.collect_set(longest_first)).alias("spans"))
     )
     return spans.select(*CAPTURE, "field", F.inline(_without_overlaps(F.col("spans")))).drop("shortness")
 
 
-def _all_spans(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Every run of tokens that is a name. Runs are cut only at first tokens of names, in those names' lengths."""
-    sequences = dictionary.table.select(tokens("name").alias("tokens")).where(F.array_size("tokens") > 0)
-    length = F.array_size("tokens")
-    longest = sequences.agg(F.max(length)).first()[0] or 1
-    heads = dictionary.derive(
-        sequences.groupBy(F.get("tokens", 0).alias("head")).agg(F.collect_set(length).alias("lengths")), "head"
-    )
-    names = dictionary.derive(sequences.select(F.array_join("tokens", " ").alias("name")))
+def _find_phrases(posts: DataFrame, dictionary: Dictionary, cut: Callable[[str], Column], glue: str) -> DataFrame:
+    """Every run of a text's pieces that equals the pieces of a name, overlapping ones included.
+
+    Columns: post_id, fetched_at, field, the run's start and length, its pieces glued into `phrase`, and the
+    `previous` and `next` piece, which are null at the ends of the text.
+    """
+    size, start, length = F.array_size("pieces"), F.col("start"), F.col("length")
+    names = materialize(dictionary.table.select(cut("name").alias("pieces"))).where(size > 0)
+    longest = names.agg(F.max(size)).first()[0] or 0
+    lengths = names.select(F.get("pieces", 0).alias("head"), size.alias("length")).distinct()
+    heads = dictionary.derive(lengths, "head")
+    phrases = dictionary.derive(names.select(F.array_join("pieces", glue).alias("phrase")), "phrase")
 
     starts = (
         post_fields(posts)
-        .select(*CAPTURE, "field", tokens("text").alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("start_token", "head"))
+        .select(*CAPTURE, "field", cut("text").alias("pieces"))
+        .select("*", F.posexplode_outer("pieces").alias("start", "head"))
     )
-    windows = heads.screen(starts).withColumn("tokens", F.slice("tokens", F.col("start_token") + 1, longest))
-    runs = (
-        heads.join(windows)
-        .withColumn("n_tokens", F.explode("lengths"))
-        .where(F.col("n_tokens") <= length)
-        .withColumn("name", F.array_join(F.slice("tokens", 1, F.col("n_tokens")), " "))
+    windows = heads.screen(starts).withColumns(
+        {"previous": F.get("pieces", start - 1), "pieces": F.slice("pieces", start + 1, longest + 1)}
     )
-    return names.restrict(runs.select(*CAPTURE, "field", "start_token", "n_tokens", "name"))
+    phrase = F.array_join(F.slice("pieces", 1, length), glue)
+    runs = heads.join(windows).where(length <= size).withColumns({"phrase": phrase, "next": F.get("pieces", length)})
+    return phrases.restrict(runs.drop("head", "pieces"))
 
 
 def _without_overlaps(spans: Column) -> Column:

@@ -24,7 +24,8 @@ def subscribed_feeds(subscriptions: DataFrame, fetches: DataFrame) -> DataFrame:
     """
     wanted = subscriptions.where("is_valid").groupBy("url").agg(F.count("*").alias("subscriptions"))
     landed = latest_fetches(fetches).select("url", "fetch_id", "body")
-    return parse_listings(wanted.join(landed, "url", "left"))
+    # Bodies compress so well that Spark might broadcast them, and leave a few tasks to parse them all.
+    return parse_listings(wanted.join(landed.hint("merge"), "url", "left"))
 
 
 def feed_posts(feeds: DataFrame) -> DataFrame:

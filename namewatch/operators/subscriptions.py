@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.functions.json_values import as_text
+from namewatch.functions.json_values import JsonValue
 from namewatch.functions.text import trim_blanks
 
 FILE_NOT_FOUND = "file_not_found"
 INVALID_JSON = "invalid_json"
 
 # Casting to this shape gives null for a root that is no array, and for each element that is no object.
-_ELEMENTS = "array<struct<name: variant, url: variant>>"
+_ELEMENTS = "array<struct<name: {0}, url: {0}>>"
+_FIELDS = ("name", "url")
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
@@ -18,22 +19,22 @@ def parse_documents(files: DataFrame) -> DataFrame:
 
     Columns: file_path, file_fault (why the file could not be loaded, or null), pos, name, url, is_valid.
     """
-    elements = F.try_variant_get(F.try_parse_json("file_text"), "$", _ELEMENTS)
-    file_fault = F.when(F.col("file_text").isNull(), FILE_NOT_FOUND).when(
-        F.col("elements").isNull(), INVALID_JSON
-    )
+    values, texts = (F.try_variant_get("document", "$", _ELEMENTS.format(kind)) for kind in ("variant", "string"))
+    file_fault = F.when(F.col("file_text").isNull(), FILE_NOT_FOUND).when(F.col("values").isNull(), INVALID_JSON)
+    elements = F.posexplode_outer(F.zip_with("values", "texts", _read_element)).alias("pos", "element")
     return (
-        files.withColumn("elements", elements)
-        .withColumn("file_fault", file_fault)
-        .select("file_path", "file_fault", F.posexplode_outer("elements").alias("pos", "element"))
-        .withColumns({"name": _required_text("element.name"), "url": _required_text("element.url")})
+        files.withColumn("document", F.try_parse_json("file_text"))
+        .withColumns({"values": values, "texts": texts})
+        .select("file_path", file_fault.alias("file_fault"), "values", "texts")
+        .select("file_path", "file_fault", elements)
+        .withColumns({field: F.nullif(F.col("element")[field], F.lit("")) for field in _FIELDS})
         .withColumn("is_valid", F.col("name").isNotNull() & F.col("url").isNotNull())
         .drop("element")
     )
 
 
-def _required_text(field: str) -> Column:
-    return F.nullif(trim_blanks(as_text(F.col(field))), F.lit(""))
+def _read_element(values: Column, texts: Column) -> Column:
+    return F.struct(*(trim_blanks(JsonValue(values[name], texts[name]).as_text()).alias(name) for name in _FIELDS))
 
 
 def is_malformed() -> Column:

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that one's small stages do not leave the cluster idle."""
+"""Keeping the cluster busy where small stages would leave it idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -15,3 +15,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def spread_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows that are small to read but slow to work on, which Spark would merge into too few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

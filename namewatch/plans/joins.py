@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from namewatch.functions.numbers import or_zero, total
 from namewatch.plans.lineage import materialize
@@ -116,10 +117,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join by shuffle, spreading each frequent key of `rows` over several tasks.
 
     Rows of a hot key are dealt into lanes by a hash of their content, and that key's lookup rows are
-    copied into every lane. So `rows` should differ in some column besides the key, and be cheap to
-    compute twice. `how` is one of inner, left, left_semi and left_anti.
+    copied into every lane. So `rows` should differ in some plain column besides the key, and be cheap
+    to compute twice. `how` is one of inner, left, left_semi and left_anti.
     """
-    content = F.xxhash64(*rows.columns)
+    content = F.xxhash64(*(column.name for column in rows.schema if isinstance(column.dataType, AtomicType)))
     if rows.isStreaming:
         lanes = F.lit(STREAM_LANES)
     else:

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-Queries that store something do so in a fresh folder below `spark.checkpoint.dir`; call the job behind one
-to choose the place. Beside each module, a `_sql` module states the same results in DuckDB's SQL.
+Queries that store something do so in the folder `store`, or else in a fresh one below `spark.checkpoint.dir`.
+Beside each module, a `_sql` module states the same results in DuckDB's SQL.
 """

@@ -19,10 +19,12 @@ from namewatch.queries import (
     streams,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = (runs, inputs, monitoring, archive, curation, analytics, stored, streams, graphs, estimates, models)
 
 
-def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def all_queries() -> dict[str, Query]:
     """Every public function that a query module defines, in reading order."""
     return {
         name: member
@@ -30,3 +32,9 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def options_of(query: Query) -> dict[str, object]:
+    """A query's optional parameters and their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

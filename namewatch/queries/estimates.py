@@ -14,9 +14,9 @@ def approx_entity_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.name_reach(data.posts(spark, data_dir), data.gazetteer(spark, data_dir))
 
 
-def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_reach(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """About how many authors mention each name per week, from stored daily sketches."""
-    path = work_folder(spark, "sketches")
+    path = store or work_folder(spark, "sketches")
     reach.add_daily_sketches(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
     return reach.weekly_reach(spark, path)
 

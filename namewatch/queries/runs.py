@@ -23,11 +23,16 @@ def _subscriptions_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return subscriptions, runs.subscribed_feeds(subscriptions, fetches)
 
 
-def feed_entity_ranking(spark: SparkSession, data_dir: str, entities_dir: str = data.CURRENT_FOLDER) -> DataFrame:
+def _start_run(spark: SparkSession, data_dir: str, store: str | None) -> FeedRun:
+    return FeedRun(*_files_and_fetches(spark, data_dir), store or work_folder(spark, "run"))
+
+
+def feed_entity_ranking(
+    spark: SparkSession, data_dir: str, store: str | None = None, entities_dir: str = data.CURRENT_FOLDER
+) -> DataFrame:
     """The main job: the full ranking of the entities in the subscribed feeds."""
-    dictionary_files = read_table(spark, data_dir, "dictionary_files")
-    files, fetches = _files_and_fetches(spark, data_dir)
-    return rank_subscribed_feeds(files, fetches, dictionary_files, entities_dir, work_folder(spark, "run")).ranking
+    path, dictionary_files = store or work_folder(spark, "run"), read_table(spark, data_dir, "dictionary_files")
+    return rank_subscribed_feeds(*_files_and_fetches(spark, data_dir), dictionary_files, entities_dir, path).ranking
 
 
 def feed_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +42,25 @@ def feed_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities_report(
-    spark: SparkSession, data_dir: str, entities_dir: str = data.CURRENT_FOLDER, k: int = DEFAULT_TOP_K
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    entities_dir: str = data.CURRENT_FOLDER,
+    k: int = DEFAULT_TOP_K,
 ) -> DataFrame:
     """The lines of the run's text report: its statistics, then its `k` most frequent entities."""
     check_top_k(k)
-    run = FeedRun(*_files_and_fetches(spark, data_dir), work_folder(spark, "run"))
+    run = _start_run(spark, data_dir, store)
     report = run.write_report(run.entity_counts(data.folder(spark, data_dir, entities_dir)), k)
     run.commit()
     return report
 
 
-def entity_type_report(spark: SparkSession, data_dir: str, entities_dir: str = data.CURRENT_FOLDER) -> DataFrame:
+def entity_type_report(
+    spark: SparkSession, data_dir: str, store: str | None = None, entities_dir: str = data.CURRENT_FOLDER
+) -> DataFrame:
     """The run's detections in all and for each of the six types, in report order."""
-    run = FeedRun(*_files_and_fetches(spark, data_dir), work_folder(spark, "run"))
+    run = _start_run(spark, data_dir, store)
     report = run.write_type_report(run.entity_counts(data.folder(spark, data_dir, entities_dir)))
     run.commit()
     return report
@@ -73,9 +84,9 @@ def run_outcomes_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.file_outcomes(runs.subscription_results(*_subscriptions_and_feeds(spark, data_dir)))
 
 
-def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_diagnostics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every warning and error of each subscription file as a run of its own."""
-    run = FeedRun(*_files_and_fetches(spark, data_dir), work_folder(spark, "run"))
+    run = _start_run(spark, data_dir, store)
     diagnostics = run.write_file_diagnostics()
     run.commit()
     return diagnostics

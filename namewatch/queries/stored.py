@@ -1,4 +1,4 @@
-"""The jobs that maintain stored tables, each run from an empty folder to its final state."""
+"""The jobs that maintain stored tables, in the folder `store` or else in a fresh one."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,32 +19,34 @@ from namewatch.sources.fetch_logs import read_fetch_log, write_fetch_log
 from namewatch.sources.tables import read_table
 
 
-def land_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_feed_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the fetches from JSON-lines files into posts and a quarantine, and reconcile each day."""
-    files, path = work_folder(spark, "fetch-log"), work_folder(spark, "landed")
+    files, path = work_folder(spark, "fetch-log"), store or work_folder(spark, "landed")
     write_fetch_log(data.fetches(spark, data_dir), files)
     landing.land_fetches(read_fetch_log(spark, files), path)
     return landing.reconcile(spark, path)
 
 
-def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest version of every post, after merging the fetched ones into the archived ones."""
-    path = work_folder(spark, "posts")
+    path = store or work_folder(spark, "posts")
     post_table.create_post_table(read_table(spark, data_dir, "posts"), path)
     post_table.merge_fetched_posts(data.fetches(spark, data_dir), path)
     return post_table.read_post_table(spark, path)
 
 
-def refresh_feed_snapshots(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def refresh_feed_snapshots(
+    spark: SparkSession, data_dir: str, store: str | None = None, batches: int = 3
+) -> DataFrame:
     """Each feed's latest attempt and last body, after merging all fetches in batches, newest first."""
-    path = work_folder(spark, "snapshots")
+    path = store or work_folder(spark, "snapshots")
     snapshots.backfill_snapshots(read_table(spark, data_dir, "feed_fetches"), path, batches)
     return snapshots.read_snapshots(spark, path)
 
 
-def incremental_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running counts built week by week. The job stops half-way, and is then offered every week again."""
-    path, posts = work_folder(spark, "running-counts"), data.posts(spark, data_dir)
+    path, posts = store or work_folder(spark, "running-counts"), data.posts(spark, data_dir)
     weeks, dictionary = running_counts.weeks_of(posts), data.entities(spark, data_dir)
     for offered in (weeks[: len(weeks) // 2], weeks):
         running_counts.add_weeks(posts, offered, dictionary, path)
@@ -52,25 +54,29 @@ def incremental_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recount_after_dictionary_change(
-    spark: SparkSession, data_dir: str, before: str = data.CURRENT_FOLDER, after: str = data.NEXT_FOLDER
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    before: str = data.CURRENT_FOLDER,
+    after: str = data.NEXT_FOLDER,
 ) -> DataFrame:
     """What moving the stored counts from one dictionary folder to the next does to each entity."""
-    path, posts = work_folder(spark, "counts"), data.posts(spark, data_dir)
+    path, posts = store or work_folder(spark, "counts"), data.posts(spark, data_dir)
     recount.apply_dictionary(posts, data.folder(spark, data_dir, before), path)
     return recount.apply_dictionary(posts, data.folder(spark, data_dir, after), path)
 
 
-def merge_gazetteer_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_gazetteer_edits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored gazetteer after its whole change log."""
-    path = work_folder(spark, "gazetteer")
+    path = store or work_folder(spark, "gazetteer")
     gazetteer_table.create_gazetteer_table(read_table(spark, data_dir, "gazetteer"), path)
     gazetteer_table.merge_edits(read_table(spark, data_dir, "gazetteer_edits"), path)
     return gazetteer_table.read_gazetteer_table(spark, path)
 
 
-def export_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_tagged_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the current posts with their tags, and list what the published files hold."""
-    path = work_folder(spark, "export")
+    path = store or work_folder(spark, "export")
     export.export_posts(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
     return export.read_export(spark, path).select(
         "post_id",
@@ -81,8 +87,8 @@ def export_tagged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_entity_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the index from names to their posts, and list all of it."""
-    path = work_folder(spark, "index")
+    path = store or work_folder(spark, "index")
     name_index.build_index(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
     return name_index.read_index(spark, path)

@@ -1,4 +1,11 @@
-"""The streaming jobs, each back-filled from whole tables in several batches."""
+"""The streaming jobs on the tables of a data folder.
+
+With a `store`, a job takes in the files that have been added to its tables since its last run there, so it
+can be started again and again. Without one, it back-fills a fresh store from the whole tables.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,77 +14,69 @@ from namewatch.plans.lineage import work_folder
 from namewatch.queries import data
 from namewatch.sources.tables import read_table
 from namewatch.streaming import fetches, live_gazetteer, posts
-from namewatch.streaming.replay import replay
+from namewatch.streaming.replay import catch_up, replay
+
 
-_FETCHES, _POSTS = ["feed_fetches"], ["posts"]
+def _run(spark: SparkSession, data_dir: str, store: str | None, job: Callable, *tables: str) -> str:
+    path, feed = (store, catch_up) if store else (work_folder(spark, "stream"), replay)
+    feed(spark, data_dir, tables, partial(job, path=path))
+    return path
 
 
 def stream_feed_entity_counts(
-    spark: SparkSession, data_dir: str, entities_dir: str = data.CURRENT_FOLDER
+    spark: SparkSession, data_dir: str, store: str | None = None, entities_dir: str = data.CURRENT_FOLDER
 ) -> DataFrame:
     """The main job run continuously: entity counts over every fetch of a subscribed feed."""
-    path, dictionary = work_folder(spark, "stream"), data.folder(spark, data_dir, entities_dir)
-    wanted = valid_subscriptions(read_table(spark, data_dir, "subscription_files"))
-    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_entity_counts(rows, wanted, dictionary, path))
-    return fetches.read_entity_counts(spark, path)
+    job = partial(
+        fetches.keep_entity_counts,
+        subscriptions=valid_subscriptions(read_table(spark, data_dir, "subscription_files")),
+        dictionary=data.folder(spark, data_dir, entities_dir),
+    )
+    return fetches.read_entity_counts(spark, _run(spark, data_dir, store, job, "feed_fetches"))
 
 
-def stream_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_processing_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Hourly download and filter statistics."""
-    path = work_folder(spark, "stream")
-    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_hourly_statistics(rows, path))
+    path = _run(spark, data_dir, store, fetches.keep_hourly_statistics, "feed_fetches")
     return fetches.read_hourly_statistics(spark, path)
 
 
-def stream_new_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_mentions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One notification per post and name, however many listings show the post."""
-    path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(spark, data_dir, _FETCHES, lambda rows: fetches.announce_new_mentions(rows, dictionary, path))
-    return fetches.read_new_mentions(spark, path)
+    job = partial(fetches.announce_new_mentions, dictionary=data.entities(spark, data_dir))
+    return fetches.read_new_mentions(spark, _run(spark, data_dir, store, job, "feed_fetches"))
 
 
-def stream_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """An alert when a feed fails three times in a row, and another when it recovers."""
-    path = work_folder(spark, "stream")
-    replay(spark, data_dir, _FETCHES, lambda rows: fetches.keep_alerts(rows, path))
-    return fetches.read_alerts(spark, path)
+    return fetches.read_alerts(spark, _run(spark, data_dir, store, fetches.keep_alerts, "feed_fetches"))
 
 
-def stream_hourly_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Detections per hour of writing, with captures more than a day late counted apart."""
-    path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_hourly_counts(rows, dictionary, path))
-    return posts.read_hourly_counts(spark, path)
+    job = partial(posts.keep_hourly_counts, dictionary=data.entities(spark, data_dir))
+    return posts.read_hourly_counts(spark, _run(spark, data_dir, store, job, "posts"))
 
 
-def stream_sliding_top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_top_entities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The top ten of every 24 hours, moving every six."""
-    path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_sliding_top(rows, dictionary, path))
-    return posts.read_sliding_top(spark, path)
+    job = partial(posts.keep_sliding_top, dictionary=data.entities(spark, data_dir))
+    return posts.read_sliding_top(spark, _run(spark, data_dir, store, job, "posts"))
 
 
-def stream_entity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entity_sessions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Discussions of a name in a feed, which end after six quiet hours."""
-    path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_discussions(rows, dictionary, path))
-    return posts.read_discussions(spark, path)
+    job = partial(posts.keep_discussions, dictionary=data.entities(spark, data_dir))
+    return posts.read_discussions(spark, _run(spark, data_dir, store, job, "posts"))
 
 
-def stream_current_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_current_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Per-feed counts that follow the newest version of each post."""
-    path, dictionary = work_folder(spark, "stream"), data.entities(spark, data_dir)
-    replay(spark, data_dir, _POSTS, lambda rows: posts.keep_current_counts(rows, dictionary, path))
-    return posts.read_current_counts(spark, path)
+    job = partial(posts.keep_current_counts, dictionary=data.entities(spark, data_dir))
+    return posts.read_current_counts(spark, _run(spark, data_dir, store, job, "posts"))
 
 
-def stream_live_gazetteer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_gazetteer_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Hits per gazetteer entry while both posts and dictionary edits stream in."""
-    path, gazetteer = work_folder(spark, "stream"), read_table(spark, data_dir, "gazetteer")
-    replay(
-        spark,
-        data_dir,
-        ["posts", "gazetteer_edits"],
-        lambda captures, edits: live_gazetteer.keep_entry_counts(captures, edits, gazetteer, path),
-    )
-    return live_gazetteer.read_entry_counts(spark, path)
+    job = partial(live_gazetteer.keep_entry_counts, gazetteer=read_table(spark, data_dir, "gazetteer"))
+    return live_gazetteer.read_entry_counts(spark, _run(spark, data_dir, store, job, "posts", "gazetteer_edits"))

@@ -57,7 +57,8 @@ STREAM_ENTITY_SESSIONS = f"""
 WITH {matched()},
 gaps AS (
     SELECT feed_url, name, post_id, created_at,
-           epoch_us(created_at) - lag(epoch_us(created_at)) OVER (PARTITION BY feed_url, name ORDER BY created_at) AS gap
+           epoch_us(created_at)
+               - lag(epoch_us(created_at)) OVER (PARTITION BY feed_url, name ORDER BY created_at) AS gap
     FROM mentions WHERE created_at IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (gap > {6 * _HOUR}) OVER (PARTITION BY feed_url, name ORDER BY created_at) AS breaks

@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams accept rows however late, so their state only grows. Keep it on disk, and upload only changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A key written twice should not make a whole listing unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Noting the Python line behind every column expression takes longer than building the plan.

@@ -25,8 +25,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
 }
 
-# A table below this size is one or two row groups, which only one or two tasks could read.
-_SMALL_TABLE_BYTES = 256 * 2**20
+# Parquet writers fill a row group up to this size, and only one task can read it.
+_ROW_GROUP_BYTES = 128 * 2**20
 # The least amount of compressed text that is worth a task of its own.
 _BYTES_PER_TASK = 768 * 2**10
 
@@ -46,11 +46,12 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows read from `path` if its files are too few and small to keep the cores busy.
+    """Deal out the rows read from `path` if its files would leave half of the cores or more without work.
 
-    A large table is never shuffled for this.
+    A large table is thus never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), cores))
+    readers = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
     tasks = min(cores, ceil(sum(sizes) / _BYTES_PER_TASK))
-    return rows.repartition(tasks) if len(sizes) < tasks and sum(sizes) < _SMALL_TABLE_BYTES else rows
+    return rows.repartition(tasks) if 0 < 2 * readers <= tasks else rows

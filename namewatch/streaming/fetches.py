@@ -39,8 +39,7 @@ def keep_entity_counts(
 
     def update(store: Store, batch: DataFrame) -> None:
         distinct = subscribed.restrict(batch).select("fetch_id", "body").dropDuplicates(["fetch_id"])
-        checked = store.with_stored("counted", distinct, ["fetch_id"], or_empty="fetch_id bigint")
-        fresh = materialize(parse_listings(checked.where(F.col("stored").isNull()).drop("stored")))
+        fresh = materialize(parse_listings(store.unseen("counted", distinct, ["fetch_id"])))
         store.append("counted", fresh.select("fetch_id"))
         added = count_entities(listing_posts(fresh), dictionary)
         both = store.read("counts", or_empty=_COUNTS).unionByName(added)

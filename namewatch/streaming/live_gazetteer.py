@@ -4,100 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from namewatch.functions.numbers import or_zero
 from namewatch.functions.text import tokens
-from namewatch.operators.history import BEGINNING, END, entry_versions, is_valid_edit, version_hits
+from namewatch.operators.history import entry_versions, is_valid_edit, version_hits
 from namewatch.operators.posts import kept_posts, post_text
-from namewatch.plans.concurrency import in_parallel
-from namewatch.plans.joins import salted_join
+from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
 from namewatch.streaming.sinks import store_sink
 
-_COUNTS = "entry_id bigint, n bigint, last_hit_at timestamp"
-_POSTS = "at bigint, tokens array<string>"
+_HITS = "entry_id bigint, batch int, n bigint, last_hit_at timestamp"
 
 
-def keep_entry_counts(
-    posts: DataFrame, edits: DataFrame, gazetteer: DataFrame, path: str
-) -> list[DataStreamWriter]:
+def keep_entry_counts(posts: DataFrame, edits: DataFrame, gazetteer: DataFrame, path: str) -> list[DataStreamWriter]:
     """Count per gazetteer entry the posts that hit it under the name it had when they were captured.
 
-    Each batch counts its own posts against the whole history known so far. Its edits may also concern
-    earlier posts, whose tokens the store keeps for that purpose.
+    The store keeps the tokens and the hits of every batch apart. Each batch counts its own posts against the
+    history known so far. An entry that it edits is also counted again in the earlier batches that reach
+    past the time of the edit, so the cost of a late edit depends on how late it is.
     """
     texts = kept_posts(posts).select(F.unix_micros("fetched_at").alias("at"), post_text().alias("text"))
     events = texts.unionByName(edits.where(is_valid_edit()), allowMissingColumns=True)
+    is_edit, token_set = F.col("edit_id").isNotNull(), F.array_distinct(tokens("text")).alias("tokens")
 
     def update(store: Store, batch: DataFrame) -> None:
-        is_edit = F.col("edit_id").isNotNull()
-        earlier_posts = store.read("posts", or_empty=_POSTS)
-        token_sets = batch.where(~is_edit).select("at", F.array_distinct(tokens("text")).alias("tokens"))
-        new_edits = store.append("edits", batch.where(is_edit).select(*edits.columns))
-        new_posts, versions, recounts = in_parallel(
-            store.spark,
-            lambda: store.append("posts", token_sets),
-            lambda: materialize(entry_versions(gazetteer, store.read("edits"))),
-            lambda: materialize(_recounts(store, new_edits)),
+        new_edits = _store_new_edits(store, batch.where(is_edit).select(*edits.columns))
+        current, stale = store.version, _stale_batches(store, new_edits)
+        store.append("posts", batch.where(~is_edit).select(F.lit(current).alias("batch"), "at", token_set))
+
+        edited = new_edits.select("entry_id", F.lit(stale).cast("array<int>").alias("stale")).distinct()
+        versions = materialize(
+            Lookup(edited, "entry_id")
+            .join(entry_versions(gazetteer, store.read("edits")), "left")
+            .withColumn("batch", F.explode(F.array_append(F.coalesce("stale", F.array()), current)))
+            .drop("stale")
         )
-        hits = _count_hits(new_posts, earlier_posts, versions, recounts)
-        _add_hits(store, hits, start_over=recounts.where(F.col("since") == BEGINNING))
+        due = store.read("posts").where(F.col("batch").isin(current, *stale))
+        hits = version_hits(due.select("batch", "at", F.explode("tokens").alias("name")), versions, ["batch"])
+        key = ["entry_id", "batch"]
+        store.upsert("hits", _add_up(hits, *key), key, delete=edited.withColumn("batch", F.explode("stale")))
 
     return [store_sink(events, path, update)]
 
 
 def read_entry_counts(spark: SparkSession, path: str) -> DataFrame:
-    """The table of `keep_entry_counts`."""
-    return Store(spark, path).read("counts", or_empty=_COUNTS)
+    """(entry_id, n, last_hit_at) over all batches of `keep_entry_counts`."""
+    return _add_up(Store(spark, path).read("hits", or_empty=_HITS), "entry_id")
 
 
-def _recounts(store: Store, new_edits: DataFrame) -> DataFrame:
-    """(entry_id, since): how far back among the earlier posts each edited entry must be counted.
+def _add_up(hits: DataFrame, *key: str) -> DataFrame:
+    return hits.groupBy(*key).agg(F.sum("n").alias("n"), F.max("last_hit_at").alias("last_hit_at"))
 
-    If an entry has had no hit since its earliest new edit, its count stands and only posts from then on can
-    add to it. Otherwise the edit came late, and the entry starts over.
-    """
-    edited = new_edits.groupBy("entry_id").agg(F.min("edited_at").alias("edited_at"))
-    came_late = F.col("stored.last_hit_at") >= F.col("edited_at")
-    since = F.when(came_late, BEGINNING).otherwise(F.unix_micros("edited_at")).alias("since")
-    return store.with_stored("counts", edited, ["entry_id"], or_empty=_COUNTS).select("entry_id", since)
-
-
-def _count_hits(
-    new_posts: DataFrame, earlier_posts: DataFrame, versions: DataFrame, recounts: DataFrame
-) -> DataFrame:
-    """The `version_hits` of all entries in the new posts, and those of the `recounts` in the earlier ones."""
-    earliest = recounts.agg(F.coalesce(F.min("since"), F.lit(END))).first()[0]
-    recounted = materialize(
-        salted_join(versions, recounts, "entry_id")
-        .withColumn("valid_from", F.greatest("valid_from", "since"))
-        .where(F.col("valid_from") < F.col("valid_to"))
-        .drop("since")
-    )
-    earlier_tokens = _token_rows(earlier_posts.where(F.col("at") >= earliest))
-    # No token or name starts with a space, so one keeps the two counts apart within a single pass.
-    apart = {"name": F.concat(F.lit(" "), "name")}
-    return version_hits(
-        _token_rows(new_posts).unionByName(earlier_tokens.withColumns(apart)),
-        versions.unionByName(recounted.withColumns(apart)),
-    )
-
-
-def _token_rows(token_sets: DataFrame) -> DataFrame:
-    return token_sets.select("at", F.explode("tokens").alias("name"))
-
-
-def _add_hits(store: Store, hits: DataFrame, start_over: DataFrame) -> None:
-    """Add `version_hits` to the stored counts, after forgetting those of the entries in `start_over`."""
-    added = hits.groupBy("entry_id").agg(F.sum("n").alias("n"), F.max("last_hit_at").alias("last_hit_at"))
-    standing = F.when(F.col("since").isNull(), F.col("stored"))
-    counts = (
-        store.with_stored("counts", added, ["entry_id"], or_empty=_COUNTS)
-        .join(start_over, "entry_id", "left")
-        .select(
-            "entry_id",
-            (F.col("n") + or_zero(standing["n"])).alias("n"),
-            F.greatest("last_hit_at", standing["last_hit_at"]).alias("last_hit_at"),
-        )
-    )
-    store.upsert("counts", counts, ["entry_id"], delete=start_over)
+
+def _store_new_edits(store: Store, edits: DataFrame) -> DataFrame:
+    return store.append("edits", store.unseen("edits", edits.distinct(), ["edit_id"]))
+
+
+def _stale_batches(store: Store, new_edits: DataFrame) -> list[int]:
+    """The numbers of the stored batches with a capture at or after the earliest of the edits."""
+    if "posts" not in store:
+        return []
+    earliest = new_edits.agg(F.min(F.unix_micros("edited_at"))).first()[0]
+    reached = store.read("posts").where(F.col("at") >= F.lit(earliest))
+    return sorted(row.batch for row in reached.select("batch").distinct().collect())

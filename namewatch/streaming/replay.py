@@ -12,6 +12,9 @@ from namewatch.plans.lineage import work_folder
 from namewatch.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
 from namewatch.storage.filesystem import Location
 
+# A streaming job takes one stream per input table, and returns the writers of its outputs.
+Job = Callable[..., Sequence[DataStreamWriter]]
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A back-fill has one state partition per core, and more if that leaves one with more input than this.
 _INPUT_BYTES_PER_PARTITION = 2**30
@@ -41,14 +44,13 @@ def drain(writers: Sequence[DataStreamWriter]) -> None:
             query.stop()
 
 
-def replay(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str],
-    job: Callable[..., Sequence[DataStreamWriter]],
-    batches: int = 3,
-) -> None:
-    """Feed whole input tables to `job`, which takes one stream for each, in at least so many `batches`.
+def catch_up(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job) -> None:
+    """Give `job` the files that it has not seen yet in the folders of these input tables."""
+    drain(job(*(read_inbox(spark, table_path(data_dir, name), SCHEMAS[name]) for name in tables)))
+
+
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job, batches: int = 3) -> None:
+    """Feed whole input tables to `job`, in at least so many `batches`.
 
     A table of enough files is streamed from where it lies. Any other is cut into deliveries in its row
     order; the job is stopped after each of those and restarted from its checkpoints for the next.
@@ -67,7 +69,7 @@ def replay(
     size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
     partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
     with _shuffle_partitions(spark, partitions):
-        for delivery in range(batches):
+        for delivery in range(batches if staged else 1):
             for folder in staged:
                 waiting = folder / "waiting" / f"delivery={delivery}"
                 if waiting.is_folder():

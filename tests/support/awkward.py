@@ -114,7 +114,8 @@ def _subscription_document(random: Random) -> str | None:
 
 
 def _line(random: Random) -> str:
-    return random.choice(["{}", "{}", "{}", " {}\t", "\x01{}", "# {}", " #{}", "{} # x", ""]).format(random.choice(NAMES))
+    template = random.choice(["{}", "{}", "{}", " {}\t", "\x01{}", "# {}", " #{}", "{} # x", ""])
+    return template.format(random.choice(NAMES))
 
 
 def _dictionary_files(random: Random) -> list[tuple]:

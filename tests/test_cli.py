@@ -129,3 +129,11 @@ def test_ready_made_queries_can_be_listed_and_written(spark, empty_dir, tmp_path
     assert "count_by_type: Detections per entity type" in capsys.readouterr().out
     assert cli.main(["query", "count_by_type", "--data-dir", empty_dir, "--output", str(tmp_path / "out")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == [("total", 0)]
+
+
+def test_a_streaming_job_takes_in_only_new_files_on_each_run(spark, tmp_path):
+    command = ["query", "stream_processing_stats", "--data-dir", str(tmp_path), "--store", str(tmp_path / "store")]
+    for number in (1, 2):
+        write_file(tmp_path / f"feed_fetches.parquet/{number}.parquet", "feed_fetches", [fetch(number, None, hours=0)])
+        assert cli.main(command) == 0
+        assert rows(Store(spark, tmp_path / "store").read("hours"), "feeds_failed") == [(number,)]

@@ -74,6 +74,14 @@ def test_every_child_is_either_a_post_or_a_reject(spark):
     ]
 
 
+def test_strings_that_look_like_other_json_values_are_still_strings(spark):
+    lookalikes = ["-1", "[1]", "null", "true", '{"a": 1}']
+    real = [child("text", id=json.loads(text)) for text in lookalikes]
+    body = listing(*(child(text, text, id=text) for text in lookalikes), *real)
+    posts = rows(listings.fetched_posts(frame(spark, "feed_fetches", [fetch(1, body)])), "post_id", "title", "selftext")
+    assert posts == [(None, "title", "text")] * len(real) + [(text, text, text) for text in lookalikes]
+
+
 def test_only_some_bodies_without_posts_are_faults(spark):
     harmless = [None, "{}", "null", '{"data": {"children": null}}', listing()]
     faulty = ["", listing(child("text"))[:-2], json.dumps({"data": {"children": {"a": child("text")}}})]
