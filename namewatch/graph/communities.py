@@ -1,7 +1,6 @@
 """Communities of densely linked names, by a parallel form of the Louvain method.
 
-Blondel et al., "Fast unfolding of communities in large networks", 2008. Modularity weighs each link
-against what chance would give, so a very common word does not pull the whole graph into one community.
+Blondel et al., "Fast unfolding of communities in large networks", 2008.
 """
 
 import logging
@@ -12,14 +11,18 @@ from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import total
 from namewatch.graph.names import NameGraph
+from namewatch.operators.cooccurrence import MIN_SHARED_POSTS, Baskets, count_pairs
 from namewatch.plans.lineage import materialize
+from namewatch.plans.ordering import first_rows
 
 log = logging.getLogger(__name__)
 
+# However few posts there are, a name needs more than this many to pass for an everyday word.
+_EVERYDAY_MIN_POSTS = 50
 # The search goes on while a level, or a turn of all its nodes, adds at least this to the modularity.
 _MIN_GAIN = 0.002
-# Half of the nodes may move in one sweep, so it takes this many for all to have had their turn.
-_SWEEPS_PER_TURN = 2
+# A turn has one sweep with moves to lower-numbered communities, and one with moves to higher ones.
+_MOVES = (F.least, F.greatest)
 _NEGLIGIBLE_GAIN = 1e-5
 
 
@@ -29,8 +32,34 @@ class _Level(NamedTuple):
     gain: float
 
 
+def subject_communities(baskets: Baskets, everyday_share: float = 0.1) -> DataFrame:
+    """(name, n_posts, community, community_size) for every mentioned name.
+
+    A name in more than `everyday_share` of all posts is taken for an everyday word. It belongs to no subject
+    and links nothing. A name too rare to have links joins the community that leads in most of its posts.
+    Whatever is left is a community of its own.
+    """
+    names = baskets.support()
+    most = max(everyday_share * baskets.count_posts(), _EVERYDAY_MIN_POSTS)
+    graph = NameGraph(count_pairs(baskets.members(MIN_SHARED_POSTS, most)))
+    linked = names.derive(materialize(find_communities(graph)))
+
+    mentions = materialize(baskets.members(max_posts=most))
+    subjects = _leading_community(linked.join(mentions, stored=True), "post_id")
+    adopted = _leading_community(linked.exclude(mentions).join(subjects, "post_id"), "name")
+    placed = names.table.join(linked.table.unionByName(adopted), "name", "left")
+    members = materialize(placed.withColumn("community", F.coalesce("community", "name")))
+    sizes = names.derive(members.groupBy("community").agg(F.count("*").alias("community_size")), "community")
+    return sizes.join(members, stored=True).select(*members.columns, "community_size")
+
+
+def _leading_community(rows: DataFrame, key: str) -> DataFrame:
+    counts = rows.groupBy(key, "community").count()
+    return first_rows(counts, [key], [F.desc("count"), "community"], 1).select(key, "community")
+
+
 def find_communities(graph: NameGraph, max_levels: int = 3, max_sweeps: int = 10) -> DataFrame:
-    """(name, community, community_size, degree) for every linked name.
+    """(name, community) for every name of the graph.
 
     A community is called after its most heavily linked name. Logs the modularity after each level.
     """
@@ -45,11 +74,8 @@ def find_communities(graph: NameGraph, max_levels: int = 3, max_sweeps: int = 10
             break
         nodes, links = _contract(graph, links, level.groups)
 
-    titles = members.groupBy("community").agg(
-        F.max(F.struct("strength", "name"))["name"].alias("title"), F.count("*").alias("community_size")
-    )
-    titled = graph.nodes.derive(titles, "community").join(members, stored=True)
-    return titled.select("name", F.col("title").alias("community"), "community_size", "degree")
+    titles = members.groupBy("community").agg(F.max(F.struct("strength", "name"))["name"])
+    return graph.relabel(members, "community", titles).select("name", "community")
 
 
 def _contract(graph: NameGraph, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +93,7 @@ def _contract(graph: NameGraph, links: DataFrame, groups: DataFrame) -> tuple[Da
 def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: int, max_sweeps: int) -> _Level:
     """From every node alone, let nodes move, and return the best grouping that came up.
 
-    In each sweep a different half may move, since neighbours that all moved at once would keep trading places.
+    All moves of a sweep go in one direction, since neighbours would otherwise keep trading places.
     """
     community, preferred = F.col("community"), F.col("preferred")
     groups = nodes.withColumn("community", F.col("node"))
@@ -78,12 +104,11 @@ def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: in
         if not scores or score > max(scores):
             best = options
         scores.append(score)
-        earlier = scores[:-_SWEEPS_PER_TURN]
+        earlier = scores[: -len(_MOVES)]
         if not unsettled or (len(earlier) > 1 and max(scores) - max(earlier) < _MIN_GAIN):
             break
-        turn, half = divmod(sweep, _SWEEPS_PER_TURN)
-        may_move = F.xxhash64("node", F.lit(str(turn))).bitwiseAND(1) == half
-        groups = options.withColumn("community", F.when(may_move, preferred).otherwise(community))
+        move = _MOVES[sweep % len(_MOVES)]
+        groups = options.withColumn("community", move(community, preferred))
     return _Level(best, max(scores), max(scores) - scores[0])
 
 

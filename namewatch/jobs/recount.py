@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import or_zero
-from namewatch.operators.counting import count_tokens, to_entities
+from namewatch.operators.counting import count_names, to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
-from namewatch.operators.matching import post_tokens
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
@@ -24,7 +23,7 @@ def apply_dictionary(posts: DataFrame, dictionary: Dictionary, path: str) -> Dat
     sought = store.read("names", or_empty="name string, n bigint")
     unsought = Lookup(dictionary.table.select("name").distinct().join(sought, "name", "left_anti"), "name")
     if unsought.size.rows:
-        found = unsought.table.join(count_tokens(post_tokens(posts), unsought), "name", "left")
+        found = unsought.table.join(count_names(posts, unsought), "name", "left")
         sought = sought.unionByName(store.append("names", found.withColumn("n", or_zero("n"))))
 
     before = store.read("counts", or_empty=_COUNTS).withColumnRenamed("n", "n_before")

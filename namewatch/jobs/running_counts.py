@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from namewatch.functions.times import utc_date, week_start
 from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
-from namewatch.operators.matching import post_tokens
+from namewatch.operators.matching import likely_mentions
 from namewatch.storage.store import Store
 
 _TABLE = "counts"
@@ -30,7 +30,7 @@ def add_batch(posts: DataFrame, batch: str, dictionary: Dictionary, path: str) -
     if batch in done:
         return False
     per_name = (
-        dictionary.screen(post_tokens(posts, "fetched_at"))
+        likely_mentions(posts, dictionary, "fetched_at")
         .groupBy("name")
         .agg(
             F.count("*").alias("n"),

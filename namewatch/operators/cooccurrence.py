@@ -1,6 +1,6 @@
 """Names that are mentioned in the same posts: exact counts of pairs and triples."""
 
-from math import ceil
+from math import ceil, inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Baskets:
         self._dictionary = dictionary
         self._posts = rows.where(is_marker)
         self._members = rows.where(~is_marker)
+        self._supports = materialize(self._members.groupBy("name").count())
 
     def count_posts(self) -> int:
         """The number of posts with a kept capture, with or without mentions."""
@@ -35,13 +36,12 @@ class Baskets:
 
     def support(self, name: str = "name", count: str = "n_posts") -> Lookup:
         """The number of posts per mentioned name, under the given column names."""
-        counts = self._members.groupBy("name").count()
-        return self._dictionary.derive(counts.toDF(name, count), name)
+        return self._dictionary.derive(self._supports.toDF(name, count), name)
 
-    def members(self, min_posts: int) -> DataFrame:
-        """(name, post_id) for the names that at least `min_posts` posts mention."""
-        frequent = self.support().table.where(F.col("n_posts") >= min_posts)
-        return self._dictionary.derive(frequent.select("name")).join(self._members, "left_semi", stored=True)
+    def members(self, min_posts: int = 1, max_posts: float = inf) -> DataFrame:
+        """(name, post_id) for the names that at least `min_posts` and at most `max_posts` posts mention."""
+        chosen = self.support().table.where(F.col("n_posts").between(min_posts, max_posts))
+        return self._dictionary.derive(chosen.select("name")).join(self._members, "left_semi", stored=True)
 
     def pairs(self, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
         """(name_a, name_b, n_both), with name_a < name_b, for the pairs that share at least `min_posts` posts."""
@@ -63,7 +63,7 @@ def count_pairs(members: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFr
     if min_posts < MIN_SHARED_POSTS:
         raise ValueError(f"min_posts must be at least {MIN_SHARED_POSTS}")
     widths = members.groupBy("post_id").agg(F.count("*").alias("width"))
-    wide_posts = Lookup(widths.where(F.col("width") > NARROW_POST_NAMES), "post_id")
+    wide_posts = Lookup(materialize(widths.where(F.col("width") > NARROW_POST_NAMES)), "post_id")
     if wide_posts.size.rows == 0:
         return _sum_pairs(_narrow_pairs(members)).where(F.col("n_both") >= min_posts)
 

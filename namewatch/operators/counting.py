@@ -14,18 +14,16 @@ from namewatch.entity_types import FAMILIES, TOTAL
 from namewatch.functions.numbers import or_zero, total
 from namewatch.functions.text import tokens
 from namewatch.operators.dictionary import ENTITY, Dictionary
-from namewatch.operators.matching import post_tokens, tagged_captures, text_tokens
+from namewatch.operators.matching import likely_mentions, tagged_captures
 from namewatch.operators.posts import CAPTURE, kept_posts, latest_captures
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 
 
-def count_tokens(
-    token_rows: DataFrame, names: Lookup, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
-    """Count rows of `text_tokens` per `by` and name, as `n`. Finish with `to_entities`."""
-    n = F.sum(weight) if weight else F.count("*")
-    return names.screen(token_rows).groupBy(*by, "name").agg(n.alias("n"))
+def count_names(posts: DataFrame, names: Lookup, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Count `likely_mentions` per `by` and name, as `n`. Finish with `to_entities`."""
+    found = likely_mentions(posts, names, *by, *([weight] if weight else []))
+    return found.groupBy(*by, "name").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
 
 
 def to_entities(
@@ -45,15 +43,15 @@ def count_entities(
     posts: DataFrame, dictionary: Dictionary, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """Detections in kept posts as (*by, entity_type, entity_name, n). A post counts `weight` times."""
-    token_rows = post_tokens(posts, *by, *([weight] if weight else []))
-    return to_entities(count_tokens(token_rows, dictionary, by, weight), dictionary)
+    return to_entities(count_names(posts, dictionary, by, weight), dictionary)
 
 
 def count_entities_in_texts(
     rows: DataFrame, text: str, dictionary: Dictionary, by: Sequence[str] = ()
 ) -> DataFrame:
     """`count_entities` for any column of plain text; there is no title and no filter."""
-    return to_entities(count_tokens(text_tokens(rows, text, *by), dictionary, by), dictionary)
+    found = dictionary.screen_items(rows, tokens(text), *by)
+    return to_entities(found.groupBy(*by, "name").agg(F.count("*").alias("n")), dictionary)
 
 
 def count_types(counts: DataFrame) -> DataFrame:
@@ -80,7 +78,7 @@ def roll_up_types(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("entities"))
     )
     lookup = dictionary.derive(name_nodes)
-    per_post = materialize(count_tokens(post_tokens(posts, "post_id"), dictionary, ["post_id"]))
+    per_post = materialize(count_names(posts, dictionary, ["post_id"]))
     from_names = lookup.join(per_post.groupBy("name").agg(F.sum("n").alias("n")))
     from_posts = (
         lookup.join(per_post, stored=True)

@@ -7,7 +7,7 @@ from namewatch.entity_types import NOT_ENTITY
 from namewatch.functions.numbers import or_zero, total
 from namewatch.functions.text import has_separator, is_letters, lowercase, written_tokens
 from namewatch.operators.dictionary import ENTITY, Dictionary
-from namewatch.operators.matching import post_tokens
+from namewatch.operators.matching import likely_mentions, post_tokens
 from namewatch.operators.posts import CAPTURE, kept_posts, post_text
 from namewatch.plans.concurrency import spread_by
 from namewatch.plans.joins import Lookup, possible_matches
@@ -24,8 +24,8 @@ def _is_matchable(name: Column) -> Column:
 
 def _posts_per_name(posts: DataFrame, names: Lookup) -> DataFrame:
     """(name, n_posts) for all mentioned `names`, and possibly for a few other tokens."""
-    screened = names.screen(post_tokens(posts, "post_id"))
-    return screened.groupBy("name").agg(F.count_distinct("post_id").alias("n_posts"))
+    found = likely_mentions(posts, names, "post_id")
+    return found.groupBy("name").agg(F.count_distinct("post_id").alias("n_posts"))
 
 
 def audit_dictionary(posts: DataFrame, dictionary: Dictionary) -> DataFrame:

@@ -17,19 +17,22 @@ from namewatch.plans.joins import Lookup
 POST_MARKER = ""
 
 
-def text_tokens(rows: DataFrame, text: Column | str, *keep: Column | str) -> DataFrame:
-    """One row per input row and distinct lowercased token of `text`: the `keep` columns and `name`."""
-    return rows.select(*keep, F.explode(F.array_distinct(tokens(text))).alias("name"))
+def post_tokens(posts: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per kept post and distinct lowercased token in it: the `keep` columns and `name`."""
+    return kept_posts(posts).select(*keep, F.explode(F.array_distinct(tokens(post_text()))).alias("name"))
 
 
-def post_tokens(posts: DataFrame, *keep: Column | str) -> DataFrame:
-    """`text_tokens` of the kept posts."""
-    return text_tokens(kept_posts(posts), post_text(), *keep)
+def likely_mentions(posts: DataFrame, names: Lookup, *keep: Column | str) -> DataFrame:
+    """`mentions` without any shuffle. With very many `names`, a few other tokens are among them.
+
+    This suits a caller that adds the rows up before it joins them with the names anyway.
+    """
+    return names.screen_items(kept_posts(posts), tokens(post_text()), *keep)
 
 
 def mentions(posts: DataFrame, names: Lookup, *keep: Column | str) -> DataFrame:
     """One row per kept post and distinct name in it: the `keep` columns and `name`."""
-    return names.restrict(post_tokens(posts, *keep))
+    return names.confirm(likely_mentions(posts, names, *keep))
 
 
 def post_names(posts: DataFrame, names: Lookup) -> DataFrame:
@@ -39,7 +42,7 @@ def post_names(posts: DataFrame, names: Lookup) -> DataFrame:
 
 def detections(posts: DataFrame, dictionary: Dictionary, *keep: str) -> DataFrame:
     """One row per kept post and dictionary row that matches it: the `keep` columns and the entity."""
-    return dictionary.join(dictionary.screen(post_tokens(posts, *keep))).select(*keep, *ENTITY)
+    return dictionary.join(likely_mentions(posts, dictionary, *keep)).select(*keep, *ENTITY)
 
 
 def marked_mentions(posts: DataFrame, names: Lookup, *keep: Column | str) -> DataFrame:
@@ -47,10 +50,10 @@ def marked_mentions(posts: DataFrame, names: Lookup, *keep: Column | str) -> Dat
 
     A single pass over the text thus also tells about the posts in which nothing was found.
     """
-    found = F.array_distinct(tokens(F.when(is_kept(), post_text()).otherwise("")))
-    rows = posts.select(*keep, F.explode(F.array_append(found, POST_MARKER)).alias("name"))
+    items = F.array_append(tokens(F.when(is_kept(), post_text()).otherwise("")), POST_MARKER)
     marker = posts.sparkSession.range(1, numPartitions=1).select(F.lit(POST_MARKER).alias("name"))
-    return names.derive(names.table.select("name").unionByName(marker)).restrict(rows)
+    sought = names.derive(names.table.select("name").unionByName(marker))
+    return sought.confirm(sought.screen_items(posts, items, *keep))
 
 
 def tagged_captures(posts: DataFrame, names: Lookup, *keep: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from namewatch.functions import wording
 from namewatch.functions.numbers import quotient, total
-from namewatch.operators.counting import count_entities, count_tokens, to_entities
+from namewatch.operators.counting import count_entities, count_names, to_entities
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.listings import latest_fetches, listing_posts, parse_listings, with_post_counts
-from namewatch.operators.matching import post_tokens
 from namewatch.operators.subscriptions import FILE_NOT_FOUND, INVALID_JSON, is_malformed
 from namewatch.plans.joins import salted_join
 
@@ -65,14 +64,13 @@ def run_entity_counts(feeds: DataFrame, dictionary: Dictionary) -> DataFrame:
 
 def entity_counts_per_folder(feeds: DataFrame, folders: Dictionary) -> DataFrame:
     """The run's entity counts under each entities_dir of `folders`, from a single pass over the posts."""
-    token_rows = post_tokens(feed_posts(feeds), "subscriptions")
-    name_counts = count_tokens(token_rows, folders, weight="subscriptions")
+    name_counts = count_names(feed_posts(feeds), folders, weight="subscriptions")
     return to_entities(name_counts, folders, also=["entities_dir"])
 
 
 def entity_counts_per_file(subscriptions: DataFrame, feeds: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Entity counts per file_path, as if each subscription file were a run of its own."""
-    per_url = count_tokens(post_tokens(feed_posts(feeds), "url"), dictionary, ["url"])
+    per_url = count_names(feed_posts(feeds), dictionary, ["url"])
     listed = subscriptions.where("is_valid").groupBy("file_path", "url").agg(F.count("*").alias("times"))
     per_file = (
         salted_join(listed, per_url, "url")

@@ -27,6 +27,9 @@ STREAM_LANES = 32
 # The membership filter has this many 64-bit words, however many keys it holds.
 _FILTER_WORDS = 2**20
 
+# An array of up to this many items is searched from its start rather than made into a set.
+_SHORT_ARRAY_ITEMS = 512
+
 
 @dataclass(frozen=True)
 class Size:
@@ -77,12 +80,30 @@ class Lookup:
             return self._probe(rows, "left_semi")
         return possible_matches(rows, self.table, self.key)
 
+    def screen_items(self, rows: DataFrame, items: Column, *keep: Column | str) -> DataFrame:
+        """`screen` the distinct values in each row's array `items`. Returns the `keep` columns and the key.
+
+        Nearly all items miss, so putting them into a set first is mostly wasted. In a short array, only a
+        hit is asked whether it is the first of its kind.
+        """
+        if not self.size.fits_broadcast:
+            return self.screen(rows.select(*keep, F.explode(F.array_distinct(items)).alias(self.key)))
+        short = F.when(F.array_size("_items") <= _SHORT_ARRAY_ITEMS, F.col("_items"))
+        listed = (
+            rows.select(*keep, items.alias("_items"))
+            .withColumn("_short", short)
+            .select("*", F.posexplode(F.coalesce("_short", F.array_distinct("_items"))).alias("_place", self.key))
+        )
+        is_first = F.col("_short").isNull() | (F.array_position("_short", F.col("_key")) == F.col("_place") + 1)
+        return self._probe(listed, "left_semi", is_first).drop("_items", "_short", "_place")
+
+    def confirm(self, screened: DataFrame) -> DataFrame:
+        """Drop the rows with unknown keys that screening has let through."""
+        return screened if self.size.fits_broadcast else self._keys().join(screened, "left_semi")
+
     def restrict(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows whose key is in the lookup."""
-        screened = self.screen(rows)
-        if self.size.fits_broadcast:
-            return screened
-        return self._keys().join(screened, "left_semi")
+        return self.confirm(self.screen(rows))
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows whose key is not in the lookup. Only the rows that `screen` keeps are ever shuffled."""
@@ -102,7 +123,7 @@ class Lookup:
     def _keys(self) -> "Lookup":
         return self.derive(self.table.select(self.key).distinct())
 
-    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+    def _probe(self, rows: DataFrame, how: str, condition: Column | bool = True) -> DataFrame:
         """Test rows against the broadcast keys. This runs for every token, and most tokens miss.
 
         Spark finds a long several times faster than a string, so the join is on a hash. The keys themselves
@@ -110,7 +131,7 @@ class Lookup:
         """
         keys = F.broadcast(self.table.select(F.col(self.key).alias("_key")))
         same = (F.xxhash64(self.key) == F.xxhash64("_key")) & F.col(self.key).between(F.col("_key"), F.col("_key"))
-        return rows.join(keys, same, how)
+        return rows.join(keys, same & condition, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

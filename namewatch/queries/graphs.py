@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.graph import chains
-from namewatch.graph.communities import find_communities
+from namewatch.graph.communities import subject_communities
 from namewatch.graph.components import name_groups
 from namewatch.graph.names import NameGraph
 from namewatch.graph.pagerank import pagerank
@@ -27,8 +27,8 @@ def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linked gazetteer names, divided into densely linked communities of subject matter."""
-    return find_communities(NameGraph(_gazetteer_baskets(spark, data_dir).pairs()))
+    """The mentioned gazetteer names, divided into densely linked communities of subject matter."""
+    return subject_communities(_gazetteer_baskets(spark, data_dir))
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,9 +45,10 @@ def refresh_feed_snapshots(
 
 
 def incremental_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Running counts built week by week. The job stops half-way, and is then offered every week again."""
+    """Running counts, to which each complete week of captures is added once."""
     path, posts = store or work_folder(spark, "running-counts"), data.posts(spark, data_dir)
     weeks, dictionary = running_counts.weeks_of(posts), data.entities(spark, data_dir)
+    # The second pass knows of the first only through the store, as it would after a stop.
     for offered in (weeks[: len(weeks) // 2], weeks):
         running_counts.add_weeks(posts, offered, dictionary, path)
     return running_counts.read_running_counts(spark, path)

@@ -26,7 +26,7 @@ SCHEMAS = {
 }
 
 # Parquet writers fill a row group up to this size, and only one task can read it.
-_ROW_GROUP_BYTES = 128 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 # The least amount of compressed text that is worth a task of its own.
 _BYTES_PER_TASK = 768 * 2**10
 
@@ -52,6 +52,6 @@ def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), cores))
-    readers = sum(ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    readers = sum(ceil(size / ROW_GROUP_BYTES) for size in sizes)
     tasks = min(cores, ceil(sum(sizes) / _BYTES_PER_TASK))
     return rows.repartition(tasks) if 0 < 2 * readers <= tasks else rows

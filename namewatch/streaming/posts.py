@@ -11,7 +11,7 @@ from namewatch.functions.times import microseconds, utc_hour
 from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.discussions import QUIET_TIME, TOPIC, find_discussions
-from namewatch.operators.matching import current_posts, mentions, post_tokens
+from namewatch.operators.matching import current_posts, likely_mentions, mentions
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k, top_entities
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
@@ -35,9 +35,9 @@ def keep_hourly_counts(
     """
     late = F.unix_micros("fetched_at") - F.unix_micros("created_at") > microseconds(late_after)
     undated = F.col("created_at").isNull()
-    token_rows = post_tokens(posts.where(~undated), utc_hour("created_at").alias("hour_start"), late.alias("late"))
+    hour = utc_hour("created_at").alias("hour_start")
     hours = (
-        dictionary.screen(token_rows)
+        likely_mentions(posts.where(~undated), dictionary, hour, late.alias("late"))
         .groupBy("hour_start", "name")
         .agg(F.count_if(~F.col("late")).alias("n"), F.count_if("late").alias("n_late"))
     )
@@ -73,7 +73,7 @@ def keep_sliding_top(
     Counts only grow, so a window's new list is found among its old list and the counts that just changed.
     """
     check_top_k(k)
-    found = dictionary.screen(post_tokens(posts, "fetched_at"))
+    found = likely_mentions(posts, dictionary, "fetched_at")
     counts = found.groupBy(F.window("fetched_at", length, slide), "name").agg(F.count("*").alias("n"))
 
     def update(store: Store, batch: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from namewatch.plans.lineage import work_folder
-from namewatch.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
+from namewatch.sources.tables import ROW_GROUP_BYTES, SCHEMAS, read_table, spread_over_cores, table_path
 from namewatch.storage.filesystem import Location
 
 # A streaming job takes one stream per input table, and returns the writers of its outputs.
@@ -52,13 +52,14 @@ def catch_up(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job
 def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job, batches: int = 3) -> None:
     """Feed whole input tables to `job`, in at least so many `batches`.
 
-    A table of enough files is streamed from where it lies. Any other is cut into deliveries in its row
-    order; the job is stopped after each of those and restarted from its checkpoints for the next.
+    A table whose files can keep the cores busy in every batch is streamed from where it lies. A smaller one
+    is cut into deliveries in its row order, and the job is restarted from its checkpoints for each of those.
     """
-    streams, staged = [], []
-    for name in tables:
+    cores, streams, staged = spark.sparkContext.defaultParallelism, [], []
+    sizes = {name: Location(spark, table_path(data_dir, name)).size() for name in tables}
+    for name, size in sizes.items():
         files_per_batch = len(read_table(spark, data_dir, name).inputFiles()) // batches
-        if files_per_batch:
+        if files_per_batch and max(files_per_batch, size // batches // ROW_GROUP_BYTES) >= cores:
             limit = min(files_per_batch, _FILES_PER_BATCH)
             streams.append(read_inbox(spark, table_path(data_dir, name), SCHEMAS[name], limit))
         else:
@@ -66,8 +67,7 @@ def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job,
             streams.append(read_inbox(spark, (staged[-1] / "inbox").path, SCHEMAS[name]))
 
     writers = job(*streams)
-    size = sum(Location(spark, table_path(data_dir, name)).size() for name in tables)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+    partitions = max(cores, sum(sizes.values()) // _INPUT_BYTES_PER_PARTITION)
     with _shuffle_partitions(spark, partitions):
         for delivery in range(batches if staged else 1):
             for folder in staged:

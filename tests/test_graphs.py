@@ -7,12 +7,12 @@ from random import Random
 import pytest
 
 from namewatch.graph.chains import follow_links
-from namewatch.graph.communities import find_communities
+from namewatch.graph.communities import find_communities, subject_communities
 from namewatch.graph.components import connected_components
 from namewatch.graph.names import NameGraph
-from namewatch.operators.cooccurrence import count_pairs
+from namewatch.operators.cooccurrence import Baskets, count_pairs
 from namewatch.plans.joins import Lookup
-from tests.support.builders import frame, rows
+from tests.support.builders import dictionary_of, frame, post, rows
 
 
 def walk(parents: dict, start: int) -> tuple:
@@ -66,3 +66,18 @@ def test_communities_are_found_around_a_word_that_is_linked_to_all(spark):
     for name, community in rows(found.where("name <> 'the'"), "name", "community"):
         communities.setdefault(community, set()).add(name)
     assert list(communities.values()) == subjects
+
+
+def test_rare_names_follow_their_posts_and_everyday_words_stay_alone(spark):
+    texts = ["it ash beech"] * 30 + ["it cod dace"] * 30 + ["it ash elm", "it lone", "it lone"]
+    posts = frame(spark, "posts", [post(str(number), text) for number, text in enumerate(texts)])
+    dictionary = dictionary_of(spark, "IT", "Ash", "Beech", "Cod", "Dace", "Elm", "Lone")
+    assert rows(subject_communities(Baskets(posts, dictionary)), "community", "name", "community_size") == [
+        ("beech", "ash", 3),
+        ("beech", "beech", 3),
+        ("beech", "elm", 3),
+        ("dace", "cod", 2),
+        ("dace", "dace", 2),
+        ("it", "it", 1),
+        ("lone", "lone", 1),
+    ]

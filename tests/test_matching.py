@@ -35,6 +35,11 @@ def test_only_whole_tokens_match_and_only_once_per_post(spark):
     assert rows(found, "post_id", "entity_name") == [("0", "Alder"), ("0", "Birchwood"), ("2", "C++")]
 
 
+def test_a_long_text_is_matched_to_its_end_and_each_name_once(spark):
+    posts = posts_of(spark, "alder filler " * 50_000 + "birch")
+    assert rows(detections(posts, dictionary_of(spark, "Alder", "Birch")), "entity_name") == [("Alder",), ("Birch",)]
+
+
 def test_each_copy_type_and_spelling_of_an_entry_counts(spark):
     dictionary = dictionary_of(spark, "Alder", "Alder", "ALDER", ("University", "Alder"))
     counts = counting.count_entities(posts_of(spark, "alder", "alder alder"), dictionary)

@@ -77,6 +77,13 @@ def test_the_tagger_marks_names_that_no_dictionary_lists(spark):
     ]
 
 
+def test_the_tagger_keeps_two_names_apart_that_happen_to_meet(spark):
+    texts = ["we travelled to Alder by train", "we travelled to Birch by train"] * 3 + ["travelled to Alder Birch by"]
+    posts = frame(spark, "posts", [post(str(number), text) for number, text in enumerate(texts)])
+    spans = tagger.tag_posts(posts, dictionary_of(spark, "Alder", "Birch"), lessons(spark))
+    assert rows(spans, "mention") == [("Alder",)] * 4 + [("Birch",)] * 4
+
+
 def test_bootstrapping_learns_from_the_names_it_has_found(spark):
     listed, found_first, found_later = ["Ash", "Beech", "Cedar"], ["Damson", "Elm", "Fir"], ["Gum"]
     texts = [f"to {name} by" for name in listed + found_first]

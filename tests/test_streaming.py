@@ -138,10 +138,11 @@ def test_a_late_edit_corrects_the_counts_of_earlier_posts(spark, post_inbox, tmp
     assert rows(live_gazetteer.read_entry_counts(spark, path)) == [(1, 1, at(1)), (3, 2, at(3))]
 
 
-def test_a_table_of_many_files_is_back_filled_from_where_it_lies(spark, tmp_path):
-    tables = awkward_tables(seed=2)
+def test_a_table_of_many_files_is_back_filled_from_where_it_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("namewatch.streaming.replay._stage", lambda *_: pytest.fail("the table was copied"))
+    tables, parts = awkward_tables(seed=2), 3 * spark.sparkContext.defaultParallelism
     for name in SCHEMAS:
-        for part in range(3):
-            write_file(f"{table_path(tmp_path, name)}/{part}.parquet", name, tables[name][part::3])
+        for part in range(parts):
+            write_file(f"{table_path(tmp_path, name)}/{part}.parquet", name, tables[name][part::parts])
     alerts = streams.stream_feed_alerts(spark, str(tmp_path))
     assert_matches_sql(alerts, streams_sql.STREAM_FEED_ALERTS, str(tmp_path))
