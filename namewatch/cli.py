@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--subscription-file", required=True, nargs="+", help="JSON files, or folders of them")
     run.add_argument("--entities-dir", required=True, help="folder of dictionary files")
     run.add_argument("--top-k", type=_top_k, default=DEFAULT_TOP_K, help="entities to list (default: %(default)s)")
+    run.add_argument("--whole-ranking", action="store_true", help="list every entity instead of the top ones")
     run.add_argument("--fetches", help="Parquet log of landed feeds; without it, the feeds are downloaded")
     run.add_argument("--schemes", nargs="+", default=WEB_SCHEMES, help="url schemes that may be downloaded")
     run.add_argument("--output", help="folder for the full ranking, the diagnostics and the report")
@@ -87,7 +88,10 @@ def _run(options: argparse.Namespace) -> int:
         if run.error:
             return 1
         print(wording.TYPES_HEADING, *_type_lines(types), "", sep="\n")
-        print(wording.TOP_ENTITIES_HEADING, *(row.line for row in report.collect()[len(statistics) :]), sep="\n")
+        print(wording.TOP_ENTITIES_HEADING)
+        listed = result.ranking.orderBy("rank") if options.whole_ranking else report.offset(len(statistics))
+        for row in listed.toLocalIterator():
+            print(row.line)
     return 0
 
 

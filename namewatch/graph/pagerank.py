@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.graph.names import NameGraph
+from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 
 # The scores are written out after this many iterations, which bounds the work that a lost executor undoes.
@@ -13,7 +14,8 @@ _ITERATIONS_PER_WRITE = 4
 def pagerank(graph: NameGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(name, degree, score) of weighted PageRank. The scores add up to 1.
 
-    While the scores fit a broadcast, the links never move: an iteration shuffles only partial sums.
+    While the scores fit a broadcast, the links never move: an iteration shuffles only partial sums. Beyond
+    that, the iterations between two writes share one shuffle of the links.
     """
     share = 1 / max(graph.nodes.size.rows, 1)
     passed_on = F.col("score") * F.col("weight") / F.col("strength")
@@ -21,7 +23,7 @@ def pagerank(graph: NameGraph, iterations: int = 20, damping: float = 0.85) -> D
 
     scores = graph.nodes.table.select("node", F.lit(share).alias("score"))
     for iteration in range(1, iterations + 1):
-        offers = graph.nodes.derive(scores).join(graph.links, stored=True)
+        offers = Lookup(scores, "node", graph.nodes.size).join(graph.links, stored=True)
         scores = offers.groupBy(F.col("neighbour").alias("node")).agg(score.alias("score"))
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)

@@ -1,10 +1,12 @@
 """The health of the feeds over the whole fetch log: failures, outages, overlap and unused subscriptions."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import or_zero
-from namewatch.functions.times import utc_date
+from namewatch.functions.times import microseconds, utc_date
 from namewatch.operators.listings import FETCH_ORDER, listed_post_ids, parse_listings, with_post_counts
 from namewatch.plans.ordering import first_rows, max_before, sum_before, with_preceding
 
@@ -115,6 +117,7 @@ def turnover(fetches: DataFrame) -> DataFrame:
     return paired.select(
         "fetch_id",
         "url",
+        "fetched_at",
         F.col("previous.fetch_id").alias("previous_fetch_id"),
         count("ids").alias("n_posts"),
         (count("ids") - shared).alias("n_new"),
@@ -123,6 +126,25 @@ def turnover(fetches: DataFrame) -> DataFrame:
     )
 
 
+def polling_intervals(listings: DataFrame) -> DataFrame:
+    """How often each url with several listings in `turnover` is polled, and how often it should be.
+
+    advised_hours is the time in which half of its longest listing is replaced by new posts, which leaves room
+    for busy spells; it is null if nothing new came. After gaps, the true rate of posts may be higher still.
+    """
+    at = F.unix_micros("fetched_at")
+    hours = (F.max(at) - F.min(at)) / microseconds(timedelta(hours=1))
+    new_posts = F.sum(F.when(F.col("previous_fetch_id").isNotNull(), F.col("n_new")))
+    feeds = listings.groupBy("url").agg(
+        F.count("*").alias("listings"),
+        new_posts.alias("new_posts"),
+        F.count_if("possible_gap").alias("gaps"),
+        F.try_divide(hours, F.count("previous_fetch_id")).alias("polled_hours"),
+        F.try_divide(hours * F.max("n_posts") / 2, new_posts).alias("advised_hours"),
+    )
+    return feeds.where(F.col("listings") > 1)
+
+
 def audit_subscriptions(subscriptions: DataFrame, attempts: DataFrame) -> DataFrame:
     """Set `valid_subscriptions` against `download_attempts`, with one row for every url in either."""
     listed = (

@@ -24,8 +24,8 @@ HOT_KEYS = 10_000
 # A stream cannot be counted ahead, so every key of a stream gets this many lanes.
 STREAM_LANES = 32
 
-# The membership filter has this many 64-bit words, however many keys it holds.
-_FILTER_WORDS = 2**20
+# The membership filter has as many 64-bit words as the broadcast limit has rows, and at least this many.
+_MIN_FILTER_WORDS = 2**20
 
 # An array of up to this many items is searched from its start rather than made into a set.
 _SHORT_ARRAY_ITEMS = 512
@@ -71,8 +71,13 @@ class Lookup:
         return self
 
     def derive(self, table: DataFrame, key: str | None = None) -> "Lookup":
-        """A lookup that needs no measuring, because it has at most one short row for each row of this one."""
-        return Lookup(table, key or self.key, self.size)
+        """A lookup in a table that has at most a few short rows for each row of this one.
+
+        If this one fits a broadcast, so does the new one. Otherwise it is stored and measured itself.
+        """
+        if self.size.fits_broadcast:
+            return Lookup(table, key or self.key, self.size)
+        return Lookup(materialize(table), key or self.key)
 
     def screen(self, rows: DataFrame) -> DataFrame:
         """Drop rows with unknown keys without any shuffle. With a large lookup, a few of them get through."""
@@ -174,16 +179,17 @@ def possible_matches(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame
 
 def _test_membership(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join with a Bloom filter of fixed size, in which each key of `lookup` sets two bits of one word."""
-    word, bits = _filter_position(key)
+    length = max(broadcast_limit(rows.sparkSession) // _ROW_OVERHEAD_BYTES, _MIN_FILTER_WORDS)
+    word, bits = _filter_position(key, length)
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     both_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), both_set, how)
 
 
-def _filter_position(key: Sequence[str]) -> tuple[Column, Column]:
+def _filter_position(key: Sequence[str], length: int) -> tuple[Column, Column]:
     code = F.xxhash64(*key)
     first, second = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(code, shift), 64).cast("int"))
         for shift in (40, 48)
     )
-    return F.pmod(code, _FILTER_WORDS), first.bitwiseOR(second)
+    return F.pmod(code, length), first.bitwiseOR(second)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from namewatch.storage.filesystem import Location
 
-# The folders that `materialize` has made in the innermost `temporary_results` block.
+# The temporary folders that were made in the innermost `temporary_results` block.
 _temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
@@ -33,6 +33,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A `work_folder` that lasts only until the end of the surrounding `temporary_results` block, if any."""
+    folder = work_folder(spark, label)
+    _temporary.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, *, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once, write them as Parquet and continue from the files.
 
@@ -40,15 +47,14 @@ def materialize(rows: DataFrame, *, read_as: StructType | None = None) -> DataFr
     from which to choose their joins.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "rows")
+    folder = temporary_folder(spark, "rows")
     rows.write.parquet(folder)
-    _temporary.get([]).append(folder)
     return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
-    """Remove what `materialize` writes within the block at its end. No DataFrame may still depend on that."""
+    """At the end of the block, remove the temporary folders made in it. No DataFrame may still need them."""
     made: list[str] = []
     token = _temporary.set(made)
     try:

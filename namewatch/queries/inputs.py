@@ -28,12 +28,14 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.fetch_rejects(data.fetches(spark, data_dir))
 
 
-def load_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dictionary(
+    spark: SparkSession, data_dir: str, expected_folders: Sequence[str] = data.EXPECTED_FOLDERS
+) -> DataFrame:
     """The numbered, typed entries of every dictionary folder, restored to real text files and read from those."""
     stored = read_table(spark, data_dir, "dictionary_files")
     folders = write_dictionary_folders(stored, work_folder(spark, "dictionaries"))
     files = read_dictionary_folders(spark, folders)
-    log_diagnostics(dictionary.folder_diagnostics(files, list(folders)))
+    log_diagnostics(dictionary.folder_diagnostics(files, expected_folders))
     return dictionary.folder_entries(files).withColumn("description", description())
 
 

@@ -20,7 +20,12 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each listing differs from the one before, and where polling may have missed posts."""
-    return monitoring.turnover(data.fetches(spark, data_dir))
+    return monitoring.turnover(data.fetches(spark, data_dir)).drop("fetched_at")
+
+
+def polling_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each feed is polled, and how often it should be for the rate of its new posts."""
+    return monitoring.polling_intervals(monitoring.turnover(data.fetches(spark, data_dir)))
 
 
 def subscription_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,16 @@ SELECT fetch_id, url, previous_fetch_id, len(ids) AS n_posts,
        previous_fetch_id IS NOT NULL AND n_new = n_posts AS possible_gap
 FROM compared"""
 
+POLLING_ADVICE = f"""
+SELECT url, listings, new_posts, gaps, span / (listings - 1) AS polled_hours,
+       span / nullif(new_posts, 0) * longest / 2 AS advised_hours
+FROM (SELECT url, count(*) AS listings, sum(n_new) FILTER (previous_fetch_id IS NOT NULL)::BIGINT AS new_posts,
+             count(*) FILTER (possible_gap) AS gaps, max(n_posts) AS longest,
+             (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 3600e6 AS span
+      FROM ({LISTING_TURNOVER}) JOIN (SELECT DISTINCT fetch_id, fetched_at FROM feed_fetches) USING (fetch_id)
+      GROUP BY url)
+WHERE listings > 1"""
+
 SUBSCRIPTION_AUDIT = f"""
 WITH {SUBSCRIPTIONS},
 listed AS (

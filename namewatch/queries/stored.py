@@ -13,7 +13,7 @@ from namewatch.jobs import (
     running_counts,
     snapshots,
 )
-from namewatch.plans.lineage import work_folder
+from namewatch.plans.lineage import temporary_folder, temporary_results, work_folder
 from namewatch.queries import data
 from namewatch.sources.fetch_logs import read_fetch_log, write_fetch_log
 from namewatch.sources.tables import read_table
@@ -21,9 +21,11 @@ from namewatch.sources.tables import read_table
 
 def land_feed_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the fetches from JSON-lines files into posts and a quarantine, and reconcile each day."""
-    files, path = work_folder(spark, "fetch-log"), store or work_folder(spark, "landed")
-    write_fetch_log(data.fetches(spark, data_dir), files)
-    landing.land_fetches(read_fetch_log(spark, files), path)
+    path = store or work_folder(spark, "landed")
+    with temporary_results(spark):
+        files = temporary_folder(spark, "fetch-log")
+        write_fetch_log(data.fetches(spark, data_dir), files)
+        landing.land_fetches(read_fetch_log(spark, files), path)
     return landing.reconcile(spark, path)
 
 
@@ -91,5 +93,6 @@ def export_tagged_posts(spark: SparkSession, data_dir: str, store: str | None =
 def build_entity_index(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build the index from names to their posts, and list all of it."""
     path = store or work_folder(spark, "index")
-    name_index.build_index(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
+    with temporary_results(spark):
+        name_index.build_index(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
     return name_index.read_index(spark, path)

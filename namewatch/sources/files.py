@@ -1,7 +1,10 @@
 """Subscription files and dictionary folders on a file system, read into the shape of their tables."""
 
+import posixpath
 import re
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +21,10 @@ def read_subscription_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     A missing file has null text. A file that is not UTF-8 reads as empty, and thus as invalid JSON.
     """
-    files = {}
-    for path in paths:
-        location = Location(spark, path)
-        in_folder = (location / name for name in location.names() if name.endswith(".json"))
-        files |= {(file.path,): file for file in (in_folder if location.is_folder() else [location])}
-    texts = _read_whole(spark, files, "file_path")
+    locations = {(str(path),): Location(spark, path) for path in paths}
+    files = {label: location for label, location in locations.items() if not location.is_folder()}
+    folders = (_read_folder(spark, location, "*.json") for label, location in locations.items() if label not in files)
+    texts = reduce(DataFrame.unionByName, folders, _read_files(spark, files, "file_path"))
     return texts.withColumn("file_text", F.when(~F.is_valid_utf8("file_text"), "").otherwise(F.col("file_text")))
 
 
@@ -41,28 +42,42 @@ def read_dictionary_folders(spark: SparkSession, folders: Iterable[str] | Mappin
         if folder.is_folder()
         for name in DICTIONARY_FILES
     }
-    texts = _read_whole(spark, files, "entities_dir", "file_name")
+    texts = _read_files(spark, files, "entities_dir", "file_name")
     return texts.withColumn("file_text", F.try_validate_utf8("file_text"))
 
 
-def _read_whole(spark: SparkSession, files: Mapping[tuple, Location], *key: str) -> DataFrame:
-    """One row per file. Spark's scans pass over empty files, so only the listing can tell them from missing ones."""
-    sizes = {names: file.size() for names, file in files.items() if file.is_file()}
-    listing = literal_rows(
-        spark,
-        ((*names, file.uri, sizes.get(names)) for names, file in files.items()),
-        **dict.fromkeys([*key, "uri"], "string"),
-        size="int64",
-    )
-    paths = {files[names].uri: _GLOB_CHARACTER.sub(r"\\\g<0>", files[names].path) for names in sizes}
-    contents = spark.read.option("ignoreMissingFiles", True).text(list(paths.values()), wholetext=True)
+def _read_files(spark: SparkSession, files: Mapping[tuple, Location], *key: str) -> DataFrame:
+    """One row for each of a few named files, whether or not it exists."""
+    present = {label: file for label, file in files.items() if file.is_file()}
+    patterns = {file.uri: _as_pattern(file) for file in present.values()}
+    contents = spark.read.text(list(patterns.values()), wholetext=True)
+    listing = ((*label, present[label].uri if label in present else None) for label in files)
+    return _with_text(listing, contents, *key)
+
+
+def _read_folder(spark: SparkSession, folder: Location, name_pattern: str) -> DataFrame:
+    """One row for each matching file of a folder, which Spark lists in one go."""
+    contents = spark.read.text(_as_pattern(folder), wholetext=True, pathGlobFilter=name_pattern)
+    listing = ((posixpath.join(folder.path, unquote(posixpath.basename(uri))), uri) for uri in contents.inputFiles())
+    return _with_text(listing, contents, "file_path")
+
+
+def _with_text(listing: Iterable[tuple], contents: DataFrame, *key: str) -> DataFrame:
+    """Turn (*key, uri) into (*key, file_text). A scan passes over empty files, so only the listing has them."""
+    listed = literal_rows(contents.sparkSession, listing, **dict.fromkeys([*key, "uri"], "string"))
+    text = F.when(F.col("uri").isNotNull(), F.coalesce("value", F.lit("")))
     return (
-        listing.withColumn("uri", _comparable("uri"))
+        listed.withColumn("uri", _comparable("uri"))
         .join(contents.select(_comparable("_metadata.file_path").alias("uri"), "value"), "uri", "left")
-        .select(*key, F.when(F.col("size") == 0, "").otherwise(F.col("value")).alias("file_text"))
+        .select(*key, text.alias("file_text"))
     )
 
 
+def _as_pattern(location: Location) -> str:
+    """Spark takes every path for a glob pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", location.path)
+
+
 def _comparable(uri: str) -> Column:
     """Hadoop writes one address both as file:/a and as file:///a."""
     return F.regexp_replace(uri, ":/+", ":/")

@@ -26,6 +26,13 @@ MAX_INCREMENTS = 12
 
 _DELETED = "_deleted"
 
+# Drops rows that a reader does not need. It may look at key columns only, since a deletion has no others.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass
 class _Table:
@@ -79,11 +86,23 @@ class Store:
         ]
         return sorted({f"{self.path}/{folder}" for older in used[1:] for folder in older - used[0]})
 
-    def read(self, name: str, *, or_empty: StructType | str | None = None) -> DataFrame:
-        """A table's rows. With `or_empty`, a table not yet written reads as empty with that schema."""
+    def read(
+        self, name: str, *, or_empty: StructType | str | None = None, thin_out: KeyFilter = _all_rows
+    ) -> DataFrame:
+        """A table's rows. With `or_empty`, a table not yet written reads as empty with that schema.
+
+        `thin_out` is applied to the files before their changes are merged, which spares that shuffle its work.
+        """
         if name not in self and or_empty is not None:
             return self.spark.read.schema(or_empty).parquet().limit(0)
-        return self._current_rows(self._table(name))
+        table = self._table(name)
+        if not table.key or len(table.folders) == 1:
+            return thin_out(self._scan(table, table.folders))
+        base, *increments = table.folders
+        touched = thin_out(self._scan(table, increments))
+        untouched = thin_out(self._scan(table, [base])).join(touched, table.key, "left_anti")
+        changed = self._net_changes(table, increments, thin_out).where(~F.col(_DELETED)).drop(_DELETED)
+        return changed.unionByName(untouched)
 
     def with_stored(
         self, name: str, rows: DataFrame, key: Sequence[str], *, or_empty: StructType | str | None = None
@@ -94,7 +113,7 @@ class Store:
         """
         if name in self and sum(self._sizes(name)) > broadcast_limit(self.spark):
             rows = materialize(rows)
-            stored = self._current_rows(self._table(name), lambda part: possible_matches(part, rows, *key))
+            stored = self.read(name, thin_out=lambda part: possible_matches(part, rows, *key))
         else:
             stored = self.read(name, or_empty=or_empty)
         return rows.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), list(key), "left")
@@ -173,17 +192,6 @@ class Store:
     def _sizes(self, name: str) -> list[int]:
         return [Location(self.spark, folder).size() for folder in self.folders(name)]
 
-    def _current_rows(
-        self, table: _Table, thin_out: Callable[[DataFrame], DataFrame] = lambda part: part
-    ) -> DataFrame:
-        if not table.key or len(table.folders) == 1:
-            return thin_out(self._scan(table, table.folders))
-        base, *increments = table.folders
-        touched = thin_out(self._scan(table, increments))
-        untouched = thin_out(self._scan(table, [base])).join(touched, table.key, "left_anti")
-        changed = thin_out(self._net_changes(table, increments)).where(~F.col(_DELETED)).drop(_DELETED)
-        return changed.unionByName(untouched)
-
     def _add_increment(self, name: str, rows: DataFrame) -> DataFrame:
         table = self._tables[name]
         stored, given = _column_types(table.columns), _column_types(rows.drop(_DELETED).schema)
@@ -206,14 +214,14 @@ class Store:
             kept, rows = [base], (self._net_changes if table.key else self._scan)(table, increments)
         table.folders = kept + self._write(name, rows.hint("rebalance"), table.format)
 
-    def _net_changes(self, table: _Table, increments: list[str]) -> DataFrame:
+    def _net_changes(self, table: _Table, increments: list[str], thin_out: KeyFilter = _all_rows) -> DataFrame:
         """The last change to each key. Within one increment, a new row outranks a deletion."""
         schema = table.columns.add(_DELETED, "boolean")
         steps = (
             self._scan(table, [folder], schema).withColumn("_step", 2 * step - F.col(_DELETED).cast("int"))
             for step, folder in enumerate(increments)
         )
-        return latest(reduce(DataFrame.unionByName, steps), table.key, ["_step"]).drop("_step")
+        return latest(thin_out(reduce(DataFrame.unionByName, steps)), table.key, ["_step"]).drop("_step")
 
     def _scan(self, table: _Table, folders: list[str], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema or table.columns).format(table.format)

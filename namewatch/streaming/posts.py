@@ -104,17 +104,17 @@ def keep_discussions(
     So the store keeps the mentions, and each batch regroups a topic from the first discussion that it can
     extend. Files of mentions from before all of those are skipped.
     """
-    # A name holds no space, so this is one column that tells all topics apart.
-    topic = F.concat_ws(" ", *TOPIC)
     since = F.min("since").alias("since")
 
     def update(store: Store, batch: DataFrame) -> None:
         found = mentions(batch.dropna(subset="created_at"), dictionary, "feed_url", "created_at", "post_id")
-        arrived = store.append("mentions", found).select(topic, "created_at").toDF("topic", "since")
+        arrived = _with_topic(store.append("mentions", found)).select("topic", F.col("created_at").alias("since"))
         touched = Lookup(arrived.groupBy("topic").agg(since), "topic")
-        known = store.read("discussions", or_empty=_DISCUSSIONS).withColumn("topic", topic)
+        known = store.read(
+            "discussions", or_empty=_DISCUSSIONS, thin_out=lambda part: touched.screen(_with_topic(part))
+        )
         outdated = materialize(
-            touched.join(known, stored=True).where(
+            touched.join(_with_topic(known), stored=True).where(
                 F.unix_micros("since") - F.unix_micros("last_at") <= microseconds(quiet)
             )
         )
@@ -122,7 +122,7 @@ def keep_discussions(
         recent = store.read("mentions").where(F.col("created_at") >= _earliest(starts, "since"))
         reopened = (
             touched.derive(starts.groupBy("topic").agg(since))
-            .join(recent.withColumn("topic", topic), stored=True)
+            .join(_with_topic(recent), stored=True)
             .where(F.col("created_at") >= F.col("since"))
         )
         store.upsert("discussions", find_discussions(reopened, quiet), [*TOPIC, "first_at"], delete=outdated)
@@ -130,6 +130,11 @@ def keep_discussions(
     return [store_sink(posts, path, update)]
 
 
+def _with_topic(rows: DataFrame) -> DataFrame:
+    """Add feed and name as one column. A name holds no space, so it tells all topics apart."""
+    return rows.withColumn("topic", F.concat_ws(" ", *TOPIC))
+
+
 def _earliest(rows: DataFrame, column: str) -> Column:
     """The least instant in a column, as a constant that Parquet can test its row groups against."""
     return F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros(column))).first()[0]).cast("long"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from namewatch.plans.lineage import work_folder
+from namewatch.plans.lineage import temporary_folder
 from namewatch.sources.tables import ROW_GROUP_BYTES, SCHEMAS, read_table, spread_over_cores, table_path
 from namewatch.storage.filesystem import Location
 
@@ -82,7 +82,7 @@ def _stage(spark: SparkSession, data_dir: str, name: str, deliveries: int) -> Lo
     rows = read_table(spark, data_dir, name).withColumn("row", F.col("_metadata.row_index"))
     delivery = F.floor(F.col("row") * deliveries / (rows.agg(F.max("row")).scalar() + 1))
     cut = spread_over_cores(rows.withColumn("delivery", delivery).drop("row"), table_path(data_dir, name))
-    folder = Location(spark, work_folder(spark, "replay"))
+    folder = Location(spark, temporary_folder(spark, "replay"))
     cut.write.partitionBy("delivery").parquet((folder / "waiting").path)
     (folder / "inbox").make_folder()
     return folder

@@ -1,9 +1,11 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job at the worst moments, and taking its executors' data away."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from namewatch.storage.store import Store
 
@@ -25,3 +27,25 @@ def stop_at_commit(*, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Store, "commit", stopping)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession, first_after: float = 0.5) -> Iterator[None]:
+    """Make Spark forget all shuffle output again and again, as it does when executors die.
+
+    The pauses grow, so that a query gets through in the end however slow the machine is.
+    """
+    tracker, done = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+
+    def keep_losing(seconds: float) -> None:
+        while not done.wait(seconds):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            seconds *= 1.2
+
+    thread = Thread(target=keep_losing, args=[first_after])
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

@@ -76,6 +76,12 @@ def test_a_run_prints_and_stores_its_report(spark, run, feed, tmp_path):
     assert [row.rank for row in store.read("ranking").collect()] == list(range(1, len(PLACES) + 1))
 
 
+def test_the_whole_ranking_can_be_printed(run, feed):
+    _, printed = run([feed], "--whole-ranking")
+    ranking = ["[Place] TownL: 2 apariciones", *(f"[Place] {name}: 1 apariciones" for name in PLACES[:-1])]
+    assert printed[-len(PLACES) :] == ranking
+
+
 def test_bad_inputs_are_warned_about_and_skipped(run, feed, entities_dir, caplog):
     (entities_dir / "people.txt").unlink()
     dead = {"name": "dead", "url": feed["url"] + "-gone"}
