@@ -100,7 +100,8 @@ class Lookup:
             .select("*", F.posexplode(F.coalesce("_short", F.array_distinct("_items"))).alias("_place", self.key))
         )
         is_first = F.col("_short").isNull() | (F.array_position("_short", F.col("_key")) == F.col("_place") + 1)
-        return self._probe(listed, "left_semi", is_first).drop("_items", "_short", "_place")
+        # A repeated item fails the condition, and would be tried against every copy of its key.
+        return self._keys()._probe(listed, "left_semi", is_first).drop("_items", "_short", "_place")
 
     def confirm(self, screened: DataFrame) -> DataFrame:
         """Drop the rows with unknown keys that screening has let through."""

@@ -12,6 +12,11 @@ NEXT_FOLDER = "dict/next"
 EXPECTED_FOLDERS = ("dict/absent",)
 
 
+def subscription_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscription documents, ready to be parsed."""
+    return read_text_table(spark, data_dir, "subscription_files")
+
+
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of captured posts, ready to be tokenised."""
     return read_text_table(spark, data_dir, "posts")

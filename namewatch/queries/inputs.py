@@ -15,7 +15,7 @@ from namewatch.sources.tables import read_table
 
 def parse_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of every subscription document, marked as valid or malformed."""
-    return subscriptions.subscription_entries(read_table(spark, data_dir, "subscription_files"))
+    return subscriptions.subscription_entries(data.subscription_files(spark, data_dir))
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,6 @@ def polling_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscription_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per url: double subscriptions, subscriptions that never deliver, and feeds that nobody reads."""
-    subscriptions = valid_subscriptions(read_table(spark, data_dir, "subscription_files"))
+    subscriptions = valid_subscriptions(data.subscription_files(spark, data_dir))
     attempts = monitoring.download_attempts(read_table(spark, data_dir, "feed_fetches"))
     return monitoring.audit_subscriptions(subscriptions, attempts)

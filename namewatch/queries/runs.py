@@ -8,18 +8,18 @@ from namewatch.jobs.feed_run import FeedRun, rank_per_folder, rank_subscribed_fe
 from namewatch.operators import runs
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k, top_entities
 from namewatch.operators.subscriptions import parse_documents
-from namewatch.plans.lineage import work_folder
+from namewatch.plans.lineage import materialize, work_folder
 from namewatch.queries import data
 from namewatch.sources.tables import read_table
 
 
 def _files_and_fetches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "subscription_files"), read_table(spark, data_dir, "feed_fetches")
+    return data.subscription_files(spark, data_dir), read_table(spark, data_dir, "feed_fetches")
 
 
 def _subscriptions_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     files, fetches = _files_and_fetches(spark, data_dir)
-    subscriptions = parse_documents(files)
+    subscriptions = materialize(parse_documents(files))
     return subscriptions, runs.subscribed_feeds(subscriptions, fetches)
 
 
@@ -37,8 +37,8 @@ def feed_entity_ranking(
 
 def feed_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's one-row record of feeds read and failed, posts parsed and filtered, and their mean length."""
-    _, feeds = _subscriptions_and_feeds(spark, data_dir)
-    return runs.processing_statistics(feeds)
+    files, fetches = _files_and_fetches(spark, data_dir)
+    return runs.processing_statistics(runs.subscribed_feeds(parse_documents(files), fetches))
 
 
 def top_entities_report(

@@ -30,7 +30,7 @@ def stream_feed_entity_counts(
     """The main job run continuously: entity counts over every fetch of a subscribed feed."""
     job = partial(
         fetches.keep_entity_counts,
-        subscriptions=valid_subscriptions(read_table(spark, data_dir, "subscription_files")),
+        subscriptions=valid_subscriptions(data.subscription_files(spark, data_dir)),
         dictionary=data.folder(spark, data_dir, entities_dir),
     )
     return fetches.read_entity_counts(spark, _run(spark, data_dir, store, job, "feed_fetches"))

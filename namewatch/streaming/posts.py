@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -104,27 +104,19 @@ def keep_discussions(
     So the store keeps the mentions, and each batch regroups a topic from the first discussion that it can
     extend. Files of mentions from before all of those are skipped.
     """
-    since = F.min("since").alias("since")
+    at, since = F.col("at"), F.min("at").alias("since")
 
     def update(store: Store, batch: DataFrame) -> None:
         found = mentions(batch.dropna(subset="created_at"), dictionary, "feed_url", "created_at", "post_id")
-        arrived = _with_topic(store.append("mentions", found)).select("topic", F.col("created_at").alias("since"))
+        # Parquet keeps the bounds of a number for each row group, but not those of Spark's default timestamps.
+        arrived = _with_topic(store.append("mentions", found.withColumn("at", F.unix_micros("created_at"))))
         touched = Lookup(arrived.groupBy("topic").agg(since), "topic")
-        known = store.read(
-            "discussions", or_empty=_DISCUSSIONS, thin_out=lambda part: touched.screen(_with_topic(part))
-        )
-        outdated = materialize(
-            touched.join(_with_topic(known), stored=True).where(
-                F.unix_micros("since") - F.unix_micros("last_at") <= microseconds(quiet)
-            )
-        )
-        starts = arrived.union(outdated.select("topic", "first_at"))
-        recent = store.read("mentions").where(F.col("created_at") >= _earliest(starts, "since"))
-        reopened = (
-            touched.derive(starts.groupBy("topic").agg(since))
-            .join(_with_topic(recent), stored=True)
-            .where(F.col("created_at") >= F.col("since"))
-        )
+        outdated = materialize(_discussions_in_reach(store, touched, quiet))
+
+        starts = arrived.select("topic", at).union(outdated.select("topic", F.unix_micros("first_at")))
+        recent = store.read("mentions").where(at >= F.lit(starts.agg(since).first().since))
+        reach = touched.derive(starts.groupBy("topic").agg(since))
+        reopened = reach.join(_with_topic(recent)).where(at >= F.col("since"))
         store.upsert("discussions", find_discussions(reopened, quiet), [*TOPIC, "first_at"], delete=outdated)
 
     return [store_sink(posts, path, update)]
@@ -135,9 +127,11 @@ def _with_topic(rows: DataFrame) -> DataFrame:
     return rows.withColumn("topic", F.concat_ws(" ", *TOPIC))
 
 
-def _earliest(rows: DataFrame, column: str) -> Column:
-    """The least instant in a column, as a constant that Parquet can test its row groups against."""
-    return F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros(column))).first()[0]).cast("long"))
+def _discussions_in_reach(store: Store, touched: Lookup, quiet: timedelta) -> DataFrame:
+    """The stored discussions that had not yet ended at their topic's instant `since`."""
+    known = store.read("discussions", or_empty=_DISCUSSIONS, thin_out=lambda part: touched.screen(_with_topic(part)))
+    pause = F.col("since") - F.unix_micros("last_at")
+    return touched.join(_with_topic(known), stored=True).where(pause <= microseconds(quiet))
 
 
 def read_discussions(spark: SparkSession, path: str) -> DataFrame:

@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from namewatch.operators.counting import count_entities
-from namewatch.operators.matching import detections
+from namewatch.operators.matching import detections, likely_mentions
 from namewatch.operators.ranking import top_entities
 from namewatch.plans import lineage
 from namewatch.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, measure, possible_matches, salted_join
 from namewatch.plans.ordering import max_before, sum_before, with_preceding
 from namewatch.queries import archive, data
 from namewatch.sources.tables import read_table
-from tests.support.builders import executed_plan, frame, rows, settings
+from tests.support.builders import dictionary_of, executed_plan, frame, post, rows, settings
 
 
 def largest_task_share(result) -> float:
@@ -30,10 +30,16 @@ def test_detection_is_one_narrow_pass_in_the_jvm(spark, sample_dir):
     assert "ReadSchema: struct<title:string,selftext:string>" in plan
     assert "PushedFilters: [IsNotNull(title)" in plan
     assert plan.count("split(") == 1
-    assert "ShuffleQueryStage" not in plan
+    assert "ShuffleQueryStage" not in plan.partition("ReadSchema: struct<title")[0]
     assert "Python" not in plan
 
 
+def test_tokens_are_tested_against_each_name_once_however_often_it_is_listed(spark):
+    posts = frame(spark, "posts", [post("a", "it it it")])
+    plan = executed_plan(likely_mentions(posts, dictionary_of(spark, *["IT"] * 100)))
+    assert "HashAggregate(keys=[name" in plan.partition("BroadcastExchange")[2]
+
+
 def test_a_top_list_adds_up_before_the_shuffle_and_sorts_nothing_whole(spark, sample_dir):
     plan = executed_plan(archive.top_k_entities(spark, sample_dir))
     assert "partial_count" in plan
