@@ -126,6 +126,13 @@ class Lookup:
             rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         return salted_join(rows, self.table, self.key, how).drop("_row")
 
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """A left join for a lookup that most rows miss. Only the rows that `screen` keeps are ever shuffled."""
+        if self.size.fits_broadcast:
+            return self.join(rows, "left")
+        missing = _test_membership(rows, self.table, [self.key], "left_anti")
+        return salted_join(self.screen(rows), self.table, self.key, "left").unionByName(missing, True)
+
     def _keys(self) -> "Lookup":
         return self.derive(self.table.select(self.key).distinct())
 
@@ -140,18 +147,21 @@ class Lookup:
         return rows.join(keys, same & condition, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, counts: DataFrame | None = None
+) -> DataFrame:
     """Join by shuffle, spreading each frequent key of `rows` over several tasks.
 
-    Rows of a hot key are dealt into lanes by a hash of their content, and that key's lookup rows are
-    copied into every lane. So `rows` should differ in some plain column besides the key, and be cheap
-    to compute twice. `how` is one of inner, left, left_semi and left_anti.
+    Rows of a hot key are dealt into lanes by a hash of their content and their partition, and that key's
+    lookup rows are copied into every lane. `counts` has (key, count) for at least the frequent keys; without
+    it, `rows` is computed twice. `how` is one of inner, left, left_semi and left_anti.
     """
-    content = F.xxhash64(*(column.name for column in rows.schema if isinstance(column.dataType, AtomicType)))
+    content = F.xxhash64(key, *(column.name for column in rows.schema if isinstance(column.dataType, AtomicType)))
     if rows.isStreaming:
         lanes = F.lit(STREAM_LANES)
     else:
-        hot = F.broadcast(_lanes_of_hot_keys(rows, key))
+        content = F.xxhash64(content, F.spark_partition_id())
+        hot = F.broadcast(_lanes_of_hot_keys(rows.groupBy(key).count() if counts is None else counts, key))
         rows, lookup = rows.join(hot, key, "left"), lookup.join(hot, key, "left")
         lanes = F.when(F.col(key).isNull(), MAX_LANES).otherwise(F.coalesce("_lanes", F.lit(1)))
     dealt = rows.withColumn("_lane", F.pmod(content, lanes).cast("int"))
@@ -161,12 +171,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
 
 
-def _lanes_of_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def _lanes_of_hot_keys(counts: DataFrame, key: str) -> DataFrame:
     lanes = F.least(F.ceil(F.col("count") / ROWS_PER_LANE), F.lit(MAX_LANES)).cast("int")
     return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col("count") > ROWS_PER_LANE)
+        counts.where(F.col("count") > ROWS_PER_LANE)
         .orderBy(F.desc("count"), key)
         .limit(HOT_KEYS)
         .select(key, lanes.alias("_lanes"))
