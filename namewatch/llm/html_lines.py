@@ -39,6 +39,8 @@ _FURNITURE_WORDS = set(
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _CHUNK_CHARS = 2**16
 
 
@@ -53,7 +55,6 @@ class Element:
     container: "Element | None" = None
     content: "Element | None" = None
     unseen: bool = False
-    is_furniture: bool = False
     start: int = 0
     end: int = 0
 
@@ -81,6 +82,7 @@ class LineReader(HTMLParser):
         self._open, self._depths = [root], Counter()
         self._parts: list[str] = []
         self._linked = self._tags = 0
+        html = _ENDLESS_REFERENCE.sub("\ufffd", html)
         for at in range(0, len(html), _CHUNK_CHARS):
             self.feed(html[at : at + _CHUNK_CHARS])
         self.close()
@@ -111,6 +113,10 @@ class LineReader(HTMLParser):
             self._parts.append(data)
             self._linked += len(data.strip()) if self._depths["a"] else 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![...>` as a browser does. The standard parser fails on the forms that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def _element(self, tag: str, attributes: dict[str, str], is_block: bool) -> Element:
         parent, classes, role = self._open[-1], attributes.get("class", ""), attributes.get("role", "").lower()
         element = Element(tag, classes, parent, parent.container, parent.content, start=len(self.lines))
@@ -122,9 +128,9 @@ class LineReader(HTMLParser):
         is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_page_header or words & _FURNITURE_WORDS
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag not in ("html", "body"):
-            element.unseen = bool(parent.unseen or tag in _UNSEEN or is_hidden or (is_marked and tag in ("span", "ins")))
+            is_inset = is_marked and tag in ("span", "ins") and not self._depths["pre"]
+            element.unseen = bool(parent.unseen or tag in _UNSEEN or is_hidden or is_inset)
             if is_marked and is_block:
-                element.is_furniture = True
                 self.furniture.append(element)
         if tag in _CONTAINERS:
             element.container = element
