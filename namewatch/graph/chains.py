@@ -7,7 +7,7 @@ from namewatch.functions.numbers import or_zero
 from namewatch.operators.dictionary import Dictionary, typed_entries
 from namewatch.operators.matching import current_posts, post_names
 from namewatch.plans.concurrency import in_parallel
-from namewatch.plans.joins import salted_join
+from namewatch.plans.joins import Lookup, Size, measure, salted_join
 from namewatch.plans.lineage import materialize
 
 OK, DANGLING, LOOP = "ok", "dangling", "loop"
@@ -22,15 +22,15 @@ def follow_links(links: DataFrame) -> DataFrame:
     (`LOOP`), root is the smallest id on the loop and hops is null.
 
     In every pass each unfinished node takes over its target's progress a few times, which multiplies its
-    reach, so the passes grow with the logarithm of the longest chain. The joins are on plain keys, which
-    lets adaptive execution split a target that many nodes point to.
+    reach, so the passes grow with the logarithm of the longest chain. That piles a whole cascade onto a few
+    targets, so these are broadcast or joined with salt.
     """
     is_root, is_open = F.col("parent").isNull(), F.col("status").isNull()
     roots = links.where(is_root).select(
         "id", F.col("id").alias("root"), F.lit(0).alias("hops"), F.lit(OK).alias("status")
     )
     walks = materialize(_first_steps(links.where(~is_root), links))
-    finished, progress = walks.where(~is_open), None
+    finished, progress, size = walks.where(~is_open), None, measure(walks)
     while True:
         walking, earlier = walks.where(is_open), progress
         figures = walking.agg(F.count("*"), F.count_distinct("root"), F.count_if("lowered"))
@@ -39,13 +39,13 @@ def follow_links(links: DataFrame) -> DataFrame:
         # walk met a smaller id, each has been all around its loop.
         if progress[0] == 0 or (progress == earlier and not lowered):
             break
-        targets, walks = _as_targets(finished.unionByName(walking)), walking.withColumn("lowered", F.lit(False))
-        for _ in range(_JUMPS_PER_PASS):
-            walks = _jump(walks, targets)
+        targets, walks = _as_targets(finished.unionByName(walking), size), walking.withColumn("lowered", F.lit(False))
+        for jump in range(_JUMPS_PER_PASS):
+            walks = _extended(targets.join(walks, "left", stored=jump == 0))
         walks = materialize(walks)
         finished = finished.unionByName(walks.where(~is_open))
 
-    looping = walking.join(_as_targets(walking), "root").select(
+    looping = _as_targets(walking, size).join(walking, stored=True).select(
         "id", F.col("target.lowest").alias("root"), F.lit(None).alias("hops"), F.lit(LOOP).alias("status")
     )
     chains = roots.unionByName(finished.select(*roots.columns)).unionByName(looping)
@@ -66,13 +66,14 @@ def _first_steps(children: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _as_targets(walks: DataFrame) -> DataFrame:
-    return walks.select(F.col("id").alias("root"), F.struct("root", "hops", "status", "lowest").alias("target"))
+def _as_targets(walks: DataFrame, size: Size) -> Lookup:
+    target = F.struct("root", "hops", "status", "lowest").alias("target")
+    return Lookup(walks.select(F.col("id").alias("root"), target), "root", size)
 
 
-def _jump(walks: DataFrame, targets: DataFrame) -> DataFrame:
-    """Extend each walk by that of the node it has got to. At the end of a chain there is none, or an empty one."""
-    return walks.join(targets, "root", "left").select(
+def _extended(walks: DataFrame) -> DataFrame:
+    """Extend each walk by that of its `target`. At the end of a chain there is none, or an empty one."""
+    return walks.select(
         "id",
         F.coalesce("target.root", "root").alias("root"),
         (F.col("hops") + or_zero("target.hops")).alias("hops"),

@@ -8,7 +8,7 @@ from namewatch.functions.numbers import or_zero, total
 from namewatch.functions.text import has_separator, is_letters, lowercase, written_tokens
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.matching import likely_mentions, post_tokens
-from namewatch.operators.posts import CAPTURE, kept_posts, post_text
+from namewatch.operators.posts import CAPTURE, distinct_captures, is_kept, kept_posts, post_text
 from namewatch.plans.concurrency import spread_by
 from namewatch.plans.joins import Lookup, possible_matches
 from namewatch.plans.lineage import materialize
@@ -104,10 +104,9 @@ def capitalised_words(
     counted in a second pass for the few words that are capitalised often enough.
     """
     words = F.regexp_extract_all(post_text(), F.lit(_WORD_TOKEN), 0)
-    kept = kept_posts(posts)
     spellings = (
-        kept.select(*CAPTURE, "title", "selftext")
-        .distinct()
+        distinct_captures(posts.select(*CAPTURE, "title", "selftext"))
+        .where(is_kept())
         .select(F.explode(words).alias("written"))
         .groupBy("written")
         .count()
@@ -120,7 +119,7 @@ def capitalised_words(
         .where(100 * F.col("capitalised") >= min_percent * F.col("occurrences"))
         .join(dictionary.table.select("name").distinct(), "name", "left_anti")
     )
-    uses = kept.select("post_id", "feed_url", F.explode(words).alias("written"))
+    uses = kept_posts(posts).select("post_id", "feed_url", F.explode(words).alias("written"))
     reach = (
         Lookup(shortlist, "name")
         .screen(uses.withColumn("name", lowercase("written")))

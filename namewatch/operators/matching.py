@@ -23,7 +23,7 @@ def post_tokens(posts: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def likely_mentions(posts: DataFrame, names: Lookup, *keep: Column | str) -> DataFrame:
-    """`mentions` without any shuffle. With very many `names`, a few other tokens are among them.
+    """`mentions` as far as `Lookup.screen` finds them. With very many `names`, a few other tokens get through.
 
     This suits a caller that adds the rows up before it joins them with the names anyway.
     """

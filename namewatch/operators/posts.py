@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import quotient, total
 from namewatch.functions.text import has_content, utf16_length
+from namewatch.plans.joins import Lookup
+from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import latest
 
 CAPTURE = ("post_id", "fetched_at")
@@ -51,6 +53,14 @@ def post_fields(posts: DataFrame) -> DataFrame:
     return kept_posts(posts).select(*CAPTURE, F.explode(fields).alias("field", "text"))
 
 
+def distinct_captures(posts: DataFrame) -> DataFrame:
+    """One row per capture. The key columns tell which have copies, and only those texts are shuffled."""
+    keyed = posts.withColumn("_capture", F.xxhash64(*CAPTURE))
+    repeated = Lookup(materialize(keyed.groupBy("_capture").count().where(F.col("count") > 1)), "_capture")
+    copied = repeated.restrict(keyed).dropDuplicates(list(CAPTURE))
+    return repeated.exclude(keyed).unionByName(copied).drop("_capture")
+
+
 def latest_captures(posts: DataFrame) -> DataFrame:
     """The most recent capture of each post, whether or not it is kept."""
     return latest(posts, ["post_id"], ["fetched_at"])

@@ -25,7 +25,9 @@ HOT_KEYS = 10_000
 STREAM_LANES = 32
 
 # The membership filter has as many 64-bit words as the broadcast limit has rows, and at least this many.
-_MIN_FILTER_WORDS = 2**20
+MIN_FILTER_WORDS = 2**20
+# Up to this many keys per word, it lets about one in two hundred other keys through.
+_KEYS_PER_FILTER_WORD = 2
 
 # An array of up to this many items is searched from its start rather than made into a set.
 _SHORT_ARRAY_ITEMS = 512
@@ -80,10 +82,20 @@ class Lookup:
         return Lookup(materialize(table), key or self.key)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """Drop rows with unknown keys without any shuffle. With a large lookup, a few of them get through."""
+        """Drop the rows with unknown keys, all but a few in a thousand, and write none of them anywhere.
+
+        A lookup with too many keys for the membership filter is first reduced to the keys that `rows` use, which
+        takes a pass over them. Only if even those are too many are the rows shuffled.
+        """
         if self.size.fits_broadcast:
             return self._probe(rows, "left_semi")
-        return possible_matches(rows, self.table, self.key)
+        if rows.isStreaming or self._fits_filter():
+            return possible_matches(rows, self.table, self.key)
+        counts = materialize(rows.groupBy(self.key).count().join(self.table, self.key, "left_semi"))
+        used = Lookup(counts.select(self.key), self.key)
+        if used.size.fits_broadcast or used._fits_filter():
+            return used.screen(rows)
+        return salted_join(rows, used.table, self.key, "left_semi", counts=counts).select(*rows.columns)
 
     def screen_items(self, rows: DataFrame, items: Column, *keep: Column | str) -> DataFrame:
         """`screen` the distinct values in each row's array `items`. Returns the `keep` columns and the key.
@@ -112,11 +124,10 @@ class Lookup:
         return self.confirm(self.screen(rows))
 
     def exclude(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows whose key is not in the lookup. Only the rows that `screen` keeps are ever shuffled."""
+        """Exactly the rows whose key is not in the lookup. Only the `possible_matches` are ever shuffled."""
         if self.size.fits_broadcast:
             return self._probe(rows, "left_anti")
-        surely = _test_membership(rows, self.table, [self.key], "left_anti")
-        return surely.unionByName(self._keys().join(self.screen(rows), "left_anti"))
+        return self._keys()._join_possible_matches(rows, "left_anti")
 
     def join(self, rows: DataFrame, how: str = "inner", *, stored: bool = False) -> DataFrame:
         """Join `rows`, on the left, with the lookup. `stored` says they are distinct and read from files."""
@@ -127,11 +138,16 @@ class Lookup:
         return salted_join(rows, self.table, self.key, how).drop("_row")
 
     def annotate(self, rows: DataFrame) -> DataFrame:
-        """A left join for a lookup that most rows miss. Only the rows that `screen` keeps are ever shuffled."""
-        if self.size.fits_broadcast:
-            return self.join(rows, "left")
+        """A left join for a lookup that most rows miss. Only the `possible_matches` are ever shuffled."""
+        return self.join(rows, "left") if self.size.fits_broadcast else self._join_possible_matches(rows, "left")
+
+    def _join_possible_matches(self, rows: DataFrame, how: str) -> DataFrame:
+        joined = salted_join(possible_matches(rows, self.table, self.key), self.table, self.key, how)
         missing = _test_membership(rows, self.table, [self.key], "left_anti")
-        return salted_join(self.screen(rows), self.table, self.key, "left").unionByName(missing, True)
+        return missing.unionByName(joined, allowMissingColumns=True)
+
+    def _fits_filter(self) -> bool:
+        return self.size.rows <= _KEYS_PER_FILTER_WORD * _filter_words(self.table.sparkSession)
 
     def _keys(self) -> "Lookup":
         return self.derive(self.table.select(self.key).distinct())
@@ -188,13 +204,16 @@ def possible_matches(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame
 
 def _test_membership(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join with a Bloom filter of fixed size, in which each key of `lookup` sets two bits of one word."""
-    length = max(broadcast_limit(rows.sparkSession) // _ROW_OVERHEAD_BYTES, _MIN_FILTER_WORDS)
-    word, bits = _filter_position(key, length)
+    word, bits = _filter_position(key, _filter_words(rows.sparkSession))
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     both_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), both_set, how)
 
 
+def _filter_words(spark: SparkSession) -> int:
+    return max(broadcast_limit(spark) // _ROW_OVERHEAD_BYTES, MIN_FILTER_WORDS)
+
+
 def _filter_position(key: Sequence[str], length: int) -> tuple[Column, Column]:
     code = F.xxhash64(*key)
     first, second = (

@@ -1,9 +1,13 @@
 """Intermediate results that outlive an executor, kept in the cluster's shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +20,21 @@ _temporary: ContextVar[list[str]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may do without that setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a session in a single process may do without it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="namewatch-"))
-    return context.getCheckpointDir()
+    return _folder_of_this_process()
+
+
+@cache
+def _folder_of_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="namewatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

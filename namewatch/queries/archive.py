@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.operators import counting, history, matching, phrases
-from namewatch.operators.posts import CAPTURE, feed_post_statistics, kept_posts, post_length
+from namewatch.operators.posts import CAPTURE, distinct_captures, feed_post_statistics, kept_posts, post_length
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k, rank_entities
 from namewatch.operators.reports import top_list
 from namewatch.queries import data
@@ -23,7 +23,7 @@ def post_stats_per_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set of tokens that matching sees in each capture."""
-    captures = read_table(spark, data_dir, "posts").select(*CAPTURE, "title", "selftext").distinct()
+    captures = distinct_captures(data.posts(spark, data_dir).select(*CAPTURE, "title", "selftext"))
     return matching.post_tokens(captures, *CAPTURE).withColumnRenamed("name", "token")
 
 

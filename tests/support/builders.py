@@ -112,7 +112,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast, and a group of a few rows as too large for one task."""
+    """Treat every table as too large to broadcast, and a few keys or rows as too many for a filter or a task."""
     values = {
         joins.BROADCAST_LIMIT_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -120,6 +120,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     }
     with pytest.MonkeyPatch.context() as patch, settings(spark, values):
         patch.setattr(joins, "ROWS_PER_LANE", 5)
+        patch.setattr(joins, "MIN_FILTER_WORDS", 8)
         patch.setattr(ordering, "SMALL_GROUP_ROWS", 2)
         patch.setattr(cooccurrence, "NARROW_POST_NAMES", 4)
         yield

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namewatch.operators.counting import count_entities
 from namewatch.operators.matching import detections, likely_mentions
 from namewatch.operators.ranking import top_entities
-from namewatch.plans import lineage
+from namewatch.plans import joins, lineage
 from namewatch.plans.joins import BROADCAST_LIMIT_SETTING, Lookup, measure, possible_matches, salted_join
 from namewatch.plans.ordering import max_before, sum_before, with_preceding
 from namewatch.queries import archive, data
@@ -65,7 +65,25 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_large):
     assert largest_task_share(joined) < 0.25
 
 
-def test_a_large_lookup_divides_rows_exactly(spark, as_if_large):
+@pytest.mark.parametrize("used", [3, 100], ids=["few names occur", "many names occur"])
+def test_with_a_saturated_filter_the_rows_written_follow_the_hits_and_not_the_tokens(spark, as_if_large, used):
+    names = Lookup(spark.range(-20_000, used).withColumnRenamed("id", "name"), "name")
+    tokens = spark.range(100_000).withColumn("name", F.col("id") % 2000)
+    assert possible_matches(tokens, names.table, "name").count() == 100_000
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rows-*"))
+    assert names.join(names.screen(tokens)).count() == 50 * used
+    written = sum(spark.read.parquet(str(folder)).count() for folder in set(shared.glob("*/rows-*")) - before)
+    assert written <= 51 * used + 500
+
+
+def test_a_left_join_keeps_the_rows_that_miss_a_large_lookup(spark, as_if_large):
+    lookup = Lookup(spark.range(0, 12, 3).withColumn("found", F.lit(True)), "id")
+    assert rows(lookup.annotate(spark.range(50))) == [(n, True if n in (0, 3, 6, 9) else None) for n in range(50)]
+
+
+def test_a_large_lookup_divides_rows_exactly(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_FILTER_WORDS", 2**20)
     lookup, facts = Lookup(spark.range(0, 600_000, 2), "id"), spark.range(600_000)
     assert lookup.restrict(facts).count() == lookup.exclude(facts).count() == 300_000
     assert 300_000 < possible_matches(facts, lookup.table, "id").count() < 303_000
@@ -95,7 +113,8 @@ def test_intermediate_rows_go_to_the_shared_folder_and_can_be_cleared(spark):
     assert not written.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         lineage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
