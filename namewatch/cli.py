@@ -2,12 +2,13 @@
 
 import argparse
 import logging
+import warnings
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.functions import wording
-from namewatch.jobs.feed_run import rank_subscribed_feeds
+from namewatch.jobs.feed_run import FeedRun, RunStopped
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k
 from namewatch.operators.subscriptions import valid_subscriptions
 from namewatch.plans.lineage import temporary_results, work_folder
@@ -30,8 +31,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="rank the entities in the subscribed feeds and print a report")
-    run.add_argument("--subscription-file", required=True, nargs="+", help="JSON files, or folders of them")
-    run.add_argument("--entities-dir", required=True, help="folder of dictionary files")
+    run.add_argument(
+        "--subscription-file",
+        nargs="+",
+        default=["subscriptions.json"],
+        help="JSON files, or folders of them (default: subscriptions.json)",
+    )
+    run.add_argument("--entities-dir", default="dictionary", help="folder of dictionary files (default: %(default)s)")
     run.add_argument("--top-k", type=_top_k, default=DEFAULT_TOP_K, help="entities to list (default: %(default)s)")
     run.add_argument("--whole-ranking", action="store_true", help="list every entity instead of the top ones")
     run.add_argument("--fetches", help="Parquet log of landed feeds; without it, the feeds are downloaded")
@@ -75,23 +81,25 @@ def _run(options: argparse.Namespace) -> int:
     files = read_subscription_files(spark, *options.subscription_file)
     dictionary_files = read_dictionary_folders(spark, [options.entities_dir])
     output = options.output or work_folder(spark, "run")
-    with temporary_results(spark):
-        fetches = _fetches(spark, files, options)
-        result = rank_subscribed_feeds(files, fetches, dictionary_files, options.entities_dir, output)
-        run = result.run
-        report, types = run.write_report(result.ranking, options.top_k), run.write_type_report(result.ranking)
-        run.commit()
-
-        statistics = run.statistic_lines()
-        if statistics:
-            print(wording.STATISTICS_HEADING, *statistics, "", sep="\n")
-        if run.error:
-            return 1
-        print(wording.TYPES_HEADING, *_type_lines(types), "", sep="\n")
-        print(wording.TOP_ENTITIES_HEADING)
-        listed = result.ranking.orderBy("rank") if options.whole_ranking else report.offset(len(statistics))
-        for row in listed.toLocalIterator():
-            print(row.line)
+    with temporary_results(spark), warnings.catch_warnings(action="ignore", category=RunStopped):
+        run = FeedRun(files, _fetches(spark, files, options), dictionary_files, options.entities_dir, output)
+
+        def write() -> tuple[DataFrame, DataFrame, DataFrame]:
+            stored = run.write_ranking()
+            return stored, run.write_report(stored, options.top_k), run.write_type_report(stored)
+
+        ranking, report, types = run.publish(write)
+
+    statistics = run.statistic_lines()
+    if statistics:
+        print(wording.STATISTICS_HEADING, *statistics, "", sep="\n")
+    if run.error:
+        return 1
+    print(wording.TYPES_HEADING, *_type_lines(types), "", sep="\n")
+    print(wording.TOP_ENTITIES_HEADING)
+    listed = ranking.orderBy("rank") if options.whole_ranking else report.offset(len(statistics))
+    for row in listed.toLocalIterator():
+        print(row.line)
     return 0
 
 
@@ -112,8 +120,11 @@ def _query(options: argparse.Namespace) -> int:
     logging.getLogger("namewatch").setLevel(logging.INFO)
     spark = build_session()
     chosen = {name: getattr(options, name) for name in options_of(options.query)}
-    with temporary_results(spark):
-        result = options.query(spark, options.data_dir, **chosen)
+    with temporary_results(spark), warnings.catch_warnings(action="error", category=RunStopped):
+        try:
+            result = options.query(spark, options.data_dir, **chosen)
+        except RunStopped:
+            return 1
         if options.output:
             result.write.parquet(options.output)
         else:

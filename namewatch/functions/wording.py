@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Errors and warnings, as templates for both Python's % and Spark's format_string.
+ERROR = "Error"
 FILE_NOT_FOUND = "Error: Could not load %s - file not found"
 INVALID_JSON = "Error: Could not load %s - invalid JSON format"
 MALFORMED_SUBSCRIPTION = "Warning: Skipping malformed subscription (missing 'name' or 'url' field)"
@@ -14,6 +15,7 @@ NO_POSTS = "Error: No valid posts downloaded after filtering"
 FOLDER_NOT_FOUND = "Error: entities directory '%s' not found"
 DICTIONARY_FILE_MISSING = "Warning: Could not load %s/%s"
 TOP_K_NOT_POSITIVE = "--top-k must be positive"
+UNKNOWN_URL = "unknown"
 
 # Section headings of the console report.
 STATISTICS_HEADING = "============ ESTADÍSTICAS DE PROCESAMIENTO ============"
@@ -53,4 +55,4 @@ def count_line(template: str) -> Column:
 
 def severity(message: Column) -> Column:
     """'error' or 'warning', as the message begins."""
-    return F.when(message.startswith("Error"), "error").otherwise("warning")
+    return F.when(message.startswith(ERROR), "error").otherwise("warning")

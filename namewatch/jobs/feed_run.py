@@ -1,48 +1,55 @@
 """The main job: from subscriptions, landed feeds and a dictionary folder to diagnostics, statistics and a ranking."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+import warnings
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.functions import wording
 from namewatch.operators import reports, runs
-from namewatch.operators.dictionary import Dictionary, folder_diagnostics, folder_dictionary, folder_entries
+from namewatch.operators.dictionary import Dictionary, checked_folder, folder_diagnostics, folder_entries
 from namewatch.operators.ranking import DEFAULT_TOP_K, rank_entities
 from namewatch.operators.subscriptions import parse_documents
 from namewatch.plans.concurrency import in_parallel
-from namewatch.plans.lineage import materialize
+from namewatch.plans.lineage import materialize, temporary_results
 from namewatch.sources.literals import literal_rows
 from namewatch.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-# The log shows this many distinct diagnostics, errors and frequent ones first. Stored tables have them all.
+# Of the diagnostics about subscriptions and feeds, the log shows this many and names the table that has them all.
 LOGGED_DIAGNOSTICS = 20
 
 
+class RunStopped(UserWarning):
+    """A run had no valid subscription or no kept post. A warnings filter can make this an exception."""
+
+
 class FeedRun:
-    """One run over subscription files and fetches, whose outputs go to the store at `output`.
+    """One run with the dictionary folder `entities_dir`, whose outputs go to the store at `output`.
 
     The subscriptions are validated first; if none is valid, no feed is read. The feeds are parsed once and
-    stored, so statistics, diagnostics and rankings all describe the same posts. The `write_` methods stage
-    tables, and `commit` publishes them together.
+    stored, so statistics, diagnostics and rankings all describe the same posts. Malformed subscriptions, failed
+    feeds, broken posts and missing dictionary files are skipped. The `write_` methods stage tables, and `publish`
+    commits them together. A run with an `error` leaves the tables of the last good run in place.
     """
 
-    def __init__(self, subscription_files: DataFrame, fetches: DataFrame, output: str):
+    def __init__(
+        self,
+        subscription_files: DataFrame,
+        fetches: DataFrame,
+        dictionary_files: DataFrame,
+        entities_dir: str,
+        output: str,
+    ):
         self._store = Store(fetches.sparkSession, output)
-        self._subscriptions = materialize(parse_documents(subscription_files))
-        if self._subscriptions.where("is_valid").isEmpty():
-            fetches = fetches.limit(0)
-        self._feeds = materialize(runs.subscribed_feeds(self._subscriptions, fetches))
-
-    @cached_property
-    def statistics(self) -> dict[str, int]:
-        """Feeds read and failed, posts parsed, filtered and rejected, and their mean length."""
-        return runs.processing_statistics(self._feeds).first().asDict()
+        self.statistics, (self._dictionary, self._folder_problems) = in_parallel(
+            self._store.spark,
+            lambda: self._read_feeds(subscription_files, fetches),
+            lambda: checked_folder(dictionary_files, entities_dir),
+        )
 
     @property
     def error(self) -> str | None:
@@ -60,90 +67,75 @@ class FeedRun:
             return []
         return [f"{label}: {self.statistics[name]}" for name, label in wording.STATISTIC_LABELS.items()]
 
-    def entity_counts(self, dictionary: Dictionary) -> DataFrame:
+    def entity_counts(self) -> DataFrame:
         """(entity_type, entity_name, n) over the run's kept posts."""
-        return runs.run_entity_counts(self._feeds, dictionary)
-
-    def write_diagnostics(self, *others: DataFrame) -> DataFrame:
-        """Store (message, severity, n) for all that the run skipped, and for the (message, n) of `others`."""
-        found = runs.input_diagnostics(runs.subscription_results(self._subscriptions, self._feeds))
-        for more in others:
-            found = found.unionByName(more, allowMissingColumns=True)
-        messages = found.groupBy("message", wording.severity(F.col("message")).alias("severity"))
-        return self._store.replace("diagnostics", messages.agg(F.sum("n").alias("n")))
-
-    def write_file_diagnostics(self) -> DataFrame:
-        """Store the diagnostics that each subscription file would get in a run of its own."""
-        results = materialize(runs.subscription_results(self._subscriptions, self._feeds))
-        return self._store.replace("file_diagnostics", runs.file_diagnostics(results))
+        return runs.run_entity_counts(self._feeds.limit(0) if self.error else self._feeds, self._dictionary)
 
-    def write_ranking(self, dictionary: Dictionary) -> DataFrame:
+    def write_ranking(self) -> DataFrame:
         """Store every detected entity in rank order."""
-        ranking = reports.full_ranking(self.entity_counts(dictionary), dictionary)
-        return self._store.replace("ranking", ranking.orderBy("rank"))
+        return self._stage("ranking", reports.full_ranking(self.entity_counts(), self._dictionary).orderBy("rank"))
 
     def write_type_report(self, counts: DataFrame) -> DataFrame:
         """Store the total and the count of each entity type in report order."""
-        return self._store.replace("types", reports.type_report(counts))
+        return self._stage("types", reports.type_report(counts))
 
     def write_report(self, counts: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
-        """Store the statistics and then the top `k` entities, or the error, as text. Returns (line_no, line)."""
+        """(line_no, line): the statistics, and then the top `k` entities or the error. Stored as text too."""
         opening = self.statistic_lines() + ([self.error] if self.error else [])
         top = reports.top_list(counts, k).select((F.col("rank") + len(opening)).alias("line_no"), "line")
         numbered = literal_rows(self._store.spark, enumerate(opening, start=1), line_no="int32", line="string")
-        report = materialize(numbered.unionByName(top))
-        in_order = report.coalesce(1).sortWithinPartitions("line_no")
-        self._store.replace("report", in_order.select("line"), format="text")
+        in_order = self._stage("report_lines", numbered.unionByName(top)).coalesce(1).sortWithinPartitions("line_no")
+        self._stage("report", in_order.select("line"), format="text")
         return in_order
 
-    def commit(self) -> None:
-        """Publish everything written so far."""
+    def publish[T](self, write: Callable[[], T]) -> T:
+        """Call `write`, commit its tables with the run's diagnostics, log how the run went, and return its result."""
+        diagnostics, written = in_parallel(self._store.spark, self._write_diagnostics, write)
         self._store.commit()
+        log_diagnostics([*self._folder_problems, *diagnostics])
+        for line in self.statistic_lines():
+            log.info(line)
+        if self.error:
+            log.error(self.error)
+            warnings.warn(self.error, RunStopped, stacklevel=2)
+        return written
+
+    def _read_feeds(self, subscription_files: DataFrame, fetches: DataFrame) -> dict[str, int]:
+        self._subscriptions = materialize(parse_documents(subscription_files))
+        if self._subscriptions.where("is_valid").isEmpty():
+            fetches = fetches.limit(0)
+        self._feeds = materialize(runs.subscribed_feeds(self._subscriptions, fetches))
+        return runs.processing_statistics(self._feeds).first().asDict()
 
+    def _stage(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
+        return rows if self.error else self._store.replace(name, rows, format=format)
 
-@dataclass(frozen=True)
-class RankedRun:
-    """What the main job leaves behind. If `run.error` is set, it stopped early and the ranking is empty."""
-
-    run: FeedRun
-    diagnostics: DataFrame
-    ranking: DataFrame
+    def _write_diagnostics(self) -> list[str]:
+        """Store (message, severity, n) for all that went wrong. Returns a summary of subscriptions and feeds."""
+        others = self._folder_problems + ([self.error] if self.error else [])
+        found = runs.input_diagnostics(runs.subscription_results(self._subscriptions, self._feeds)).drop("file_path")
+        if others:
+            found = found.union(literal_rows(self._store.spark, [(m, 1) for m in others], message="string", n="int64"))
+        messages = found.groupBy("message", wording.severity(F.col("message")).alias("severity"))
+        stored = self._store.replace("diagnostics", messages.agg(F.sum("n").alias("n")))
 
+        ordered = stored.where(~F.col("message").isin(others)).orderBy("severity", F.desc("n"), "message")
+        rows = ordered.take(LOGGED_DIAGNOSTICS + 1)
+        summary = [row.message + (f" ({row.n} times)" if row.n > 1 else "") for row in rows[:LOGGED_DIAGNOSTICS]]
+        if len(rows) > LOGGED_DIAGNOSTICS:
+            summary.append(f"These and all further diagnostics are stored in {self._store.folders('diagnostics')[0]}")
+        return summary
 
-def rank_subscribed_feeds(
-    subscription_files: DataFrame,
-    fetches: DataFrame,
-    dictionary_files: DataFrame,
-    entities_dir: str,
-    output: str,
-) -> RankedRun:
-    """Run the main job with the dictionary folder `entities_dir`, and commit its diagnostics and ranking.
 
-    Malformed subscriptions, failed feeds, broken posts and missing dictionary files are logged and skipped.
-    The job stops with an error if no subscription is valid or, after its statistics, if no post is kept.
-    """
-    spark = fetches.sparkSession
-    folder = dictionary_files.where(F.col("entities_dir") == entities_dir)
-    run, dictionary = in_parallel(
-        spark,
-        lambda: FeedRun(subscription_files, fetches, output),
-        lambda: folder_dictionary(folder, entities_dir).measured(),
-    )
-    # A run that must stop has no kept posts, so it replaces the ranking of an earlier run with an empty one.
-    diagnostics, statistic_lines, ranking = in_parallel(
-        spark,
-        lambda: run.write_diagnostics(folder_diagnostics(folder, [entities_dir])),
-        run.statistic_lines,
-        lambda: run.write_ranking(dictionary),
-    )
-    run.commit()
-
-    log_diagnostics(diagnostics)
-    for line in statistic_lines:
-        log.info(line)
-    if run.error:
-        log.error(run.error)
-    return RankedRun(run, diagnostics, ranking)
+def store_file_diagnostics(subscription_files: DataFrame, fetches: DataFrame, output: str) -> DataFrame:
+    """Store the diagnostics that each subscription file would get in a run of its own. No post is written."""
+    store = Store(fetches.sparkSession, output)
+    with temporary_results(store.spark):
+        subscriptions = materialize(parse_documents(subscription_files))
+        results = materialize(runs.subscription_results(subscriptions, runs.subscribed_feeds(subscriptions, fetches)))
+        diagnostics = store.replace("file_diagnostics", runs.file_diagnostics(results))
+    store.commit()
+    return diagnostics
 
 
 def rank_per_folder(
@@ -159,12 +151,7 @@ def rank_per_folder(
     return rank_entities(runs.entity_counts_per_folder(feeds, folders), folders, within=["entities_dir"])
 
 
-def log_diagnostics(diagnostics: DataFrame) -> None:
-    """Log the most important of some (message, n) rows."""
-    ordered = diagnostics.withColumn("severity", wording.severity(F.col("message")))
-    rows = ordered.orderBy("severity", F.desc("n"), "message").take(LOGGED_DIAGNOSTICS + 1)
-    for row in rows[:LOGGED_DIAGNOSTICS]:
-        level = logging.ERROR if row.severity == "error" else logging.WARNING
-        log.log(level, "%s%s", row.message, f" ({row.n} times)" if row.n > 1 else "")
-    if len(rows) > LOGGED_DIAGNOSTICS:
-        log.warning("Further diagnostics are not logged")
+def log_diagnostics(messages: Iterable[str]) -> None:
+    """Log every one of the messages, as an error or as a warning."""
+    for message in messages:
+        log.log(logging.ERROR if message.startswith(wording.ERROR) else logging.WARNING, "%s", message)

@@ -1,6 +1,6 @@
 """Dictionaries: from raw lines and folders of files to typed entries that can be matched."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,14 +31,15 @@ class Dictionary(Lookup):
         return self.derive(self.table.groupBy("name", *also, *ENTITY).agg(F.count("*").alias("copies")))
 
 
-def _is_name(trimmed_line: Column) -> Column:
+def is_name(trimmed_line: Column) -> Column:
+    """Whether a line is neither blank nor a comment."""
     return (trimmed_line != "") & ~trimmed_line.startswith(_COMMENT)
 
 
-def typed_entries(raw: DataFrame) -> DataFrame:
+def with_entity(raw: DataFrame) -> DataFrame:
     """Replace type_label and raw_name by entity_type, entity_name and type_defaulted.
 
-    Blank and comment lines are dropped, and a label that is no entity type gives the default type.
+    The name is trimmed, and a label that is no entity type gives the default type.
     """
     known = F.when(F.col("type_label").isin(*ENTITY_TYPES), F.col("type_label"))
     columns = {
@@ -46,11 +47,25 @@ def typed_entries(raw: DataFrame) -> DataFrame:
         "entity_name": trim_blanks("raw_name"),
         "type_defaulted": known.isNull(),
     }
-    return raw.withColumns(columns).where(_is_name(F.col("entity_name"))).drop("type_label", "raw_name")
+    return raw.withColumns(columns).drop("type_label", "raw_name")
+
+
+def typed_entries(raw: DataFrame) -> DataFrame:
+    """The rows of `with_entity` without the blank and comment lines."""
+    return with_entity(raw).where(is_name(F.col("entity_name")))
 
 
 def _names_in_file() -> Column:
-    return F.filter(F.transform(F.split("file_text", _LINE_END), trim_blanks), _is_name)
+    return F.filter(F.transform(F.split("file_text", _LINE_END), trim_blanks), is_name)
+
+
+def _typed_files(files: DataFrame) -> DataFrame:
+    """Only the files in `DICTIONARY_FILES`, each with its file_no, its entity_type and the array of its `names`."""
+    file_no = F.array_position(F.lit(list(DICTIONARY_FILES)), F.col("file_name")).cast("int")
+    entity_type = F.get(F.lit(list(DICTIONARY_FILES.values())), file_no - 1)
+    return files.where(F.col("file_name").isin(*DICTIONARY_FILES)).withColumns(
+        {"file_no": file_no, "entity_type": entity_type, "names": _names_in_file()}
+    )
 
 
 def folder_entries(files: DataFrame) -> DataFrame:
@@ -58,12 +73,9 @@ def folder_entries(files: DataFrame) -> DataFrame:
 
     Only the files in `DICTIONARY_FILES` count. Columns: entities_dir, entry_no, entity_type, entity_name.
     """
-    file_no = F.array_position(F.lit(list(DICTIONARY_FILES)), F.col("file_name")).cast("int")
-    earlier = Window.partitionBy("entities_dir").orderBy(file_no).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("entities_dir").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        files.where(F.col("file_name").isin(*DICTIONARY_FILES))
-        .withColumn("entity_type", F.get(F.lit(list(DICTIONARY_FILES.values())), file_no - 1))
-        .withColumn("names", _names_in_file())
+        _typed_files(files)
         .withColumn("offset", or_zero(F.sum(F.array_size("names")).over(earlier)))
         .select("entities_dir", "entity_type", "offset", F.posexplode("names").alias("line", "entity_name"))
         .select("entities_dir", (F.col("offset") + F.col("line") + 1).alias("entry_no"), *ENTITY)
@@ -71,8 +83,9 @@ def folder_entries(files: DataFrame) -> DataFrame:
 
 
 def folder_dictionary(files: DataFrame, folder: str) -> Dictionary:
-    """The dictionary of one folder; empty if there is no such folder."""
-    return Dictionary(folder_entries(files.where(F.col("entities_dir") == folder)).select(*ENTITY))
+    """The dictionary of one folder; empty if there is no such folder. Without numbers, it needs no shuffle."""
+    own = _typed_files(files.where(F.col("entities_dir") == folder))
+    return Dictionary(own.select("entity_type", F.explode("names").alias("entity_name")))
 
 
 def file_status(files: DataFrame, expected_folders: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +124,14 @@ def file_status(files: DataFrame, expected_folders: Sequence[str] = ()) -> DataF
     )
 
 
-def folder_diagnostics(files: DataFrame, expected_folders: Sequence[str] = ()) -> DataFrame:
-    """One (message, n) for each missing folder and each missing file."""
-    problems = file_status(files, expected_folders).where(F.col("message").isNotNull())
-    return problems.select("message").distinct().withColumn("n", F.lit(1).cast("long"))
+def folder_diagnostics(files: DataFrame, expected_folders: Sequence[str] = ()) -> Iterator[str]:
+    """The message for each missing folder and each missing file, in order, however many there are."""
+    messages = file_status(files, expected_folders).select("message").dropna().distinct().orderBy("message")
+    return (row.message for row in messages.toLocalIterator())
+
+
+def checked_folder(files: DataFrame, folder: str) -> tuple[Dictionary, list[str]]:
+    """The measured `folder_dictionary`, and the messages for what is missing of its five files."""
+    own = files.where(F.col("entities_dir") == folder)
+    messages = {row.message for row in file_status(own, [folder]).collect() if row.message}
+    return folder_dictionary(own, folder).measured(), sorted(messages)

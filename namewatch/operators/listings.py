@@ -2,11 +2,15 @@
 
 A broken child costs only itself, and a broken document only its own posts. Rows with one fetch_id are
 copies; they are removed after parsing, when there is much less to shuffle than the raw bodies.
+
+Spark's parser takes a document for invalid if it is nested more than 1,000 deep or has a string of more than 20
+million characters. It rounds a number of more than 38 digits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namewatch.functions import wording
 from namewatch.functions.json_values import JsonValue
 from namewatch.functions.numbers import or_zero
 from namewatch.operators.posts import is_kept, post_length
@@ -121,6 +125,15 @@ def fetched_posts(fetches: DataFrame) -> DataFrame:
     return posts.select("fetch_id", "pos", "url", "post_id", "title", "selftext").distinct()
 
 
+def labelled_listings(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The posts and the (message, n) warnings of (name, body) rows, such as saved listings. A url is optional."""
+    known = F.col("url") if "url" in listings.columns else F.lit(None)
+    parsed = parse_listings(listings.withColumn("url", F.coalesce(known, F.lit(wording.UNKNOWN_URL))))
+    message = F.format_string(wording.PARSE_FAILED, "name", "url").alias("message")
+    warnings = listing_rejects(parsed, message).groupBy("message").agg(F.count("*").alias("n"))
+    return listing_posts(parsed, "name", "url"), warnings
+
+
 def fetch_rejects(fetches: DataFrame) -> DataFrame:
     """What could not be parsed in every distinct fetch: fetch_id, pos, url and reason."""
     rejects = listing_rejects(parse_listings(fetches), "fetch_id", "url")

@@ -1,14 +1,14 @@
 """Runs of the main job: subscriptions read their latest fetches, and a dictionary folder is matched."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namewatch.jobs.feed_run import FeedRun, rank_per_folder, rank_subscribed_feeds
+from namewatch.jobs.feed_run import FeedRun, rank_per_folder, store_file_diagnostics
 from namewatch.operators import runs
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k, top_entities
 from namewatch.operators.subscriptions import parse_documents
-from namewatch.plans.lineage import materialize, work_folder
+from namewatch.plans.lineage import materialize, temporary_results, work_folder
 from namewatch.queries import data
 from namewatch.sources.tables import read_table
 
@@ -23,16 +23,20 @@ def _subscriptions_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFr
     return subscriptions, runs.subscribed_feeds(subscriptions, fetches)
 
 
-def _start_run(spark: SparkSession, data_dir: str, store: str | None) -> FeedRun:
-    return FeedRun(*_files_and_fetches(spark, data_dir), store or work_folder(spark, "run"))
+def _run(
+    spark: SparkSession, data_dir: str, store: str | None, entities_dir: str, write: Callable[[FeedRun], DataFrame]
+) -> DataFrame:
+    dictionary_files, output = read_table(spark, data_dir, "dictionary_files"), store or work_folder(spark, "run")
+    with temporary_results(spark):
+        run = FeedRun(*_files_and_fetches(spark, data_dir), dictionary_files, entities_dir, output)
+        return run.publish(lambda: write(run))
 
 
 def feed_entity_ranking(
     spark: SparkSession, data_dir: str, store: str | None = None, entities_dir: str = data.CURRENT_FOLDER
 ) -> DataFrame:
     """The main job: the full ranking of the entities in the subscribed feeds."""
-    path, dictionary_files = store or work_folder(spark, "run"), read_table(spark, data_dir, "dictionary_files")
-    return rank_subscribed_feeds(*_files_and_fetches(spark, data_dir), dictionary_files, entities_dir, path).ranking
+    return _run(spark, data_dir, store, entities_dir, FeedRun.write_ranking)
 
 
 def feed_processing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,20 +54,14 @@ def top_entities_report(
 ) -> DataFrame:
     """The lines of the run's text report: its statistics, then its `k` most frequent entities."""
     check_top_k(k)
-    run = _start_run(spark, data_dir, store)
-    report = run.write_report(run.entity_counts(data.folder(spark, data_dir, entities_dir)), k)
-    run.commit()
-    return report
+    return _run(spark, data_dir, store, entities_dir, lambda run: run.write_report(run.entity_counts(), k))
 
 
 def entity_type_report(
     spark: SparkSession, data_dir: str, store: str | None = None, entities_dir: str = data.CURRENT_FOLDER
 ) -> DataFrame:
     """The run's detections in all and for each of the six types, in report order."""
-    run = _start_run(spark, data_dir, store)
-    report = run.write_type_report(run.entity_counts(data.folder(spark, data_dir, entities_dir)))
-    run.commit()
-    return report
+    return _run(spark, data_dir, store, entities_dir, lambda run: run.write_type_report(run.entity_counts()))
 
 
 def ranking_per_dictionary(
@@ -86,10 +84,7 @@ def run_outcomes_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_diagnostics(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Every warning and error of each subscription file as a run of its own."""
-    run = _start_run(spark, data_dir, store)
-    diagnostics = run.write_file_diagnostics()
-    run.commit()
-    return diagnostics
+    return store_file_diagnostics(*_files_and_fetches(spark, data_dir), store or work_folder(spark, "run"))
 
 
 def top_entities_per_file(

@@ -123,10 +123,10 @@ def test_a_damaged_dictionary_folder_loads_what_it_can(spark, tmp_path):
         (3, "Place", "Alder"),
         (4, "Place", "Alder"),
     ]
-    assert rows(dictionary.folder_diagnostics(files, ["here", "gone"]), "message") == [
-        ("Error: entities directory 'gone' not found",),
-        ("Warning: Could not load here/organizations.txt",),
-        ("Warning: Could not load here/universities.txt",),
+    assert list(dictionary.folder_diagnostics(files, ["here", "gone"])) == [
+        "Error: entities directory 'gone' not found",
+        "Warning: Could not load here/organizations.txt",
+        "Warning: Could not load here/universities.txt",
     ]
 
 
@@ -138,3 +138,21 @@ def test_an_unknown_label_gives_a_person(spark):
         (2, "Person", "Alder", True),
         (3, "Person", "Birch", True),
     ]
+
+
+def test_a_listing_with_only_a_label_has_the_url_unknown(spark):
+    saved = frame(spark, "name string, body string", [("n", listing(child("a"), 7))])
+    posts, warnings = listings.labelled_listings(saved)
+    assert rows(posts, "name", "url", "selftext") == [("n", "unknown", "a")]
+    assert rows(warnings) == [("Warning: Failed to parse posts from 'n' (unknown)", 1)]
+
+
+def test_documents_beyond_the_limits_of_the_parser_are_reported(spark):
+    def with_field(value: str) -> str:
+        return listing(child("a", other="VALUE")).replace('"VALUE"', value)
+
+    deep, huge = with_field("[" * 1100 + "]" * 1100), with_field(json.dumps("x" * 21_000_000))
+    bodies = [deep, huge, with_field("[" * 900 + "]" * 900), listing(child("a", title=10**39))]
+    fetches = frame(spark, "feed_fetches", map(fetch, range(4), bodies))
+    assert rows(listings.fetch_rejects(fetches), "fetch_id", "reason") == [(0, "invalid_json"), (1, "invalid_json")]
+    assert rows(listings.fetched_posts(fetches), "fetch_id", "title") == [(2, "title"), (3, "1.0E39")]
