@@ -17,3 +17,8 @@ def total(value: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column) -> Column:
     """Exact integer division of non-negative numbers, and 0 when the divisor is 0."""
     return F.when(divisor > 0, F.call_function("div", dividend, divisor)).otherwise(0)
+
+
+def checksum(*columns: str) -> Column:
+    """An aggregate text that changes with the rows' values in these columns, but not with their order."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28)")))

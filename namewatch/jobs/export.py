@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from namewatch.functions import wording
 from namewatch.functions.times import utc_date
 from namewatch.operators.dictionary import Dictionary
-from namewatch.operators.matching import current_posts
+from namewatch.operators.matching import POST_MARKER, marked_mentions
 from namewatch.operators.posts import kept_posts, latest_captures
 from namewatch.storage.store import Store
 
@@ -17,22 +17,22 @@ _TABLE = "tagged_posts"
 
 
 def tag_current_posts(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Each post's latest capture, if it is kept, in the form of `EXPORT_SCHEMA`. Tags read '[TYPE] NAME'."""
-    named = current_posts(posts, dictionary).select("post_id", F.explode("names").alias("name"))
-    tags = (
+    """Each post's latest capture, if it is kept, in the form of `EXPORT_SCHEMA`. Tags read '[TYPE] NAME'.
+
+    The posts are read once. Their text rides along on the marker row, and meets the tags in the same partition.
+    """
+    content = F.struct("feed_url", utc_date("created_at").alias("created_day"), "title", "selftext").alias("content")
+    is_marker = F.col("name") == POST_MARKER
+    found = marked_mentions(kept_posts(latest_captures(posts)), dictionary, "post_id", content)
+    return (
         dictionary.entities()
-        .join(named)
+        .join(found.withColumn("content", F.when(is_marker, F.col("content"))), "left")
         .groupBy("post_id")
-        .agg(F.sort_array(F.collect_set(wording.description())).alias("tags"))
-    )
-    tagged = kept_posts(latest_captures(posts)).join(tags, "post_id", "left")
-    return tagged.select(
-        "post_id",
-        "feed_url",
-        utc_date("created_at").alias("created_day"),
-        "title",
-        "selftext",
-        F.coalesce("tags", F.array()).alias("tags"),
+        .agg(
+            F.first("content", ignorenulls=True).alias("content"),
+            F.sort_array(F.collect_set(F.when(~is_marker, wording.description()))).alias("tags"),
+        )
+        .select("post_id", "content.*", "tags")
     )
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namewatch.functions.numbers import or_zero
+from namewatch.functions.numbers import checksum, or_zero
 from namewatch.operators.counting import count_names, to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
+from namewatch.operators.posts import CAPTURE
 from namewatch.plans.joins import Lookup
-from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
 
 _COUNTS = "entity_type string, entity_name string, n bigint"
@@ -17,9 +17,13 @@ def apply_dictionary(posts: DataFrame, dictionary: Dictionary, path: str) -> Dat
     """Bring the stored counts of these posts in line with `dictionary`, and report the effect on each entity.
 
     The store remembers the posts per name for every name it has ever sought, zeros included. So the text is
-    read only if the dictionary has new names; new types, spellings and copies are mere arithmetic.
+    read only if the dictionary has new names; new types, spellings and copies are mere arithmetic. It also
+    remembers which captures those were, and starts afresh when they have changed.
     """
-    store = Store(posts.sparkSession, path)
+    store, captures = Store(posts.sparkSession, path), posts.agg(checksum(*CAPTURE)).first()[0]
+    if "names" in store and store.notes.get("captures") != captures:
+        store.replace("names", store.read("names").limit(0))
+    store.notes["captures"] = captures
     sought = store.read("names", or_empty="name string, n bigint")
     unsought = Lookup(dictionary.table.select("name").distinct().join(sought, "name", "left_anti"), "name")
     if unsought.size.rows:
@@ -35,7 +39,7 @@ def apply_dictionary(posts: DataFrame, dictionary: Dictionary, path: str) -> Dat
         .when(n_before == n_after, "same")
         .otherwise("changed")
     )
-    report = materialize(before.join(after, list(ENTITY), "full").fillna(0).withColumn("effect", effect))
+    report = store.replace("effects", before.join(after, list(ENTITY), "full").fillna(0).withColumn("effect", effect))
 
     changed = report.where(F.col("effect").isin("added", "changed")).select(*ENTITY, n_after.alias("n"))
     store.upsert("counts", changed, ENTITY, delete=report.where(F.col("effect") == "removed"))

@@ -1,14 +1,17 @@
 """Entity counts that grow by one week of captures at a time."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namewatch.functions.numbers import checksum
 from namewatch.functions.times import utc_date, week_start
 from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.matching import likely_mentions
+from namewatch.operators.posts import CAPTURE
 from namewatch.storage.store import Store
 
 _TABLE = "counts"
@@ -20,15 +23,41 @@ _SCHEMA = (
 _MERGES = {"n": F.sum, "first_fetched_at": F.min, "last_fetched_at": F.max, "batches": F.sum}
 
 
-def add_batch(posts: DataFrame, batch: str, dictionary: Dictionary, path: str) -> bool:
-    """Add the posts to the stored counts unless a batch of this name is done. Returns whether they were added.
+class Week(NamedTuple):
+    """A week, and the checksum of its captures."""
 
-    The batch's name is committed together with its counts, so no stop can count it twice or lose it.
+    monday: date
+    captures: str
+
+
+def weeks_of(posts: DataFrame) -> list[Week]:
+    """The UTC weeks in which the posts were captured, in order. No text is read for this."""
+    return sorted(map(Week._make, posts.groupBy(week_start(utc_date("fetched_at"))).agg(checksum(*CAPTURE)).collect()))
+
+
+def add_weeks(posts: DataFrame, weeks: list[Week], dictionary: Dictionary, path: str) -> list[Week]:
+    """Offer each week as a batch, and return those that had to be counted.
+
+    A week is skipped if it is stored with the same captures and the same dictionary. Otherwise its counts replace
+    the stored ones, so an unfinished week may be offered, and late captures are not lost. What a week was counted
+    from is committed together with its counts, so no stop can count it twice or lose it.
     """
+    edition, counted = dictionary.table.agg(checksum(*ENTITY)).first()[0], []
     store = Store(posts.sparkSession, path)
-    done = store.notes.setdefault("batches", [])
-    if batch in done:
-        return False
+    done = store.notes.setdefault("weeks", {})
+    for week in weeks:
+        if done.get(week.monday.isoformat()) != [week.captures, edition]:
+            counts = _count(_week(posts, week.monday), dictionary).withColumn("monday", F.lit(week.monday))
+            store.replace_partitions("weekly", counts, "monday", [week.monday])
+            merged = (how(name).alias(name) for name, how in _MERGES.items())
+            store.replace(_TABLE, store.read("weekly").groupBy(*ENTITY).agg(*merged))
+            done[week.monday.isoformat()] = [week.captures, edition]
+            store.commit()
+            counted.append(week)
+    return counted
+
+
+def _count(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
     per_name = (
         likely_mentions(posts, dictionary, "fetched_at")
         .groupBy("name")
@@ -39,21 +68,7 @@ def add_batch(posts: DataFrame, batch: str, dictionary: Dictionary, path: str) -
             F.lit(1).alias("batches"),
         )
     )
-    both = store.read(_TABLE, or_empty=_SCHEMA).unionByName(to_entities(per_name, dictionary))
-    store.replace(_TABLE, both.groupBy(*ENTITY).agg(*(how(name).alias(name) for name, how in _MERGES.items())))
-    done.append(batch)
-    store.commit()
-    return True
-
-
-def weeks_of(posts: DataFrame) -> list[date]:
-    """The Mondays of the UTC weeks in which the posts were captured, in order."""
-    return sorted(row[0] for row in posts.select(week_start(utc_date("fetched_at"))).distinct().collect())
-
-
-def add_weeks(posts: DataFrame, mondays: list[date], dictionary: Dictionary, path: str) -> list[date]:
-    """Offer each week as a batch, and return those that were new. Offer a week only once it is complete."""
-    return [day for day in mondays if add_batch(_week(posts, day), day.isoformat(), dictionary, path)]
+    return to_entities(per_name, dictionary)
 
 
 def _week(posts: DataFrame, monday: date) -> DataFrame:

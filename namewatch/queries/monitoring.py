@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from namewatch.operators import monitoring
+from namewatch.operators.formats import schema_profile
 from namewatch.operators.subscriptions import valid_subscriptions
 from namewatch.queries import data
 from namewatch.sources.tables import read_table
@@ -23,6 +24,11 @@ def listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.turnover(data.fetches(spark, data_dir)).drop("fetched_at")
 
 
+def listing_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and JSON type that the feeds send, and when each was seen."""
+    return schema_profile(data.fetches(spark, data_dir))
+
+
 def polling_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feed is polled, and how often it should be for the rate of its new posts."""
     return monitoring.polling_intervals(monitoring.turnover(data.fetches(spark, data_dir)))

@@ -55,3 +55,19 @@ SELECT url, coalesce(entries, 0) AS subscriptions, coalesce(files, 0) AS n_files
        CASE WHEN entries IS NULL THEN 'unsubscribed' WHEN attempts IS NULL THEN 'never_fetched'
             WHEN bodies = 0 THEN 'never_downloaded' ELSE 'active' END AS status
 FROM listed FULL JOIN fetched USING (url)"""
+
+LISTING_SCHEMA_PROFILE = """
+WITH RECURSIVE bodies AS (SELECT DISTINCT fetch_id, url, fetched_at, body FROM feed_fetches WHERE body IS NOT NULL),
+nodes(fetch_id, path, node) AS (
+    SELECT fetch_id, '$', try_cast(body AS JSON) FROM bodies
+    UNION ALL
+    SELECT fetch_id, nodes.path || if(json_type(node) = 'ARRAY', '[]', '.' || member.key), member.value
+    FROM nodes, json_each(node) AS member WHERE json_type(node) IN ('ARRAY', 'OBJECT'))
+SELECT path,
+       CASE WHEN node IS NULL THEN 'invalid'
+            WHEN json_type(node) = 'VARCHAR' THEN 'string'
+            WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(json_type(node)) END AS json_type,
+       count(*) AS n_values, count(DISTINCT fetch_id) AS n_fetches, count(DISTINCT url) AS n_feeds,
+       min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM nodes JOIN bodies USING (fetch_id) GROUP BY ALL"""

@@ -9,6 +9,7 @@ from namewatch.jobs import (
     landing,
     name_index,
     post_table,
+    publishing,
     recount,
     running_counts,
     snapshots,
@@ -32,8 +33,9 @@ def land_feed_posts(spark: SparkSession, data_dir: str, store: str | None = None
 def upsert_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The newest version of every post, after merging the fetched ones into the archived ones."""
     path = store or work_folder(spark, "posts")
-    post_table.create_post_table(read_table(spark, data_dir, "posts"), path)
-    post_table.merge_fetched_posts(data.fetches(spark, data_dir), path)
+    with temporary_results(spark):
+        post_table.create_post_table(read_table(spark, data_dir, "posts"), path)
+        post_table.merge_fetched_posts(data.fetches(spark, data_dir), path)
     return post_table.read_post_table(spark, path)
 
 
@@ -42,17 +44,19 @@ def refresh_feed_snapshots(
 ) -> DataFrame:
     """Each feed's latest attempt and last body, after merging all fetches in batches, newest first."""
     path = store or work_folder(spark, "snapshots")
-    snapshots.backfill_snapshots(read_table(spark, data_dir, "feed_fetches"), path, batches)
+    with temporary_results(spark):
+        snapshots.backfill_snapshots(read_table(spark, data_dir, "feed_fetches"), path, batches)
     return snapshots.read_snapshots(spark, path)
 
 
 def incremental_entity_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Running counts, to which each complete week of captures is added once."""
+    """Running counts by week of capture. A week is counted again only if it has changed."""
     path, posts = store or work_folder(spark, "running-counts"), data.posts(spark, data_dir)
     weeks, dictionary = running_counts.weeks_of(posts), data.entities(spark, data_dir)
     # The second pass knows of the first only through the store, as it would after a stop.
-    for offered in (weeks[: len(weeks) // 2], weeks):
-        running_counts.add_weeks(posts, offered, dictionary, path)
+    with temporary_results(spark):
+        for offered in (weeks[: len(weeks) // 2], weeks):
+            running_counts.add_weeks(posts, offered, dictionary, path)
     return running_counts.read_running_counts(spark, path)
 
 
@@ -65,22 +69,32 @@ def recount_after_dictionary_change(
 ) -> DataFrame:
     """What moving the stored counts from one dictionary folder to the next does to each entity."""
     path, posts = store or work_folder(spark, "counts"), data.posts(spark, data_dir)
-    recount.apply_dictionary(posts, data.folder(spark, data_dir, before), path)
-    return recount.apply_dictionary(posts, data.folder(spark, data_dir, after), path)
+    with temporary_results(spark):
+        recount.apply_dictionary(posts, data.folder(spark, data_dir, before), path)
+        return recount.apply_dictionary(posts, data.folder(spark, data_dir, after), path)
 
 
 def merge_gazetteer_edits(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """The stored gazetteer after its whole change log."""
     path = store or work_folder(spark, "gazetteer")
-    gazetteer_table.create_gazetteer_table(read_table(spark, data_dir, "gazetteer"), path)
-    gazetteer_table.merge_edits(read_table(spark, data_dir, "gazetteer_edits"), path)
+    with temporary_results(spark):
+        gazetteer_table.create_gazetteer_table(read_table(spark, data_dir, "gazetteer"), path)
+        gazetteer_table.merge_edits(read_table(spark, data_dir, "gazetteer_edits"), path)
     return gazetteer_table.read_gazetteer_table(spark, path)
 
 
+def publish_dictionary_folder(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the edited gazetteer as a folder of dictionary files, and account for every entry."""
+    with temporary_results(spark):
+        entries = merge_gazetteer_edits(spark, data_dir, temporary_folder(spark, "gazetteer"))
+        return publishing.publish_dictionary(entries, store or work_folder(spark, "dictionary"))
+
+
 def export_tagged_posts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the current posts with their tags, and list what the published files hold."""
     path = store or work_folder(spark, "export")
-    export.export_posts(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
+    with temporary_results(spark):
+        export.export_posts(data.posts(spark, data_dir), data.entities(spark, data_dir), path)
     return export.read_export(spark, path).select(
         "post_id",
         "feed_url",

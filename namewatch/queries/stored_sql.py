@@ -1,6 +1,6 @@
 """The results of `namewatch.queries.stored` in SQL."""
 
-from namewatch.queries.data_sql import CURRENT_POSTS, FOLDERS, KEPT, LISTINGS, matched, token_set, utc
+from namewatch.queries.data_sql import CURRENT_POSTS, FOLDERS, KEPT, LISTINGS, TYPES, matched, token_set, trimmed, utc
 
 LAND_FEED_POSTS = f"""
 WITH {LISTINGS}
@@ -50,6 +50,23 @@ SELECT entry_id, d.type_label, d.raw_name, alias_of, edit_id AS last_edit_id
 FROM deciding d LEFT JOIN gazetteer USING (entry_id) WHERE edit_kind = 'put'
 UNION ALL SELECT entry_id, type_label, raw_name, alias_of, NULL FROM gazetteer ANTI JOIN deciding USING (entry_id)"""
 
+PUBLISH_DICTIONARY_FOLDER = f"""
+WITH files(entity_type, file) AS (
+    VALUES ('Person', 'people.txt'), ('University', 'universities.txt'), ('ProgrammingLanguage', 'languages.txt'),
+           ('Organization', 'organizations.txt'), ('Place', 'places.txt')),
+typed AS (
+    SELECT entry_id, if(type_label IN {TYPES}, type_label, 'Person') AS entity_type,
+           {trimmed("raw_name")} AS entity_name
+    FROM ({MERGE_GAZETTEER_EDITS})),
+judged AS (
+    SELECT *, CASE WHEN coalesce(entity_name, '') = '' OR starts_with(entity_name, '#') THEN 'no_name'
+                   WHEN contains(entity_name, chr(10)) OR contains(entity_name, chr(13)) THEN 'line_break'
+                   WHEN file IS NULL THEN 'no_file' ELSE 'written' END AS status
+    FROM typed LEFT JOIN files USING (entity_type))
+SELECT entry_id, entity_type, entity_name, status, if(status = 'written', file, NULL) AS file_name,
+       if(status = 'written', row_number() OVER (PARTITION BY status, file ORDER BY entry_id), NULL) AS line_no
+FROM judged"""
+
 EXPORT_TAGGED_POSTS = f"""
 WITH {CURRENT_POSTS}, {matched("current_posts")},
 tagged AS (SELECT DISTINCT post_id, '[' || entity_type || '] ' || entity_name AS tag FROM detections)

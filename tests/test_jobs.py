@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from namewatch.entity_types import DICTIONARY_FILES
 from namewatch.jobs import (
     export,
     gazetteer_table,
     landing,
     name_index,
     post_table,
+    publishing,
     reach,
     recount,
     running_counts,
@@ -72,6 +74,25 @@ def test_running_counts_resume_and_ignore_a_replayed_week(spark, tmp_path):
     assert rows(counts) == [("Place", "Alder", 3, at(0), at(168), 2)]
 
 
+def test_a_week_is_counted_again_only_if_it_has_changed(spark, tmp_path):
+    def offer(*hours: int, names: tuple = ("Alder",)) -> list[int]:
+        posts = frame(spark, "posts", [post("a", "alder", fetched_at=at(hour)) for hour in hours])
+        weeks = running_counts.add_weeks(posts, running_counts.weeks_of(posts), dictionary_of(spark, *names), tmp_path)
+        return [week.monday.day for week in weeks]
+
+    assert offer(5, 170, 340) == [6, 13, 20]
+    assert offer(2, 5, 170, 340, 340) == [6, 20]
+    assert rows(running_counts.read_running_counts(spark, tmp_path)) == [("Place", "Alder", 5, at(2), at(340), 3)]
+    assert offer(170, names=("Alder", "Alder")) == [13]
+
+
+def test_a_recount_takes_in_the_posts_that_came_since(spark, tmp_path):
+    posts, dictionary = [post("a", "alder"), post("b", "alder birch")], dictionary_of(spark, "Alder", "Birch")
+    for known in (posts[:1], posts):
+        recount.apply_dictionary(frame(spark, "posts", known), dictionary, tmp_path)
+    assert rows(recount.read_counts(spark, tmp_path)) == [("Place", "Alder", 2), ("Place", "Birch", 1)]
+
+
 def test_a_dictionary_without_new_names_is_applied_without_reading_posts(spark, tmp_path):
     posts = frame(spark, "posts", [post("a", "alder birch cedar")])
     unreadable = posts.withColumn("selftext", F.raise_error("the posts were read").cast("string"))
@@ -98,6 +119,14 @@ def test_a_late_put_does_not_revive_a_deleted_entry(spark, tmp_path):
     assert rows(gazetteer_table.read_quarantined_edits(spark, tmp_path), "edit_id") == [(12,)]
 
 
+def test_publishing_again_replaces_all_five_dictionary_files(spark, tmp_path):
+    for entries in ([(1, "Person", "Old")], [(9, "Place", "Émile"), (2, "Place", "Zoo"), (10, "Place", "Zoo")]):
+        publishing.publish_dictionary(frame(spark, "gazetteer", entries), tmp_path)
+    files = Path(publishing.published_folder(spark, tmp_path)).glob("[!.]*")
+    expected = dict.fromkeys(DICTIONARY_FILES, "") | {"places.txt": "Zoo\nÉmile\nZoo\n"}
+    assert {file.name: file.read_text("utf-8") for file in files} == expected
+
+
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     dictionary = dictionary_of(spark, "Alder", ("Person", "Birch"))
     export.export_posts(frame(spark, "posts", [post("old", "alder", created_at=None)]), dictionary, tmp_path)
