@@ -5,38 +5,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from namewatch.functions.numbers import total
 from namewatch.functions.times import microseconds, period_number
 
 TOPIC = ("feed_url", "name")
 QUIET_TIME = timedelta(hours=6)
 
+_STRETCH = ("topic", "first", "last", "mentions")
 
-def find_discussions(mentions: DataFrame, quiet: timedelta = QUIET_TIME) -> DataFrame:
-    """From (feed_url, name, created_at, post_id) to (feed_url, name, first_at, last_at, n_posts).
 
-    No gap inside a time slot of length `quiet` can end a discussion. So mentions are first reduced to
-    slots, and a topic's window sees a few rows per slot however many mentions there are. To count a post
-    with mentions in several slots once, each of them is stored with the post's previous slot.
+def extend_discussions(
+    discussions: DataFrame, mentions: DataFrame, redated: DataFrame, quiet: timedelta = QUIET_TIME
+) -> DataFrame:
+    """Merge new (topic, at) `mentions` into `discussions`, as (topic, first, last, mentions, n_posts).
+
+    Instants are microseconds, and a mention is one post at one time of writing. No gap inside a time slot of length
+    `quiet` can end a discussion. So mentions are first reduced to slots, and a topic's window sees one row per slot
+    however many mentions there are. `redated` has the (topic, times) of the rare posts with several times of
+    writing, which still count once in a discussion.
     """
-    post = [*TOPIC, "post_id"]
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    slots = (
-        mentions.withColumns({"first_at": F.col("created_at"), "last_at": F.col("created_at")})
-        .groupBy(*post, period_number("created_at", quiet).alias("slot"))
-        .agg(*span)
-        .withColumn("seen_in", F.lag("slot").over(Window.partitionBy(*post).orderBy("slot")))
-        .groupBy(*TOPIC, "slot", "seen_in")
-        .agg(*span, F.count("*").alias("posts"))
+    slots = mentions.groupBy("topic", period_number(F.timestamp_micros("at"), quiet)).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("mentions")
     )
-    in_order = Window.partitionBy(*TOPIC).orderBy("first_at", "seen_in")
-    latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_micros("first_at") - F.unix_micros(latest_before)
-    opening_slot = F.when(gap.isNull() | (gap > microseconds(quiet)), F.col("slot"))
-    is_new_post = F.col("seen_in").isNull() | (F.col("seen_in") < F.col("opened_in"))
-    return (
-        slots.withColumn("opens", opening_slot)
-        .withColumn("opened_in", F.max("opens").over(in_order))
-        .groupBy(*TOPIC, "opened_in")
-        .agg(*span, F.sum(F.when(is_new_post, F.col("posts"))).alias("n_posts"))
-        .drop("opened_in")
+    in_order = Window.partitionBy("topic").orderBy("first")
+    gap = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = (
+        slots.select(*_STRETCH)
+        .union(discussions.select(*_STRETCH))
+        .withColumn("opens", F.when(gap.isNull() | (gap > microseconds(quiet)), F.col("first")))
+        .withColumn("first", F.max("opens").over(in_order))
+        .groupBy("topic", "first")
+        .agg(F.max("last").alias("last"), F.sum("mentions").alias("mentions"))
     )
+    inside = F.filter("times", lambda at: at.between(F.col("first"), F.col("last")))
+    repeats = total(F.greatest(F.array_size(inside) - 1, F.lit(0)))
+    return merged.join(redated, "topic", "left").groupBy(*_STRETCH).agg((F.col("mentions") - repeats).alias("n_posts"))

@@ -83,6 +83,12 @@ def alerts(attempts: DataFrame, *keep: str, failures: int = FAILURES_FOR_ALERT)
     )
 
 
+def last_attempts(attempts: DataFrame, count: int = FAILURES_FOR_ALERT) -> DataFrame:
+    """The last `count` attempts of each url, with any copies of them."""
+    age = F.dense_rank().over(Window.partitionBy("url").orderBy(*map(F.desc, FETCH_ORDER)))
+    return attempts.withColumn("age", age).where(F.col("age") <= count).drop("age")
+
+
 def alerts_since(attempts: DataFrame, failures: int = FAILURES_FOR_ALERT) -> DataFrame:
     """The `alerts` of each url from the instant in its column `since`. The attempts may hold copies.
 
@@ -90,9 +96,7 @@ def alerts_since(attempts: DataFrame, failures: int = FAILURES_FOR_ALERT) -> Dat
     are taken from the earlier history.
     """
     is_recent = F.col("fetched_at") >= F.col("since")
-    age = F.dense_rank().over(Window.partitionBy("url").orderBy(*map(F.desc, FETCH_ORDER)))
-    lead_in = attempts.where(~is_recent).withColumn("age", age).where(F.col("age") <= failures).drop("age")
-    needed = attempts.where(is_recent).unionByName(lead_in).distinct()
+    needed = attempts.where(is_recent).unionByName(last_attempts(attempts.where(~is_recent), failures)).distinct()
     return alerts(needed, "since", failures=failures).where(is_recent).drop("since")
 
 

@@ -2,7 +2,10 @@
 
 Every write goes to a new sub-folder, and `commit` then publishes a small numbered JSON file that lists
 the sub-folders of each table. Nothing is overwritten or deleted, so a job that stops half-way leaves the
-previous version whole, and readers of that version are never disturbed. There is one writer at a time.
+previous version whole, and readers of that version are never disturbed.
+
+There is one writer at a time. A second one is refused reliably only where a rename never replaces a file, as on
+HDFS. On an object store, the scheduler has to keep writers apart.
 """
 
 import json
@@ -67,7 +70,7 @@ class Store:
         return name in self._tables
 
     def commit(self) -> None:
-        """Publish all writes made through this object. Fails if another writer committed first."""
+        """Publish all writes made through this object. Fails if it finds that another writer committed first."""
         version = self.version + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = {"version": version, "notes": self.notes, "tables": tables}
@@ -159,16 +162,16 @@ class Store:
         table.folders += [folder for folder in earlier if _partition_value(folder) not in replaced]
         return written
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without a key."""
-        return self._add_increment(name, rows) if name in self else self.replace(name, rows)
+    def append(self, name: str, rows: DataFrame, *, order: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table without a key. Folded appends are sorted by `order`, so filters on it skip files."""
+        return self._add_increment(name, rows, order) if name in self else self.replace(name, rows)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], *, delete: DataFrame | None = None
     ) -> DataFrame:
         """Insert or replace `rows` by their unique, non-null key, writing only these changes.
 
-        The keys in `delete` are removed, unless `rows` has them too.
+        The keys in `delete` are removed, unless `rows` has them too. Folded changes are sorted by the key.
         """
         if name not in self:
             return self.replace(name, rows)
@@ -177,7 +180,7 @@ class Store:
         if delete is not None:
             removals = delete.select(*key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        return self._add_increment(name, changes).where(~F.col(_DELETED)).drop(_DELETED)
+        return self._add_increment(name, changes, key).where(~F.col(_DELETED)).drop(_DELETED)
 
     def _history(self) -> Iterator[dict]:
         """The committed versions, newest first."""
@@ -192,7 +195,7 @@ class Store:
     def _sizes(self, name: str) -> list[int]:
         return [Location(self.spark, folder).size() for folder in self.folders(name)]
 
-    def _add_increment(self, name: str, rows: DataFrame) -> DataFrame:
+    def _add_increment(self, name: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         table = self._tables[name]
         stored, given = _column_types(table.columns), _column_types(rows.drop(_DELETED).schema)
         if given != stored:
@@ -200,19 +203,20 @@ class Store:
         folders = self._write(name, rows, table.format)
         table.folders += folders
         if len(table.folders) > MAX_INCREMENTS + 1:
-            self._compact(name)
+            self._compact(name, order)
         return self._scan(table, folders, rows.schema)
 
-    def _compact(self, name: str) -> None:
-        """Fold the increments into one, and into the base only once they are half its size."""
-        table = self._tables[name]
-        base, *increments = table.folders
-        base_size, *sizes = self._sizes(name)
-        if 2 * sum(sizes) >= base_size:
-            kept, rows = [], self.read(name)
-        else:
-            kept, rows = [base], (self._net_changes if table.key else self._scan)(table, increments)
-        table.folders = kept + self._write(name, rows.hint("rebalance"), table.format)
+    def _compact(self, name: str, order: Sequence[str]) -> None:
+        """Fold the newest folders into one. An older one joins only once they are half its size.
+
+        So a row is rewritten a number of times that grows with the logarithm of the table.
+        """
+        table, sizes = self._tables[name], self._sizes(name)
+        first = next(at for at in range(len(sizes)) if 2 * sum(sizes[at + 1 :]) >= sizes[at] or at == len(sizes) - 2)
+        fold = self._net_changes if table.key else self._scan
+        rows = fold(table, table.folders[first:]) if first else self.read(name)
+        rows = rows.orderBy(*order) if order else rows.hint("rebalance")
+        table.folders[first:] = self._write(name, rows, table.format)
 
     def _net_changes(self, table: _Table, increments: list[str], thin_out: KeyFilter = _all_rows) -> DataFrame:
         """The last change to each key. Within one increment, a new row outranks a deletion."""

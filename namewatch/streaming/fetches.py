@@ -5,47 +5,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from namewatch.functions.times import utc_hour
-from namewatch.operators.counting import count_entities
+from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
 from namewatch.operators.listings import listing_posts, parse_listings, with_post_counts
-from namewatch.operators.matching import mentions
-from namewatch.operators.monitoring import alerts_since, download_attempts
+from namewatch.operators.matching import likely_mentions, mentions
+from namewatch.operators.monitoring import alerts_since, download_attempts, last_attempts
 from namewatch.operators.runs import statistic_columns
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
 from namewatch.streaming.sinks import file_sink, store_sink
 
-# Copies of one row are first thinned out in this many lanes, so that no single task receives them all.
-_COPY_LANES = 64
-
 _COUNTS = "entity_type string, entity_name string, n bigint"
 _STATISTICS = ("feeds_success", "feeds_failed", "posts_success", "posts_filtered", "avg_chars")
 _MENTIONS = "url string, post_id string, name string"
+_FILED = "fetch_id bigint, url string, fetched_at timestamp, failed boolean, until bigint"
 _ALERTS = "fetch_id bigint, url string, fetched_at timestamp, alert string"
 
 
-def _first_deliveries(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Pass on each key once, in the batch that first has it. Rows with one key must be copies."""
-    lanes = rows.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
-    return lanes.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(key)
-
-
 def keep_entity_counts(
     fetches: DataFrame, subscriptions: DataFrame, dictionary: Dictionary, path: str
 ) -> list[DataStreamWriter]:
-    """Count entities over every distinct fetch of a url in `subscriptions`."""
-    subscribed = Lookup(materialize(subscriptions.select("url").distinct()), "url")
+    """Count entities over every distinct fetch of a url in `subscriptions`.
+
+    Listings are matched where they are read. Only their ids pass through Spark's state, which tells the new ones.
+    """
+    subscribed = Lookup(materialize(subscriptions.select("url").distinct()), "url").restrict(fetches)
+    found = likely_mentions(listing_posts(parse_listings(subscribed), "fetch_id"), dictionary, "fetch_id", "pos")
+    new_fetches = subscribed.select("fetch_id").distinct()
+    is_mention = F.col("name").isNotNull()
 
     def update(store: Store, batch: DataFrame) -> None:
-        distinct = subscribed.restrict(batch).select("fetch_id", "body").dropDuplicates(["fetch_id"])
-        fresh = materialize(parse_listings(store.unseen("counted", distinct, ["fetch_id"])))
-        store.append("counted", fresh.select("fetch_id"))
-        added = count_entities(listing_posts(fresh), dictionary)
+        rows = materialize(batch.distinct())
+        fresh = rows.where(is_mention).join(rows.where(~is_mention), "fetch_id", "left_semi")
+        added = to_entities(fresh.groupBy("name").agg(F.count("*").alias("n")), dictionary)
         both = store.read("counts", or_empty=_COUNTS).unionByName(added)
         store.replace("counts", both.groupBy(*ENTITY).agg(F.sum("n").alias("n")))
 
-    return [store_sink(fetches, path, update)]
+    return [store_sink(found.unionByName(new_fetches, allowMissingColumns=True), path, update)]
 
 
 def read_entity_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +57,7 @@ def keep_hourly_statistics(fetches: DataFrame, path: str) -> list[DataStreamWrit
     )
     statistics = statistic_columns(F.lit(1))
     hours = (
-        _first_deliveries(summaries, ["fetch_id"])
+        summaries.dropDuplicates(["fetch_id"])
         .groupBy("hour_start")
         .agg(*(statistics[name] for name in _STATISTICS))
     )
@@ -76,9 +73,8 @@ def read_hourly_statistics(spark: SparkSession, path: str) -> DataFrame:
 def announce_new_mentions(fetches: DataFrame, dictionary: Dictionary, path: str) -> list[DataStreamWriter]:
     """Append (url, post_id, name) the first time that any listing shows the post with the name."""
     posts = listing_posts(parse_listings(fetches), "url").where(F.col("post_id").isNotNull())
-    key = ["url", "post_id", "name"]
-    found = mentions(posts, dictionary, "url", "post_id").select(*key)
-    return [file_sink(_first_deliveries(found, key), path, "mentions")]
+    found = mentions(posts, dictionary, "url", "post_id").select("url", "post_id", "name")
+    return [file_sink(found.distinct(), path, "mentions")]
 
 
 def read_new_mentions(spark: SparkSession, path: str) -> DataFrame:
@@ -89,18 +85,26 @@ def read_new_mentions(spark: SparkSession, path: str) -> DataFrame:
 def keep_alerts(fetches: DataFrame, path: str) -> list[DataStreamWriter]:
     """Keep the alerts of `namewatch.operators.monitoring.alerts` current.
 
-    A late fetch can create, move or overturn an alert. So the store keeps every attempt, without its
-    body, and each batch works out a feed's alerts again from the earliest fetch that it brings.
+    A late fetch can create, move or overturn an alert, so each batch works out a feed's alerts again from the
+    earliest fetch that it brings. That takes the few attempts before it too. The store therefore keeps each feed's
+    last attempts at hand, and files older ones with an instant `until` after which no fetch can need them.
     """
 
     def update(store: Store, batch: DataFrame) -> None:
-        arrived = store.append("attempts", download_attempts(batch))
+        arrived = materialize(download_attempts(batch))
         touched = Lookup(arrived.groupBy("url").agg(F.min("fetched_at").alias("since")), "url")
-        earlier = touched.join(store.read("alerts", or_empty=_ALERTS), stored=True)
-        outdated = earlier.where(F.col("fetched_at") >= F.col("since"))
-        history = touched.join(store.read("attempts"), stored=True)
+        earliest = arrived.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        at_hand = arrived.unionByName(store.read("last_attempts", or_empty=arrived.schema))
+        # Parquet keeps the bounds of a number for each row group, but not those of Spark's default timestamps.
+        filed = store.read("attempts", or_empty=_FILED).where(F.col("until") >= F.lit(earliest)).drop("until")
+        history = materialize(touched.join(at_hand.unionByName(filed), stored=True))
+        outdated = history.where(F.col("fetched_at") >= F.col("since"))
         store.upsert("alerts", alerts_since(history), ["fetch_id"], delete=outdated)
 
+        last = store.replace("last_attempts", last_attempts(at_hand).distinct())
+        until = Lookup(last.groupBy("url").agg(F.max(F.unix_micros("fetched_at")).alias("until")), "url")
+        store.append("attempts", until.join(at_hand.subtract(last)), order=["until"])
+
     return [store_sink(fetches, path, update)]
 
 

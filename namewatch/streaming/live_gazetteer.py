@@ -1,6 +1,6 @@
 """Counting a stream of posts against a gazetteer whose edits are a stream too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,32 +18,35 @@ _HITS = "entry_id bigint, batch int, n bigint, last_hit_at timestamp"
 def keep_entry_counts(posts: DataFrame, edits: DataFrame, gazetteer: DataFrame, path: str) -> list[DataStreamWriter]:
     """Count per gazetteer entry the posts that hit it under the name it had when they were captured.
 
-    The store keeps the tokens and the hits of every batch apart. Each batch counts its own posts against the
-    history known so far. An entry that it edits is also counted again in the earlier batches that reach
-    past the time of the edit, so the cost of a late edit depends on how late it is.
+    The store keeps the versions of all entries, and the tokens and the hits of every batch apart. Each batch counts
+    its own posts against those versions. Only an entry that it edits is rebuilt, and counted again from the first
+    batch that reaches past the time of the edit. So the cost of a late edit depends on how late it is.
     """
     texts = kept_posts(posts).select(F.unix_micros("fetched_at").alias("at"), post_text().alias("text"))
-    events = texts.unionByName(edits.where(is_valid_edit()), allowMissingColumns=True)
+    changes = edits.where(is_valid_edit()).withColumn("at", F.unix_micros("edited_at"))
     is_edit, token_set = F.col("edit_id").isNotNull(), F.array_distinct(tokens("text")).alias("tokens")
 
     def update(store: Store, batch: DataFrame) -> None:
-        new_edits = _store_new_edits(store, batch.where(is_edit).select(*edits.columns))
-        current, stale = store.version, _stale_batches(store, new_edits)
-        store.append("posts", batch.where(~is_edit).select(F.lit(current).alias("batch"), "at", token_set))
-
-        edited = new_edits.select("entry_id", F.lit(stale).cast("array<int>").alias("stale")).distinct()
-        versions = materialize(
-            Lookup(edited, "entry_id")
-            .join(entry_versions(gazetteer, store.read("edits")), "left")
-            .withColumn("batch", F.explode(F.array_append(F.coalesce("stale", F.array()), current)))
-            .drop("stale")
-        )
-        due = store.read("posts").where(F.col("batch").isin(current, *stale))
+        current, offered = store.version, materialize(batch.where(is_edit).select(*changes.columns).distinct())
+        new_posts = batch.where(~is_edit).select(F.lit(current).alias("batch"), "at", token_set)
+        store.append("posts", new_posts, order=["batch"])
+        if "versions" not in store:
+            store.replace("versions", entry_versions(gazetteer, offered.limit(0)))
+
+        first, edited = current, offered.select("entry_id")
+        if (earliest := offered.agg(F.min("at")).first()[0]) is not None:
+            is_later = F.col("at") >= earliest
+            first = store.read("posts").where(is_later).agg(F.least(F.min("batch"), F.lit(current))).first()[0]
+            edited = _apply_edits(store, gazetteer, offered, is_later)
+
+        stale = edited.withColumn("batch", F.explode(F.sequence(F.lit(first), F.lit(current))))
+        versions = materialize(store.read("versions").join(stale, "entry_id", "left").fillna({"batch": current}))
+        due = store.read("posts").where(F.col("batch") >= first)
         hits = version_hits(due.select("batch", "at", F.explode("tokens").alias("name")), versions, ["batch"])
         key = ["entry_id", "batch"]
-        store.upsert("hits", _add_up(hits, *key), key, delete=edited.withColumn("batch", F.explode("stale")))
+        store.upsert("hits", _add_up(hits, *key), key, delete=stale)
 
-    return [store_sink(events, path, update)]
+    return [store_sink(texts.unionByName(changes, allowMissingColumns=True), path, update)]
 
 
 def read_entry_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -55,14 +58,12 @@ def _add_up(hits: DataFrame, *key: str) -> DataFrame:
     return hits.groupBy(*key).agg(F.sum("n").alias("n"), F.max("last_hit_at").alias("last_hit_at"))
 
 
-def _store_new_edits(store: Store, edits: DataFrame) -> DataFrame:
-    return store.append("edits", store.unseen("edits", edits.distinct(), ["edit_id"]))
-
-
-def _stale_batches(store: Store, new_edits: DataFrame) -> list[int]:
-    """The numbers of the stored batches with a capture at or after the earliest of the edits."""
-    if "posts" not in store:
-        return []
-    earliest = new_edits.agg(F.min(F.unix_micros("edited_at"))).first()[0]
-    reached = store.read("posts").where(F.col("at") >= F.lit(earliest))
-    return sorted(row.batch for row in reached.select("batch").distinct().collect())
+def _apply_edits(store: Store, gazetteer: DataFrame, offered: DataFrame, is_later: Column) -> DataFrame:
+    """Store the edits that are new, rebuild the versions of their entries, and return the ids of those."""
+    known = store.read("edits", or_empty=offered.schema).where(is_later)
+    new = store.append("edits", offered.join(known, "edit_id", "left_anti"), order=["at"])
+    edited = Lookup(new.select("entry_id").distinct(), "entry_id")
+    rebuilt = entry_versions(edited.restrict(gazetteer), edited.restrict(store.read("edits")))
+    outdated = store.read("versions", thin_out=edited.restrict)
+    store.upsert("versions", rebuilt, ["entry_id", "valid_from"], delete=outdated)
+    return edited.table

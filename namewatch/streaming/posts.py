@@ -1,17 +1,19 @@
 """Streaming jobs over captures of posts. No capture is ever too late, so no job has a watermark."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from namewatch.functions.numbers import or_zero
 from namewatch.functions.times import microseconds, utc_hour
 from namewatch.operators.counting import to_entities
 from namewatch.operators.dictionary import ENTITY, Dictionary
-from namewatch.operators.discussions import QUIET_TIME, TOPIC, find_discussions
-from namewatch.operators.matching import current_posts, likely_mentions, mentions
+from namewatch.operators.discussions import QUIET_TIME, TOPIC, extend_discussions
+from namewatch.operators.matching import POST_MARKER, likely_mentions, marked_mentions, mentions
 from namewatch.operators.ranking import DEFAULT_TOP_K, check_top_k, top_entities
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
@@ -21,8 +23,10 @@ from namewatch.streaming.sinks import file_sink, store_sink
 
 _HOURS = "hour_start timestamp, entity_type string, entity_name string, n bigint, n_late bigint"
 _TOP = "window_start timestamp, rank int, entity_type string, entity_name string, n bigint"
-_DISCUSSIONS = "feed_url string, name string, first_at timestamp, last_at timestamp, n_posts bigint"
+_DISCUSSIONS = "topic struct<feed_url string, name string>, first bigint, last bigint, mentions bigint, n_posts bigint"
 _CURRENT = "feed_url string, name string, n_posts bigint"
+_CURRENT_CAPTURE = "captured bigint, feed_url string, names array<string>"
+_CHANGES = "feed_url string, name string, change bigint"
 
 
 def keep_hourly_counts(
@@ -100,81 +104,88 @@ def keep_discussions(
 ) -> list[DataStreamWriter]:
     """Keep the discussions of `namewatch.operators.discussions` current.
 
-    Spark's session windows need a watermark, and would drop the late mention that joins two discussions.
-    So the store keeps the mentions, and each batch regroups a topic from the first discussion that it can
-    extend. Files of mentions from before all of those are skipped.
+    Spark's session windows need a watermark, and would drop the late mention that joins two discussions. So
+    Spark's state only tells which mentions are new, and each batch merges those with the stored discussions that
+    they can reach. Files of discussions that ended before are skipped.
     """
-    at, since = F.col("at"), F.min("at").alias("since")
+    found = mentions(posts.dropna(subset="created_at"), dictionary, "feed_url", "created_at", "post_id")
+    # In a stream, the current time is that of the batch, and stays the same when the batch is repeated.
+    now = F.current_timestamp()
+    sightings = F.collect_set(F.struct(F.unix_micros("created_at").alias("at"), "batch"))
+    times = F.array_sort(F.array_distinct("sightings.at"))
+    known = F.filter("sightings", lambda sighting: sighting.batch != now)["at"]
+    changed = (
+        found.withColumn("batch", now)
+        .groupBy(F.struct(*TOPIC).alias("topic"), "post_id")
+        .agg(sightings.alias("sightings"))
+        .select("topic", "post_id", times.alias("times"), F.array_except(times, known).alias("new"))
+    )
 
     def update(store: Store, batch: DataFrame) -> None:
-        found = mentions(batch.dropna(subset="created_at"), dictionary, "feed_url", "created_at", "post_id")
+        news = materialize(batch.where(F.array_size("new") > 0))
+        arrived = news.select("topic", F.explode("new").alias("at"))
+        reach = F.min("at") - microseconds(quiet)
+        touched = Lookup(arrived.groupBy("topic").agg(reach.alias("reach")), "topic")
         # Parquet keeps the bounds of a number for each row group, but not those of Spark's default timestamps.
-        arrived = _with_topic(store.append("mentions", found.withColumn("at", F.unix_micros("created_at"))))
-        touched = Lookup(arrived.groupBy("topic").agg(since), "topic")
-        outdated = materialize(_discussions_in_reach(store, touched, quiet))
-
-        starts = arrived.select("topic", at).union(outdated.select("topic", F.unix_micros("first_at")))
-        recent = store.read("mentions").where(at >= F.lit(starts.agg(since).first().since))
-        reach = touched.derive(starts.groupBy("topic").agg(since))
-        reopened = reach.join(_with_topic(recent)).where(at >= F.col("since"))
-        store.upsert("discussions", find_discussions(reopened, quiet), [*TOPIC, "first_at"], delete=outdated)
-
-    return [store_sink(posts, path, update)]
-
+        is_recent = F.col("last") >= F.lit(arrived.agg(reach).first()[0])
+        recent = store.read("discussions", or_empty=_DISCUSSIONS, thin_out=lambda part: part.where(is_recent))
+        reopened = materialize(touched.join(recent).where(F.col("last") >= F.col("reach")))
+        store.upsert("redated", news.drop("new").where(F.array_size("times") > 1), ["topic", "post_id"])
+        merged = extend_discussions(reopened, arrived, store.read("redated"), quiet)
+        store.upsert("discussions", merged, ["last", "topic"], delete=reopened)
 
-def _with_topic(rows: DataFrame) -> DataFrame:
-    """Add feed and name as one column. A name holds no space, so it tells all topics apart."""
-    return rows.withColumn("topic", F.concat_ws(" ", *TOPIC))
-
-
-def _discussions_in_reach(store: Store, touched: Lookup, quiet: timedelta) -> DataFrame:
-    """The stored discussions that had not yet ended at their topic's instant `since`."""
-    known = store.read("discussions", or_empty=_DISCUSSIONS, thin_out=lambda part: touched.screen(_with_topic(part)))
-    pause = F.col("since") - F.unix_micros("last_at")
-    return touched.join(_with_topic(known), stored=True).where(pause <= microseconds(quiet))
+    return [store_sink(changed, path, update)]
 
 
 def read_discussions(spark: SparkSession, path: str) -> DataFrame:
     """The table of `keep_discussions`."""
-    return Store(spark, path).read("discussions", or_empty=_DISCUSSIONS)
+    ends = (F.timestamp_micros(end).alias(f"{end}_at") for end in ("first", "last"))
+    return Store(spark, path).read("discussions", or_empty=_DISCUSSIONS).select("topic.*", *ends, "n_posts")
 
 
 def keep_current_counts(posts: DataFrame, dictionary: Dictionary, path: str) -> list[DataStreamWriter]:
     """Count per feed and name the posts whose newest capture mentions it.
 
-    The store remembers each post's current names. A newer capture takes those back and adds its own.
+    Spark's state holds each post's current names and each count, so a batch reads neither from the store.
     """
-
-    def signed(version: str, sign: int) -> list:
-        names = F.explode(f"{version}.names").alias("name")
-        return [f"{version}.feed_url", names, F.lit(sign).alias("change")]
+    found = marked_mentions(posts, dictionary, "post_id", F.unix_micros("fetched_at").alias("captured"), "feed_url")
+    counts = _name_changes(found).groupBy(*TOPIC).agg(F.sum("change").alias("n_posts"))
+    is_gone = F.col("n_posts") == 0
 
     def update(store: Store, batch: DataFrame) -> None:
-        arrived = current_posts(batch, dictionary, "feed_url").select(
-            "post_id", F.struct("fetched_at", "feed_url", "names").alias("current")
-        )
-        known_at = F.col("stored.current.fetched_at")
-        is_newer = known_at.isNull() | (F.col("current.fetched_at") > known_at)
-        compared = store.with_stored("posts", arrived, ["post_id"], or_empty=arrived.schema)
-        newer = materialize(compared.where(is_newer))
-        store.upsert("posts", newer.drop("stored"), ["post_id"])
-
-        moved = (
-            newer.select(*signed("current", 1))
-            .unionByName(newer.select(*signed("stored.current", -1)))
-            .groupBy(*TOPIC)
-            .agg(F.sum("change").alias("change"))
-            .where(F.col("change") != 0)
-        )
-        counts = materialize(
-            store.with_stored("counts", moved, TOPIC, or_empty=_CURRENT).select(
-                *TOPIC, (or_zero("stored.n_posts") + F.col("change")).alias("n_posts")
-            )
-        )
-        is_gone = F.col("n_posts") == 0
-        store.upsert("counts", counts.where(~is_gone), TOPIC, delete=counts.where(is_gone))
+        changed = materialize(batch)
+        store.upsert("counts", changed.where(~is_gone), TOPIC, delete=changed.where(is_gone))
 
-    return [store_sink(posts, path, update)]
+    return [store_sink(counts, path, update)]
+
+
+def _name_changes(found: DataFrame) -> DataFrame:
+    """(feed_url, name, change): a post's newer capture takes back the names of the one before, and adds its own."""
+
+    def newest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Before the shuffle, cut a much-captured post to one capture in each Arrow batch."""
+        for rows in batches:
+            yield rows[rows.captured == rows.groupby("post_id").captured.transform("max")].drop_duplicates()
+
+    def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest, feed_url, names = state.getOption or (None, None, [])
+        before, names = {(feed_url, name) for name in names}, set(names)
+        for rows in batches:
+            for captured, feed, name in zip(rows.captured.tolist(), rows.feed_url.tolist(), rows["name"].tolist()):
+                if newest is None or captured > newest:
+                    newest, feed_url, names = captured, feed, set()
+                if captured == newest and name != POST_MARKER:
+                    names.add(name)
+        state.update((newest, feed_url, sorted(names)))
+        if changed := before ^ {(feed_url, name) for name in names}:
+            signed = [(*topic, -1 if topic in before else 1) for topic in changed]
+            yield pd.DataFrame(signed, columns=[*TOPIC, "change"])
+
+    return (
+        found.mapInPandas(newest_only, found.schema)
+        .groupBy("post_id")
+        .applyInPandasWithState(follow, _CHANGES, _CURRENT_CAPTURE, "append", GroupStateTimeout.NoTimeout)
+    )
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:

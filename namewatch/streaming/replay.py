@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from namewatch.plans.lineage import temporary_folder
-from namewatch.sources.tables import ROW_GROUP_BYTES, SCHEMAS, read_table, spread_over_cores, table_path
+from namewatch.sources.tables import SCHEMAS, read_table, spread_over_cores, table_path
 from namewatch.storage.filesystem import Location
 
 # A streaming job takes one stream per input table, and returns the writers of its outputs.
@@ -49,27 +49,16 @@ def catch_up(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job
     drain(job(*(read_inbox(spark, table_path(data_dir, name), SCHEMAS[name]) for name in tables)))
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job, batches: int = 3) -> None:
-    """Feed whole input tables to `job`, in at least so many `batches`.
+def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Job, deliveries: int = 3) -> None:
+    """Cut copies of whole input tables into `deliveries`, and restart `job` from its checkpoints for each of them.
 
-    A table whose files can keep the cores busy in every batch is streamed from where it lies. A smaller one
-    is cut into deliveries in its row order, and the job is restarted from its checkpoints for each of those.
+    This gives a stream from tables of any layout, even single files. `catch_up` reads a folder where it lies.
     """
-    cores, streams, staged = spark.sparkContext.defaultParallelism, [], []
-    sizes = {name: Location(spark, table_path(data_dir, name)).size() for name in tables}
-    for name, size in sizes.items():
-        files_per_batch = len(read_table(spark, data_dir, name).inputFiles()) // batches
-        if files_per_batch and max(files_per_batch, size // batches // ROW_GROUP_BYTES) >= cores:
-            limit = min(files_per_batch, _FILES_PER_BATCH)
-            streams.append(read_inbox(spark, table_path(data_dir, name), SCHEMAS[name], limit))
-        else:
-            staged.append(_stage(spark, data_dir, name, batches))
-            streams.append(read_inbox(spark, (staged[-1] / "inbox").path, SCHEMAS[name]))
-
-    writers = job(*streams)
-    partitions = max(cores, sum(sizes.values()) // _INPUT_BYTES_PER_PARTITION)
-    with _shuffle_partitions(spark, partitions):
-        for delivery in range(batches if staged else 1):
+    staged = [_stage(spark, data_dir, name, deliveries) for name in tables]
+    writers = job(*(read_inbox(spark, (folder / "inbox").path, SCHEMAS[name]) for name, folder in zip(tables, staged)))
+    partitions = sum(folder.size() for folder in staged) // _INPUT_BYTES_PER_PARTITION
+    with _shuffle_partitions(spark, max(partitions, spark.sparkContext.defaultParallelism)):
+        for delivery in range(deliveries):
             for folder in staged:
                 waiting = folder / "waiting" / f"delivery={delivery}"
                 if waiting.is_folder():

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from namewatch.plans.lineage import temporary_results
+from namewatch.session import STATE_SETTINGS
 from namewatch.storage.store import Store
 
 
@@ -27,11 +28,19 @@ def store_sink(stream: DataFrame, path: str, update: Callable[[Store, DataFrame]
         store.notes["batch_id"] = batch_id
         store.commit()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = _writer(stream).outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", f"{path}/_checkpoints/store")
 
 
 def file_sink(stream: DataFrame, path: str, name: str) -> DataStreamWriter:
     """Append the stream to the Parquet folder `name` below `path`."""
     options = {"path": f"{path}/{name}", "checkpointLocation": f"{path}/_checkpoints/{name}"}
-    return stream.writeStream.outputMode("append").format("parquet").options(**options)
+    return _writer(stream).outputMode("append").format("parquet").options(**options)
+
+
+def _writer(stream: DataFrame) -> DataStreamWriter:
+    """The stream's writer, in a session that keeps state in RocksDB unless its user has chosen otherwise."""
+    settings = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    return stream.writeStream

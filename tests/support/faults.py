@@ -1,7 +1,8 @@
 """Stopping a job at the worst moments, and taking its executors' data away."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from threading import Event, Thread
 
 import pytest
@@ -29,6 +30,21 @@ def stop_at_commit(*, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def unreadable_rows(folders: Iterable[str]) -> Iterator[None]:
+    """Corrupt the rows of these Parquet folders on purpose. Only a scan that skips them by their footers succeeds."""
+    originals = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("part-*")}
+    for file, content in originals.items():
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4].ljust(footer, b"\xff") + content[footer:])
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    try:
+        yield
+    finally:
+        for file, content in originals.items():
+            file.write_bytes(content)
+
+
 @contextmanager
 def losing_shuffle_output(spark: SparkSession, first_after: float = 0.5) -> Iterator[None]:
     """Make Spark forget all shuffle output again and again, as it does when executors die.

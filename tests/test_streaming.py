@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from namewatch.queries import streams, streams_sql
 from namewatch.sources.tables import SCHEMAS, table_path
+from namewatch.storage.store import Store
 from namewatch.streaming import fetches, live_gazetteer, posts
 from namewatch.streaming.replay import drain, read_inbox
 from tests.support.awkward import awkward_tables
 from tests.support.builders import at, child, dictionary_of, fetch, frame, listing, post, rows, write_file
 from tests.support.comparison import assert_matches_sql
-from tests.support.faults import stop_at_commit
+from tests.support.faults import stop_at_commit, unreadable_rows
 
 
 class Inbox:
@@ -138,11 +139,56 @@ def test_a_late_edit_corrects_the_counts_of_earlier_posts(spark, post_inbox, tmp
     assert rows(live_gazetteer.read_entry_counts(spark, path)) == [(1, 1, at(1)), (3, 2, at(3))]
 
 
-def test_a_table_of_many_files_is_back_filled_from_where_it_lies(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("namewatch.streaming.replay._stage", lambda *_: pytest.fail("the table was copied"))
+def test_a_post_with_two_times_of_writing_counts_once_in_a_discussion(spark, post_inbox, path, trees):
+    job = posts.keep_discussions(post_inbox.stream, trees, path)
+    post_inbox.deliver(job, post("a", "alder"), post("a", "alder", created_at=at(10)))
+    assert rows(posts.read_discussions(spark, path), "n_posts") == [(1,), (1,)]
+    post_inbox.deliver(job, post("b", "alder", created_at=at(5)))
+    assert rows(posts.read_discussions(spark, path), "first_at", "last_at", "n_posts") == [(at(0), at(10), 2)]
+
+
+def test_a_batch_without_edits_rebuilds_no_versions_and_reads_no_earlier_posts(spark, post_inbox, tmp_path, path):
+    edit_inbox, gazetteer = Inbox(spark, tmp_path, "gazetteer_edits"), frame(spark, "gazetteer", [(1, "Place", "Ash")])
+    job = live_gazetteer.keep_entry_counts(post_inbox.stream, edit_inbox.stream, gazetteer, path)
+    post_inbox.deliver(job, post("a", "ash"))
+    versions = Store(spark, path).folders("versions")
+    with unreadable_rows(Store(spark, path).folders("posts")):
+        post_inbox.deliver(job, post("b", "ash", fetched_at=at(9)))
+        assert Store(spark, path).folders("versions") == versions
+        edit_inbox.deliver(job, (7, 1, at(5), "delete"))
+    assert rows(live_gazetteer.read_entry_counts(spark, path)) == [(1, 1, at(1))]
+
+
+def test_a_batch_of_new_fetches_reads_no_old_attempts_or_alerts(spark, fetch_inbox, path):
+    job = fetches.keep_alerts(fetch_inbox.stream, path)
+    fetch_inbox.deliver(job, *(fetch(n, None) for n in range(1, 20)))
+    with unreadable_rows([*Store(spark, path).folders("attempts"), *Store(spark, path).folders("alerts")]):
+        fetch_inbox.deliver(job, fetch(900, ""))
+    assert rows(fetches.read_alerts(spark, path), "fetch_id", "alert") == [(3, "down"), (900, "recovered")]
+
+
+@pytest.mark.parametrize(
+    ("keep", "read", "table", "n_posts"),
+    [
+        (posts.keep_discussions, posts.read_discussions, "discussions", [(1,), (1,)]),
+        (posts.keep_current_counts, posts.read_current_counts, "counts", [(2,)]),
+    ],
+)
+def test_a_batch_of_new_posts_reads_no_old_rows(spark, post_inbox, path, trees, keep, read, table, n_posts):
+    job = keep(post_inbox.stream, trees, path)
+    post_inbox.deliver(job, post("a", "alder"))
+    with unreadable_rows(Store(spark, path).folders(table)):
+        post_inbox.deliver(job, post("b", "alder", created_at=at(99), fetched_at=at(99)))
+    assert rows(read(spark, path), "n_posts") == n_posts
+
+
+@pytest.mark.parametrize("in_place", [False, True], ids=["in deliveries", "from where it lies"])
+def test_a_table_of_many_files_is_streamed(spark, tmp_path, path, monkeypatch, in_place):
+    if in_place:
+        monkeypatch.setattr("namewatch.streaming.replay._stage", lambda *_: pytest.fail("the table was copied"))
     tables, parts = awkward_tables(seed=2), 3 * spark.sparkContext.defaultParallelism
     for name in SCHEMAS:
         for part in range(parts):
             write_file(f"{table_path(tmp_path, name)}/{part}.parquet", name, tables[name][part::parts])
-    alerts = streams.stream_feed_alerts(spark, str(tmp_path))
+    alerts = streams.stream_feed_alerts(spark, str(tmp_path), path if in_place else None)
     assert_matches_sql(alerts, streams_sql.STREAM_FEED_ALERTS, str(tmp_path))
