@@ -4,6 +4,7 @@ Blondel et al., "Fast unfolding of communities in large networks", 2008.
 """
 
 import logging
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import total
 from namewatch.graph.names import NameGraph
-from namewatch.operators.cooccurrence import MIN_SHARED_POSTS, Baskets, count_pairs
+from namewatch.operators.cooccurrence import Baskets
 from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import first_rows
 
 log = logging.getLogger(__name__)
 
-# However few posts there are, a name needs more than this many to pass for an everyday word.
-_EVERYDAY_MIN_POSTS = 50
+# Weights are whole numbers up to this, so that their sums do not depend on the order of the rows.
+_WEIGHT_STEPS = 100_000
 # The search goes on while a level, or a turn of all its nodes, adds at least this to the modularity.
 _MIN_GAIN = 0.002
 # A turn has one sweep with moves to lower-numbered communities, and one with moves to higher ones.
@@ -32,45 +33,45 @@ class _Level(NamedTuple):
     gain: float
 
 
-def subject_communities(baskets: Baskets, everyday_share: float = 0.1) -> DataFrame:
+def subject_communities(baskets: Baskets) -> DataFrame:
     """(name, n_posts, community, community_size) for every mentioned name.
 
-    A name in more than `everyday_share` of all posts is taken for an everyday word. It belongs to no subject
-    and links nothing. A name too rare to have links joins the community that leads in most of its posts.
-    Whatever is left is a community of its own.
+    A link weighs the cosine of the two names' sets of posts. So a name that is everywhere keeps all its links but
+    pulls little on each, while a popular name of one subject joins that subject. A name too rare to have links
+    joins the community that leads in most of its posts. Whatever is left is a community of its own.
     """
     names = baskets.support()
-    most = max(everyday_share * baskets.count_posts(), _EVERYDAY_MIN_POSTS)
-    graph = NameGraph(count_pairs(baskets.members(MIN_SHARED_POSTS, most)))
-    linked = names.derive(materialize(find_communities(graph)))
-
-    mentions = materialize(baskets.members(max_posts=most))
-    subjects = _leading_community(linked.join(mentions, stored=True), "post_id")
-    adopted = _leading_community(linked.exclude(mentions).join(subjects, "post_id"), "name")
-    placed = names.table.join(linked.table.unionByName(adopted), "name", "left")
+    cosine = F.col("n_both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
+    graph = NameGraph(baskets.with_supports(baskets.pairs()), F.ceil(cosine * _WEIGHT_STEPS))
+    linked = names.derive(materialize(find_communities(graph).join(names.table, "name")))
+
+    mentions = materialize(baskets.members())
+    subjects = _leading_community(linked.join(mentions, stored=True), "post_id", _WEIGHT_STEPS / F.sqrt("n_posts"))
+    adopted = _leading_community(linked.exclude(mentions).join(subjects, "post_id"), "name", F.col("weight"))
+    placed = names.table.join(linked.table.drop("n_posts").unionByName(adopted.drop("weight")), "name", "left")
     members = materialize(placed.withColumn("community", F.coalesce("community", "name")))
     sizes = names.derive(members.groupBy("community").agg(F.count("*").alias("community_size")), "community")
     return sizes.join(members, stored=True).select(*members.columns, "community_size")
 
 
-def _leading_community(rows: DataFrame, key: str) -> DataFrame:
-    counts = rows.groupBy(key, "community").count()
-    return first_rows(counts, [key], [F.desc("count"), "community"], 1).select(key, "community")
+def _leading_community(rows: DataFrame, key: str, weight: Column) -> DataFrame:
+    totals = rows.groupBy(key, "community").agg(F.sum(F.ceil(weight)).alias("weight"))
+    return first_rows(totals, [key], [F.desc("weight"), "community"], 1).drop("rank")
 
 
-def find_communities(graph: NameGraph, max_levels: int = 3, max_sweeps: int = 10) -> DataFrame:
-    """(name, community) for every name of the graph.
+def find_communities(graph: NameGraph) -> DataFrame:
+    """(name, community) for every name of the graph, from as many levels as raise the modularity.
 
     A community is called after its most heavily linked name. Logs the modularity after each level.
     """
     links, members = graph.links, graph.nodes.table.withColumn("community", F.col("node"))
     nodes = graph.nodes.table.select("node", "strength")
     volume = nodes.agg(total("strength")).first()[0]
-    for number in range(1, max_levels + 1 if volume else 0):
-        level = _move_nodes(graph, nodes, links, volume, max_sweeps)
+    for number in count(1) if volume else ():
+        level = _move_nodes(graph, nodes, links, volume)
         log.info("Modularity after level %d: %.3f", number, level.modularity)
         members = materialize(graph.relabel(members, "community", level.groups.select("node", "community")))
-        if level.gain < _MIN_GAIN or number == max_levels:
+        if level.gain < _MIN_GAIN:
             break
         nodes, links = _contract(graph, links, level.groups)
 
@@ -90,7 +91,7 @@ def _contract(graph: NameGraph, links: DataFrame, groups: DataFrame) -> tuple[Da
     return nodes, materialize(graph.nodes.derive(nodes).join(merged))
 
 
-def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: int, max_sweeps: int) -> _Level:
+def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: int) -> _Level:
     """From every node alone, let nodes move, and return the best grouping that came up.
 
     All moves of a sweep go in one direction, since neighbours would otherwise keep trading places.
@@ -98,7 +99,7 @@ def _move_nodes(graph: NameGraph, nodes: DataFrame, links: DataFrame, volume: in
     community, preferred = F.col("community"), F.col("preferred")
     groups = nodes.withColumn("community", F.col("node"))
     scores, best = [], groups
-    for sweep in range(max_sweeps + 1):
+    for sweep in count():
         options = materialize(_best_moves(graph, links, groups, volume))
         score, unsettled = options.agg(F.sum("modularity"), F.count_if(preferred != community)).first()
         if not scores or score > max(scores):

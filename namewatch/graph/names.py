@@ -1,6 +1,6 @@
 """The weighted graph of names that are mentioned together, in the form that iterations read best."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.plans.joins import Lookup
@@ -9,15 +9,16 @@ from namewatch.plans.ordering import number_rows
 
 
 class NameGraph:
-    """Undirected (name_a, name_b, n_both) pairs, stored with numbers in place of the names.
+    """Undirected (name_a, name_b) pairs with a `weight`, stored with numbers in place of the names.
 
     nodes: a lookup of (node, name, degree, strength), numbered in the order of the names; the strength is
     the node's total weight. links: (node, neighbour, weight, strength), once in each direction.
     """
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, weight: Column | str = "n_both"):
         ends = F.explode(F.create_map("name_a", "name_b", "name_b", "name_a")).alias("name", "other")
-        named = materialize(pairs).select(ends, F.col("n_both").alias("weight"))
+        weighted = materialize(pairs.select("name_a", "name_b", weight).toDF("name_a", "name_b", "weight"))
+        named = weighted.select(ends, "weight")
         totals = named.groupBy("name").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         names = Lookup(totals, "name")
         nodes = materialize(number_rows(totals, [], ["name"], "node", at_most=names.size.rows))

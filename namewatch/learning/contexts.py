@@ -1,6 +1,6 @@
 """Learning from the words next to names: vectors for known names, and new names in known contexts."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from namewatch.learning.features import word_beside
 from namewatch.learning.vectors import nearest, unit_vectors
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.matching import mentions_in_context
-from namewatch.operators.posts import kept_posts, latest_captures, post_text
+from namewatch.operators.posts import CAPTURE, distinct_captures, kept_posts, post_text
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.storage.store import Store
@@ -24,6 +24,8 @@ _CONTEXT_MIN_SHARE = 0.25
 # A word is accepted once it has filled this many contexts of a type, and they are this share of its contexts.
 _WORD_MIN_CONTEXTS = 2
 _WORD_MIN_SHARE = 0.2
+# An iteration accepts the words with at least this share of the contexts that the best one has.
+_LEADING_SHARE = 0.5
 # A new name starts with a letter and is no possessive.
 _NAME_LIKE = r"\A\p{L}\S*+(?<!'s)"
 
@@ -67,13 +69,16 @@ def similar_names(posts: DataFrame, dictionary: Dictionary, path: str, k: int =
     return nearest(vectors, k).toDF("name", "rank", "neighbour", "similarity")
 
 
-def grow_dictionary(posts: DataFrame, dictionary: Dictionary, iterations: int = 3) -> DataFrame:
-    """Find new names: words that fill the contexts typical of known names. Each iteration learns from the last.
+def grow_dictionary(posts: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Find new names: words that fill the contexts typical of known names, in all distinct kept captures.
+
+    Each iteration accepts only the best-supported words, and learns from them before it judges the weaker ones.
+    It goes on until nothing is accepted. The posts are read only once.
 
     Columns: name, entity_type, iteration (from 1), n_contexts (the typical contexts it filled), occurrences
-    and confidence (the share of its contexts that are typical). The posts are read only once.
+    and confidence (the share of its contexts that are typical).
     """
-    fills = _count_fills(kept_posts(latest_captures(posts)))
+    fills = _count_fills(kept_posts(distinct_captures(posts.select(*CAPTURE, "title", "selftext"))))
     context_totals = materialize(
         fills.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= _CONTEXT_MIN_NAMES)
     )
@@ -81,22 +86,23 @@ def grow_dictionary(posts: DataFrame, dictionary: Dictionary, iterations: int =
     unlisted = fills.groupBy("name").agg(F.sum("n").alias("total")).join(listed, "name", "left_anti")
     word_totals = materialize(unlisted.where(F.col("name").rlike(_NAME_LIKE)))
 
-    known, accepted = dictionary.table.select("name", "entity_type").distinct(), []
-    for iteration in range(1, iterations + 1):
+    seeds, accepted = dictionary.table.select("name", "entity_type").distinct(), None
+    for iteration in count(1):
+        known = seeds if accepted is None else seeds.union(accepted.select(*seeds.columns))
         typical = _leading_type(fills, Lookup(known, "name"), context_totals, "context")
         typical = typical.where((F.col("partners") >= _CONTEXT_MIN_NAMES) & (F.col("share") >= _CONTEXT_MIN_SHARE))
         cues = Lookup(materialize(typical.select("context", "entity_type")), "context")
-        words = _leading_type(fills, cues, word_totals, "name")
-        new = materialize(
-            words.where((F.col("partners") >= _WORD_MIN_CONTEXTS) & (F.col("share") >= _WORD_MIN_SHARE))
+        words = materialize(
+            _leading_type(fills, cues, word_totals, "name")
+            .where((F.col("partners") >= _WORD_MIN_CONTEXTS) & (F.col("share") >= _WORD_MIN_SHARE))
             .join(known, "name", "left_anti")
-            .withColumn("iteration", F.lit(iteration))
         )
-        accepted.append(new)
-        if new.isEmpty():
+        best = words.agg(F.max("partners")).first()[0] or 0
+        new = words.where(F.col("partners") >= _LEADING_SHARE * best).withColumn("iteration", F.lit(iteration))
+        accepted = new if accepted is None else materialize(accepted.union(new))
+        if not best:
             break
-        known = known.unionByName(new.select(*known.columns))
-    return reduce(DataFrame.unionByName, accepted).select(
+    return accepted.select(
         "name",
         "entity_type",
         "iteration",

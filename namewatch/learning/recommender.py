@@ -1,87 +1,90 @@
 """Suggesting further feeds for a subscription list, from what other lists hold beside its feeds."""
 
 import logging
+from math import ceil
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namewatch.functions.numbers import total
 from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
-from namewatch.plans.ordering import first_rows
+from namewatch.plans.ordering import first_rows, number_rows
 
 log = logging.getLogger(__name__)
 
-# Feeds listed within this many places of each other are companions, as words are in a skip-gram model.
-# The evidence from a list thus grows with its length and not with its square.
-_COMPANION_DISTANCE = 8
-# A smaller share of a feed's vote than this is taken for chance, and goes to popularity instead.
-_MIN_VOTE = 0.005
-# Plain popularity weighs as much as this many lists, so it decides for the feeds that are seldom listed.
-_POPULARITY_WEIGHT = 10.0
+# Each list and each feed is described by this many non-negative factors, which act as subjects.
+_FACTORS = 16
+_ALS_SETTINGS = {"implicitPrefs": True, "nonnegative": True, "regParam": 0.1, "maxIter": 6, "seed": 1}
+_LISTINGS_PER_BLOCK = 500_000
+# A list's candidates are the most popular feeds, and the leading ones of this many of its strongest subjects.
+_SUBJECTS_SEARCHED = 4
+_POPULARITY = -1
 # The last feed of a list is hidden for testing if the list has at least this many.
 _MIN_LIST_TO_HIDE = 3
 # Sums of floats differ in their last digits from run to run; only this many may decide anything.
-_DECIMALS = 12
+_DECIMALS = 6
 
 
 def recommend(lists: DataFrame, k: int = 10) -> DataFrame:
-    """From stored, distinct (file_path, url, pos) to the `k` best (file_path, rank, url) that each list lacks.
+    """From stored, distinct (file_path, url) to the `k` best (file_path, rank, url) that each list lacks.
 
-    Each listed feed hands out one vote: to its companions, and the rest to all feeds by their popularity.
-    A feed that is nobody's companion can thus only win by popularity, so the search is exact.
+    Whole lists are factorised by implicit ALS, in work that is linear in their lengths and blind to their order.
+    A feed scores its predicted preference plus its popularity, which decides where a list tells little.
     """
-    companions = materialize(_companions(lists))
-    listings = lists.groupBy("url").agg((F.count("*") / max(lists.count(), 1)).alias("popularity"))
-    evidence = companions.groupBy("url").agg(F.sum("together").alias("evidence"))
-    feeds = Lookup(materialize(listings.join(evidence, "url", "left")), "url")
-
-    vote = F.round(F.col("together") / (F.col("evidence") + _POPULARITY_WEIGHT), _DECIMALS)
-    rules = feeds.join(companions, stored=True).select("url", "companion", vote.alias("vote"))
-    model = Lookup(materialize(rules.where(F.col("vote") >= _MIN_VOTE)), "url")
-    votes = model.join(lists, stored=True)
-    decided = feeds.derive(model.table.groupBy("url").agg(F.sum("vote").alias("vote")))
-    undecided = (
-        decided.join(lists, "left", stored=True)
-        .groupBy("file_path")
-        .agg((F.count("*") - total("vote")).alias("undecided"))
-    )
-    candidates = (
-        votes.select("file_path", F.col("companion").alias("url"), "vote")
-        .unionByName(_popular_candidates(lists, k).drop("place"), allowMissingColumns=True)
-        .groupBy("file_path", "url")
-        .agg(total("vote").alias("votes"))
-        .join(lists, ["file_path", "url"], "left_anti")
-    )
-    score = F.round(F.col("votes") + F.col("undecided") * F.col("popularity"), _DECIMALS)
-    scored = feeds.join(candidates).join(undecided, "file_path")
+    if lists.isEmpty():
+        return most_popular(lists, k)
+    readers, feeds = _factorise(lists)
+    strongest = F.sort_array(F.arrays_zip("interests", F.lit(list(range(_FACTORS))).alias("number")), asc=False)
+    subjects = F.array_append(F.slice(strongest["number"], 1, _SUBJECTS_SEARCHED), _POPULARITY)
+    appeals = feeds.select("url", F.posexplode(F.array_prepend("appeals", F.col("popularity"))).alias("at", "appeal"))
+    charts = appeals.select("url", (F.col("at") + _POPULARITY).alias("subject"), "appeal")
+    candidates = _lacking(lists, readers.select("file_path", F.explode(subjects).alias("subject")), charts, k)
+
+    products = F.zip_with("interests", "appeals", lambda interest, appeal: interest * appeal)
+    score = F.round(F.aggregate(products, "popularity", lambda so_far, product: so_far + product), _DECIMALS)
+    scored = Lookup(feeds, "url").join(candidates.select("file_path", "url").distinct()).join(readers, "file_path")
     return first_rows(scored, ["file_path"], [score.desc(), "url"], k).select("file_path", "rank", "url")
 
 
 def most_popular(lists: DataFrame, k: int = 10) -> DataFrame:
     """The yardstick for `recommend`: for each list, the `k` most listed feeds that it lacks."""
-    lacking = _popular_candidates(lists, k).join(lists, ["file_path", "url"], "left_anti")
+    subject = F.lit(_POPULARITY).alias("subject")
+    chart = lists.groupBy("url").agg(subject, F.count("*").alias("appeal"))
+    lacking = _lacking(lists, lists.select("file_path", subject).distinct(), chart, k)
     return first_rows(lacking, ["file_path"], ["place"], k).select("file_path", "rank", "url")
 
 
-def _companions(lists: DataFrame) -> DataFrame:
-    """(url, companion, together), where each listing of a url shares a weight of 1 among its companions."""
-    nearby = Window.partitionBy("file_path").orderBy("pos").rowsBetween(-_COMPANION_DISTANCE, _COMPANION_DISTANCE)
+def _factorise(lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(file_path, interests) and (url, popularity, appeals), whose two arrays multiply to a preference."""
+    readers, feeds = (
+        materialize(number_rows(lists.groupBy(key).count(), [], [key], "id")) for key in ("file_path", "url")
+    )
+    listings = Lookup(feeds.select("url", F.col("id").alias("item")), "url").join(lists, stored=True)
+    ratings = listings.join(readers, "file_path").select(F.col("id").alias("user"), "item", F.lit(1.0).alias("rating"))
+    blocks = ceil(lists.count() / _LISTINGS_PER_BLOCK)
+    model = ALS(rank=_FACTORS, **_ALS_SETTINGS).setNumBlocks(blocks).fit(materialize(ratings))
+
+    factors = F.col("features").cast("array<double>")
+    popularity = (F.col("count") / readers.count()).alias("popularity")
     return (
-        lists.withColumn("others", F.array_remove(F.collect_list("url").over(nearby), F.col("url")))
-        .select("url", "others", F.explode("others").alias("companion"))
-        .groupBy("url", "companion")
-        .agg(F.sum(1 / F.array_size("others")).alias("together"))
+        materialize(readers.join(model.userFactors, "id").select("file_path", factors.alias("interests"))),
+        materialize(feeds.join(model.itemFactors, "id").select("url", popularity, factors.alias("appeals"))),
     )
 
 
-def _popular_candidates(lists: DataFrame, k: int) -> DataFrame:
-    """(file_path, url, place): for each list, so many of the most listed feeds that it must lack `k` of them."""
-    needs = lists.groupBy("file_path").agg((F.count("*") + k).cast("int").alias("need"))
-    most_needed = needs.agg(F.max("need")).first()[0] or k
-    chart = first_rows(lists.groupBy("url").count(), [], [F.desc("count"), "url"], most_needed)
-    places = needs.select("file_path", F.explode(F.sequence(F.lit(1), "need")).alias("place"))
-    return Lookup(chart.select(F.col("rank").alias("place"), "url"), "place").join(places)
+def _lacking(lists: DataFrame, wishes: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """(file_path, url, place): for each (file_path, subject) of `wishes`, at least its `k` best unlisted feeds.
+
+    `charts` has (subject, url, appeal). A list of n feeds need look no further down a chart than n + k places.
+    """
+    needs = lists.groupBy("file_path").agg((F.count("*") + k).alias("need"))
+    ranked = number_rows(charts, ["subject"], [F.round("appeal", _DECIMALS).desc(), "url"], "place")
+    spot = F.struct("subject", "place").alias("spot")
+    leading = ranked.where(F.col("place") <= needs.agg(F.max("need")).scalar()).select(spot, "url")
+    places = wishes.join(needs, "file_path").withColumn("place", F.explode(F.sequence(F.lit(1), "need")))
+    offered = Lookup(materialize(leading), "spot").join(places.select("file_path", "place", spot))
+    return offered.join(lists, ["file_path", "url"], "left_anti")
 
 
 def recommend_and_test(subscriptions: DataFrame, k: int = 10) -> DataFrame:
@@ -94,7 +97,7 @@ def recommend_and_test(subscriptions: DataFrame, k: int = 10) -> DataFrame:
     lists = materialize(
         subscriptions.groupBy("file_path", "url").agg(F.min("pos").alias("pos")).withColumn("is_hit", is_hidden)
     )
-    visible, hidden = lists.where(~F.col("is_hit")).drop("is_hit"), lists.where("is_hit").drop("pos")
+    visible, hidden = lists.where(~F.col("is_hit")).drop("is_hit", "pos"), lists.where("is_hit").drop("pos")
 
     key = ["file_path", "url"]
     suggested = materialize(recommend(visible, k))

@@ -5,6 +5,7 @@ only each vector's few best partners in a tile ever leave the task.
 """
 
 from collections.abc import Callable
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -12,7 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from namewatch.functions.numbers import total
 from namewatch.plans.concurrency import spread_by
+from namewatch.plans.joins import Lookup
+from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import first_rows, number_rows
 
 # The vectors on one side of a tile.
@@ -22,6 +26,9 @@ TILE_ROWS = 512
 _SLAB_DIMENSIONS = 4096
 # The dimensions that make up a vector's place in one sort order of the approximate search.
 _SIGNATURE_LENGTH = 4
+# The search follows this many times the neighbours that are asked for, until a pass gains less than this share.
+_SEARCH_WIDTH = 3
+_MIN_GAIN = 0.002
 _PARTNERS = "id string, neighbour string, cosine double"
 
 
@@ -59,22 +66,34 @@ def nearest(vectors: DataFrame, k: int) -> DataFrame:
     return _best(tiles.applyInPandas(lambda tile: best_partners(tile[tile.asks], tile[~tile.asks]), _PARTNERS), k)
 
 
-def approximately_nearest(vectors: DataFrame, k: int, orders: int = 8) -> DataFrame:
-    """Like `nearest`, with exact and positive cosines, but in linear work and possibly missing better neighbours.
+def approximately_nearest(vectors: DataFrame, k: int, orders: int = 4) -> DataFrame:
+    """Like `nearest`, with exact and positive cosines, but in linear passes and possibly missing better neighbours.
 
-    The vectors are sorted in several `orders`, each by a weighted min-hash signature under which similar
-    vectors tend to stand close, and every order is cut into tiles of equal size. No signature is too
-    common: vectors that share one just fill several tiles.
+    The vectors are first sorted in several `orders`, each by a weighted min-hash signature under which similar
+    vectors tend to stand close, and every order is cut into tiles of equal size. Then the neighbours of each
+    vector are compared with each other, pass after pass, until the sum of the best cosines stops rising (Dong,
+    Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity Measures", 2011).
     """
     signed = vectors.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
     signatures = signed.select("id", "order", _signature(F.col("order")).alias("signature"))
-    shuffled_id = F.xxhash64("id", "order")
-    places = number_rows(signatures, ["order"], ["signature", shuffled_id, "id"], "place")
-    tiled = places.select("id", "order", F.ceil(F.col("place") / TILE_ROWS).alias("tile")).join(vectors, "id")
-    best_partners = _tile_search(k)
-    partners = _tiles(tiled, "order", "tile").applyInPandas(lambda tile: best_partners(tile, tile), _PARTNERS)
-    distinct = partners.where(F.col("cosine") > 0).groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
-    return _best(distinct, k)
+    places = number_rows(signatures, ["order"], ["signature", F.xxhash64("id", "order"), "id"], "place")
+    seats = places.select("id", (F.ceil(F.col("place") / TILE_ROWS) * orders + F.col("order")).alias("tile"))
+
+    width, lookup = _SEARCH_WIDTH * k, Lookup(vectors, "id")
+    tiles, best_partners = max(lookup.size.rows * 2 * width // TILE_ROWS, 1), _tile_search(width)
+    graph, reached = None, 0.0
+    for turn in count():
+        found = _tiles(lookup.join(seats), "tile").applyInPandas(lambda tile: best_partners(tile, tile), _PARTNERS)
+        partners = found if graph is None else found.unionByName(graph.drop("rank"))
+        distinct = partners.where(F.col("cosine") > 0).groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
+        graph = materialize(_best(distinct, width))
+        nearest_found = graph.where(F.col("rank") <= k)
+        before, reached = reached, nearest_found.agg(total("cosine")).first()[0]
+        if reached <= before * (1 + _MIN_GAIN):
+            return nearest_found
+        admirers = _best(graph.select(F.col("neighbour").alias("id"), F.col("id").alias("neighbour"), "cosine"), width)
+        meeting = F.pmod(F.xxhash64("id", F.lit(turn)), tiles).alias("tile")
+        seats = graph.union(admirers).select(meeting, F.col("neighbour").alias("id")).distinct()
 
 
 def _tiles(vectors: DataFrame, *tile: str) -> GroupedData:

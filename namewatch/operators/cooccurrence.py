@@ -1,6 +1,6 @@
 """Names that are mentioned in the same posts: exact counts of pairs and triples."""
 
-from math import ceil, inf
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,9 @@ class Baskets:
         """The number of posts per mentioned name, under the given column names."""
         return self._dictionary.derive(self._supports.toDF(name, count), name)
 
-    def members(self, min_posts: int = 1, max_posts: float = inf) -> DataFrame:
-        """(name, post_id) for the names that at least `min_posts` and at most `max_posts` posts mention."""
-        chosen = self.support().table.where(F.col("n_posts").between(min_posts, max_posts))
+    def members(self, min_posts: int = 1) -> DataFrame:
+        """(name, post_id) for the names that at least `min_posts` posts mention."""
+        chosen = self.support().table.where(F.col("n_posts") >= min_posts)
         return self._dictionary.derive(chosen.select("name")).join(self._members, "left_semi", stored=True)
 
     def pairs(self, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:

@@ -68,16 +68,17 @@ def test_communities_are_found_around_a_word_that_is_linked_to_all(spark):
     assert list(communities.values()) == subjects
 
 
-def test_rare_names_follow_their_posts_and_everyday_words_stay_alone(spark):
-    texts = ["it ash beech"] * 30 + ["it cod dace"] * 30 + ["it ash elm", "it lone", "it lone"]
+def test_popular_and_rare_names_join_their_subject_despite_a_word_that_is_everywhere(spark):
+    texts = ["it ash beech oak"] * 60 + ["it cod dace"] * 70 + ["it gull hawk"] * 70 + ["it ash elm", "lone"]
     posts = frame(spark, "posts", [post(str(number), text) for number, text in enumerate(texts)])
-    dictionary = dictionary_of(spark, "IT", "Ash", "Beech", "Cod", "Dace", "Elm", "Lone")
-    assert rows(subject_communities(Baskets(posts, dictionary)), "community", "name", "community_size") == [
-        ("beech", "ash", 3),
-        ("beech", "beech", 3),
-        ("beech", "elm", 3),
-        ("dace", "cod", 2),
-        ("dace", "dace", 2),
-        ("it", "it", 1),
-        ("lone", "lone", 1),
+    found = subject_communities(Baskets(posts, dictionary_of(spark, *set(" ".join(texts).split()))))
+    communities = {}
+    for name, community in rows(found, "name", "community"):
+        communities.setdefault(community, set()).add(name)
+    assert [names - {"it"} for names in communities.values()] == [
+        {"ash", "beech", "oak", "elm"},
+        {"cod", "dace"},
+        {"gull", "hawk"},
+        {"lone"},
     ]
+    assert any("it" in names for names in communities.values())

@@ -1,13 +1,20 @@
 """The learned models: held-out accuracy on the sample tables, brute force, and small made-up cases."""
 
 from collections import Counter, defaultdict
+from random import Random
 from statistics import mean
 
 import numpy as np
 import pandas as pd
 import pytest
-
-from namewatch.learning import contexts, feeds, meanings, tagger, vectors
+from pyspark.sql import functions as F
+
+from namewatch.learning import contexts, feeds, meanings, recommender, tagger, vectors
+from namewatch.operators.counting import count_entities
+from namewatch.operators.dictionary import Dictionary
+from namewatch.operators.matching import tokens_in_context
+from namewatch.operators.posts import CAPTURE, post_fields
+from namewatch.plans.lineage import materialize
 from namewatch.queries import data, models
 from namewatch.queries.data_sql import SUBSCRIPTIONS, matched
 from namewatch.storage.store import Store
@@ -84,6 +91,31 @@ def test_the_tagger_keeps_two_names_apart_that_happen_to_meet(spark):
     assert rows(spans, "mention") == [("Alder",)] * 4 + [("Birch",)] * 4
 
 
+def test_the_tagger_covers_the_dictionary_and_finds_most_held_out_names(spark, sample_dir, caplog):
+    with caplog.at_level("INFO", "namewatch"):
+        spans = rows(models.learned_entity_tagger(spark, sample_dir))
+    covered = {(*text, start + step) for *text, start, length in (span[:5] for span in spans) for step in range(length)}
+    words = tokens_in_context(post_fields(data.posts(spark, sample_dir)), "text", 0, *CAPTURE, "field")
+    matches = data.entities(spark, sample_dir).restrict(words)
+    for occurrences in (matches, matches.where("written = name")):
+        assert mean(place in covered for place in rows(occurrences, *CAPTURE, "field", "token_no")) >= 0.95
+    (report,) = (record for record in caplog.records if record.msg.startswith("Held-out names"))
+    assert report.args[0] >= 70
+
+
+def test_bootstrapping_recovers_names_that_are_held_out_from_its_seeds(spark, large_sample_dir):
+    entities, posts = data.entities(spark, large_sample_dir).table, data.posts(spark, large_sample_dir)
+    is_held_out = F.xxhash64("name") % 5 == 0
+    grown = contexts.grow_dictionary(posts, Dictionary(entities.where(~is_held_out)))
+    wanted = count_entities(posts, Dictionary(entities.where(is_held_out))).where("n >= 5")
+    found, types = dict(rows(grown, "name", "entity_type")), defaultdict(set)
+    for name, entity_type in rows(wanted, "entity_name", "entity_type"):
+        types[name.lower()].add(entity_type)
+    assert mean(name in found for name in types) >= 0.8
+    assert mean(found[name] in types[name] for name in types if name in found) >= 0.9
+    assert grown.select("iteration").distinct().count() >= 3
+
+
 def test_bootstrapping_learns_from_the_names_it_has_found(spark):
     listed, found_first, found_later = ["Ash", "Beech", "Cedar"], ["Damson", "Elm", "Fir"], ["Gum"]
     texts = [f"to {name} by" for name in listed + found_first]
@@ -126,6 +158,19 @@ def test_similar_feeds_come_close_to_brute_force_with_few_comparisons(
     assert sum(row[3] for row in found) >= 0.9 * np.sort(cosines.values)[:, -5:].sum()
 
 
+def test_the_search_among_many_distinct_vectors_stays_close_at_a_hundred_tiles(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "TILE_ROWS", 30)
+    random = np.random.default_rng(1)
+    subjects = random.dirichlet(np.full(600, 0.05), 40)
+    counts = np.array([random.multinomial(25, subjects[random.choice(40, 2)].mean(axis=0)) for _ in range(3000)])
+    cells = [(str(row), int(column), int(counts[row, column])) for row, column in np.argwhere(counts)]
+    table = frame(spark, "owner string, dimension int, n int", cells)
+    stored = materialize(vectors.unit_vectors(table, "owner", F.col("dimension"), F.col("n")))
+    unit = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    best = np.sort(unit @ unit.T - np.eye(len(unit)))[:, -5:].sum()
+    assert sum(row[3] for row in rows(vectors.approximately_nearest(stored, 5))) >= 0.97 * best
+
+
 def test_feeds_lie_nearest_to_the_mean_of_their_own_cluster(spark, large_sample_dir, feed_vectors):
     found = models.cluster_feeds(spark, large_sample_dir).toPandas().set_index("feed_url").sort_index()
     means = feed_vectors.groupby(found.cluster_no).mean()
@@ -160,3 +205,16 @@ def test_recommendations_are_new_to_each_list_and_beat_popularity(spark, large_s
     for file, _, url, is_hit in found:
         assert url in popularity and url not in visible[file] and is_hit == (url == hidden.get(file))
     assert sum(row[3] for row in found) > popular_hits
+
+
+def test_the_order_of_a_list_changes_no_recommendation(spark):
+    lists = [Random(n).sample([f"subject{n % 3}/{number}" for number in range(40)], 25) for n in range(60)]
+
+    def recommended(seed: int) -> list[tuple]:
+        orders = [[*Random(seed).sample(urls[:-1], 24), urls[-1]] for urls in lists]
+        listed = [(str(n), url, pos) for n, urls in enumerate(orders) for pos, url in enumerate(urls)]
+        return rows(recommender.recommend_and_test(frame(spark, "file_path string, url string, pos int", listed)))
+
+    first = recommended(1)
+    assert first == recommended(2)
+    assert all(url.startswith(f"subject{int(file) % 3}/") for file, _, url, _ in first)
