@@ -1,8 +1,11 @@
 """Handing rows to Python tasks in Arrow batches of bounded size."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from concurrent.futures import ThreadPoolExecutor
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,9 @@ from pyspark.sql import functions as F
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Splitting texts into words takes about twenty times their size in memory.
 _BATCH_BYTES = 4 * 2**20
+_STALL_SECONDS = 1.0
+
+Transform = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
@@ -25,20 +31,19 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 def per_batch(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """The column that `compute` makes of each batch of `values`."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return compute(batch)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(compute, _read_ahead_when_stalled(batches))
 
     # The mark keeps the optimizer from copying the call into every filter and projection that uses its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(values)
 
 
-def map_groups(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[Column | str],
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
-    returns: str,
-) -> DataFrame:
+def map_batches(rows: DataFrame, compute: Transform, returns: str) -> DataFrame:
+    """Stream the batches of each partition through `compute`."""
+    return in_small_batches(rows).mapInArrow(lambda batches: compute(_read_ahead_when_stalled(batches)), returns)
+
+
+def map_groups(rows: DataFrame, group: str, order: Sequence[str], compute: Transform, returns: str) -> DataFrame:
     """Stream the sorted rows of each group through `compute`, which need not hold them all at once.
 
     `group` names an integer column without nulls. Such work is slow per byte, so the shuffle keeps all its
@@ -56,8 +61,32 @@ def map_groups(
             yield from compute(map(itemgetter(1), parts))
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = in_small_batches(rows).repartition(partitions, group).sortWithinPartitions(group, *order)
-    return dealt.mapInArrow(apply, returns)
+    dealt = rows.repartition(partitions, group)
+    return map_batches(dealt.sortWithinPartitions(group, *order), apply, returns)
+
+
+def _read_ahead_when_stalled[T](batches: Iterator[T]) -> Iterator[T]:
+    """The same batches. While the caller stays away, one more is read each time that its absence doubles.
+
+    Spark sends input as fast as the socket takes it. If that overflows while the worker is writing a large result,
+    TCP can stall in both directions until the worker reads again, which it otherwise never would.
+    """
+
+    def watch(is_back: Event) -> None:
+        seconds = _STALL_SECONDS * 2 ** len(ahead)
+        while not is_back.wait(seconds):
+            ahead.extend(islice(batches, 1))
+            seconds *= 2
+
+    ahead: deque[T] = deque()
+    with ThreadPoolExecutor(1) as pool:
+        while (batch := ahead.popleft() if ahead else next(batches, None)) is not None:
+            watching = pool.submit(watch, is_back := Event())
+            try:
+                yield batch
+            finally:
+                is_back.set()
+            watching.result()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

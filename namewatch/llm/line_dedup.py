@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from namewatch.llm.batches import in_small_batches, per_batch
+from namewatch.llm.batches import in_small_batches, map_batches, per_batch
 from namewatch.llm.documents import row_key, stored_lookup, whole_text
 from namewatch.llm.patience import patience_alignment
 from namewatch.plans.joins import salted_join
@@ -58,12 +58,13 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
     subjects = documents.join(pairs, "key", "left_semi").withColumn("rarity", F.lit(0))
     partners = salted_join(pairs, documents.withColumnRenamed("key", "source"), "source")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    aligned = (
+    meetings = (
         subjects.unionByName(partners, allowMissingColumns=True)
         .repartition(partitions, "key")
         .sortWithinPartitions("key", "rarity", "source")
-        .mapInArrow(partial(_removals, min_bytes, max_gap), f"key struct<id bigint, content bigint>, removed {_BLOCKS}")
     )
+    removals = partial(_removals, min_bytes, max_gap)
+    aligned = map_batches(meetings, removals, f"key struct<id bigint, content bigint>, removed {_BLOCKS}")
 
     judged = stored_lookup(aligned, "key").annotate(texts)
     removed = F.coalesce("removed", F.array().cast(_BLOCKS))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.llm.batches import in_small_batches, map_groups, offsets_of, split_bytes
+from namewatch.llm.batches import map_batches, map_groups, offsets_of, split_bytes
 from namewatch.llm.bpe import token_stream
 from namewatch.llm.documents import unicode_text
 from namewatch.llm.transducer import END_ID, Vocabulary
@@ -73,8 +73,8 @@ def pack_documents(
             used += 1 + max(sequence for _, _, _, sequence, _ in placements)
 
     pools = max(ceil(docs.count() / POOL_DOCUMENTS), 1)
-    pieces = in_small_batches(docs).select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
-    dealt = pieces.mapInArrow(cut, _CUT).withColumn("deal", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
+    texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
+    dealt = map_batches(texts, cut, _CUT).withColumn("deal", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
     return map_groups(dealt.withColumn("pool", F.pmod("deal", pools)), "pool", ["deal"], place, _PLACED)
 
 

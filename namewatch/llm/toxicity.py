@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import total
-from namewatch.llm.batches import in_small_batches, offsets_of, per_batch
+from namewatch.llm.batches import in_small_batches, map_batches, offsets_of, per_batch
 from namewatch.llm.documents import boxed, unicode_text
 from namewatch.llm.segments import ChanceLaw, Segment, fit_chance_law, maximal_segments
 from namewatch.plans.lineage import materialize, temporary_results
@@ -42,6 +42,7 @@ _NO_FOLD = -1
 _PASSAGE = pa.struct(
     {"first_word": pa.int64(), "n_words": pa.int64(), "log_odds": pa.float64(), "expected": pa.float64()}
 )
+_TRIED = "toxic boolean, weight double, length bigint, best double"
 _SCORED = "score double, passages array<struct<first_word bigint, n_words bigint, log_odds double, expected double>>"
 
 
@@ -141,9 +142,7 @@ def fit_toxicity(
     with temporary_results(docs.sparkSession):
         examples = materialize(_examples(in_small_batches(docs), labels, examples_per_class))
         lexicons = _lexicons(examples, max_terms)
-        tried = examples.mapInArrow(
-            partial(_best_scores, lexicons), "toxic boolean, weight double, length bigint, best double"
-        ).toArrow()
+        tried = map_batches(examples, partial(_best_scores, lexicons), _TRIED).toArrow()
     toxic, weight, length, best = (column.to_numpy() for column in tried.sort_by("best").columns)
     chance = fit_chance_law(best[~toxic], length[~toxic])
     if toxic.all() or not toxic.any():
