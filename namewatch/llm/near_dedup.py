@@ -1,18 +1,13 @@
 """Near-duplicate groups by an inverted join on MinHash coordinates.
 
 1. Documents with the same set of shingles become one node.
-2. Each node is posted under its (coordinate, value) keys. Two nodes with enough collisions must meet in the
-   *prefix* of each, its rarest keys, so only those postings stay. A node whose prefix nobody shares drops out.
-3. The others are put into blocks of bounded size, beside the most typical node on their posting lists. Within a
-   block, collisions are counted, and pairs above the match threshold are confirmed on their full sets.
-4. What is left of the posting lists is merged across blocks. It *skips* every list whose nodes are all joined by
-   now, and the largest group of every other list.
-
-So no pair is ever a row, and a group of near copies costs work in proportion to its size. Only many texts that are
-alike without being linked cost more: each of them visits every block of the others.
+2. Each node is posted under its (coordinate, value) keys, and the lists are joined as `posting_join` describes.
+   Most nodes share too few keys and drop out at once. Only the texts of the others are read again.
+3. A signature cannot tell a link from a narrow miss, so a crowd of texts that are alike but not linked would all
+   have to be compared with each other. The nodes that are left undecided are therefore posted once more, under
+   their shingles, for which the prefix is exact. Near misses then drop out too.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -21,18 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from namewatch.graph.components import connected_components
-from namewatch.llm.batches import in_small_batches, map_groups, offsets_of, per_batch
+from namewatch.llm.batches import in_small_batches, per_batch
 from namewatch.llm.documents import boxed, row_key, row_tiebreak, stored_lookup, whole_text
+from namewatch.llm.posting_join import PostingJoin, prefixes
 from namewatch.llm.shingles import MinHash
-from namewatch.plans.joins import Lookup, salted_join
 from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import first_rows
 
-# A block holds about this many shingles. A shorter text counts as _LEAST_WEIGHT, which bounds its nodes too.
-BLOCK_SHINGLES = 500_000
-_LEAST_WEIGHT = 500
-
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row.
@@ -55,10 +45,10 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> DataFrame:
     """Exactly one row of each group of `find_near_duplicates`, with all its columns: one with the smallest id."""
     members = _grouped(docs, minhash or MinHash()).where(F.col("first_key").isNotNull())
-    verdicts = stored_lookup(members.select("key", (F.col("key") == F.col("first_key")).alias("stays")).distinct(), "key")
-    rows = boxed(docs, key=row_key())
-    firsts = verdicts.derive(verdicts.table.where("stays")).restrict(rows)
-    return verdicts.exclude(rows).select("row.*").union(first_rows(firsts, ["key"], [row_tiebreak()], 1).select("row.*"))
+    stays = (F.col("key") == F.col("first_key")).alias("stays")
+    verdicts, rows = stored_lookup(members.select("key", stays).distinct(), "key"), boxed(docs, key=row_key())
+    firsts = first_rows(verdicts.derive(verdicts.table.where("stays")).restrict(rows), ["key"], [row_tiebreak()], 1)
+    return verdicts.exclude(rows).select("row.*").union(firsts.select("row.*"))
 
 
 def _grouped(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -97,132 +87,20 @@ def _sketch(minhash: MinHash, texts: pa.Array) -> pa.Array:
 
 def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """(node, component) for the nodes that are linked with a smaller one, directly or not."""
-    suspects = materialize(_in_blocks(materialize(_with_prefixes(nodes, minhash))))
-    placed = Lookup(suspects.select("key", "node", "block", "weight"), "key")
-    members = materialize(placed.join(placed.screen(texts.drop("doc_id"))).drop("key").dropDuplicates(["node"]))
-
-    leaders = suspects.where("split").select("block", F.col("leader").alias("node")).distinct()
-    within = connected_components(_links(members, leaders, minhash), placed).toDF("node", "component")
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        return rows.join(within, "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    visits = materialize(_remaining_visits(labelled(suspects)))
-    if visits.isEmpty():
-        return within
-    across = _links(labelled(members), visits, minhash, visitors_only=True)
-    edges = within.select(F.col("component").alias("low"), F.col("node").alias("high")).union(across).distinct()
-    return connected_components(edges, placed).toDF("node", "component")
-
-
-def _with_prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """(node, key, weight, prefix, typicality) for the nodes that share enough keys with others to have a link.
-
-    A prefix is all but the `matches - 1` most frequent keys. Those that nobody shares are left out of it.
-    """
-    postings = nodes.select("node", F.explode("signature").alias("list"))
-    shared = materialize(postings.groupBy("list").count().where(F.col("count") > 1))
-    rarest_first = F.array_sort(F.collect_list(F.struct("count", "list")))
-    spare = F.array_size("lists") - (minhash.matches - 1)
-    weights = nodes.select("node", "key", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
-    return (
-        salted_join(postings, shared, "list", counts=shared)
-        .groupBy("node")
-        .agg(rarest_first.alias("lists"), F.sum("count").alias("typicality"))
-        .where(spare > 0)
-        .select("node", F.slice("lists.list", 1, spare).alias("prefix"), "typicality")
-        .join(weights, "node")
-    )
-
-
-def _in_blocks(suspects: DataFrame) -> DataFrame:
-    """Add each node's `leader`, its `block`, and whether the leader's followers are `split` over several blocks."""
-    postings = suspects.select("node", "typicality", F.explode("prefix").alias("list"))
-    heads = materialize(
-        postings.groupBy("list").agg(F.max(F.struct("typicality", "node")).alias("head"), F.count("*").alias("count"))
-    )
-    leaders = salted_join(postings.drop("typicality"), heads, "list", counts=heads).groupBy("node")
-    led = suspects.join(leaders.agg(F.max("head")["node"].alias("leader")), "node")
-    return _dealt(materialize(led), "leader").withColumn("block", F.xxhash64("leader", "share"))
-
-
-def _dealt(rows: DataFrame, group: str) -> DataFrame:
-    """Deal each group's nodes into numbered shares that weigh about `BLOCK_SHINGLES`."""
-    shares = rows.groupBy(group).agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("shares"))
-    counted = stored_lookup(shares.where(F.col("shares") > 1), group).annotate(rows)
-    share = F.pmod(F.xxhash64("node"), F.coalesce("shares", F.lit(1)))
-    return counted.withColumns({"share": share, "split": F.col("shares").isNotNull()}).drop("shares")
-
-
-def _remaining_visits(suspects: DataFrame) -> DataFrame:
-    """(block, node): each node outside the largest component of a list visits the other blocks on that list."""
-    postings = suspects.select("node", "component", "block", F.explode("prefix").alias("list"))
-    undecided = (
-        postings.groupBy("list", "component")
-        .count()
-        .groupBy("list")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("skipped"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-    )
-    others = F.filter("nodes", lambda node: node.component != F.col("skipped"))
-    runs = materialize(
-        postings.groupBy("list", "block")
-        .agg(F.collect_list(F.struct("node", "component")).alias("nodes"))
-        .join(undecided, "list")
-        .select("list", "block", others["node"].alias("visitors"))
-    )
-    senders = runs.where(F.array_size("visitors") > 0).withColumnRenamed("block", "home")
-    return (
-        salted_join(runs.drop("visitors"), senders, "list")
-        .where(F.col("block") != F.col("home"))
-        .groupBy("block", "home")
-        .agg(F.array_distinct(F.flatten(F.collect_list("visitors"))).alias("visitors"))
-        .select("block", F.explode("visitors").alias("node"))
-    )
-
-
-def _links(members: DataFrame, visits: DataFrame, minhash: MinHash, *, visitors_only: bool = False) -> DataFrame:
-    """Edges (low, high) that connect whatever is linked within a block, or between a block and its visitors."""
-    if not visitors_only:
-        members = members.withColumn("component", F.col("node"))
-    visits = materialize(_dealt(visits.join(members.select("node", "weight"), "node"), "block"))
-    meetings = visits.groupBy("block").agg(F.collect_set("share").alias("shares"))
-    hosts = members.join(meetings, "block", "inner" if visitors_only else "left").withColumn(
-        "share", F.explode(F.coalesce("shares", F.array(F.lit(0).cast("long"))))
-    )
-    guests = visits.select("block", "share", "node").join(members.drop("block"), "node")
-    columns = [F.xxhash64("block", "share").alias("meeting"), "node", "component", "text"]
-    rows = hosts.select(*columns, F.lit(False).alias("visiting")).union(guests.select(*columns, F.lit(True)))
-    connect = partial(_connect, minhash, visitors_only)
-    return map_groups(rows, "meeting", ["visiting", "node"], connect, "low bigint, high bigint").distinct()
-
-
-def _connect(minhash: MinHash, visitors_only: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each node with the earlier members that are not in its component yet."""
-    rows = pa.concat_batches(list(batches))
-    sets = minhash.shingles(rows["text"])
-    sizes = np.array([len(each) for each in sets])
-    # Short values can only add collisions, so they lose no link.
-    signatures = np.stack([minhash.signature(each) >> 16 for each in sets]).astype(np.uint16)
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    codes, held = np.split(codes, sizes.cumsum()[:-1]), np.zeros(len(distinct), bool)
-    before = rows["component"].to_numpy()
-    component, members = before.copy(), rows["visiting"].false_count
-
-    for node in range(members if visitors_only else 1, len(rows)):
-        others = np.flatnonzero(component[: min(node, members)] != component[node])
-        collisions = np.count_nonzero(signatures[others] == signatures[node], axis=1)
-        candidates = others[np.argsort(-collisions)[: np.count_nonzero(collisions >= minhash.matches)]]
-        held[codes[node]] = True
-        # The likeliest candidate goes first, because a link with it mostly makes the others needless.
-        for tried in (candidates[:1], candidates[1:]):
-            if len(tried := tried[component[tried] != component[node]]):
-                found = held[np.concatenate([codes[other] for other in tried])]
-                common = np.add.reduceat(found, offsets_of(sizes[tried])[:-1], dtype=np.int64)
-                joined = component[np.append(tried[minhash.links(common, sizes[tried] + sizes[node])], node)]
-                component[np.isin(component, joined)] = joined.min()
-        held[codes[node]] = False
-
-    moved = component != before
-    if moved.any():
-        yield pa.record_batch({"low": component[moved], "high": before[moved]})
+    posted = nodes.select("node", F.lit(minhash.coordinates).alias("size"), F.explode("signature").alias("list"))
+    coordinates = prefixes(posted, lambda common, _: common >= minhash.matches)
+    suspects = nodes.select("key", "node", "n_shingles").join(coordinates.select("node").distinct(), "node")
+    wanted = stored_lookup(suspects, "key")
+    members = wanted.join(wanted.screen(texts.drop("doc_id"))).drop("key").dropDuplicates(["node"])
+    join = PostingJoin(materialize(members), wanted.size, minhash)
+    join.compare_within_blocks(coordinates)
+
+    def sets_of(batch: pa.Array) -> pa.Array:
+        return pa.array([shingles.view(np.int64) for shingles in minhash.shingles(batch)], pa.list_(pa.int64()))
+
+    sets = per_batch(sets_of, F.col("text"), "array<bigint>").alias("set")
+    rest = materialize(join.undecided(coordinates).select("node", F.col("n_shingles").alias("size"), sets))
+    if not rest.isEmpty():
+        shingles = prefixes(rest.select("node", "size", F.explode("set").alias("list")), minhash.links)
+        join.compare_across_blocks(shingles, join.compare_within_blocks(shingles))
+    return join.components

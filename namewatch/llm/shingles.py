@@ -56,7 +56,7 @@ class MinHash:
         firsts = [(self._shufflers[at : at + step] * seeds).argmin(axis=1) for at in range(0, self.coordinates, step)]
         return (shingles[np.concatenate(firsts)] ^ self._tags).view(np.int64)
 
-    def links(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def links[T](self, common: T, sizes: T) -> T:
         """Whether pairs with this many shingles in common, and this many in their two sets together, are linked."""
         return common * self.threshold.denominator >= (sizes - common) * self.threshold.numerator
 

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from namewatch.llm import near_dedup, queries, queries_sql
+from namewatch.llm import posting_join, queries, queries_sql
+from namewatch.llm.batches import map_groups
 from namewatch.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from namewatch.llm.shingles import MinHash
 from tests.llm.corpus import corpus_sql, documents, prose, with_clashing_columns, words
@@ -34,7 +35,7 @@ def test_the_sample_equals_sql(spark, sample_dir):
 
 
 def test_chains_and_near_misses_across_many_blocks_equal_brute_force(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2500)
+    monkeypatch.setattr(posting_join, "BLOCK_SHINGLES", 5 * posting_join.LEAST_WEIGHT)
     chain = [words("chain", 120)]
     for step in range(25):
         chain.append(edited(chain[-1], 2, step))
@@ -47,17 +48,20 @@ def test_chains_and_near_misses_across_many_blocks_equal_brute_force(spark, as_i
     assert rows(found, "doc_id", "component_id") == list(enumerate(expected))
 
 
-def test_a_large_group_around_one_original_needs_no_visits_between_its_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 20_000)
-    visits, remaining_visits = [], near_dedup._remaining_visits
-    monkeypatch.setattr(
-        near_dedup, "_remaining_visits", lambda suspects: visits.append(remaining_visits(suspects)) or visits[0]
-    )
-    original = words("original", 200)
-    texts = [edited(original, 3, seed) for seed in range(600)] + [original]
+def test_a_crowd_of_near_copies_and_near_misses_ships_each_text_only_a_few_times(spark, monkeypatch):
+    shipped = []
+
+    def counting(seats, *arguments):
+        shipped.append(seats.count())
+        return map_groups(seats, *arguments)
+
+    monkeypatch.setattr(posting_join, "BLOCK_SHINGLES", 20 * posting_join.LEAST_WEIGHT)
+    monkeypatch.setattr(posting_join, "map_groups", counting)
+    original = words("original", 150)
+    texts = [edited(original, 1 + seed % 8, seed) for seed in range(600)] + [original]
     found = find_near_duplicates(documents(spark, enumerate(map(" ".join, texts))))
-    assert set(rows(found, "component_id")) == {(0,)}
-    assert visits[0].isEmpty()
+    assert rows(found, "doc_id", "component_id") == list(enumerate(brute_force_components(texts)))
+    assert sum(shipped) < 2 * len(texts)
 
 
 def test_odd_rows_have_defined_groups(spark):
