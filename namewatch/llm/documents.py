@@ -1,4 +1,4 @@
-"""What the corpus operators assume about a table of documents: a `doc_id`, a `text`, and nothing else.
+"""What the corpus operators assume about a table of documents: an integer `doc_id`, a `text`, and nothing else.
 
 Either may be null, ids may repeat, and further columns may have any name.
 """

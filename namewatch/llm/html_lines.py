@@ -82,6 +82,7 @@ class LineReader(HTMLParser):
         self._open, self._depths = [root], Counter()
         self._parts: list[str] = []
         self._linked = self._tags = 0
+        self._has_main = False
         html = _ENDLESS_REFERENCE.sub("\ufffd", html)
         for at in range(0, len(html), _CHUNK_CHARS):
             self.feed(html[at : at + _CHUNK_CHARS])
@@ -132,6 +133,9 @@ class LineReader(HTMLParser):
             element.unseen = bool(parent.unseen or tag in _UNSEEN or is_hidden or is_inset)
             if is_marked and is_block:
                 self.furniture.append(element)
+        if tag == "main" and not self._has_main:
+            # What is still open wraps the page, whatever it is called.
+            self.furniture, self._has_main = list({*self.furniture} - {*self._open, element}), True
         if tag in _CONTAINERS:
             element.container = element
             if tag in ("article", "main") or role in ("article", "main") or attributes.get("itemprop") == "articleBody":

@@ -85,7 +85,7 @@ def _covered(count: int, elements: list[Element]) -> np.ndarray:
 
 
 def _eligible(page: LineReader, unlinked: np.ndarray) -> np.ndarray:
-    """The lines outside furniture, and only those within the declared content if that has any text.
+    """The lines outside furniture, and only those in the declared content unless that is a mere teaser.
 
     An element with the headline, further lines and most of the text wraps the page, whatever it is called.
     """
@@ -98,7 +98,8 @@ def _eligible(page: LineReader, unlinked: np.ndarray) -> np.ndarray:
 
     free = ~_covered(len(page.lines), [element for element in page.furniture if not wraps_page(element)])
     declared = free & np.array([line.container.content is not None for line in page.lines], bool)
-    return declared if (unlinked * declared).any() else free
+    has_headline = (np.diff(headlines) * unlinked) @ declared > 0
+    return declared if has_headline or 3 * unlinked @ declared > unlinked @ free else free
 
 
 def _region(lines: list[Line], voters: list[int], headline: int | None) -> np.ndarray:

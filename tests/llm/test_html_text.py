@@ -20,6 +20,7 @@ STORY = f"<h1>Headline</h1>{BODY}"
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a></li>" for n in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader {n}</b><p>{prose(('remark', n), 50)}</p></div>" for n in range(5))
 BLURB = prose("blurb", 25)
+FRAGMENTS = [*"<div> </div> <p> </p> <h1> <nav> </nav> <main> <article> <!-- <![ < & text".split(), "<a href>"]
 
 LAYOUTS = {
     "semantic": (
@@ -51,6 +52,8 @@ LAYOUTS = {
         f"<tr><td colspan=3>{BLURB}</table>"
     ),
     "one form around all": f"<form>{LINKS}<div>{STORY}</div></form><form>{BLURB}<button>Send</button></form>",
+    "teasers as articles": f"<div>{STORY}</div><div><article><h2>Next</h2>{BLURB}</article></div>",
+    "wrapper without a headline": f"<div class='sidebar-wrap'><main><h2>Headline</h2>{BODY}</main>{BLURB}</div>",
     "bare body": f"{LINKS}{STORY}<hr>{LINKS}<div><a href='/'>Home</a> 2025</div>",
 }
 
@@ -77,7 +80,7 @@ def test_markup_becomes_plain_text(html, text):
     assert main_text(html) == text
 
 
-@given(st.lists(st.sampled_from("<div> </div> <p> </p> <h1> <nav> </nav> <article> <!-- <![ < & text <a\thref>".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

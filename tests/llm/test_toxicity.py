@@ -1,3 +1,4 @@
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -47,7 +48,8 @@ def brute_force_segments(scores: list[int], start: int, end: int) -> list[tuple[
 
 @given(st.lists(st.integers(-6, 6), max_size=25))
 def test_the_linear_scan_finds_exactly_the_maximal_segments(scores):
-    rises = [Segment(at, at + 1, sum(scores[:at]), sum(scores[: at + 1])) for at in range(len(scores)) if scores[at] > 0]
+    totals = [0, *accumulate(scores)]
+    rises = [Segment(at, at + 1, totals[at], totals[at + 1]) for at, score in enumerate(scores) if score > 0]
     assert [segment[:2] for segment in maximal_segments(rises)] == brute_force_segments(scores, 0, len(scores))
 
 
