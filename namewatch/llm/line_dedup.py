@@ -26,10 +26,15 @@ from namewatch.llm.patience import patience_alignment
 from namewatch.plans.joins import salted_join
 from namewatch.plans.lineage import materialize
 
+# A partner is sent in parts of this many lines and a margin, so a long one is not copied whole to every later one.
+PART_LINES = 128
+_MARGIN_LINES = 32
+
 _BLOCKS = "array<struct<first_line int, n_lines int, source_id bigint>>"
 _BLOCK = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64()})
 _REMOVAL = pa.struct({"key": pa.struct({"id": pa.int64(), "content": pa.int64()}), "removed": pa.list_(_BLOCK)})
-_OUTLINE = {"lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "anchors": pa.list_(pa.int64())}
+_ANCHOR = pa.struct({"anchor": pa.int64(), "part": pa.int32()})
+_OUTLINE = pa.struct({"lines": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "anchors": pa.list_(_ANCHOR)})
 
 
 def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int = 2) -> DataFrame:
@@ -49,14 +54,14 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
     outline = per_batch(
         partial(_outlines, min_bytes),
         F.col("text").cast("binary"),
-        "lines array<bigint>, sizes array<int>, anchors array<bigint>",
+        "lines array<bigint>, sizes array<int>, anchors array<struct<anchor bigint, part int>>",
     )
     outlines = materialize(texts.select("doc_id", "key", outline.alias("outline")).select("doc_id", "key", "outline.*"))
     pairs = materialize(_overlapping_pairs(outlines))
 
     documents = outlines.drop("anchors").dropDuplicates(["key"])
     subjects = documents.join(pairs, "key", "left_semi").withColumn("rarity", F.lit(0))
-    partners = salted_join(pairs, documents.withColumnRenamed("key", "source"), "source")
+    partners = salted_join(pairs, _in_parts(documents), "source")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = (
         subjects.unionByName(partners, allowMissingColumns=True)
@@ -78,18 +83,29 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
 
 
 def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
-    """(key, source, rarity, anchors): the anchors that `source` is the first to have, and the rarest one's count."""
-    postings = outlines.select("key", "doc_id", F.explode("anchors").alias("anchor"))
-    holders = postings.groupBy("anchor").agg(F.min("key").alias("source"), F.count("*").alias("count"))
+    """(key, source, rarity, anchors): the anchors that the part `source` has first, and the rarest one's count."""
+    postings = outlines.select("key", "doc_id", F.inline("anchors"))
+    holders = postings.groupBy("anchor").agg(F.min(_source()).alias("source"), F.count("*").alias("count"))
     shared = materialize(holders.where(F.col("count") > 1))
     return (
         salted_join(postings, shared, "anchor", counts=shared)
-        .where(F.col("key") != F.col("source"))
+        .where(F.col("key") != F.col("source.key"))
         .groupBy("key", "source")
         .agg(F.min("count").alias("rarity"), F.collect_set("anchor").alias("anchors"))
     )
 
 
+def _in_parts(documents: DataFrame) -> DataFrame:
+    parts = F.sequence(F.lit(0), (F.array_size("lines") / PART_LINES).cast("int"))
+    start = F.greatest(F.col("part") * PART_LINES - _MARGIN_LINES, F.lit(0)) + 1
+    cuts = (F.slice(column, start, PART_LINES + 2 * _MARGIN_LINES).alias(column) for column in ("lines", "sizes"))
+    return documents.withColumn("part", F.explode(parts)).select("doc_id", _source(), *cuts)
+
+
+def _source() -> Column:
+    return F.struct("key", "part").alias("source")
+
+
 def _without(lines: Column, blocks: Column) -> Column:
     def kept_before(number: Column) -> Column:
         previous = F.get(blocks, number - 1)
@@ -124,8 +140,11 @@ def _outlines(min_bytes: int, texts: pa.Array) -> pa.Array:
     for text in texts.to_pylist():
         stripped = [line.strip() for line in text.split(b"\n")]
         lines, sizes = list(map(_hash, stripped)), list(map(len, stripped))
-        outlines.append((lines, sizes, list({anchor for anchor, _ in _Outline(lines, sizes).anchors(min_bytes)})))
-    return pa.array(outlines, pa.struct(_OUTLINE))
+        outline, parts = _Outline(lines, sizes), {}
+        for anchor, span in outline.anchors(min_bytes):
+            parts.setdefault(anchor, outline.numbers[span.start] // PART_LINES)
+        outlines.append((lines, sizes, list(parts.items())))
+    return pa.array(outlines, _OUTLINE)
 
 
 def _removals(min_bytes: int, max_gap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

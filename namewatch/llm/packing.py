@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namewatch.functions.numbers import or_zero, total
 from namewatch.llm.batches import map_batches, map_groups, offsets_of, split_bytes
 from namewatch.llm.bpe import token_stream
 from namewatch.llm.documents import unicode_text
@@ -45,7 +46,7 @@ def pack_documents(
 
     A document is its token ids followed by `separator`, and each id lies in exactly one piece. `ids` holds them as
     little-endian 32-bit numbers. A sequence's pieces follow each other without gaps from offset 0. Sequence ids
-    are unique but not consecutive. The result does not depend on the order or partitioning of the rows.
+    are unique but not consecutive. With unique ids, the result does not depend on the rows' order or partitions.
 
     A document is cut where it exceeds `capacity`, and if it fits nowhere, to fill gaps of at least `min_cut` tokens.
     So nearly every sequence has less padding. A `min_cut` of `capacity` keeps short documents whole instead.
@@ -72,10 +73,13 @@ def pack_documents(
             yield _placed(part, narrow, placements, (part["pool"][0].as_py() << 32) + used, hidden_size)
             used += 1 + max(sequence for _, _, _, sequence, _ in placements)
 
-    pools = max(ceil(docs.count() / POOL_DOCUMENTS), 1)
+    count, most_with_one_id = docs.groupBy("doc_id").count().agg(total("count"), or_zero(F.max("count"))).first()
+    # Identical rows all hash alike. Where they could overfill a pool, the partition they were read in tells them apart.
+    salt = F.spark_partition_id() if most_with_one_id > POOL_DOCUMENTS else F.lit(None)
     texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
-    dealt = map_batches(texts, cut, _CUT).withColumn("deal", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
-    return map_groups(dealt.withColumn("pool", F.pmod("deal", pools)), "pool", ["deal"], place, _PLACED)
+    dealt = map_batches(texts, cut, _CUT).withColumn("deal", F.xxhash64("doc_id", "start", "doc_tokens", "ids", salt))
+    pool = F.pmod("deal", max(ceil(count / POOL_DOCUMENTS), 1))
+    return map_groups(dealt.withColumn("pool", pool), "pool", ["deal"], place, _PLACED)
 
 
 def assemble_sequences(pieces: DataFrame, padding: int, capacity: int = 2048) -> DataFrame:

@@ -48,7 +48,7 @@ def test_blocks_go_from_the_later_document(spark, either_size):
     verse = [f"short line number {number}" for number in range(6)]
     cases = [
         (lines("Yes.", A, "old", "Indeed.", "old too", B, C, *verse), None),
-        (lines("mine", f"  {A}\r", "", "new", "Indeed.", "new too", B, "", C, ""), lines("mine", "", "new", "new too", "")),
+        (lines("mine", f"  {A}\r", "", "new", "Indeed.", "newer", B, "", C, ""), lines("mine", "", "new", "newer", "")),
         (lines(C, "moved", B, "and repeated", C), lines("moved", "and repeated")),
         (lines("Yes.", "Indeed.", verse[0], "by chance"), None),
         (lines("a poem", *verse), "a poem"),

@@ -60,6 +60,13 @@ def test_pools_in_several_parts_do_not_depend_on_the_partitioning(spark, vocabul
     assert max(filled(rows(first, "sequence_id", "offset", "length")).values()) <= 128
 
 
+def test_a_mass_of_identical_rows_is_spread_over_several_pools(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "POOL_DOCUMENTS", 50)
+    pieces = pack_documents(documents(spark, [(1, "same")] * 800).repartition(8), vocabulary, 1)
+    pools = Counter(sequence_id >> 32 for (sequence_id,) in rows(pieces, "sequence_id"))
+    assert pools.total() == 800 and max(pools.values()) <= 400
+
+
 def test_odd_rows_are_all_packed(spark, vocabulary, library_tokenizer):
     odd = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose("long", 50_000))]
     found, expected = defaultdict(list), defaultdict(list)
