@@ -121,12 +121,6 @@ class Store:
             stored = self.read(name, or_empty=or_empty)
         return rows.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), list(key), "left")
 
-    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The `rows` whose key is not in the table yet."""
-        if name not in self:
-            return rows
-        return self.with_stored(name, rows, key).where(F.col("stored")[key[0]].isNull()).drop("stored")
-
     def read_partitions(self, name: str, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions of a partitioned table. No other partition is even listed."""
         table, wanted = self._table(name), set(map(str, values))

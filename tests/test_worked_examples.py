@@ -30,7 +30,7 @@ TABLES = {
         fetch(6, "{}", "stray"),
     ],
     "entities": [("Place", "Ash"), ("Place", "Ash"), ("University", "Bo"), ("Organization", "Cy")],
-    "gazetteer": [(1, "Place", "Ash", None), (2, "Place", " Bo ", 1), (3, "odd", "Cy", None), (4, "Place", "# no", None)],
+    "gazetteer": [(1, "Place", "Ash", None), (2, "Place", " Bo ", 1), (3, "odd", "Cy", None), (4, "Place", "# no")],
     "gazetteer_edits": [
         (1, 5, at(0), "put", "Technology", "Loom"),
         (2, 6, at(0), "put", "Place", "two\nlines"),
