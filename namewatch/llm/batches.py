@@ -46,8 +46,8 @@ def map_batches(rows: DataFrame, compute: Transform, returns: str) -> DataFrame:
 def map_groups(rows: DataFrame, group: str, order: Sequence[str], compute: Transform, returns: str) -> DataFrame:
     """Stream the sorted rows of each group through `compute`, which need not hold them all at once.
 
-    `group` names an integer column without nulls. Such work is slow per byte, so the shuffle keeps all its
-    partitions however small they are.
+    `group` names an integer column without nulls, and consecutive numbers go to different tasks. Such work is slow
+    per byte, so the shuffle keeps all its partitions however small they are.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -61,7 +61,7 @@ def map_groups(rows: DataFrame, group: str, order: Sequence[str], compute: Trans
             yield from compute(map(itemgetter(1), parts))
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.repartition(partitions, group)
+    dealt = rows.repartitionById(partitions, F.pmod(group, partitions).cast("int"))
     return map_batches(dealt.sortWithinPartitions(group, *order), apply, returns)
 
 
