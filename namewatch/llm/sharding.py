@@ -121,9 +121,10 @@ def _cells(points: DataFrame, bits: int) -> list[Column]:
         values = points.groupingSets([[axis] for axis in axes], *axes).agg(
             F.grouping_id().alias("which"), F.count("*").alias("count")
         )
-        ranked = materialize(with_preceding(values, ["which"], axes, before=sum_before(count)))
-        total = ranked.agg(F.max(F.col("before") + count)).first()[0] or 1
-        cell = F.floor((F.col("before") + count / 2) / total * 2**bits)
+        ranked = with_preceding(values, [], ["which", *axes], before=sum_before(count))
+        # The columns' values follow each other in that order, and each column's counts add up to all rows.
+        total = points.count() or 1
+        cell = F.floor((F.col("before") % total + count / 2) / total * 2**bits)
         lowest = ranked.groupBy(cell.alias("cell")).agg(*(F.min(axis).alias(axis) for axis in axes)).collect()
 
     def cell_of(axis: str) -> Column:

@@ -61,7 +61,7 @@ def test_weights_are_balanced_to_within_one_row(spark, either_size):
 
 
 def test_odd_rows_and_a_mass_of_identical_ones_are_cut_like_any_others(spark):
-    odd = [(None, None, None, None), (1, "", "en", None), (2, "x" * 2_000_000, "", None), *[(3, "same", "de", None)] * 57]
+    odd = [(None, None, None), (1, "", "en"), (2, "x" * 2_000_000, ""), *[(3, "same", "de")] * 57]
     docs = with_clashing_columns(frame(spark, "documents", odd)).withColumn("shard", F.lit("replaced"))
     assigned = assign_shards(docs, ["lang", "source", F.lit(date(2025, 1, 6))], 6)
     assert assigned.columns == [*docs.columns[:-1], "curve", "shard", "slot"]
