@@ -20,6 +20,7 @@ from namewatch.jobs import (
     running_counts,
     snapshots,
 )
+from namewatch.plans.lineage import materialize
 from tests.support.builders import at, child, dictionary_of, fetch, frame, listing, post, rows
 from tests.support.faults import Stopped, stop_at_commit
 
@@ -93,8 +94,8 @@ def test_a_recount_takes_in_the_posts_that_came_since(spark, tmp_path):
     assert rows(recount.read_counts(spark, tmp_path)) == [("Place", "Alder", 2), ("Place", "Birch", 1)]
 
 
-def test_a_dictionary_without_new_names_is_applied_without_reading_posts(spark, tmp_path):
-    posts = frame(spark, "posts", [post("a", "alder birch cedar")])
+def test_a_dictionary_without_new_names_is_applied_without_reading_any_text(spark, tmp_path):
+    posts = materialize(frame(spark, "posts", [post("a", "alder birch cedar")]))
     unreadable = posts.withColumn("selftext", F.raise_error("the posts were read").cast("string"))
     recount.apply_dictionary(posts, dictionary_of(spark, "Alder", "Birch", "Cedar"), tmp_path)
     revised = dictionary_of(spark, "Alder", "Alder", ("Person", "Birch"), "Cedar")
