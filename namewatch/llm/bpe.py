@@ -60,6 +60,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Every row with the token `ids` of its `text`, in place of any column of that name.
 
     A null or empty text has no ids. The spelling of a special token becomes that token, and none is added.
+    A text of any length is encoded whole. Other columns and repeated rows pass through, and no rows give no rows.
     """
 
     def encode(texts: pa.Array) -> pa.Array:

@@ -28,7 +28,7 @@ def find_copies(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
 
     `keep_id` is the smallest or largest id of the group, and `kept` says that the row has this id. A null text
     equals the empty one. A null id is kept only if its group has no other. Repeated rows all count and all get
-    the same answer. Other columns are ignored.
+    the same answer. Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", whole_text().alias("text"), content_hash(whole_text()).alias("hash"))
     groups = (

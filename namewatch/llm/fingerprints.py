@@ -26,7 +26,8 @@ def fingerprint_documents(docs: DataFrame, keys: Sequence[str] = ("doc_id",), sa
 
     The fingerprint depends on the text alone. Null, empty and blank texts all have the same one. Rows that are
     equal in keys and text give one row, null keys are values like any other, and other columns are ignored.
-    Words are sampled where they are read, so only the samples are shuffled.
+    All words of a text of any length are sampled where they are read, so only the samples are shuffled. No rows
+    give no rows.
     """
     if samples < 1 or samples % _BAND:
         raise ValueError(f"samples must be a positive multiple of {_BAND}")

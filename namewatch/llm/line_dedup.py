@@ -46,7 +46,8 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
     n_lines, source_id), counting lines from 0. Repeats within a single document stay.
 
     Earlier means a smaller id. Null ids come last, and a hash of the text orders equal ids. Repeated rows are one
-    document, and get the same answer. A null text counts as empty, and other columns are ignored.
+    document, and get the same answer. A null text counts as empty, and one of any length is aligned whole. Other
+    columns are ignored, and no rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

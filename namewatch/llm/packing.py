@@ -52,7 +52,7 @@ def pack_documents(
     So nearly every sequence has less padding. A `min_cut` of `capacity` keeps short documents whole instead.
 
     A null or empty text is the separator alone. Every row is a document, also a repeated one or one without an
-    id. Other columns are ignored.
+    id. A hash orders pieces of equal length. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1 or min_cut < 1:
         raise ValueError("capacity and min_cut must be positive")

@@ -31,7 +31,7 @@ def assign_shards(
     instead within one row's weight of the mean; null and weights below 1 count as 1. A dimension may have any plain
     ordered type, and nulls come first. Within a cell, equal texts are neighbours, in the order of their ids. Any
     group is cut like other rows, however large it is, and repeated rows get slots of their own. Columns that
-    already have one of the three names are replaced.
+    already have one of the three names are replaced. With too few rows, or none, some shards stay empty.
     """
     if shards < 1 or not 1 <= len(dimensions) <= MAX_DIMENSIONS or not 1 <= bits <= 12:
         raise ValueError(f"sharding takes at least 1 shard, 1 to {MAX_DIMENSIONS} dimensions and 1 to 12 bits")

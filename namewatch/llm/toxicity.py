@@ -113,7 +113,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     `passages` lists each significant one as (first_word, n_words, log_odds, expected), counting the words between
     white space from 0. Null and empty texts get the low score of a text without toxic words. Null ids and repeated
-    rows are scored like any other, and other columns are ignored.
+    rows are scored like any other, other columns are ignored, and no rows give no rows.
     """
     judged = in_small_batches(docs).select("doc_id", _judgement(model).alias("judged"))
     predicted = (F.col("judged.score") >= REJECT_FROM).cast("int")

@@ -22,7 +22,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first `://` and has A-Z lower-cased. The path ends before `?` or `#`. Both are empty
     for a null url and one without `://`. Columns that already have one of the four names are replaced, and
-    repeated rows stay repeated.
+    repeated rows stay repeated. A url may have any length, and no rows give no rows.
 
     `rules` has (host, path, verdict). A rule fits its host and all subdomains, if the url's path starts with the
     rule's; a null path fits all. The longest rule wins, then the one with the longer host, then block over
