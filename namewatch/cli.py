@@ -88,7 +88,7 @@ def _run(options: argparse.Namespace) -> int:
             stored = run.write_ranking()
             return stored, run.write_report(stored, options.top_k), run.write_type_report(stored)
 
-        ranking, report, types = run.publish(write)
+        ranking, report, types = run.publish(write, log_all=not options.output)
 
     statistics = run.statistic_lines()
     if statistics:

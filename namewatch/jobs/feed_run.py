@@ -3,8 +3,9 @@
 import logging
 import warnings
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from namewatch.functions import wording
@@ -19,7 +20,7 @@ from namewatch.storage.store import Store
 
 log = logging.getLogger(__name__)
 
-# Of the diagnostics about subscriptions and feeds, the log shows this many and names the table that has them all.
+# Of the diagnostics about subscriptions and feeds, a summary shows this many and names the table that has them all.
 LOGGED_DIAGNOSTICS = 20
 
 
@@ -88,11 +89,11 @@ class FeedRun:
         self._stage("report", in_order.select("line"), format="text")
         return in_order
 
-    def publish[T](self, write: Callable[[], T]) -> T:
+    def publish[T](self, write: Callable[[], T], *, log_all: bool = False) -> T:
         """Call `write`, commit its tables with the run's diagnostics, log how the run went, and return its result."""
-        diagnostics, written = in_parallel(self._store.spark, self._write_diagnostics, write)
+        diagnostics, written = in_parallel(self._store.spark, lambda: self._write_diagnostics(log_all), write)
         self._store.commit()
-        log_diagnostics([*self._folder_problems, *diagnostics])
+        log_diagnostics(chain(self._folder_problems, diagnostics))
         for line in self.statistic_lines():
             log.info(line)
         if self.error:
@@ -110,8 +111,8 @@ class FeedRun:
     def _stage(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
         return rows if self.error else self._store.replace(name, rows, format=format)
 
-    def _write_diagnostics(self) -> list[str]:
-        """Store (message, severity, n) for all that went wrong. Returns a summary of subscriptions and feeds."""
+    def _write_diagnostics(self, log_all: bool) -> Iterable[str]:
+        """Store (message, severity, n) for all that went wrong. Returns what to log of subscriptions and feeds."""
         others = self._folder_problems + ([self.error] if self.error else [])
         found = runs.input_diagnostics(runs.subscription_results(self._subscriptions, self._feeds)).drop("file_path")
         if others:
@@ -120,13 +121,18 @@ class FeedRun:
         stored = self._store.replace("diagnostics", messages.agg(F.sum("n").alias("n")))
 
         ordered = stored.where(~F.col("message").isin(others)).orderBy("severity", F.desc("n"), "message")
-        rows = ordered.take(LOGGED_DIAGNOSTICS + 1)
-        summary = [row.message + (f" ({row.n} times)" if row.n > 1 else "") for row in rows[:LOGGED_DIAGNOSTICS]]
-        if len(rows) > LOGGED_DIAGNOSTICS:
-            summary.append(f"These and all further diagnostics are stored in {self._store.folders('diagnostics')[0]}")
+        if log_all:
+            return map(_with_times, ordered.toLocalIterator())
+        summary = list(map(_with_times, ordered.take(LOGGED_DIAGNOSTICS + 1)))
+        if len(summary) > LOGGED_DIAGNOSTICS:
+            summary[-1] = f"These and all further diagnostics are stored in {self._store.folders('diagnostics')[0]}"
         return summary
 
 
+def _with_times(diagnostic: Row) -> str:
+    return diagnostic.message + (f" ({diagnostic.n} times)" if diagnostic.n > 1 else "")
+
+
 def store_file_diagnostics(subscription_files: DataFrame, fetches: DataFrame, output: str) -> DataFrame:
     """Store the diagnostics that each subscription file would get in a run of its own. No post is written."""
     store = Store(fetches.sparkSession, output)

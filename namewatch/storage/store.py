@@ -9,9 +9,11 @@ HDFS. On an object store, the scheduler has to keep writers apart.
 """
 
 import json
+from bisect import bisect
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -60,7 +62,6 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._versions = Location(spark, f"{self.path}/_versions")
         state = next(self._history(), {})
         self.version: int = state.get("version", 0)
         self.notes: dict[str, Any] = state.get("notes", {})
@@ -74,7 +75,7 @@ class Store:
         version = self.version + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
         state = {"version": version, "notes": self.notes, "tables": tables}
-        (self._versions / f"{version:012d}.json").create_text(json.dumps(state))
+        self._version_file(version).create_text(json.dumps(state))
         self.version = version
 
     def folders(self, name: str) -> list[str]:
@@ -177,9 +178,13 @@ class Store:
         return self._add_increment(name, changes, key).where(~F.col(_DELETED)).drop(_DELETED)
 
     def _history(self) -> Iterator[dict]:
-        """The committed versions, newest first."""
-        published = (name for name in reversed(self._versions.names()) if name.endswith(".json"))
-        return (json.loads((self._versions / name).read_text()) for name in published)
+        """The committed versions, newest first. They are numbered without gaps, so none need be listed."""
+        beyond = next(2**power for power in count() if not self._version_file(2**power).is_file())
+        newest = bisect(range(1, beyond), False, key=lambda version: not self._version_file(version).is_file())
+        return (json.loads(self._version_file(version).read_text()) for version in range(newest, 0, -1))
+
+    def _version_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{version:012d}.json")
 
     def _table(self, name: str) -> _Table:
         if name not in self:

@@ -25,6 +25,25 @@ def test_nothing_is_visible_before_the_commit(spark, tmp_path):
     assert (rows(after.read("a")), "b" in after) == ([(1, 2)], True)
 
 
+def test_the_newest_version_is_found_after_any_number_of_commits(spark, tmp_path):
+    for version in range(10):
+        store = Store(spark, tmp_path)
+        assert store.version == version
+        store.commit()
+
+
+def test_folding_small_appends_leaves_the_large_ones_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_INCREMENTS", 3)
+    store, random = Store(spark, tmp_path), Random(1)
+    for size in (200_000, 20_000):
+        store.append("a", frame(spark, PAIRS, [(key, random.randrange(10**9)) for key in range(size)]))
+    large = store.folders("a")
+    for step in range(3):
+        store.append("a", frame(spark, PAIRS, [(step, step)]), order=["key"])
+    assert store.folders("a")[:-1] == large
+    assert store.read("a").count() == 220_003
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()
