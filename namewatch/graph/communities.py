@@ -18,8 +18,8 @@ from namewatch.plans.ordering import first_rows
 
 log = logging.getLogger(__name__)
 
-# Weights are whole numbers up to this, so that their sums do not depend on the order of the rows.
-_WEIGHT_STEPS = 100_000
+# Weights are scaled by this and rounded, so that their sums do not depend on the order of the rows.
+_WEIGHT_STEPS = 1000
 # The search goes on while a level, or a turn of all its nodes, adds at least this to the modularity.
 _MIN_GAIN = 0.002
 # A turn has one sweep with moves to lower-numbered communities, and one with moves to higher ones.
@@ -36,13 +36,15 @@ class _Level(NamedTuple):
 def subject_communities(baskets: Baskets) -> DataFrame:
     """(name, n_posts, community, community_size) for every mentioned name.
 
-    A link weighs the cosine of the two names' sets of posts. So a name that is everywhere keeps all its links but
-    pulls little on each, while a popular name of one subject joins that subject. A name too rare to have links
-    joins the community that leads in most of its posts. Whatever is left is a community of its own.
+    A link weighs the evidence that two names share more posts than chance would give them. So a name that is
+    everywhere keeps all its links but pulls little on each, while a popular name of one subject joins that subject.
+    A name too rare to have links joins the community that leads in most of its posts. Whatever is left is a
+    community of its own.
     """
-    names = baskets.support()
-    cosine = F.col("n_both") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
-    graph = NameGraph(baskets.with_supports(baskets.pairs()), F.ceil(cosine * _WEIGHT_STEPS))
+    names, shared = baskets.support(), F.col("n_both")
+    expected = F.col("n_a") / max(baskets.count_posts(), 1) * F.col("n_b")
+    evidence = F.when(shared > expected, shared * F.ln(shared / expected) - shared + expected)
+    graph = NameGraph(baskets.with_supports(baskets.pairs()), F.greatest(F.ceil(evidence * _WEIGHT_STEPS), F.lit(1)))
     linked = names.derive(materialize(find_communities(graph).join(names.table, "name")))
 
     mentions = materialize(baskets.members())
