@@ -4,8 +4,8 @@
 2. Each node is posted under its (coordinate, value) keys, and the lists are joined as `posting_join` describes.
    Most nodes share too few keys and drop out at once. Only the texts of the others are read again.
 3. A signature cannot tell a link from a narrow miss, so a crowd of texts that are alike but not linked would all
-   have to be compared with each other. The nodes of such a crowd are therefore posted once more, under their
-   shingles, for which the prefix is exact. Near misses then drop out too.
+   have to be compared with each other. The nodes that are left undecided are therefore posted once more, under
+   their shingles, for which the prefix is exact. Near misses then drop out too.
 """
 
 from functools import partial
@@ -30,7 +30,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None) -> Dat
     Words are the runs between ASCII white space, with A-Z lower-cased. `component_id` is the smallest id that a
     chain of links reaches, and `kept` says that it is the row's own. A null or blank text has no shingles and
     no links. A null id is linked like any other, but is kept only if its group has no other id. Repeated rows get
-    the same answer, and rows with one id but different texts are different documents. Other columns are ignored.
+    the same answer, and rows with one id but different texts are different documents. Texts of any length are
+    compared whole, other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(docs, minhash or MinHash())
     component_id = F.coalesce("first_id", "doc_id")
@@ -93,16 +94,14 @@ def _components(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFra
     wanted = stored_lookup(suspects, "key")
     members = wanted.join(wanted.screen(texts.drop("doc_id"))).drop("key").dropDuplicates(["node"])
     join = PostingJoin(materialize(members), wanted.size, minhash)
+    join.compare_within_blocks(coordinates)
 
-    placed = join.compare_within_blocks(coordinates)
-    sets = per_batch(partial(_sets, minhash), F.col("text"), "array<bigint>").alias("set")
-    crowd = materialize(join.crowd(placed).select("node", F.col("n_shingles").alias("size"), sets))
-    if not crowd.isEmpty():
-        shingles = prefixes(crowd.select("node", "size", F.explode("set").alias("list")), minhash.links)
-        placed = join.lists_beyond(placed, crowd).unionByName(join.compare_within_blocks(shingles))
-    join.compare_across_blocks(placed)
-    return join.components
-
+    def sets_of(batch: pa.Array) -> pa.Array:
+        return pa.array([shingles.view(np.int64) for shingles in minhash.shingles(batch)], pa.list_(pa.int64()))
 
-def _sets(minhash: MinHash, texts: pa.Array) -> pa.Array:
-    return pa.array([shingles.view(np.int64) for shingles in minhash.shingles(texts)], pa.list_(pa.int64()))
+    sets = per_batch(sets_of, F.col("text"), "array<bigint>").alias("set")
+    rest = materialize(join.undecided(coordinates).select("node", F.col("n_shingles").alias("size"), sets))
+    if not rest.isEmpty():
+        shingles = prefixes(rest.select("node", "size", F.explode("set").alias("list")), minhash.links)
+        join.compare_across_blocks(shingles, join.compare_within_blocks(shingles))
+    return join.components

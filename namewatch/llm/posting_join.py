@@ -24,8 +24,6 @@ from namewatch.plans.lineage import materialize
 # A block holds about this many shingles. A shorter text counts as LEAST_WEIGHT, which bounds its nodes too.
 BLOCK_SHINGLES = 500_000
 LEAST_WEIGHT = 4000
-# On a list that runs through more blocks than this, it is too costly for each node to visit them all.
-CROWD_BLOCKS = 3
 
 
 def prefixes(postings: DataFrame, suffices: Callable[[Column, Column], Column]) -> DataFrame:
@@ -59,44 +57,37 @@ class PostingJoin:
         self.components = members.select("node", F.col("node").alias("component")).limit(0)
 
     def compare_within_blocks(self, postings: DataFrame) -> DataFrame:
-        """Put each node into a block beside its leader, the most typical node on its lists.
+        """Put each node into a block beside its leader, the most typical node on its lists. Returns (node, block).
 
         A leader with many followers visits all their blocks. That joins a group of near copies in linear work.
-        Returns the postings as (list, node, block).
         """
         head = F.max(F.struct("typicality", "size", "node")).alias("head")
-        heads = stored_lookup(postings.groupBy("list").agg(head), "list")
-        led = heads.join(postings, stored=True).groupBy("node").agg(F.max("head")["node"].alias("leader"))
+        heads = materialize(postings.groupBy("list").agg(head, F.count("*").alias("count")))
+        headed = salted_join(postings.select("list", "node"), heads, "list", counts=heads)
+        led = headed.groupBy("node").agg(F.max("head")["node"].alias("leader"))
         blocks = self._dealt(led, "leader").withColumn("block", F.xxhash64("leader", "share"))
         leaders = blocks.where(F.col("shares") > 1).select("block", "leader", F.lit(True)).distinct()
         self._meet(blocks.select("block", "node", F.lit(False)).union(leaders), visitors_only=False)
-        return self._attach(postings.select("list", "node"), blocks.select("node", "block"))
+        return blocks.select("node", "block")
 
-    def crowd(self, postings: DataFrame) -> DataFrame:
-        """The members that are on a list of many blocks whose nodes are not all joined yet."""
-        mixed = self._mixed_lists(self._labelled(postings))
-        crowded = stored_lookup(mixed.where(F.bit_count("blocks") > CROWD_BLOCKS), "list")
-        return self._attach(self._members, crowded.join(postings, stored=True).select("node").distinct())
+    def undecided(self, postings: DataFrame) -> DataFrame:
+        """The members that are on a list with nodes of another component."""
+        mixed = stored_lookup(self._mixed_lists(self._labelled(postings)), "list")
+        return self._attach(self._members, mixed.join(postings, stored=True).select("node").distinct())
 
-    def lists_beyond(self, postings: DataFrame, crowd: DataFrame) -> DataFrame:
-        """The postings of the lists that have a node outside the crowd."""
-        outside = self._attach(postings, crowd.select("node"), "left_anti")
-        return stored_lookup(outside.select("list").distinct(), "list").join(postings, stored=True)
-
-    def compare_across_blocks(self, postings: DataFrame) -> None:
+    def compare_across_blocks(self, postings: DataFrame, blocks: DataFrame) -> None:
         """Let each node outside the largest component of a list visit the other blocks on that list."""
-        placed = self._labelled(postings)
+        placed = self._attach(self._labelled(postings), blocks)
         others = F.filter("nodes", lambda node: node.component != F.col("skipped"))
         runs = materialize(
             placed.groupBy("list", "block")
             .agg(F.collect_list(F.struct("node", "component")).alias("nodes"))
             .join(self._mixed_lists(placed), "list")
-            .select("list", "block", F.col("nodes.node").alias("nodes"), others["node"].alias("visitors"))
+            .select("list", "block", others["node"].alias("visitors"))
         )
-        senders = runs.where(F.array_size("visitors") > 0).select("list", F.col("block").alias("home"), "visitors")
+        senders = Lookup(runs.where(F.array_size("visitors") > 0).withColumnRenamed("block", "home"), "list")
         wanted = (
-            Lookup(senders, "list")
-            .join(runs.select("list", "block"), stored=True)
+            senders.join(runs.drop("visitors"), stored=True)
             .where(F.col("block") != F.col("home"))
             .groupBy("block", "home")
             .agg(F.array_distinct(F.flatten(F.collect_list("visitors"))).alias("visitors"))
@@ -104,8 +95,7 @@ class PostingJoin:
         )
         visits = self._dealt(wanted, "block")
         if not visits.isEmpty():
-            visited = Lookup(visits.select("block", "share").distinct(), "block")
-            hosts = visited.join(runs.select("block", F.explode("nodes").alias("node")).distinct())
+            hosts = Lookup(visits.select("block", "share").distinct(), "block").join(blocks, stored=True)
             seat = (F.xxhash64("block", "share"), "node")
             seats = hosts.select(*seat, F.lit(False)).union(visits.select(*seat, F.lit(True)))
             self._meet(seats, visitors_only=True)
@@ -119,18 +109,14 @@ class PostingJoin:
 
     @staticmethod
     def _mixed_lists(postings: DataFrame) -> DataFrame:
-        """The lists with several components: the largest as `skipped`, and a bit per hash of their `blocks`."""
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("block", 63).cast("int"))
+        """(list, skipped) for the lists with several components, where `skipped` is the largest."""
         return (
             postings.groupBy("list", "component")
-            .agg(F.count("*").alias("count"), F.bit_or(bit).alias("blocks"))
+            .count()
             .groupBy("list")
-            .agg(
-                F.max(F.struct("count", "component"))["component"].alias("skipped"),
-                F.bit_or("blocks").alias("blocks"),
-                F.count("*").alias("components"),
-            )
+            .agg(F.max(F.struct("count", "component"))["component"].alias("skipped"), F.count("*").alias("components"))
             .where(F.col("components") > 1)
+            .drop("components")
         )
 
     def _dealt(self, rows: DataFrame, group: str) -> DataFrame:
