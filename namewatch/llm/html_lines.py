@@ -15,7 +15,8 @@ _CONTAINERS = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text.
 _UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
 # Elements that a start tag closes if their own end tag was left out.
 _CLOSED_BY = {
@@ -25,22 +26,24 @@ _CLOSED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-    "a": {"a"},
     "p": (_PARAGRAPHS | _CONTAINERS) - {"br"},
 }
 # Elements, roles, and words in classes and ids, by which a page marks what surrounds its article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = set("ad ads adsbygoogle adsense advert advertisement advertising adverts sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "share sharing sidebar signup social subscribe toolbar topbar widget".split()
 )
+# Classes that name what an article is about, such as "tag-cookies", and not what the element is.
+_SUBJECT_CLASS = re.compile(r"(?<!\S)(?:category|tag|topic)-\S*")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _CHUNK_CHARS = 2**16
 
 
@@ -54,7 +57,10 @@ class Element:
     # The nearest enclosing element that holds blocks, and the nearest that the page declares as its content.
     container: "Element | None" = None
     content: "Element | None" = None
+    # The nearest block or unseen element. Where a block's end is implied, the inline elements in it end too.
+    scope: "Element | None" = None
     unseen: bool = False
+    in_link: bool = False
     start: int = 0
     end: int = 0
 
@@ -78,15 +84,12 @@ class LineReader(HTMLParser):
         self.lines: list[Line] = []
         self.furniture: list[Element] = []
         root = Element("")
-        root.container = root
+        root.container = root.scope = root
         self._open, self._depths = [root], Counter()
         self._parts: list[str] = []
         self._linked = self._tags = 0
         self._has_main = False
-        html = _ENDLESS_REFERENCE.sub("\ufffd", html)
-        for at in range(0, len(html), _CHUNK_CHARS):
-            self.feed(html[at : at + _CHUNK_CHARS])
-        self.close()
+        self._read(_ENDLESS_REFERENCE.sub("\ufffd", html))
         self._end_line()
         while self._open:
             self._close_innermost()
@@ -96,9 +99,11 @@ class LineReader(HTMLParser):
         if is_block:
             self._end_line()
         self._tags += 1
-        while tag in _CLOSED_BY.get(self._open[-1].tag, ()):
+        if tag == self._open[-1].tag == "a":
             self._close_innermost()
-        if tag not in _VOID and (is_block or attrs or tag in _UNSEEN or self._depths[tag]):
+        while tag in _CLOSED_BY.get(implied := self._open[-1].scope.tag, ()):
+            self._close_up_to(implied)
+        if tag not in _VOID and (is_block or attrs or tag in _UNSEEN or "-" in tag or self._depths[tag]):
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}, is_block))
             self._depths[tag] += 1
 
@@ -106,33 +111,47 @@ class LineReader(HTMLParser):
         if tag in _PARAGRAPHS or tag in _CONTAINERS:
             self._end_line()
         if self._depths[tag]:
-            while self._close_innermost() != tag:
-                pass
+            self._close_up_to(tag)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._parts.append(data)
-            self._linked += len(data.strip()) if self._depths["a"] else 0
+            self._linked += len(data.strip()) if self._open[-1].in_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip `<![...>` as a browser does. The standard parser fails on the forms that it does not know."""
         return self.parse_bogus_comment(i, report)
 
+    def _read(self, html: str) -> None:
+        """The parser reads unfinished markup again with every chunk, so the chunks grow along with it.
+
+        Markup that is still unfinished at the end is dropped, as a browser does. Left to itself, the parser may
+        take it for text and search the rest of the page once more from each `<` in it.
+        """
+        at = 0
+        while chunk := html[at : at + max(_CHUNK_CHARS, len(self.rawdata))]:
+            self.feed(chunk)
+            at += len(chunk)
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
+
     def _element(self, tag: str, attributes: dict[str, str], is_block: bool) -> Element:
         parent, classes, role = self._open[-1], attributes.get("class", ""), attributes.get("role", "").lower()
         element = Element(tag, classes, parent, parent.container, parent.content, start=len(self.lines))
-        words = set(map(str.lower, _WORD.findall(f"{classes} {attributes.get('id', '')}")))
+        element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+        names = (tag, _SUBJECT_CLASS.sub("", classes), attributes.get("id", ""), attributes.get("itemprop", ""))
+        words = set(map(str.lower, _WORD.findall(" ".join(names))))
         # An article's own header holds its headline.
-        is_page_header = (tag == "header" or "header" in words) and not (
-            parent.content or words & {"article", "entry", "post"}
-        )
+        is_page_header = "header" in words and not (parent.content or words & {"article", "entry", "post"})
         is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_page_header or words & _FURNITURE_WORDS
         is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         if tag not in ("html", "body"):
             is_inset = is_marked and tag in ("span", "ins") and not self._depths["pre"]
-            element.unseen = bool(parent.unseen or tag in _UNSEEN or is_hidden or is_inset)
+            is_advert = not is_block and words & _ADVERT_WORDS
+            element.unseen = bool(parent.unseen or tag in _UNSEEN or is_hidden or is_inset or is_advert)
             if is_marked and is_block:
                 self.furniture.append(element)
+        element.scope = element if is_block or (element.unseen and not parent.unseen) else parent.scope
         if tag == "main" and not self._has_main:
             # What is still open wraps the page, whatever it is called.
             self.furniture, self._has_main = list({*self.furniture} - {*self._open, element}), True
@@ -142,6 +161,10 @@ class LineReader(HTMLParser):
                 element.content = element
         return element
 
+    def _close_up_to(self, tag: str) -> None:
+        while self._close_innermost() != tag:
+            pass
+
     def _close_innermost(self) -> str:
         element = self._open.pop()
         element.end = len(self.lines)

@@ -32,7 +32,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by a space. A null
     page, and one with nothing but markup and furniture, gives the empty text. Broken markup is read as far as it
-    goes, and a page of any length is read whole. Repeated rows stay repeated, and no rows give no rows.
+    goes, but a tag or comment that never ends takes the rest of the page with it. A page of any length is read
+    whole. Repeated rows stay repeated, and no rows give no rows.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

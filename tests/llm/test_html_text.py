@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from time import process_time
 
 import numpy as np
 import pytest
@@ -54,6 +55,12 @@ LAYOUTS = {
     "one form around all": f"<form>{LINKS}<div>{STORY}</div></form><form>{BLURB}<button>Send</button></form>",
     "teasers as articles": f"<div>{STORY}</div><div><article><h2>Next</h2>{BLURB}</article></div>",
     "wrapper without a headline": f"<div class='sidebar-wrap'><main><h2>Headline</h2>{BODY}</main>{BLURB}</div>",
+    "subjects as classes": f"<article class='post category-social tag-cookies'><h2>Headline</h2>{BODY}</article>",
+    "link left open": f"<article><h1>Headline</h1><p>{PARAGRAPHS[0]}<a href='/'><p>{'<p>'.join(PARAGRAPHS[1:])}",
+    "jump target left open": f"<article><a name='top'>{STORY}</article>",
+    "notice left open": f"<article><h1>Headline</h1><p class='notice'><b class='red'>{BLURB}{BODY}</article>",
+    "inline adverts": f"<article>{STORY}<a class='ad' href='/'>{BLURB}</a><page-ad><p>{BLURB}</page-ad></article>",
+    "comments as microdata": f"<article>{STORY}<div itemprop='comment'>{REMARKS}</div></article>",
     "bare body": f"{LINKS}{STORY}<hr>{LINKS}<div><a href='/'>Home</a> 2025</div>",
 }
 
@@ -72,6 +79,10 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><p>seen<span hidden>not</span><p style='display: none'>nor<p><i>open</article>out", "seen open"),
         ("<article><table><tr><td>1<td>2</table><ul><li>x<li>y</ul></article>", "1 2 x y"),
         ("plain <![odd]>text", "plain text"),
+        ("<p>cut off <a href='/nex", "cut off"),
+        ("<p>cut off <!-- a note", "cut off"),
+        ("<p>1 < 2 &amp", "1 < 2 &"),
+        ("<p>seen<noframes><p>not</noframes><datalist><option>nor</datalist>", "seen"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
         (f"<nav>{LINKS}</nav><footer>{BLURB}</footer>", ""),
     ],
@@ -86,6 +97,13 @@ def test_broken_markup_never_fails(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<a b='", "</", "<!--", "<?", "<!["])
+def test_markup_that_never_ends_takes_linear_time(opening):
+    started = process_time()
+    assert main_text(f"<article>{STORY}</article>{opening * 200_000}") == ARTICLE
+    assert process_time() - started < 10
+
+
 def test_smoothing_keeps_a_short_line_between_long_ones_in_the_high_cluster():
     smoothed = smooth(np.array([0.5, 0, 0, 0, 6, 0.5, 6, 0, 0, 0, 2, 0]))
     assert list(np.flatnonzero(smoothed >= threshold(smoothed))[1:-1]) == [4, 5, 6]
