@@ -168,8 +168,9 @@ def _count_triples(members: DataFrame, frequent_pairs: Lookup) -> DataFrame:
     def having_pair(rows: DataFrame, first: str, second: str) -> DataFrame:
         return frequent_pairs.screen(rows.select("*", _premise(first, second))).drop("premise")
 
-    pairs = _take_next(_take_next(_sorted_names(members), "name_a"), "name_b")
-    # Grouping merges equal remainders, and moves the work on one large basket to many tasks.
+    # A wide basket is dealt out by its first name before any pair is listed, and again by pair before any triple is.
+    firsts, is_wide = _take_next(_sorted_names(members), "name_a"), F.array_size("rest") > NARROW_POST_NAMES
+    pairs = _take_next(firsts.where(~is_wide).union(spread_by(firsts.where(is_wide), "post_id", "name_a")), "name_b")
     remainders = (
         having_pair(pairs, "name_a", "name_b")
         .where(F.array_size("rest") > 0)

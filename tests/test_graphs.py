@@ -10,7 +10,7 @@ from namewatch.graph.chains import follow_links
 from namewatch.graph.communities import find_communities, subject_communities
 from namewatch.graph.components import connected_components
 from namewatch.graph.names import NameGraph
-from namewatch.operators.cooccurrence import Baskets, count_pairs
+from namewatch.operators.cooccurrence import Baskets, association_rules, count_pairs
 from namewatch.plans.joins import Lookup
 from tests.support.builders import dictionary_of, frame, post, rows
 
@@ -44,6 +44,16 @@ def test_pairs_are_exact_with_posts_that_mention_nearly_everything(spark):
     assert rows(pairs) == sorted((*pair, n) for pair, n in counts.items() if n >= 2)
 
 
+def test_rules_are_exact_where_wide_and_narrow_baskets_mix(spark, as_if_large):
+    random, names = Random(1), [f"n{number:02d}" for number in range(12)]
+    baskets = [sorted(random.sample(names, size)) for size in (12, 12, 9, 7, *[4] * 20)]
+    counts = Counter(triple for basket in baskets for triple in combinations(basket, 3))
+    posts = frame(spark, "posts", [post(str(number), " ".join(basket)) for number, basket in enumerate(baskets)])
+    rules = association_rules(Baskets(posts, dictionary_of(spark, *names)), premises_per_case=len(baskets))
+    found = {(*premise.split(), last): n for premise, last, n in rows(rules, "premise", "conclusion", "n_all")}
+    assert [found.get(triple) for triple in counts] == [n if n >= 3 else None for n in counts.values()]
+
+
 def test_a_single_shared_post_is_no_threshold_for_pairs(spark):
     with pytest.raises(ValueError, match="at least 2"):
         count_pairs(frame(spark, "post_id string, name string", []), min_posts=1)
