@@ -15,6 +15,8 @@ from namewatch.plans.lineage import materialize
 BROADCAST_LIMIT_SETTING = "spark.namewatch.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
+# A table with a few short rows for each row of another has at most this many times its bytes.
+_DERIVED_GROWTH = 4
 
 # A key is split into one lane for every ROWS_PER_LANE rows. Only the HOT_KEYS largest keys are split,
 # which bounds the list that is broadcast; any other key holds less than 1/HOT_KEYS of the rows.
@@ -35,9 +37,10 @@ _SHORT_ARRAY_ITEMS = 512
 
 @dataclass(frozen=True)
 class Size:
-    """What `measure` found out about a table."""
+    """What `measure` found out about a table, or what follows for one that is derived from it."""
 
     rows: int
+    most_bytes: int
     fits_broadcast: bool
 
 
@@ -50,7 +53,7 @@ def measure(table: DataFrame) -> Size:
     """Count a table's rows and uncompressed bytes, and compare the bytes with the broadcast limit."""
     value_bytes = [or_zero(F.octet_length(F.col(name).cast("string"))) for name in table.columns]
     rows, size = table.agg(F.count("*"), total(sum(value_bytes, F.lit(_ROW_OVERHEAD_BYTES)))).first()
-    return Size(rows, size <= broadcast_limit(table.sparkSession))
+    return Size(rows, size, size <= broadcast_limit(table.sparkSession))
 
 
 class Lookup:
@@ -72,13 +75,14 @@ class Lookup:
         self._size = self.size
         return self
 
-    def derive(self, table: DataFrame, key: str | None = None) -> "Lookup":
-        """A lookup in a table that has at most a few short rows for each row of this one.
+    def derive(self, table: DataFrame, key: str | None = None, *, growth: int = _DERIVED_GROWTH) -> "Lookup":
+        """A lookup in a table that has at most `growth` times the bytes of this one.
 
-        If this one fits a broadcast, so does the new one. Otherwise it is stored and measured itself.
+        If even that many fit a broadcast, no job is run. Otherwise the table is stored and measured itself.
         """
-        if self.size.fits_broadcast:
-            return Lookup(table, key or self.key, self.size)
+        most_bytes = self.size.most_bytes * growth
+        if most_bytes <= broadcast_limit(table.sparkSession):
+            return Lookup(table, key or self.key, Size(self.size.rows, most_bytes, True))
         return Lookup(materialize(table), key or self.key)
 
     def screen(self, rows: DataFrame) -> DataFrame:
@@ -150,7 +154,7 @@ class Lookup:
         return self.size.rows <= _KEYS_PER_FILTER_WORD * _filter_words(self.table.sparkSession)
 
     def _keys(self) -> "Lookup":
-        return self.derive(self.table.select(self.key).distinct())
+        return self.derive(self.table.select(self.key).distinct(), growth=1)
 
     def _probe(self, rows: DataFrame, how: str, condition: Column | bool = True) -> DataFrame:
         """Test rows against the broadcast keys. This runs for every token, and most tokens miss.

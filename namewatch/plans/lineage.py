@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -62,6 +62,15 @@ def materialize(rows: DataFrame, *, read_as: StructType | None = None) -> DataFr
     return spark.read.schema(read_as or rows.schema).parquet(folder)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and then remove the intermediate results that it made on the way."""
+    folder = temporary_folder(spark, "rows")
+    with temporary_results(spark):
+        rows = compute()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """At the end of the block, remove the temporary folders made in it. No DataFrame may still need them."""

@@ -58,6 +58,14 @@ def test_the_broadcast_check_counts_bytes_and_not_rows(spark):
         assert not measure(frame(spark, "name string", [("x" * 1000,)])).fits_broadcast
 
 
+def test_a_table_that_outgrows_the_one_it_is_derived_from_is_measured_itself(spark):
+    names = Lookup(spark.range(10), "id")
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert names.size.fits_broadcast
+        assert names.derive(names.table.withColumn("tier", F.lit(1))).size.fits_broadcast
+        assert not names.derive(names.table.withColumn("tier", F.explode(F.lit([1, 2, 3])))).size.fits_broadcast
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark, as_if_large):
     facts = spark.range(3000).withColumn("key", F.lit("hot"))
     joined = salted_join(facts, frame(spark, "key string, value int", [("hot", 1), ("hot", 2)]), "key")
@@ -113,6 +121,14 @@ def test_intermediate_rows_go_to_the_shared_folder_and_can_be_cleared(spark):
     assert not written.exists()
 
 
+def test_a_result_can_outlast_the_intermediate_rows_that_it_came_from(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rows-*"))
+    result = lineage.materialize_alone(spark, lambda: lineage.materialize(spark.range(3)).where("id > 0"))
+    assert len(set(shared.glob("*/rows-*")) - before) == 1
+    assert rows(result) == [(1,), (2,)]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
