@@ -29,6 +29,7 @@ from namewatch.plans.lineage import materialize
 # A partner is sent in parts of this many lines and a margin, so a long one is not copied whole to every later one.
 PART_LINES = 128
 _MARGIN_LINES = 32
+_SENT_LINES = PART_LINES + 2 * _MARGIN_LINES
 
 _BLOCKS = "array<struct<first_line int, n_lines int, source_id bigint>>"
 _BLOCK = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64()})
@@ -99,7 +100,7 @@ def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
 def _in_parts(documents: DataFrame) -> DataFrame:
     parts = F.sequence(F.lit(0), (F.array_size("lines") / PART_LINES).cast("int"))
     start = F.greatest(F.col("part") * PART_LINES - _MARGIN_LINES, F.lit(0)) + 1
-    cuts = (F.slice(column, start, PART_LINES + 2 * _MARGIN_LINES).alias(column) for column in ("lines", "sizes"))
+    cuts = (F.slice(column, start, _SENT_LINES).alias(column) for column in ("lines", "sizes"))
     return documents.withColumn("part", F.explode(parts)).select("doc_id", _source(), *cuts)
 
 
@@ -170,7 +171,7 @@ def _removed_blocks(rows: Iterator[dict], min_bytes: int, max_gap: int) -> list[
         named = {place for anchor in partner["anchors"] for place in anchored[anchor] if place not in sources}
         if named:
             earlier = _Outline(partner["lines"], partner["sizes"])
-            for block in _aligned_blocks(later, places, earlier, max_gap):
+            for block in _aligned_blocks(later, _shared_places(later, places, earlier, named), earlier, max_gap):
                 if sum(later.sizes[place] for place in block) >= min_bytes:
                     named.update(block)
             # An anchor that the alignment has left out is a block that was moved, or that occurs once more.
@@ -184,10 +185,25 @@ def _removed_blocks(rows: Iterator[dict], min_bytes: int, max_gap: int) -> list[
     return blocks
 
 
-def _aligned_blocks(later: _Outline, places: dict[int, list[int]], earlier: _Outline, max_gap: int) -> list[list[int]]:
-    """The places of the later document's aligned lines, in blocks. Lines of only one side skip the diff."""
-    theirs = [place for place, line in enumerate(earlier.lines) if line in places]
-    ours = sorted(place for line in {earlier.lines[place] for place in theirs} for place in places[line])
+def _shared_places(later: _Outline, places: dict[int, list[int]], earlier: _Outline, named: set[int]) -> list[int]:
+    """Where the later document has a line of the `earlier` part, in order.
+
+    A line that it has more often than a part has lines, such as a closing brace, counts only as far from the `named`
+    places as the part can reach. Otherwise each part of a long partner would be aligned with the whole document.
+    """
+    shared = places.keys() & earlier.lines
+    frequent = {line for line in shared if len(places[line]) > PART_LINES}
+    found, end = [place for line in shared - frequent for place in places[line]], 0
+    for middle in sorted(named) if frequent else ():
+        start, end = max(middle - _SENT_LINES, end), min(middle + _SENT_LINES, len(later.lines))
+        found += (place for place in range(start, end) if later.lines[place] in frequent)
+    return sorted(found)
+
+
+def _aligned_blocks(later: _Outline, ours: list[int], earlier: _Outline, max_gap: int) -> list[list[int]]:
+    """Those of the later document's places `ours` that align, in blocks. Lines of only one side skip the diff."""
+    shared = {later.lines[place] for place in ours}
+    theirs = [place for place, line in enumerate(earlier.lines) if line in shared]
     blocks, previous = [], None
     for i, j in patience_alignment([later.lines[place] for place in ours], [earlier.lines[place] for place in theirs]):
         if previous is None or max(ours[i] - previous[0], theirs[j] - previous[1]) > max_gap + 1:

@@ -1,7 +1,7 @@
 from hypothesis import given
 from hypothesis import strategies as st
 
-from namewatch.llm import queries
+from namewatch.llm import line_dedup, queries
 from namewatch.llm.line_dedup import remove_repeated_blocks
 from namewatch.llm.patience import patience_alignment
 from tests.llm.corpus import documents, prose, sample_texts, with_clashing_columns
@@ -63,6 +63,22 @@ def test_a_passage_in_every_document_stays_only_in_the_first(spark, as_if_large)
     assert rows(cleaned, "doc_id", "text") == [(0, lines("own 0", A, B)), *((n, f"own {n}") for n in range(1, 500))]
 
 
+def test_a_long_copy_goes_whole_although_every_other_line_is_the_same(spark):
+    source = lines(*(f"{number:090d}\n}}" for number in range(3000)))
+    cleaned = remove_repeated_blocks(documents(spark, [(1, source), (2, lines("own", source, "end"))]))
+    assert rows(cleaned, "doc_id", "text") == [(1, source), (2, lines("own", "end"))]
+
+
+def test_a_part_is_aligned_with_a_bounded_stretch_of_a_long_document():
+    brace, size = -1, 100_000
+    later = line_dedup._Outline([brace if place % 2 else place for place in range(size)], [1] * size)
+    places = {place: [place] for place in range(0, size, 2)} | {brace: list(range(1, size, 2))}
+    earlier = line_dedup._Outline([0, 5000, brace, 5002], [1] * 4)
+    shared = line_dedup._shared_places(later, places, earlier, {5000, 5002})
+    assert {0, 5000, 5001, 5002} <= set(shared)
+    assert len(set(shared)) == len(shared) < 2 * line_dedup.PART_LINES
+
+
 def test_odd_rows_have_defined_results(spark):
     long = lines(*(f"line {number} of a long text" for number in range(30_000)), *["again"] * 30_000)
     odd = [(None, A), (1, None), (2, ""), (3, "\n\n"), (4, A), (4, A), (5, A), (5, A), (6, long), (7, lines("x", long))]
