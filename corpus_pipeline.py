@@ -15,7 +15,7 @@ from namewatch.llm.packing import pack_documents
 from namewatch.llm.queries import SEPARATOR_ID
 from namewatch.llm.shingles import MinHash
 from namewatch.llm.toxicity import drop_toxic, fit_toxicity
-from namewatch.plans.lineage import materialize
+from namewatch.plans.lineage import materialize_alone
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Once a stage has written its result, its working tables and the result before it are removed. So the shared
+    folder holds at most two copies of the corpus at a time, and in the end only the packed one.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_alone(spark, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
