@@ -3,8 +3,9 @@
 Documents meet through *anchors*: hashes of a line that is too long to recur by chance, or of as many short lines
 in a row as make up that length. A document is paired only with the earliest holder of each of its anchors, so a
 passage in a million documents gives a million pairs. Partners are aligned by patience diff, those with the rarest
-shared anchor first, and one that a frequent anchor names only if that anchor is still there. Until blocks are cut
-out, nothing but hashes of lines is shuffled.
+shared anchor first, and one that a frequent anchor names only if that anchor is still there. A block of short
+lines may be interrupted so often that it has no anchor, so `interrupted_blocks` then searches around each repeated
+line that is left. Until blocks are cut out, nothing but hashes and sizes of lines is shuffled.
 """
 
 from array import array
@@ -22,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from namewatch.llm.batches import in_small_batches, map_batches, per_batch
 from namewatch.llm.documents import row_key, stored_lookup, whole_text
+from namewatch.llm.interrupted_blocks import find_interrupted_blocks, with_shared_lines
 from namewatch.llm.patience import patience_alignment
 from namewatch.plans.joins import salted_join
 from namewatch.plans.lineage import materialize
@@ -32,6 +34,7 @@ _MARGIN_LINES = 32
 _SENT_LINES = PART_LINES + 2 * _MARGIN_LINES
 
 _BLOCKS = "array<struct<first_line int, n_lines int, source_id bigint>>"
+_REMOVALS = f"key struct<id bigint, content bigint>, removed {_BLOCKS}"
 _BLOCK = pa.struct({"first_line": pa.int32(), "n_lines": pa.int32(), "source_id": pa.int64()})
 _REMOVAL = pa.struct({"key": pa.struct({"id": pa.int64(), "content": pa.int64()}), "removed": pa.list_(_BLOCK)})
 _ANCHOR = pa.struct({"anchor": pa.int64(), "part": pa.int32()})
@@ -52,6 +55,8 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if max_gap < 0:
+        raise ValueError("max_gap must not be negative")
     texts = in_small_batches(docs).select("doc_id", row_key().alias("key"), whole_text().alias("text"))
     outline = per_batch(
         partial(_outlines, min_bytes),
@@ -70,10 +75,15 @@ def remove_repeated_blocks(docs: DataFrame, min_bytes: int = 80, max_gap: int =
         .repartition(partitions, "key")
         .sortWithinPartitions("key", "rarity", "source")
     )
-    removals = partial(_removals, min_bytes, max_gap)
-    aligned = map_batches(meetings, removals, f"key struct<id bigint, content bigint>, removed {_BLOCKS}")
+    aligned = map_batches(meetings, partial(_removals, min_bytes, max_gap), _REMOVALS)
 
-    judged = stored_lookup(aligned, "key").annotate(texts)
+    sharing = materialize(with_shared_lines(outlines.drop("anchors")).join(aligned, "key", "left"))
+    changed = (
+        sharing.select("key", "sizes", "removed")
+        .join(find_interrupted_blocks(sharing, min_bytes, max_gap), "key", "left")
+        .where(F.col("removed").isNotNull() | F.col("found").isNotNull())
+    )
+    judged = stored_lookup(map_batches(changed, _completed_removals, _REMOVALS), "key").annotate(texts)
     removed = F.coalesce("removed", F.array().cast(_BLOCKS))
     return judged.withColumn("lines", F.split("text", "\n")).select(
         "doc_id",
@@ -177,10 +187,30 @@ def _removed_blocks(rows: Iterator[dict], min_bytes: int, max_gap: int) -> list[
             # An anchor that the alignment has left out is a block that was moved, or that occurs once more.
             for place in named:
                 sources.setdefault(place, partner["doc_id"])
+    return _as_blocks(sources, later.numbers)
+
+
+def _completed_removals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        results = [(row["key"], _completed(row)) for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_struct_array(pa.array(results, _REMOVAL))
+
+
+def _completed(row: dict) -> list[tuple[int, int, int | None]]:
+    """The `removed` blocks together with the `found` lines."""
+    numbers = [number for number, size in enumerate(row["sizes"]) if size]
+    sources = {line["place"]: line["source_id"] for line in row["found"] or ()}
+    for block in row["removed"] or ():
+        start, end = (bisect_left(numbers, block["first_line"] + at) for at in (0, block["n_lines"]))
+        sources |= dict.fromkeys(range(start, end), block["source_id"])
+    return _as_blocks(sources, numbers)
+
 
+def _as_blocks(sources: dict[int, int | None], line_numbers: list[int]) -> list[tuple[int, int, int | None]]:
+    """Neighbouring places with one source make a block, along with the blank lines between them."""
     blocks = []
     for (_, source), run in groupby(enumerate(sorted(sources)), lambda pair: (pair[1] - pair[0], sources[pair[1]])):
-        numbers = [later.numbers[place] for _, place in run]
+        numbers = [line_numbers[place] for _, place in run]
         blocks.append((numbers[0], numbers[-1] - numbers[0] + 1, source))
     return blocks
 

@@ -1,3 +1,7 @@
+from itertools import product
+from random import Random
+
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -14,6 +18,20 @@ def lines(*parts: str) -> str:
     return "\n".join(parts)
 
 
+def interrupted(shared: list[str], owner: object) -> list[str]:
+    return [line for number, kept in enumerate(shared) for line in (kept, f"own {owner} {number}")]
+
+
+def in_common_blocks(later: list[str], earlier: list[str], min_bytes: int, max_gap: int) -> set[int]:
+    """By brute force: the lines of `later` through which any alignment with `earlier` has a block."""
+    equal = [(i, j) for i, ours in enumerate(later) for j, theirs in enumerate(earlier) if ours == theirs]
+    steps, ending, starting = list(product(range(1, max_gap + 2), repeat=2)), {}, {}
+    for best, pairs, sign in ((ending, equal, -1), (starting, equal[::-1], 1)):
+        for i, j in pairs:
+            best[i, j] = len(later[i]) + max(best.get((i + sign * di, j + sign * dj), 0) for di, dj in steps)
+    return {i for i, j in equal if ending[i, j] + starting[i, j] - len(later[i]) >= min_bytes}
+
+
 @given(st.lists(st.integers(0, 12), max_size=20), st.lists(st.integers(0, 12), max_size=20))
 def test_an_alignment_pairs_equal_items_in_order(first, second):
     pairs = patience_alignment(first, second)
@@ -58,6 +76,32 @@ def test_blocks_go_from_the_later_document(spark, either_size):
     assert rows(cleaned, "doc_id", "text") == [(n, expected or text) for n, (text, expected) in enumerate(cases)]
 
 
+def test_an_interrupted_block_goes_although_each_line_is_first_seen_elsewhere(spark, as_if_large):
+    shared = [prose(number, 2) for number in range(6)]
+    texts = [*shared, lines(*interrupted(shared, "a")), lines(*interrupted(shared[:5], "too short"))]
+    cleaned = remove_repeated_blocks(documents(spark, enumerate([*texts, lines(*interrupted(shared, "b"))])))
+    *unchanged, (_, text, removed) = rows(cleaned, "doc_id", "text", "removed")
+    assert [row[1] for row in unchanged] == texts
+    assert text == lines(*(f"own b {number}" for number in range(6)))
+    assert [(block["first_line"], block["source_id"]) for block in removed] == [(2 * n, 6) for n in range(6)]
+
+
+@pytest.mark.parametrize(("min_bytes", "max_gap"), [(80, 2), (30, 1)])
+def test_exactly_the_lines_go_that_aligning_all_pairs_finds(spark, min_bytes, max_gap):
+    random = Random(max_gap)
+    pool = [chr(65 + n) * size for n, size in enumerate([1, 2, 3, 4, 6, 8, 9, 11, 13, 15, 17, 20, 26, 40, 53, 79, 80])]
+    texts = [
+        [random.choice(pool) if random.random() < 0.7 else f"own {n} {at}" for at in range(random.randint(1, 24))]
+        for n in range(120)
+    ]
+    expected = []
+    for n, text in enumerate(texts):
+        gone = set().union(*(in_common_blocks(text, earlier, min_bytes, max_gap) for earlier in texts[:n]))
+        expected.append((n, lines(*(line for at, line in enumerate(text) if at not in gone))))
+    docs = documents(spark, enumerate(lines(*text) for text in texts))
+    assert rows(remove_repeated_blocks(docs, min_bytes, max_gap), "doc_id", "text") == expected
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark, as_if_large):
     cleaned = remove_repeated_blocks(documents(spark, [(n, lines(f"own {n}", A, B)) for n in range(500)]))
     assert rows(cleaned, "doc_id", "text") == [(0, lines("own 0", A, B)), *((n, f"own {n}") for n in range(1, 500))]
