@@ -102,6 +102,24 @@ def test_exactly_the_lines_go_that_aligning_all_pairs_finds(spark, min_bytes, ma
     assert rows(remove_repeated_blocks(docs, min_bytes, max_gap), "doc_id", "text") == expected
 
 
+def test_padding_the_earlier_document_does_not_change_what_is_removed(spark):
+    texts, paddings = [], [3, 120, 186, 1000]
+    for padding in paddings:
+        anchor, shared = prose(padding, 15), [prose((padding, number), 2) for number in range(6)]
+        filler = [f"filler {padding} {number}" for number in range(padding)]
+        texts += [lines(anchor, *filler, *interrupted(shared, "a")), lines(anchor, *interrupted(shared, padding))]
+    cleaned = rows(remove_repeated_blocks(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in cleaned[1::2]] == [lines(*(f"own {n} {at}" for at in range(6))) for n in paddings]
+
+
+def test_a_frequent_line_goes_with_its_block_far_from_any_anchor(spark):
+    shared, own = [prose("opening", 5), "end;", prose("closing", 5)], interrupted(["end;"] * 200, "filler")
+    own = ["x", "y", "z", *own, "x", "y", "z"]
+    texts = [lines(A, "1", "2", "3", *interrupted(shared, "a")), lines(A, *own, *interrupted(shared, "b"))]
+    cleaned = remove_repeated_blocks(documents(spark, enumerate(texts)))
+    assert rows(cleaned, "doc_id", "text") == [(0, texts[0]), (1, lines(*own, "own b 0", "own b 1", "own b 2"))]
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(spark, as_if_large):
     cleaned = remove_repeated_blocks(documents(spark, [(n, lines(f"own {n}", A, B)) for n in range(500)]))
     assert rows(cleaned, "doc_id", "text") == [(0, lines("own 0", A, B)), *((n, f"own {n}") for n in range(1, 500))]
