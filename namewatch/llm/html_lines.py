@@ -11,6 +11,7 @@ _CONTAINERS = set(
     "article aside body center details dialog div fieldset figure footer form header hgroup html main menu nav "
     "section summary table tbody td tfoot th thead tr".split()
 )
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a reader does not see as text.
@@ -74,6 +75,7 @@ class Line:
     tags: int
     container: Element
     is_headline: bool
+    is_heading: bool
 
 
 class LineReader(HTMLParser):
@@ -174,6 +176,8 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             linked = min(self._linked, len(text))
-            self.lines.append(Line(text, linked, self._tags, self._open[-1].container, self._depths["h1"] > 0))
+            element, is_headline = self._open[-1], self._depths["h1"] > 0
+            is_heading = is_headline or element.scope.tag in _HEADINGS
+            self.lines.append(Line(text, linked, self._tags, element.container, is_headline, is_heading))
             self._tags = 0
         self._parts, self._linked = [], 0

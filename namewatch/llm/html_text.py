@@ -2,11 +2,12 @@
 
 Each line gets its ratio of unlinked text to tags, which is 0 where the page itself marks a line as menu, advert,
 comment or the like. The ratios are smoothed with a Gaussian, and clustered into a high and a low group. The high
-lines choose the region of the page that is its article, and short lines within that region stay with it.
+lines choose the region of the page that is its article, which may be split over neighbouring elements, and short
+lines within that region stay with it.
 """
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import compress
 
 import numpy as np
@@ -23,6 +24,8 @@ _KERNEL = np.exp(-0.5 * np.arange(-3, 4) ** 2)
 _HEADLINE_BONUS = 4
 # A headline belongs to a region that starts at most this many lines after it.
 _LEAD_LINES = 3
+# A line that names the writer of a remark has at most this many characters.
+_BYLINE_CHARS = 60
 # These bound no article. Text that lies directly in them reaches from the first high line to the last.
 _WHOLE_PAGE = ("", "html", "body")
 
@@ -104,7 +107,7 @@ def _eligible(page: LineReader, unlinked: np.ndarray) -> np.ndarray:
 
 
 def _region(lines: list[Line], voters: list[int], headline: int | None) -> np.ndarray:
-    """The lines of the element that holds most of the voting lines' text, and of its siblings of the same kind."""
+    """The lines of the element that holds most of the voting lines' text, of its like, and of the article's rest."""
     holders = list(map(_holder, lines))
     story = None if headline is None or holders[headline].tag in _WHOLE_PAGE else holders[headline]
     kinds = [
@@ -116,18 +119,71 @@ def _region(lines: list[Line], voters: list[int], headline: int | None) -> np.nd
     votes = Counter()
     for number in voters:
         votes[kinds[number]] += len(lines[number].text) - lines[number].linked
+    scores = votes.copy()
     if headline is not None and headline < voters[-1]:
-        votes[kinds[voters[bisect_right(voters, headline)]]] *= _HEADLINE_BONUS
-    best = max(votes, key=votes.get)
+        scores[kinds[voters[bisect_right(voters, headline)]]] *= _HEADLINE_BONUS
+    best = max(scores, key=scores.get)
     chosen = [number for number in voters if kinds[number] == best]
     region = _covered(len(lines), [holder for holder, kind in zip(holders, kinds) if kind == best])
     if holders[chosen[0]].tag in _WHOLE_PAGE:
         region[: chosen[0]] = region[chosen[-1] + 1 :] = False
-    if (story and story.end > chosen[0]) or (headline is not None and region.argmax() - headline <= _LEAD_LINES):
+    is_led = (story and story.end > chosen[0]) or (headline is not None and region.argmax() - headline <= _LEAD_LINES)
+    if is_led:
         region[headline : chosen[0]] = True
+    container = holders[chosen[0]]
+    if container.tag == "article":
+        return region
+
+    # The article's container holds its headline, the chosen element, and the one with the most text besides remarks.
+    start = min(headline, chosen[0]) if is_led else 0
+    is_text = region | ~_covered(len(lines), _remarks(lines, holders, chosen[0]))
+    others = [number for number in voters if number >= start and is_text[number]]
+    fullest = max(others, key=lambda number: votes[kinds[number]])
+    if not is_led and container.parent:
+        container = container.parent.container
+    while is_led and container.start > start:
+        container = container.parent.container
+    while container.parent and not container.start <= fullest < container.end:
+        container = container.parent.container
+    parts = [number for number in others if container.start <= number < container.end]
+    first, end = _extent(holders, parts, chosen)
+    while first > container.start and lines[first - 1].is_heading:
+        first -= 1
+    first = start if is_led else first
+    # Remarks follow an article. What looks like them amid its text, or inside one of its parts, belongs to it.
+    is_text |= _covered(len(lines), [holders[number] for number in parts if holders[number] is not container])
+    is_text[: parts[-1]] = True
+    region[first:end] = is_text[first:end]
     return region
 
 
+def _extent(holders: list[Element], parts: list[int], chosen: list[int]) -> tuple[int, int]:
+    """From where up to where the elements of the lines `parts` reach. A line of the bare page has to touch them."""
+    elements = [holders[number] for number in parts if holders[number].tag not in _WHOLE_PAGE]
+    first = min([chosen[0], *(element.start for element in elements)])
+    end = max([chosen[-1] + 1, *(element.end for element in elements)])
+    numbers = set(parts)
+    while first - 1 in numbers:
+        first -= 1
+    while end in numbers:
+        end += 1
+    return first, end
+
+
+def _remarks(lines: list[Line], holders: list[Element], article_line: int) -> list[Element]:
+    """Comments that are not marked as such: like elements, wrapped apart from the article, that all have a byline."""
+
+    def is_byline(line: Line) -> bool:
+        return len(line.text) <= _BYLINE_CHARS and not line.is_heading and not line.text.endswith((".", "!", "?"))
+
+    threads = defaultdict(list)
+    for holder in dict.fromkeys(holders):
+        if holder.parent and holder.tag != "tr" and not holder.parent.start <= article_line < holder.parent.end:
+            threads[holder.parent.container, holder.tag, holder.classes].append(holder)
+    signed = (thread for thread in threads.values() if all(is_byline(lines[entry.start]) for entry in thread))
+    return [entry for thread in signed if len(thread) > 1 for entry in thread]
+
+
 def _holder(line: Line) -> Element:
     """The article that a line is in, or else the nearest element that holds other lines too."""
     element = line.container

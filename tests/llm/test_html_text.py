@@ -71,6 +71,41 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body class='no-sidebar'>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<h1>Headline</h1><div class=intro>{intro}</div><div class=text>{text}</div>",
+        "<div><h1>Headline</h1><div class=intro>{intro}</div><div class=text>{text}</div></div><div>{blurb}</div>",
+        "<div><div class=intro><h1>Headline</h1>{intro}</div><div class=text>{text}</div></div>",
+        "<div><h2>Headline</h2><div class=intro>{intro}</div><div class=text>{text}</div></div>",
+        "<main><h1>Headline</h1>{intro}<div class=ad>{blurb}</div>{links}<div><div>{text}</div></div></main>",
+        "<div><h1>Headline</h1><div class=intro>{intro}</div><div class=text>{text}</div><div>{remarks}</div></div>",
+    ],
+)
+@pytest.mark.parametrize("count", [3, 12])
+def test_an_article_split_over_unlike_elements_is_kept_whole(layout, count):
+    paragraphs = [prose(number, 40) for number in range(2 + count)]
+    intro, text = ("".join(f"<p>{paragraph}</p>" for paragraph in part) for part in (paragraphs[:2], paragraphs[2:]))
+    page = layout.format(intro=intro, text=text, blurb=BLURB, links=LINKS, remarks=REMARKS)
+    assert main_text(f"<body>{LINKS}{page}<footer>{BLURB}</footer>") == " ".join(["Headline", *paragraphs])
+
+
+@pytest.mark.parametrize(
+    "rest",
+    [
+        "<div class=text>{body}{boxes}</div>",
+        "{boxes}<div class=text>{body}</div>",
+        "<div class=text>{body}</div>{table}",
+    ],
+)
+def test_boxes_and_tables_of_a_split_article_are_not_taken_for_comments(rest):
+    boxes = "".join(f"<div><b>Fact {n}</b><p>{prose(n, 20)}</p></div>" for n in range(3))
+    table = "".join(f"<tr><td>Row {n}<td>{prose(n, 20)}" for n in range(3))
+    rest = rest.format(body=BODY, boxes=f"<div>{boxes}</div>", table=f"<table>{table}</table>")
+    page = f"<div><h1>Headline</h1><div class=intro>{BODY}</div>{rest}</div>"
+    assert main_text(page) == " ".join(re.sub("<[^>]*>", " ", page).split())
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
