@@ -57,15 +57,20 @@ def published_folder(spark: SparkSession, path: str) -> str:
 
 
 def _write_file(written: DataFrame, folder: Location, file_name: str) -> None:
-    """The format has a single file per type, so one task streams all of that type's lines."""
-    lines = written.where(F.col("file_name") == file_name).repartition(1).sortWithinPartitions("line_no")
+    """The format has a single file per type, so ranges of lines are sorted and written apart, and then joined."""
+    lines = written.where(F.col("file_name") == file_name).repartitionByRange("line_no").sortWithinPartitions("line_no")
     draft = folder / f"_{file_name}"
     lines.select("entity_name").write.text(draft.path, compression="none")
-    (part,) = (name for name in draft.names() if name.startswith("part-"))
-    (draft / part).move_to(folder / file_name)
+    parts = sorted((name for name in draft.names() if name.startswith("part-")), key=_part_order)
+    (folder / file_name).concatenate(draft / part for part in parts)
     draft.remove()
 
 
+def _part_order(name: str) -> tuple[int, int, str]:
+    """By partition, and then by the counter of its files. Either number may outgrow its padding."""
+    return int(name.split("-")[1]), len(name), name
+
+
 def _verify(folder: Location, entities: DataFrame) -> None:
     files = read_dictionary_folders(entities.sparkSession, [folder.path])
     loaded = folder_dictionary(files, folder.path).table.select(*ENTITY)

@@ -1,13 +1,13 @@
-"""Listing, renaming and small control files, on whichever file system Spark would use for the path."""
+"""Listing, renaming, concatenating and small control files, on whichever file system Spark would use for the path."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on HDFS, an object store or a local disk. Bulk data never passes through here."""
+    """A file or folder on HDFS, an object store or a local disk. Bulk data never passes through Python."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -59,6 +59,19 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def concatenate(self, parts: Iterable["Location"]) -> None:
+        """Create a file of the bytes of `parts`, streamed through a small buffer. An existing file is an error."""
+        target = self._files.create(self._hadoop_path, False)
+        try:
+            for part in parts:
+                source = part._files.open(part._hadoop_path)
+                try:
+                    source.transferTo(target)
+                finally:
+                    source.close()
+        finally:
+            target.close()
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path)
         try:

@@ -21,6 +21,7 @@ from namewatch.jobs import (
     snapshots,
 )
 from namewatch.plans.lineage import materialize
+from namewatch.storage.filesystem import Location
 from tests.support.builders import at, child, dictionary_of, fetch, frame, listing, post, rows
 from tests.support.faults import Stopped, stop_at_commit
 
@@ -128,6 +129,22 @@ def test_publishing_again_replaces_all_five_dictionary_files(spark, tmp_path):
     assert {file.name: file.read_text("utf-8") for file in files} == expected
 
 
+def test_a_dictionary_file_is_written_by_many_tasks_and_joined_in_order(spark, as_if_large, tmp_path, monkeypatch):
+    part_lines, remove = [], Location.remove
+
+    def count_and_remove(draft: Location) -> None:
+        part_lines.extend(part.read_bytes().count(b"\n") for part in Path(draft.path).glob("part-*.txt"))
+        remove(draft)
+
+    monkeypatch.setattr(Location, "remove", count_and_remove)
+    entries = [(number, "Place", f"Île {number * 37 % 400}") for number in range(400)]
+    publishing.publish_dictionary(frame(spark, "gazetteer", entries[::-1]), tmp_path)
+    files = Path(publishing.published_folder(spark, tmp_path)).glob("[!.]*")
+    expected = dict.fromkeys(DICTIONARY_FILES, "") | {"places.txt": "".join(f"{name}\n" for *_, name in entries)}
+    assert {file.name: file.read_text("utf-8") for file in files} == expected
+    assert sum(part_lines) == len(entries) > 2 * max(part_lines)
+
+
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     dictionary = dictionary_of(spark, "Alder", ("Person", "Birch"))
     export.export_posts(frame(spark, "posts", [post("old", "alder", created_at=None)]), dictionary, tmp_path)
