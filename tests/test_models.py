@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from namewatch.learning import contexts, feeds, meanings, recommender, tagger, vectors
+from namewatch.learning.features import feature_columns, mention_features
 from namewatch.operators.counting import count_entities
 from namewatch.operators.dictionary import Dictionary
 from namewatch.operators.matching import tokens_in_context
 from namewatch.operators.posts import CAPTURE, post_fields
+from namewatch.plans.joins import BROADCAST_LIMIT_SETTING
 from namewatch.plans.lineage import materialize
 from namewatch.queries import data, models
 from namewatch.queries.data_sql import SUBSCRIPTIONS, matched
 from namewatch.storage.store import Store
-from tests.support.builders import dictionary_of, frame, post, rows
+from tests.support.builders import dictionary_of, executed_plan, frame, post, rows, settings
 from tests.support.comparison import run_sql, sql_rows
 
 LESSONS = [
@@ -91,6 +93,26 @@ def test_the_tagger_keeps_two_names_apart_that_happen_to_meet(spark):
     assert rows(spans, "mention") == [("Alder",)] * 4 + [("Birch",)] * 4
 
 
+@pytest.mark.parametrize("broadcast_bytes", [500, 2**20], ids=["part of the model fits", "all of it fits"])
+def test_mentions_get_the_same_scores_without_a_row_for_each_feature(spark, broadcast_bytes):
+    snippets = meanings.labelled_mentions(lessons(spark, (31, None, "Yew", "by", None)))
+    classifier = meanings.train_on_snippets(snippets)
+    expected = rows(classifier.score(mention_features(snippets, "label_id"), "label_id"))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_bytes)}):
+        scored = classifier.score_each(*feature_columns(snippets), "label_id")
+    assert rows(scored) == expected
+    assert ("Exchange hashpartitioning" in executed_plan(scored)) == (broadcast_bytes == 500)
+
+
+def test_the_tagger_finds_the_same_spans_when_only_common_words_fit_a_broadcast(spark):
+    plain = [post(str(number), "so we travelled to Alder by train ... and talked") for number in range(5)]
+    posts = frame(spark, "posts", [*plain, plain[0], post("new", "then we talked with Ann Other, who laughed")])
+    expected = rows(tagger.tag_posts(posts, dictionary_of(spark, "Alder"), lessons(spark)))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        assert rows(tagger.tag_posts(posts, dictionary_of(spark, "Alder"), lessons(spark))) == expected
+    assert [span[5] for span in expected] == [*["Alder"] * 5, "Ann Other"]
+
+
 def test_the_tagger_covers_the_dictionary_and_finds_most_held_out_names(spark, sample_dir, caplog):
     with caplog.at_level("INFO", "namewatch"):
         spans = rows(models.learned_entity_tagger(spark, sample_dir))
