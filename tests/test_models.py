@@ -229,6 +229,20 @@ def test_recommendations_are_new_to_each_list_and_beat_popularity(spark, large_s
     assert sum(row[3] for row in found) > popular_hits
 
 
+def test_lists_from_one_small_file_are_dealt_out_before_their_candidates_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(recommender, "PLACES_PER_TASK", 200)
+    lists = {str(n): Random(n).sample([f"feed{number:02d}" for number in range(40)], 5) for n in range(400)}
+    listed = [(file, url) for file, urls in lists.items() for url in urls]
+    stored = materialize(frame(spark, "file_path string, url string", listed).coalesce(1))
+    found = rows(recommender.most_popular(stored).withColumn("task", F.spark_partition_id()))
+
+    popularity = Counter(url for _, url in listed)
+    chart = sorted(popularity, key=lambda url: (-popularity[url], url))
+    best = {file: [url for url in chart if url not in urls][:10] for file, urls in sorted(lists.items())}
+    assert [row[:3] for row in found] == [(file, *entry) for file in best for entry in enumerate(best[file], 1)]
+    assert max(Counter(row[3] for row in found).values()) <= 300
+
+
 def test_the_order_of_a_list_changes_no_recommendation(spark):
     lists = [Random(n).sample([f"subject{n % 3}/{number}" for number in range(40)], 25) for n in range(60)]
 
