@@ -1,5 +1,7 @@
 """Streaming jobs over captures of posts. No capture is ever too late, so no job has a watermark."""
 
+import json
+import zlib
 from collections.abc import Iterator
 from datetime import timedelta
 
@@ -25,9 +27,13 @@ _HOURS = "hour_start timestamp, entity_type string, entity_name string, n bigint
 _TOP = "window_start timestamp, rank int, entity_type string, entity_name string, n bigint"
 _DISCUSSIONS = "topic struct<feed_url string, name string>, first bigint, last bigint, mentions bigint, n_posts bigint"
 _CURRENT = "feed_url string, name string, n_posts bigint"
-_CURRENT_CAPTURE = "captured bigint, feed_url string, names array<string>"
+# Compressed JSON that maps each post_id of a group to [captured, feed_url, {name: 1, ...}].
+_CURRENT_CAPTURES = "captures binary"
 _CHANGES = "feed_url string, name string, change bigint"
 
+# Handing a state to Python costs far more than following one post, so the posts share this many states.
+STATE_GROUPS = 8192
+
 
 def keep_hourly_counts(
     posts: DataFrame, dictionary: Dictionary, path: str, late_after: timedelta = timedelta(hours=24)
@@ -143,13 +149,17 @@ def read_discussions(spark: SparkSession, path: str) -> DataFrame:
     return Store(spark, path).read("discussions", or_empty=_DISCUSSIONS).select("topic.*", *ends, "n_posts")
 
 
-def keep_current_counts(posts: DataFrame, dictionary: Dictionary, path: str) -> list[DataStreamWriter]:
+def keep_current_counts(
+    posts: DataFrame, dictionary: Dictionary, path: str, state_groups: int = STATE_GROUPS
+) -> list[DataStreamWriter]:
     """Count per feed and name the posts whose newest capture mentions it.
 
-    Spark's state holds each post's current names and each count, so a batch reads neither from the store.
+    Spark's state holds each post's current names and each count, so a batch reads neither from the store. Posts are
+    hashed into `state_groups`, and a batch rewrites the groups that it changes. More groups suit small batches
+    against a long history. Their number must stay the same for a `path`.
     """
     found = marked_mentions(posts, dictionary, "post_id", F.unix_micros("fetched_at").alias("captured"), "feed_url")
-    counts = _name_changes(found).groupBy(*TOPIC).agg(F.sum("change").alias("n_posts"))
+    counts = _name_changes(found, state_groups).groupBy(*TOPIC).agg(F.sum("change").alias("n_posts"))
     is_gone = F.col("n_posts") == 0
 
     def update(store: Store, batch: DataFrame) -> None:
@@ -159,7 +169,7 @@ def keep_current_counts(posts: DataFrame, dictionary: Dictionary, path: str) ->
     return [store_sink(counts, path, update)]
 
 
-def _name_changes(found: DataFrame) -> DataFrame:
+def _name_changes(found: DataFrame, state_groups: int) -> DataFrame:
     """(feed_url, name, change): a post's newer capture takes back the names of the one before, and adds its own."""
 
     def newest_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,23 +178,29 @@ def _name_changes(found: DataFrame) -> DataFrame:
             yield rows[rows.captured == rows.groupby("post_id").captured.transform("max")].drop_duplicates()
 
     def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest, feed_url, names = state.getOption or (None, None, [])
-        before, names = {(feed_url, name) for name in names}, set(names)
+        current = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        changes, is_changed = [], False
         for rows in batches:
-            for captured, feed, name in zip(rows.captured.tolist(), rows.feed_url.tolist(), rows["name"].tolist()):
+            columns = (rows[column].tolist() for column in ("post_id", "captured", *TOPIC))
+            for post_id, captured, feed, name in zip(*columns):
+                newest, feed_url, names = current.get(post_id) or (None, None, ())
                 if newest is None or captured > newest:
-                    newest, feed_url, names = captured, feed, set()
-                if captured == newest and name != POST_MARKER:
-                    names.add(name)
-        state.update((newest, feed_url, sorted(names)))
-        if changed := before ^ {(feed_url, name) for name in names}:
-            signed = [(*topic, -1 if topic in before else 1) for topic in changed]
-            yield pd.DataFrame(signed, columns=[*TOPIC, "change"])
+                    changes += [(feed_url, gone, -1) for gone in names]
+                    newest, feed_url, names = current[post_id] = captured, feed, {}
+                    is_changed = True
+                if captured == newest and name != POST_MARKER and name not in names:
+                    names[name], is_changed = 1, True
+                    changes.append((feed_url, name, 1))
+        if is_changed:
+            state.update((zlib.compress(json.dumps(current, separators=(",", ":")).encode(), zlib.Z_BEST_SPEED),))
+        if changes:
+            yield pd.DataFrame(changes, columns=[*TOPIC, "change"])
 
     return (
         found.mapInPandas(newest_only, found.schema)
-        .groupBy("post_id")
-        .applyInPandasWithState(follow, _CHANGES, _CURRENT_CAPTURE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("group", F.pmod(F.xxhash64("post_id"), state_groups))
+        .groupBy("group")
+        .applyInPandasWithState(follow, _CHANGES, _CURRENT_CAPTURES, "append", GroupStateTimeout.NoTimeout)
     )
 
 

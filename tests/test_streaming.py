@@ -128,6 +128,22 @@ def test_an_edit_takes_mentions_back_and_an_older_capture_changes_nothing(spark,
     assert rows(posts.read_current_counts(spark, path)) == [("f", "birch", 1)]
 
 
+def test_posts_that_share_a_state_are_followed_one_by_one(spark, post_inbox, path, trees):
+    job = posts.keep_current_counts(post_inbox.stream, trees, path, state_groups=4)
+    post_inbox.deliver(job, *(post(str(number), "alder") for number in range(200)))
+    post_inbox.deliver(
+        job,
+        post("0", "alder"),
+        post("1", "birch", fetched_at=at(0)),
+        post("2", "birch", fetched_at=at(2)),
+        post("2", None, fetched_at=at(3)),
+        post("3", "alder birch", fetched_at=at(1, 1), feed_url="g"),
+    )
+    assert rows(posts.read_current_counts(spark, path)) == [("f", "alder", 198), ("g", "alder", 1), ("g", "birch", 1)]
+    states = spark.read.format("statestore").option("operatorId", 1).load(f"{path}/_checkpoints/store")
+    assert states.count() == 4
+
+
 def test_a_late_edit_corrects_the_counts_of_earlier_posts(spark, post_inbox, tmp_path, path):
     edit_inbox = Inbox(spark, tmp_path, "gazetteer_edits")
     gazetteer = frame(spark, "gazetteer", [(1, "Place", "Alder"), (2, "Place", "Alder")])
