@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namewatch.functions.numbers import total
-from namewatch.graph.names import NameGraph
+from namewatch.graph.names import NameGraph, join_per_name
 from namewatch.operators.cooccurrence import Baskets
+from namewatch.plans.joins import Lookup
 from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import first_rows
 
@@ -41,19 +42,23 @@ def subject_communities(baskets: Baskets) -> DataFrame:
     A name too rare to have links joins the community that leads in most of its posts. Whatever is left is a
     community of its own.
     """
-    names, shared = baskets.support(), F.col("n_both")
+    names, shared = Lookup(baskets.support().table, "name"), F.col("n_both")
+    pairs = materialize(baskets.pairs())
+    for name, n_posts in ("name_a", "n_a"), ("name_b", "n_b"):
+        pairs = materialize(join_per_name(pairs, names.table.toDF(name, n_posts), name, names))
     expected = F.col("n_a") / max(baskets.count_posts(), 1) * F.col("n_b")
     evidence = F.when(shared > expected, shared * F.ln(shared / expected) - shared + expected)
-    graph = NameGraph(baskets.with_supports(baskets.pairs()), F.greatest(F.ceil(evidence * _WEIGHT_STEPS), F.lit(1)))
-    linked = names.derive(materialize(find_communities(graph).join(names.table, "name")))
+    graph = NameGraph(pairs, F.greatest(F.ceil(evidence * _WEIGHT_STEPS), F.lit(1)))
+    known = materialize(names.table.join(find_communities(graph).hint("merge"), "name", "left"))
 
-    mentions = materialize(baskets.members())
-    subjects = _leading_community(linked.join(mentions, stored=True), "post_id", _WEIGHT_STEPS / F.sqrt("n_posts"))
-    adopted = _leading_community(linked.exclude(mentions).join(subjects, "post_id"), "name", F.col("weight"))
-    placed = names.table.join(linked.table.drop("n_posts").unionByName(adopted.drop("weight")), "name", "left")
-    members = materialize(placed.withColumn("community", F.coalesce("community", "name")))
-    sizes = names.derive(members.groupBy("community").agg(F.count("*").alias("community_size")), "community")
-    return sizes.join(members, stored=True).select(*members.columns, "community_size")
+    mentions, is_linked = materialize(join_per_name(baskets.members(), known, "name", names)), F.isnotnull("community")
+    subjects = _leading_community(mentions.where(is_linked), "post_id", _WEIGHT_STEPS / F.sqrt("n_posts"))
+    unlinked = mentions.where(~is_linked).select("post_id", "name")
+    adopted = _leading_community(unlinked.join(subjects.hint("merge"), "post_id"), "name", F.col("weight"))
+    placed = known.join(adopted.select("name", F.col("community").alias("adopted")).hint("merge"), "name", "left")
+    members = materialize(placed.withColumn("community", F.coalesce("community", "adopted", "name")).drop("adopted"))
+    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
+    return join_per_name(members, sizes, "community", names).select(*members.columns, "community_size")
 
 
 def _leading_community(rows: DataFrame, key: str, weight: Column) -> DataFrame:
@@ -119,18 +124,20 @@ def _best_moves(graph: NameGraph, links: DataFrame, groups: DataFrame, volume: i
     """Add to `groups` each node's part of the `modularity`, and the community in which it would add most."""
     weight, is_loop, is_own = F.col("weight"), F.col("is_loop"), F.col("is_own")
     marked = links.withColumn("is_loop", F.col("node") == F.col("neighbour"))
-    staying = groups.select("node", "strength", F.col("community").alias("neighbour"))
+    sizes = groups.groupBy("community").agg(F.sum("strength").alias("size"))
+    sized = join_per_name(groups.select("node", "strength", "community"), sizes, "community", graph.nodes)
+    staying = sized.withColumnRenamed("community", "option")
+    offers = staying.select(F.col("node").alias("neighbour"), "option", "size")
     ties = (
-        graph.relabel(marked, "neighbour", groups.select("node", "community"))
+        join_per_name(marked, offers, "neighbour", graph.nodes)
         .unionByName(staying, allowMissingColumns=True)
-        .groupBy("node", "strength", F.col("neighbour").alias("option"))
+        .groupBy("node", "strength", "option", "size")
         .agg(
             total(F.when(~is_loop, weight)).alias("tie"),
             total(F.when(is_loop, weight)).alias("loop"),
             F.some(weight.isNull()).alias("is_own"),
         )
     )
-    sizes = groups.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("size"))
 
     def surplus(size: Column) -> Column:
         return F.col("tie") - F.col("strength") / volume * size
@@ -138,13 +145,8 @@ def _best_moves(graph: NameGraph, links: DataFrame, groups: DataFrame, volume: i
     gain = surplus(F.col("size") - F.when(is_own, F.col("strength")).otherwise(0))
     # Of equal options a node keeps its own, or else takes the one with the highest number.
     tie_break = _NEGLIGIBLE_GAIN * F.when(is_own, 2).otherwise(F.col("option") / graph.nodes.size.rows)
-    return (
-        graph.nodes.derive(sizes, "option")
-        .join(ties)
-        .groupBy("node", "strength")
-        .agg(
-            F.max(F.when(is_own, F.col("option"))).alias("community"),
-            F.max_by("option", gain + tie_break).alias("preferred"),
-            (F.sum(F.when(is_own, surplus(F.col("size")) + F.col("loop"))) / volume).alias("modularity"),
-        )
+    return ties.groupBy("node", "strength").agg(
+        F.max(F.when(is_own, F.col("option"))).alias("community"),
+        F.max_by("option", gain + tie_break).alias("preferred"),
+        (F.sum(F.when(is_own, surplus(F.col("size")) + F.col("loop"))) / volume).alias("modularity"),
     )

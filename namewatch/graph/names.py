@@ -3,10 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namewatch.plans.joins import Lookup
+from namewatch.plans.joins import Lookup, salted_join
 from namewatch.plans.lineage import materialize
 from namewatch.plans.ordering import number_rows
 
+# Every broadcast passes through the driver, and an iteration needs new ones at each step. So tables with a row per
+# name are broadcast only up to this many rows, far fewer than a table that is sent once may have.
+BROADCAST_NAMES = 10_000
+
+
+def join_per_name(rows: DataFrame, table: DataFrame, key: str, names: Lookup, how: str = "inner") -> DataFrame:
+    """Join `rows` with a `table` that has at most one short row for each of `names`. `rows` may be computed twice."""
+    if names.size.fits_broadcast and names.size.rows <= BROADCAST_NAMES:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, how, always_shuffle=True)
+
 
 class NameGraph:
     """Undirected (name_a, name_b) pairs with a `weight`, stored with numbers in place of the names.
@@ -22,13 +33,13 @@ class NameGraph:
         totals = named.groupBy("name").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
         names = Lookup(totals, "name")
         nodes = materialize(number_rows(totals, [], ["name"], "node", at_most=names.size.rows))
-        others = names.derive(nodes.select("name", "node").toDF("other", "neighbour"), "other")
-        numbered = others.join(names.derive(nodes).join(named, stored=True))
+        others = nodes.select("name", "node").toDF("other", "neighbour")
+        numbered = join_per_name(join_per_name(named, nodes, "name", names), others, "other", names)
 
         self.nodes = names.derive(nodes, "node")
         self.links = materialize(numbered.select("node", "neighbour", "weight", "strength"))
 
     def relabel(self, rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
         """Replace the nodes in one column of stored `rows`, as the two columns (node, label) of `labels` say."""
-        lookup = self.nodes.derive(labels.toDF(column, "_label"), column)
-        return lookup.join(rows, stored=True).drop(column).withColumnRenamed("_label", column)
+        labelled = join_per_name(rows, labels.toDF(column, "_label"), column, self.nodes)
+        return labelled.drop(column).withColumnRenamed("_label", column)

@@ -40,6 +40,8 @@ class Baskets:
 
     def members(self, min_posts: int = 1) -> DataFrame:
         """(name, post_id) for the names that at least `min_posts` posts mention."""
+        if min_posts <= 1:
+            return self._members.select("name", "post_id")
         chosen = self.support().table.where(F.col("n_posts") >= min_posts)
         return self._dictionary.derive(chosen.select("name")).join(self._members, "left_semi", stored=True)
 

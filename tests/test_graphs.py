@@ -12,7 +12,7 @@ from namewatch.graph.components import connected_components
 from namewatch.graph.names import NameGraph
 from namewatch.operators.cooccurrence import Baskets, association_rules, count_pairs
 from namewatch.plans.joins import Lookup
-from tests.support.builders import dictionary_of, frame, post, rows
+from tests.support.builders import dictionary_of, executed_plan, frame, post, rows
 
 
 def walk(parents: dict, start: int) -> tuple:
@@ -78,6 +78,23 @@ def test_communities_are_found_around_a_word_that_is_linked_to_all(spark):
     assert list(communities.values()) == subjects
 
 
+def test_the_labels_of_many_names_do_not_pass_through_the_driver(spark):
+    pairs = [(f"a{number}", f"b{number}", 2) for number in range(6000)]
+    graph = NameGraph(frame(spark, "name_a string, name_b string, n_both bigint", pairs))
+    relabelled = graph.relabel(graph.links, "neighbour", graph.nodes.table.select("node", "name"))
+    assert "SortMergeJoin [neighbour" in executed_plan(relabelled)
+    assert rows(relabelled, "neighbour") == sorted((name,) for pair in pairs for name in pair[:2])
+
+
+def test_communities_are_the_same_with_and_without_broadcasts(spark, monkeypatch):
+    texts = ["ash beech oak"] * 6 + ["cod dace"] * 7 + ["oak cod"] * 2 + ["ash elm", "lone"]
+    posts = frame(spark, "posts", [post(str(number), text) for number, text in enumerate(texts)])
+    baskets = Baskets(posts, dictionary_of(spark, *set(" ".join(texts).split())))
+    expected = rows(subject_communities(baskets))
+    monkeypatch.setattr("namewatch.graph.names.BROADCAST_NAMES", 0)
+    assert rows(subject_communities(baskets)) == expected
+
+
 def test_popular_and_rare_names_join_their_subject_despite_a_word_that_is_everywhere(spark):
     texts = ["it ash beech oak"] * 60 + ["it cod dace"] * 70 + ["it gull hawk"] * 70 + ["it ash elm", "lone"]
     posts = frame(spark, "posts", [post(str(number), text) for number, text in enumerate(texts)])
